@@ -4,6 +4,7 @@ import math
 from datetime import UTC, datetime
 
 import duckdb
+import numpy as np
 
 from vectormill.queries.inputs import SCHEMAS
 
@@ -35,6 +36,17 @@ def assert_matches_sql(df, statement, folder):
     assert_same_rows(rows_of(df), expected)
 
 
+def sql_arrays(statement, folder):
+    """Each column of a statement's result as an array, in the order of the first column."""
+    _, rows = run_sql(statement, folder)
+    return [np.array(column) for column in zip(*sorted(rows))]
+
+
+def arrays_of(df, *columns):
+    """The same for some columns of a DataFrame."""
+    return [np.array(column) for column in zip(*sorted(df.select(*columns).collect()))]
+
+
 def _tuples(table):
     columns = ([_plain(value) for value in column.to_pylist()] for column in table.columns)
     return sorted(zip(*columns), key=_order)

@@ -83,7 +83,7 @@ def _parser() -> argparse.ArgumentParser:
     plot.set_defaults(command=_plot)
     plot.add_argument("assignments", help="folder of assignment text")
     plot.add_argument("coords", help="Parquet table (id, x, y), where id is a line's position")
-    plot.add_argument("output", help="new folder that gets the plot table")
+    plot.add_argument("output", help="new folder that gets plot and quarantine")
     plot.add_argument("--dim", type=int, help="features per point (default: inferred)")
     plot.add_argument("--limit", type=int, default=PLOT_POINTS, help="how many lines to take")
     return parser

@@ -8,11 +8,12 @@ from typing import Any
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 
-def constant(value: Any, data_type: str) -> Column:
+def constant(value: Any, data_type: str | DataType) -> Column:
     """Nested lists and dicts as one literal, which Catalyst folds while it plans."""
-    return F.from_json(F.lit(json.dumps(value)), data_type)
+    return F.from_json(F.lit(json.dumps(value, default=str)), data_type)
 
 
 def looked_up(column: str, keys: Iterable[int], values: Iterable[int]) -> Column:

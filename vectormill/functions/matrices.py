@@ -7,18 +7,26 @@ matrix, while Spark partitions the rows and combines the results.
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Partial sums are collected as they are up to this many numbers. Beyond it Spark adds them first.
-MAX_COLLECTED_PARTIALS = 250_000
-
 # Work arrays of this many numbers stay in the processor's cache.
-BLOCK_VALUES = 1 << 16
+BLOCK_VALUES = 1 << 15
+
+
+def settle_worker() -> None:
+    """Exempt a Python worker's imported modules from garbage collection, once.
+
+    Spark collects garbage after every task. Walking NumPy, pandas and Arrow each time would take
+    longer than a short task itself.
+    """
+    if not gc.get_freeze_count():
+        gc.freeze()
 
 
 def to_matrix(vectors: pa.Array, dim: int) -> np.ndarray:
@@ -64,25 +72,3 @@ def matrix_udf(
 
     evaluate.__name__ = compute.__name__
     return F.arrow_udf(evaluate, return_type)
-
-
-def sum_over_batches(
-    df: DataFrame, term: Callable[[pa.RecordBatch], np.ndarray], shape: tuple[int, ...]
-) -> np.ndarray:
-    """Add up a model-sized array over all Arrow batches of `df`, in one scan.
-
-    Every task emits one partial sum, so skew in the data never reaches a shuffle.
-    """
-    size = int(np.prod(shape))
-
-    def partial_sum(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = sum(map(term, batches), np.zeros(shape))
-        yield pa.record_batch({"slot": np.arange(size), "value": total.ravel()})
-
-    partials = df.mapInArrow(partial_sum, "slot bigint, value double")
-    if df.rdd.getNumPartitions() * size > MAX_COLLECTED_PARTIALS:
-        partials = partials.groupBy("slot").agg(F.sum("value").alias("value"))
-    table = partials.toArrow()
-    total = np.zeros(size)
-    np.add.at(total, table["slot"].to_numpy(), table["value"].to_numpy())
-    return total.reshape(shape)

@@ -1,4 +1,4 @@
-"""Expressions that read and write the line formats.
+"""SQL expressions that read and write the line formats. Arguments and results are SQL text.
 
 A number is ASCII decimal text with optional sign, point and exponent. Spark's cast also takes hex,
 type suffixes and control characters, so text must first prove that it holds only the characters of
@@ -7,89 +7,90 @@ such numbers. That test and the cast together are far cheaper than a pattern for
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
-NUMBER_CHARACTERS = "-+.0-9eE"
+NUMBER_CHARACTERS = "-+.0123456789eE"
 PADDING = " \t"
 
 # An assigned point as text: (cluster,([v1,v2,...],1)). The closing 1 is a constant.
 ASSIGNMENT_PATTERN = rf"^\([0-9]{{1,9}},\(\[([{NUMBER_CHARACTERS},]*)\],1\)\)\z"
 
-INT_RANGE = (-(2**31), 2**31 - 1)
+
+def leading_fields(line: str, width: int) -> str:
+    """The first `width` comma-separated fields, then the unsplit rest if there is any."""
+    return f"split({line}, ',', {width + 1})"
 
 
-def field_count(line: Column) -> Column:
+def field_count(line: str) -> str:
     """The number of comma-separated fields, without trailing empty ones."""
     content = _without_trailing_fields(line)
-    return F.when(content == "", 0).otherwise(F.size(F.split(content, ",")))
+    return f"if({content} = '', 0, size(split({content}, ',')))"
 
 
-def leading_fields(line: Column, width: int) -> Column:
-    """The first `width` comma-separated fields, then the unsplit rest if there is any."""
-    return F.split(line, ",", width + 1)
+def after_first_field(line: str) -> str:
+    """What follows the first comma, or null if there is none."""
+    return f"get({leading_fields(line, 1)}, 1)"
 
 
-def field_numbers(line: Column, fields: Column, width: int, skip: int) -> Column:
-    """The numbers in a line's `leading_fields`, after `skip` fields that are never read.
+def field_numbers(line: str, fields: str, width: int) -> str:
+    """The numbers in a line, given its `leading_fields`.
 
     The array is null for a line of another width or with foreign characters, and holds a null for
     any other field that is not a number. Trailing empty fields do not count toward the width.
     """
-    rest = F.coalesce(F.get(fields, width), F.lit(""))
-    plain = line.rlike(rf"^{'[^,]*,' * skip}[{NUMBER_CHARACTERS},{PADDING}]*\z")
-    fits = (F.size(fields) >= width) & (_without_trailing_fields(rest) == "") & plain
-    return F.when(fits, F.slice(fields, skip + 1, width - skip).try_cast("array<double>"))
-
-
-def field_fault(line: Column, width: int, skip: int) -> Column:
-    """What is wrong with a malformed line, as `struct<n_fields, reason, bad_field>`."""
-    n_fields, fields = field_count(line), leading_fields(line, width)
-    passes = F.transform(fields, lambda field, index: (index < skip) | _is_number(field))
-    reason = F.when(n_fields == 0, "blank").when(n_fields != width, "width").otherwise("number")
-    bad_field = F.when(n_fields == width, F.array_position(passes, False) - 1).cast("int")
-    return F.struct(
-        n_fields.alias("n_fields"), reason.alias("reason"), bad_field.alias("bad_field")
+    return f"""try_cast(CASE
+        WHEN {line} RLIKE '[^{NUMBER_CHARACTERS},{PADDING}]' THEN NULL
+        WHEN size({fields}) = {width} THEN {fields}
+        WHEN {_without_trailing_fields(f"get({fields}, {width})")} = '' THEN slice({fields}, 1, {width})
+    END AS array<double>)"""
+
+
+def field_fault(line: str, width: int, skip: int) -> dict[str, str]:
+    """What is wrong with a malformed line, whose first `skip` fields may be any text."""
+    n_fields = field_count(line)
+    is_number = (
+        f"NOT field RLIKE '[^{NUMBER_CHARACTERS}{PADDING}]'"
+        " AND coalesce(abs(try_cast(field AS double)) < double('inf'), false)"
     )
+    passes = f"transform({leading_fields(line, width)}, (field, i) -> i < {skip} OR {is_number})"
+    return {
+        "n_fields": n_fields,
+        "reason": f"CASE {n_fields} WHEN 0 THEN 'blank' WHEN {width} THEN 'number' ELSE 'width' END",
+        "bad_field": f"if({n_fields} = {width}, int(array_position({passes}, false) - 1), NULL)",
+    }
 
 
-def class_label(number: Column) -> Column:
+def class_label(number: str) -> str:
     """A finite double truncated toward zero and clamped to the int range."""
-    lowest, highest = INT_RANGE
-    return F.least(F.greatest(number, F.lit(lowest)), F.lit(highest)).cast("int")
+    limit = f"CASE WHEN {number} < 0 THEN int({-(2**31)}) WHEN {number} > 0 THEN {2**31 - 1} END"
+    return f"coalesce(try_cast({number} AS int), {limit})"
 
 
-def assignment_line(cluster_no: Column, features: Column) -> Column:
+def assignment_line(cluster_no: str, features: str) -> str:
     """An assigned point as text. Every number reads back as exactly the same double."""
-    values = F.array_join(features.cast("array<string>"), ",")
-    return F.concat(F.lit("("), cluster_no.cast("string"), F.lit(",(["), values, F.lit("],1))"))
+    values = f"concat_ws(',', cast({features} AS array<string>))"
+    return f"concat('(', string({cluster_no}), ',([', {values}, '],1))')"
 
 
-def assignment_numbers(line: Column) -> Column:
+def assignment_numbers(line: str) -> str:
     """The vector of an assignment line, with a null wherever the text is not a number."""
-    return F.split(F.regexp_extract(line, ASSIGNMENT_PATTERN, 1), ",").try_cast("array<double>")
+    values = f"split(regexp_extract({line}, r'{ASSIGNMENT_PATTERN}', 1), ',')"
+    return f"try_cast({values} AS array<double>)"
 
 
-def assignment_cluster(line: Column) -> Column:
+def assignment_cluster(line: str) -> str:
     """The cluster number of a well-formed assignment line."""
-    return F.substr(F.substring_index(line, ",", 1), F.lit(2)).cast("int")
-
-
-def assignment_fault(line: Column, numbers: Column, dim: int) -> Column:
-    """What is wrong with a malformed assignment line, as `struct<reason>`."""
-    reason = (
-        F.when(F.trim(line, F.lit(PADDING)) == "", "blank")
-        .when(~line.rlike(ASSIGNMENT_PATTERN), "syntax")
-        .when(F.size(numbers) != dim, "width")
-        .otherwise("number")
-    )
-    return F.struct(reason.alias("reason"))
+    return f"int(substr(substring_index({line}, ',', 1), 2))"
 
 
-def _without_trailing_fields(text: Column) -> Column:
-    return F.rtrim(text, F.lit("," + PADDING))
+def assignment_fault(line: str, dim: int) -> dict[str, str]:
+    """What is wrong with a malformed assignment line."""
+    reason = f"""CASE
+        WHEN btrim({line}, '{PADDING}') = '' THEN 'blank'
+        WHEN NOT {line} RLIKE r'{ASSIGNMENT_PATTERN}' THEN 'syntax'
+        WHEN size({assignment_numbers(line)}) <> {dim} THEN 'width'
+        ELSE 'number'
+    END"""
+    return {"reason": reason}
 
 
-def _is_number(field: Column) -> Column:
-    finite = F.abs(field.try_cast("double")) < float("inf")
-    return F.coalesce(field.rlike(rf"^[{NUMBER_CHARACTERS}{PADDING}]*\z") & finite, F.lit(False))
+def _without_trailing_fields(text: str) -> str:
+    return f"trim(TRAILING ',{PADDING}' FROM {text})"

@@ -67,9 +67,13 @@ def is_finite(column: str) -> Column:
 
 def is_valid(column: str, dim: int) -> Column:
     """Whether a vector has exactly `dim` elements, all finite."""
+    return F.expr(is_valid_sql(column, dim))
+
+
+def is_valid_sql(column: str, dim: int) -> str:
     vector = quoted(column)
     # array_contains is null when it finds no match but meets a null, which rejects null elements.
-    return F.expr(
+    return (
         f"coalesce(size({vector}) = {dim} AND array_max({vector}) < double('inf')"
         f" AND NOT array_contains({vector}, double('-inf')), false)"
     )
@@ -83,14 +87,14 @@ def checked(result: Column, column: str, dim: int) -> Column:
 
 def defect(column: str, dim: int) -> Column:
     """Why a vector is not valid, or null if it is."""
-    vector = F.col(column)
-    return (
-        F.when(is_valid(column, dim), None)
-        .when(vector.isNull(), "null_vector")
-        .when(F.size(vector) != dim, "wrong_size")
-        .when(F.sort_array(vector)[0].isNull(), "null_element")
-        .otherwise("not_finite")
-    )
+    vector = quoted(column)
+    return F.expr(f"""CASE
+        WHEN {is_valid_sql(column, dim)} THEN NULL
+        WHEN {vector} IS NULL THEN 'null_vector'
+        WHEN size({vector}) <> {dim} THEN 'wrong_size'
+        WHEN sort_array({vector})[0] IS NULL THEN 'null_element'
+        ELSE 'not_finite'
+    END""")
 
 
 def is_binned(column: str, dim: int, n_bins: int) -> Column:

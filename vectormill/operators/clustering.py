@@ -8,7 +8,7 @@ the others keep their numbers. Points are never shuffled: tasks emit only per-cl
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from typing import NamedTuple
 
@@ -17,11 +17,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vectormill.frames import persisted
-from vectormill.functions.draws import DEFAULT_SEED
-from vectormill.functions.matrices import sum_over_batches, to_matrix
+from vectormill.batches import Batches, BatchStream
+from vectormill.functions.draws import DEFAULT_SEED, uniform
+from vectormill.functions.literals import quoted
+from vectormill.functions.matrices import to_matrix
 from vectormill.operators.nearest import Centers, squared_distances
-from vectormill.operators.sampling import sample_rows
+from vectormill.operators.ordering import top_rows
 
 log = logging.getLogger(__name__)
 
@@ -101,7 +102,8 @@ def kmeans(
     init: Centers | None = None,
 ) -> Clustering:
     """Fit k-means to valid (id, features) rows, from `init` or from `k` drawn rows."""
-    return _fit_from(points, dim, ClusterSettings("kmeans", tol, max_iter), k, seed, init)
+    start = draw_centers(points, dim, k, seed) if init is None else init
+    return fit_clustering(points, ClusterSettings("kmeans", tol, max_iter), start)
 
 
 def kmedoids(
@@ -114,23 +116,31 @@ def kmedoids(
     init: Centers | None = None,
 ) -> Clustering:
     """As `kmeans`, but every center is a real point; the lowest id wins a tie for medoid."""
-    return _fit_from(points, dim, ClusterSettings("kmedoids", tol, max_iter), k, seed, init)
+    start = draw_centers(points, dim, k, seed) if init is None else init
+    return fit_clustering(points, ClusterSettings("kmedoids", tol, max_iter), start)
 
 
 def draw_centers(points: DataFrame, dim: int, k: int, seed: int = DEFAULT_SEED) -> Centers:
-    """Take `k` rows drawn uniformly without replacement as centers `0..k-1`."""
-    return centers_from_rows(sample_rows(points.select("id", "features"), k, seed), "draw_no", dim)
+    """Take the `k` rows that `sample_rows` would draw as centers `0..k-1`."""
+    return first_as_centers(points.withColumn("ticket", uniform(seed, "id")), "ticket", dim, k)
 
 
-def centers_from_rows(rows: DataFrame, order: str, dim: int) -> Centers:
-    """Number a limited set of (id, features) rows by their `order` column."""
-    table = rows.toArrow().sort_by(order)
-    vectors = to_matrix(table["features"].combine_chunks(), dim)
-    return Centers.numbered(vectors, table["id"].to_numpy())
+def first_as_centers(points: DataFrame, order_by: str, dim: int, k: int) -> Centers:
+    """Take the first `k` rows by a column, and then by id, as centers `0..k-1`."""
+    rows = points.selectExpr(f"{quoted(order_by)} AS place", "id", "features")
+    first = top_rows(rows, ["place", "id"], k).collect()
+    vectors = pa.array([row.features for row in first], pa.list_(pa.float64()))
+    return Centers.numbered(to_matrix(vectors, dim), np.int64([row.id for row in first]))
 
 
-def fit_clusterings(points: DataFrame, fits: Sequence[Clustering]) -> list[Clustering]:
-    """Run independent fits to their ends, sharing each scan. `points` should be persisted."""
+def fit_clustering(points: DataFrame, settings: ClusterSettings, start: Centers) -> Clustering:
+    """Run one fit over valid (id, features) rows, which are read once and cached meanwhile."""
+    with Batches.cached(points.select("id", "features")) as batches:
+        return fit_clusterings(batches, [Clustering(settings, start)])[0]
+
+
+def fit_clusterings(points: Batches, fits: Sequence[Clustering]) -> list[Clustering]:
+    """Run independent fits to their ends, sharing each scan."""
     fits = list(fits)
     while running := [index for index, fit in enumerate(fits) if not fit.finished]:
         for index, fit in zip(running, advance(points, [fits[index] for index in running])):
@@ -138,13 +148,13 @@ def fit_clusterings(points: DataFrame, fits: Sequence[Clustering]) -> list[Clust
     return fits
 
 
-def advance(points: DataFrame, fits: Sequence[Clustering]) -> list[Clustering]:
+def advance(points: Batches, fits: Sequence[Clustering]) -> list[Clustering]:
     """One iteration of every fit: one scan for all, and one more for each k-medoids fit."""
     totals = cluster_totals(points, [fit.centers for fit in fits])
     return [_move_centers(points, fit, found) for fit, found in zip(fits, totals)]
 
 
-def cluster_totals(points: DataFrame, center_sets: Sequence[Centers]) -> list[Totals]:
+def cluster_totals(points: Batches, center_sets: Sequence[Centers]) -> list[Totals]:
     """Assign the points to each set of centers in one scan, and total every cluster."""
     if not center_sets:
         return []
@@ -153,33 +163,27 @@ def cluster_totals(points: DataFrame, center_sets: Sequence[Centers]) -> list[To
 
     def batch_totals(batch: pa.RecordBatch) -> np.ndarray:
         matrix = to_matrix(batch["features"], dim)
-        return np.vstack([totals_matrix(matrix, centers) for centers in center_sets])
+        return np.vstack([_totals_matrix(matrix, centers) for centers in center_sets])
 
-    total = sum_over_batches(points, batch_totals, (ends[-1], dim + 2))
     return [
         Totals(part[:, 0].astype(np.int64), part[:, 1], part[:, 2:])
-        for part in np.split(total, ends[:-1])
+        for part in np.split(points.sum(batch_totals, (ends[-1], dim + 2)), ends[:-1])
     ]
 
 
-def totals_matrix(points: np.ndarray, centers: Centers) -> np.ndarray:
+def _totals_matrix(points: np.ndarray, centers: Centers) -> np.ndarray:
     """The columns of `Totals` side by side, for one batch of points."""
+    k, dim = centers.vectors.shape
     best = centers.nearest(points)
-    costs = squared_distances(points, centers.vectors[best])
-    columns = (None, costs, *points.T)
-    return np.column_stack([np.bincount(best, column, len(centers)) for column in columns])
-
-
-def _fit_from(
-    points: DataFrame, dim: int, settings: ClusterSettings, k: int, seed: int, init: Centers | None
-) -> Clustering:
-    with persisted(points.select("id", "features")) as cached:
-        start = draw_centers(cached, dim, k, seed) if init is None else init
-        [fit] = fit_clusterings(cached, [Clustering(settings, start)])
-    return fit
+    offsets = centers.vectors.take(best, axis=0)
+    offsets -= points
+    costs = np.bincount(best, np.einsum("ij,ij->i", offsets, offsets), k)
+    slots = np.arange(k * dim).reshape(k, dim).take(best, axis=0)
+    sums = np.bincount(slots.ravel(), points.ravel(), k * dim).reshape(k, dim)
+    return np.column_stack([np.bincount(best, minlength=k), costs, sums])
 
 
-def _move_centers(points: DataFrame, fit: Clustering, totals: Totals) -> Clustering:
+def _move_centers(points: Batches, fit: Clustering, totals: Totals) -> Clustering:
     old, alive = fit.centers, totals.n > 0
     if fit.settings.method == "kmedoids":
         centers = _medoids(points, old, totals.means(old))
@@ -193,10 +197,10 @@ def _move_centers(points: DataFrame, fit: Clustering, totals: Totals) -> Cluster
     return replace(fit, centers=centers, history=(*fit.history, iteration))
 
 
-def _medoids(points: DataFrame, centers: Centers, means: np.ndarray) -> Centers:
+def _medoids(points: Batches, centers: Centers, means: np.ndarray) -> Centers:
     """For every center that has members, the one nearest to the matching row of `means`."""
 
-    def closest_per_cluster(members: pa.RecordBatch) -> pa.RecordBatch:
+    def closest_per_cluster(members: pa.RecordBatch | pa.Table) -> pa.RecordBatch | pa.Table:
         clusters, gaps, ids = (members[name].to_numpy() for name in ("cluster_no", "gap", "id"))
         order = np.lexsort((ids, gaps))
         return members.take(order[np.unique(clusters[order], return_index=True)[1]])
@@ -210,20 +214,17 @@ def _medoids(points: DataFrame, centers: Centers, means: np.ndarray) -> Centers:
             pa.record_batch({**members, "id": batch["id"], "features": batch["features"]})
         )
 
-    def task_medoids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def task_medoids(batches: BatchStream) -> BatchStream:
         best = []
         for batch in batches:
             best = [closest_per_cluster(pa.concat_batches([*best, contenders(batch)]))]
         yield from best
 
+    def merge(found: DataFrame) -> DataFrame:
+        best = F.expr("min(struct(gap, id, features)) AS best")
+        return found.groupBy("cluster_no").agg(best).select("cluster_no", "best.*")
+
     schema = "cluster_no int, gap double, id bigint, features array<double>"
-    medoids = (
-        points.mapInArrow(task_medoids, schema)
-        .groupBy("cluster_no")
-        .agg(F.expr("min(struct(gap, id, features)) AS best"))
-        .select("cluster_no", "best.id", "best.features")
-        .toArrow()
-        .sort_by("cluster_no")
-    )
+    medoids = closest_per_cluster(points.partials(task_medoids, schema, means.size, merge))
     vectors = to_matrix(medoids["features"].combine_chunks(), centers.dim)
     return Centers(medoids["cluster_no"].to_numpy(), vectors, medoids["id"].to_numpy())

@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vectormill.frames import materialize
-from vectormill.operators.ordering import with_running_total
+from vectormill.operators.ordering import Ranges, total_before
 
 ACCURACY_SCHEMA = "correct bigint, total bigint, accuracy double"
 
@@ -53,28 +52,33 @@ def class_report(predicted: DataFrame, labels: DataFrame) -> DataFrame:
 def ranking_quality(scored: DataFrame, by: str) -> DataFrame:
     """Per `by` group of (label, margin) rows: positives, negatives, exact `auc` and `log_loss`.
 
-    Labels are 0 or 1. Equal margins are counted together first and then score half, so heavy ties
-    make the work smaller. The rest is a running total of negatives in margin order.
+    Labels are 0 or 1. Equal margins are counted together first and score half, so heavy ties make
+    the work smaller. Running totals then count the negatives below each positive: within each
+    range of margins, and over the ranges' totals.
     """
-    levels = materialize(
-        scored.groupBy(by, "margin").agg(
-            F.expr("count_if(label = 1) AS positive"), F.expr("count_if(label = 0) AS negative")
-        )
+    ranges = Ranges.of(scored, [by, "margin"])
+    levels = scored.groupBy(by, "margin").agg(
+        F.expr("count_if(label = 1) AS positives"), F.expr("count_if(label = 0) AS negatives")
     )
-    ranked = with_running_total(levels, [by, "margin"], "negative", "below")
-
     # ln(1 + exp(s)) = max(s, 0) + ln(1 + exp(-|s|)), which cannot overflow.
-    loss = (
-        "positive * greatest(-margin, 0D) + negative * greatest(margin, 0D)"
-        " + (positive + negative) * log1p(exp(-abs(margin)))"
+    levels = ranges.partition(ranges.assign(levels)).selectExpr(
+        "*",
+        "positives * (negatives / 2) AS wins",
+        "positives * greatest(-margin, 0D) + negatives * greatest(margin, 0D)"
+        " + (positives + negatives) * log1p(exp(-abs(margin))) AS loss",
+    )
+    totals = _merge_in_order(_merge_in_order(levels, ["_range", by], "margin"), [by], "_range")
+    return totals.selectExpr(
+        "* EXCEPT (wins, loss)",
+        "try_divide(wins, double(positives) * negatives) AS auc",
+        "try_divide(loss, positives + negatives) AS log_loss",
     )
-    totals = ranked.groupBy(by).agg(
-        F.sum("positive").alias("positives"),
-        F.sum("negative").alias("negatives"),
-        F.expr("sum(positive * (below + negative / 2)) AS wins"),
-        F.expr("double(min(below)) AS earlier_groups"),
-        F.expr(f"sum({loss}) AS loss"),
+
+
+def _merge_in_order(parts: DataFrame, group: list[str], order: str) -> DataFrame:
+    """Total a group's parts. Positives also win against the negatives of all earlier parts."""
+    placed = parts.selectExpr("*", f"{total_before('negatives', group, [order])} AS below")
+    return placed.groupBy(group).agg(
+        F.expr("sum(wins + double(positives) * below) AS wins"),
+        *(F.expr(f"sum({name}) AS {name}") for name in ("loss", "positives", "negatives")),
     )
-    auc = F.expr("try_divide(wins - positives * earlier_groups, double(positives) * negatives)")
-    log_loss = F.expr("try_divide(loss, positives + negatives)")
-    return totals.select(by, "positives", "negatives", auc.alias("auc"), log_loss.alias("log_loss"))

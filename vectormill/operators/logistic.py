@@ -12,9 +12,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vectormill.batches import Batches
 from vectormill.frames import local_table
 from vectormill.functions.literals import constant
-from vectormill.functions.matrices import sum_over_batches, to_matrix
+from vectormill.functions.matrices import to_matrix
 from vectormill.functions.vectors import checked, dot
 
 log = logging.getLogger(__name__)
@@ -89,17 +90,18 @@ class LogisticFit:
 def logistic_fit(
     labeled: DataFrame, dim: int, settings: AscentSettings = DEFAULT_ASCENT
 ) -> LogisticFit:
-    """Train on valid (label, features) rows, which should be persisted: each iteration scans them.
+    """Train on valid (label, features) rows, which are read once and cached meanwhile.
 
     Labels other than 0 and 1 enter the gradient as they are.
     """
-    rows, fit = labeled.select("label", "features"), LogisticFit(dim, settings)
-    while not fit.finished:
-        fit = advance(rows, fit)
+    fit = LogisticFit(dim, settings)
+    with Batches.cached(labeled.select("label", "features")) as batches:
+        while not fit.finished:
+            fit = advance(batches, fit)
     return fit
 
 
-def advance(labeled: DataFrame, fit: LogisticFit) -> LogisticFit:
+def advance(labeled: Batches, fit: LogisticFit) -> LogisticFit:
     """Run and log one iteration."""
     fit = fit.stepped(_gradients(labeled, [fit.model])[0])
     change, weights = fit.history[-1].change, fit.weights.tolist()
@@ -124,7 +126,7 @@ def fit_together(
 def logistic_gradient(labeled: DataFrame, models: Mapping[str, LinearModel]) -> DataFrame:
     """The sum over rows of `x * (label - sigmoid(margin))`, as (model_name, feature, gradient)."""
     rows = labeled.select("label", "features")
-    gradients = _gradients(rows, list(models.values())) if models else []
+    gradients = _gradients(Batches(rows), list(models.values())) if models else []
     cells = (
         (name, feature, value)
         for name, gradient in zip(models, gradients)
@@ -169,7 +171,7 @@ def sigmoid(margins: np.ndarray) -> np.ndarray:
         return 1 / (1 + np.exp(-margins))
 
 
-def _gradients(labeled: DataFrame, models: Sequence[LinearModel]) -> np.ndarray:
+def _gradients(labeled: Batches, models: Sequence[LinearModel]) -> np.ndarray:
     """One row of gradients per model, from one scan."""
     weights = np.array([model.weights for model in models])
     intercepts = np.array([[model.intercept] for model in models])
@@ -178,4 +180,4 @@ def _gradients(labeled: DataFrame, models: Sequence[LinearModel]) -> np.ndarray:
         points = to_matrix(batch["features"], weights.shape[1])
         return (batch["label"].to_numpy() - sigmoid(weights @ points.T + intercepts)) @ points
 
-    return sum_over_batches(labeled, batch_gradients, weights.shape)
+    return labeled.sum(batch_gradients, weights.shape)

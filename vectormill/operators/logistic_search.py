@@ -11,11 +11,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vectormill.frames import local_table, lookup_join, model_slices, persisted
-from vectormill.functions.matrices import row_blocks, sum_over_batches, to_matrix
+from vectormill.batches import Batches
+from vectormill.frames import local_table, lookup_join, model_slices
+from vectormill.functions.matrices import row_blocks, to_matrix
 from vectormill.functions.vectors import dot
 from vectormill.operators.bin_scores import BinGrid, ScoreTable, summed_weights, with_best_class
-from vectormill.operators.evaluation import accuracy, cross_tabulate
+from vectormill.operators.evaluation import accuracy
 from vectormill.operators.logistic import (
     AscentSettings,
     LogisticFit,
@@ -36,13 +37,13 @@ def logistic_grid_search(
     Rates apply to the mean gradient, so that they suit any size of table.
     """
     folded = labeled.select("id", "label", "features", fold_of(n_folds).alias("fold"))
-    with persisted(folded.drop("id")) as rows:
-        fold_sizes = dict(cross_tabulate(rows, "fold").collect())
-        n_rows = sum(fold_sizes.values())
+    with Batches.cached(folded.drop("id")) as rows:
+        sizes = rows.sum(lambda batch: np.bincount(batch["fold"], minlength=n_folds), (n_folds,))
         starts = {
-            (setting, fold): LogisticFit(dim, _for_mean_of(n_rows - size, settings))
+            (setting, fold): LogisticFit(dim, _for_mean_of(sizes.sum() - size, settings))
             for setting, settings in enumerate(grid)
-            for fold, size in sorted(fold_sizes.items())
+            for fold, size in enumerate(sizes)
+            if size
         }
         fits = fit_together(starts, partial(_fold_gradients, rows))
 
@@ -64,8 +65,8 @@ def one_vs_rest_predict(
     The indicators are never spelled out: a row's bins index straight into the weights. The rate
     applies to the mean gradient. The lowest label wins a tie.
     """
-    with persisted(train.select("label", "bins")) as rows:
-        n_rows = rows.count()
+    with Batches.cached(train.select("label", "bins")) as rows:
+        n_rows = rows.sum(len, ())
         if not n_rows:
             raise ValueError("there are no training rows")
         start = LogisticFit(grid.n_cells, _for_mean_of(n_rows, settings))
@@ -77,7 +78,7 @@ def one_vs_rest_predict(
             return {0: ScoreTable(labels, np.zeros(len(labels)), weights)}
 
         history_size = grid.n_cells * settings.max_iter
-        slices = model_slices(rows.select("label").distinct(), "label", history_size)
+        slices = model_slices(train.select("label").distinct(), "label", history_size)
         return with_best_class(test, grid, map(fit_classes, slices), F.lit(0), "margin")
 
 
@@ -85,7 +86,7 @@ def _for_mean_of(n_rows: int, settings: AscentSettings) -> AscentSettings:
     return replace(settings, rate=settings.rate / max(1, n_rows))
 
 
-def _fold_gradients(rows: DataFrame, fits: list[tuple[int, int]], weights: np.ndarray) -> np.ndarray:
+def _fold_gradients(rows: Batches, fits: list[tuple[int, int]], weights: np.ndarray) -> np.ndarray:
     """The gradient of each (setting, fold) fit over the rows outside its fold."""
     held_out = np.array([[fold] for _, fold in fits])
 
@@ -97,11 +98,11 @@ def _fold_gradients(rows: DataFrame, fits: list[tuple[int, int]], weights: np.nd
             total += (residuals * (folds[block] != held_out)) @ points[block]
         return total
 
-    return sum_over_batches(rows, batch_gradients, weights.shape)
+    return rows.sum(batch_gradients, weights.shape)
 
 
 def _class_gradients(
-    rows: DataFrame, grid: BinGrid, labels: list[int], weights: np.ndarray
+    rows: Batches, grid: BinGrid, labels: list[int], weights: np.ndarray
 ) -> np.ndarray:
     """The gradient of each label's fit against all other labels."""
     by_cell = np.ascontiguousarray(weights.T)
@@ -113,4 +114,4 @@ def _class_gradients(
         spread_over_bins = (residual.repeat(grid.dim) for residual in residuals.T)
         return np.array([np.bincount(cells.ravel(), r, grid.n_cells) for r in spread_over_bins])
 
-    return sum_over_batches(rows, batch_gradients, weights.shape)
+    return rows.sum(batch_gradients, weights.shape)

@@ -71,7 +71,8 @@ class Centers:
         best = np.empty(len(points), dtype=np.intp)
         for rows in row_blocks(len(points), len(centers)):
             block = points[rows]
-            scores = half_norms - block @ centers.T
+            scores = block @ centers.T
+            np.subtract(half_norms, scores, out=scores)
             winners = scores.argmin(axis=1)
             margin = rounding * (np.einsum("ij,ij->i", block, block) + 2 * half_norms.max())
             beaten = scores > (scores[np.arange(len(block)), winners] + margin)[:, None]
@@ -86,10 +87,11 @@ class Centers:
 
 def squared_distances(points: np.ndarray, others: np.ndarray) -> np.ndarray:
     """Row by row, summed in feature order so that equal rows always tie exactly."""
-    total = np.zeros(len(points))
+    total = np.empty(len(points))
     for rows in row_blocks(*points.shape):
-        for squares in np.square(points[rows] - others[rows]).T:
-            total[rows] += squares
+        squares = points[rows] - others[rows]
+        squares *= squares
+        total[rows] = squares.cumsum(axis=1)[:, -1]
     return total
 
 

@@ -14,8 +14,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from vectormill.batches import Batches
 from vectormill.frames import model_rows
-from vectormill.functions.matrices import sum_over_batches, to_matrix
+from vectormill.functions.matrices import to_matrix
 from vectormill.operators.logistic import LinearModel, sigmoid
 
 log = logging.getLogger(__name__)
@@ -43,11 +44,14 @@ def logistic_converged(
 ) -> LinearModel:
     """Minimize mean log loss plus `penalty / 2 * |w|^2`, until the gradient's norm is within `tol`.
 
-    Labels are 0 or 1, and the intercept is not penalized. `labeled` should be persisted.
+    Labels are 0 or 1, and the intercept is not penalized.
     """
-    rows = labeled.select("label", "features")
-    penalties = np.append(np.full(dim, penalty), 0.0)
-    accepted, step = np.zeros((2, dim + 1))
+    with Batches.cached(labeled.select("label", "features")) as batches:
+        return _minimize(batches, np.append(np.full(dim, penalty), 0.0), tol, max_scans)
+
+
+def _minimize(rows: Batches, penalties: np.ndarray, tol: float, max_scans: int) -> LinearModel:
+    accepted, step = np.zeros((2, len(penalties)))
     ceiling, slope = np.inf, 0.0
     for scan in range(1, max_scans + 1):
         trial = accepted + step
@@ -68,7 +72,7 @@ def logistic_converged(
     raise RuntimeError(f"the gradient's norm is still above {tol} after {max_scans} scans")
 
 
-def expand_loss(labeled: DataFrame, coefficients: np.ndarray) -> LossExpansion:
+def expand_loss(labeled: Batches, coefficients: np.ndarray) -> LossExpansion:
     """Evaluate (label, features) rows at the given weights and intercept, in one scan."""
     size = len(coefficients)
     if size > model_rows(size):
@@ -84,6 +88,6 @@ def expand_loss(labeled: DataFrame, coefficients: np.ndarray) -> LossExpansion:
         hessian = (points.T * (chances * (1 - chances))) @ points
         return np.concatenate([counts, [loss], (chances - labels) @ points, hessian.ravel()])
 
-    total = sum_over_batches(labeled, batch_expansion, (4 + size + size**2,))
+    total = labeled.sum(batch_expansion, (4 + size + size**2,))
     counts, [loss], gradient, hessian = np.split(total, [3, 4, 4 + size])
     return LossExpansion(*map(int, counts), float(loss), gradient, hessian.reshape(size, size))

@@ -10,14 +10,17 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from vectormill.frames import task_slots
-from vectormill.functions.draws import DEFAULT_SEED, uniform
-from vectormill.functions.literals import constant
+from vectormill.functions.draws import DEFAULT_SEED
+from vectormill.functions.literals import constant, quoted
 
 ROWS_PER_RANGE = 2_000_000
 MAX_RANGES = 1 << 16
@@ -33,67 +36,90 @@ def with_row_index(
     The `order_by` columns should be unique together. The result's partitions follow the order.
     `n_rows`, an upper estimate of the table's size, saves counting it.
     """
-    ranged, offset = _in_ranges(df, order_by, F.lit(1), n_rows)
-    within = F.row_number().over(Window.partitionBy("_range").orderBy(*order_by))
-    return ranged.withColumn(name, offset + within - 1).drop("_range")
+    within = f"row_number() OVER (PARTITION BY _range ORDER BY {_listed(order_by)}) - 1"
+    return _accumulated(df, order_by, "1", within, name, n_rows)
 
 
 def with_running_total(
     df: DataFrame, order_by: Sequence[str], weight: str, name: str, n_rows: int | None = None
 ) -> DataFrame:
     """Add the sum of the integer column `weight` over all earlier rows."""
-    ranged, offset = _in_ranges(df, order_by, F.col(weight), n_rows)
-    return ranged.withColumn(name, offset + total_before(weight, "_range", order_by)).drop("_range")
+    within = total_before(weight, ["_range"], order_by)
+    return _accumulated(df, order_by, quoted(weight), within, name, n_rows)
 
 
-def total_before(weight: str, group: str, order_by: Sequence[str]) -> Column:
-    """The sum of `weight` over a group's earlier rows. Groups must fit in one task."""
-    window = Window.partitionBy(group).orderBy(*order_by)
-    so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return F.sum(weight).over(so_far) - F.col(weight)
+def total_before(weight: str, group: Sequence[str], order_by: Sequence[str]) -> str:
+    """SQL for the sum of `weight` over a group's earlier rows. A group must fit in one task."""
+    window = f"PARTITION BY {_listed(group)} ORDER BY {_listed(order_by)} ROWS UNBOUNDED PRECEDING"
+    return f"(sum({quoted(weight)}) OVER ({window}) - {quoted(weight)})"
 
 
-def first_rows(df: DataFrame, order_by: Sequence[str], limit: int, name: str) -> DataFrame:
-    """The first `limit` rows in ascending order, with their positions in a leading column."""
+def top_rows(df: DataFrame, order_by: Sequence[str], limit: int) -> DataFrame:
+    """The first `limit` rows in ascending order."""
     # Every task hands on `limit` rows, so their number follows the cluster and not the data.
-    head = df.coalesce(2 * task_slots(df.sparkSession)).orderBy(*order_by).limit(limit)
-    entry = F.struct(F.struct(*order_by).alias("key"), F.struct(*df.columns).alias("row"))
-    listed = head.agg(F.sort_array(F.collect_list(entry)).alias("entries"))
-    return listed.select(F.posexplode("entries").alias(name, "entry")).select(name, "entry.row.*")
-
-
-def _in_ranges(
-    df: DataFrame, order_by: Sequence[str], weight: Column, n_rows: int | None
-) -> tuple[DataFrame, Column]:
-    """`df` with one partition per `_range`, and the weight of all ranges before a row's own."""
-    n_rows = df.count() if n_rows is None else n_rows
-    wanted = min(max(2, task_slots(df.sparkSession), n_rows / ROWS_PER_RANGE), MAX_RANGES)
-    depth = math.ceil(math.log2(wanted))
-    n_ranges = 1 << depth
-    bounds = _range_starts(df, order_by, n_ranges, n_rows)
-
-    # A binary search for the last range that starts at or before the key, one bit per step.
-    ranged = df.withColumns({"_key": F.struct(*order_by), "_range": F.lit(0)})
-    for bit in reversed(range(depth)):
-        probe = F.col("_range") + (1 << bit)
-        found = F.when(F.col("_key") >= bounds[probe], probe).otherwise(F.col("_range"))
-        ranged = ranged.withColumn("_range", found)
-    ranged = ranged.drop("_key")
-
-    totals = dict(ranged.groupBy("_range").agg(F.sum(weight)).collect())
-    offsets = list(accumulate((totals.get(index, 0) for index in range(n_ranges)), initial=0))
-    offset = constant(offsets, "array<bigint>")[F.col("_range")]
-    return ranged.repartitionById(n_ranges, "_range"), offset
-
-
-def _range_starts(df: DataFrame, order_by: Sequence[str], n_ranges: int, n_rows: int) -> Column:
-    """A literal array of evenly spaced keys, from a sample of bounded size."""
-    sample_size = min(n_ranges * SAMPLED_KEYS_PER_RANGE, MAX_SAMPLED_KEYS)
-    sample = df.where(uniform(DEFAULT_SEED, *order_by) < sample_size / max(1, n_rows))
-    keys = sample.agg(F.sort_array(F.collect_set(F.struct(*order_by))).alias("keys"))
-    starts = keys.selectExpr(
-        f"transform(sequence(0L, {n_ranges - 1}),"
-        f" i -> get(keys, int(i * size(keys) div {n_ranges}))) AS starts"
-    )
-    [(text,)] = starts.select(F.to_json("starts")).collect()
-    return F.from_json(F.lit(text), starts.schema["starts"].dataType)
+    return df.coalesce(2 * task_slots(df.sparkSession)).orderBy(*order_by).limit(limit)
+
+
+def first_rows(df: DataFrame, order_by: Sequence[str], limit: int, name: str) -> DataFrame:
+    """`top_rows` with their positions in a leading column."""
+    entry = f"struct(struct({_listed(order_by)}) AS key, struct(*) AS content)"
+    listed = top_rows(df, order_by, limit).selectExpr(f"sort_array(collect_list({entry})) AS entries")
+    placed = listed.selectExpr(f"posexplode(entries) AS ({quoted(name)}, entry)")
+    return placed.selectExpr(quoted(name), "entry.content.*")
+
+
+@dataclass(frozen=True)
+class Ranges:
+    """The order of some columns, cut into `2 ** depth` ranges of similar size at `starts`."""
+
+    order_by: Sequence[str]
+    starts: Column
+    depth: int
+
+    @classmethod
+    def of(cls, df: DataFrame, order_by: Sequence[str], n_rows: int | None = None) -> Ranges:
+        """Cut at evenly spaced distinct keys, from a sample of bounded size."""
+        n_rows = df.count() if n_rows is None else n_rows
+        wanted = min(max(2, task_slots(df.sparkSession), n_rows / ROWS_PER_RANGE), MAX_RANGES)
+        depth = math.ceil(math.log2(wanted))
+        sample_size = min(SAMPLED_KEYS_PER_RANGE << depth, MAX_SAMPLED_KEYS)
+        keys = df.selectExpr(*map(quoted, order_by))
+        sample = keys.sample(min(1.0, sample_size / max(1, n_rows)), DEFAULT_SEED).toArrow()
+        distinct = sample.group_by(list(order_by)).aggregate([])
+        ordered = distinct.sort_by([(key, "ascending") for key in order_by], null_placement="at_start")
+        picks = (np.arange(1 << depth) * len(ordered)) >> depth
+        starts = ordered.take(picks).to_pylist() if len(ordered) else [None] * len(picks)
+        return cls(order_by, constant(starts, ArrayType(keys.schema)), depth)
+
+    def __len__(self) -> int:
+        return 1 << self.depth
+
+    def assign(self, df: DataFrame) -> DataFrame:
+        """Add `_range` by a binary search, one bit per step. A later key never gets a lower one."""
+        key = f"struct({_listed(self.order_by)}) AS _key"
+        ranged = df.withColumn("_starts", self.starts).selectExpr("*", key, "0 AS _range")
+        for bit in reversed(range(self.depth)):
+            probe = f"_range + {1 << bit}"
+            found = f"if(_key >= _starts[{probe}], {probe}, _range) AS _range"
+            ranged = ranged.selectExpr("* EXCEPT (_range)", found)
+        return ranged.drop("_starts", "_key")
+
+    def partition(self, ranged: DataFrame) -> DataFrame:
+        """Give every `_range` its own partition, in order."""
+        return ranged.repartitionById(len(self), "_range")
+
+
+def _accumulated(
+    df: DataFrame, order_by: Sequence[str], weight: str, within: str, name: str, n_rows: int | None
+) -> DataFrame:
+    """Add the SQL value `within` a row's range, plus the summed `weight` of all earlier ranges."""
+    ranges = Ranges.of(df, order_by, n_rows)
+    ranged = ranges.assign(df)
+    totals = dict(ranged.groupBy("_range").agg(F.expr(f"sum({weight})")).collect())
+    offsets = list(accumulate((totals.get(index, 0) for index in range(len(ranges))), initial=0))
+    value = constant(offsets, "array<bigint>")[F.col("_range")] + F.expr(within)
+    return ranges.partition(ranged).withColumn(name, value).drop("_range")
+
+
+def _listed(columns: Sequence[str]) -> str:
+    return ", ".join(map(quoted, columns))

@@ -142,7 +142,9 @@ def _select(
         .agg(F.sum("weight").alias("weight"))
     )
     if n * BRACKETED_SHARE <= ordering.ROWS_PER_RANGE:
-        ranked = counts.withColumn("rank", ordering.total_before("weight", "feature", ["value"]))
+        ranked = counts.withColumn(
+            "rank", F.expr(ordering.total_before("weight", ["feature"], ["value"]))
+        )
     else:
         ranked = ordering.with_running_total(
             materialize(counts), ["feature", "value"], "weight", "rank"

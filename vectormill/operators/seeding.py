@@ -13,18 +13,18 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vectormill.batches import Batches
 from vectormill.frames import persisted
 from vectormill.functions.draws import DEFAULT_SEED, uniform
 from vectormill.operators.clustering import (
     KMEANS,
     N_CLUSTERS,
     Totals,
-    centers_from_rows,
     cluster_totals,
     draw_centers,
+    first_as_centers,
 )
 from vectormill.operators.nearest import Centers, assign_nearest, squared_distances
-from vectormill.operators.ordering import first_rows
 from vectormill.operators.sampling import sample_fraction
 
 CANDIDATES_PER_CENTER = 8
@@ -47,13 +47,13 @@ def kmeans_spread(
     There are fewer only if the table has fewer distinct points.
     """
     with persisted(points.select("id", "features")) as cached:
-        centers, totals = _refine(cached, spread_centers(cached, dim, k, seed))
+        centers, totals = _refine(Batches(cached), spread_centers(cached, dim, k, seed))
         # A center put on a point keeps that point, so this ends within k steps.
         while lost := int(np.count_nonzero(totals.n == 0)):
             kept = Centers.numbered(centers.vectors[totals.n > 0])
             fresh = _draw_far(cached, kept, lost, seed)
             centers = Centers.numbered(np.vstack([kept.vectors, fresh]))
-            [totals] = cluster_totals(cached, [centers])
+            [totals] = cluster_totals(Batches(cached), [centers])
     return centers, totals
 
 
@@ -71,9 +71,9 @@ def kmeans_sampled(
     sample_size = points_per_center * len(start)
     sample = sample_fraction(points, min(1.0, sample_size / max(1, points.count())), seed)
     n_tasks = max(2, sample_size // SAMPLED_POINTS_PER_TASK)
-    with persisted(sample.repartition(n_tasks, "id").select("features")) as cached:
+    with Batches.cached(sample.repartition(n_tasks, "id").select("features")) as cached:
         centers, _ = _refine(cached, start)
-    [totals] = cluster_totals(points.select("features"), [centers])
+    [totals] = cluster_totals(Batches(points.select("features")), [centers])
     return centers, totals
 
 
@@ -91,7 +91,7 @@ def spread_centers(points: DataFrame, dim: int, k: int, seed: int = DEFAULT_SEED
     drawn = Centers.numbered(candidates)
     if len(drawn) <= k:
         return drawn
-    [totals] = cluster_totals(points, [drawn])
+    [totals] = cluster_totals(Batches(points), [drawn])
     return condense(totals.means(drawn), totals.n, k, seed)
 
 
@@ -126,14 +126,12 @@ def _draw_far(points: DataFrame, centers: Centers, k: int, seed: int) -> np.ndar
     """Up to `k` points that are not centers, drawn in proportion to their squared distance."""
     # The earliest of independent exponential clocks make a weighted sample of exactly known size.
     clock = F.try_divide(-F.log1p(-uniform(seed, "id")), F.pow("distance", 2))
-    racing = assign_nearest(points, centers).select(
-        "id", "features", F.coalesce(clock, F.lit(float("inf"))).alias("clock")
-    )
-    drawn = first_rows(racing, ["clock", "id"], k, "place").where("clock < double('inf')")
-    return centers_from_rows(drawn, "place", centers.dim).vectors
+    racing = assign_nearest(points, centers).withColumn("clock", F.coalesce(clock, F.lit(np.inf)))
+    drawn = first_as_centers(racing, "clock", centers.dim, k).vectors
+    return drawn[squared_distances(drawn, centers.vectors[centers.nearest(drawn)]) > 0]
 
 
-def _refine(points: DataFrame, centers: Centers) -> tuple[Centers, Totals]:
+def _refine(points: Batches, centers: Centers) -> tuple[Centers, Totals]:
     """Move centers to their members' means while that pays; centers without members stay."""
     [totals] = cluster_totals(points, [centers])
     for _ in range(KMEANS.max_iter):

@@ -12,8 +12,7 @@ from pyspark.sql import DataFrame, Observation
 from vectormill import storage
 from vectormill.frames import persisted, store
 from vectormill.operators.evaluation import accuracy_measures
-from vectormill.sources import parsing
-from vectormill.sources.parsing import LineCounts
+from vectormill.sources.parsing import LineCounts, ParsedLines
 
 log = logging.getLogger(__name__)
 
@@ -28,17 +27,17 @@ class Score(NamedTuple):
 
 @contextmanager
 def intake(
-    parsed: DataFrame, output: str, is_train: str = "true"
+    parsed: ParsedLines, output: str, is_train: str = "true"
 ) -> Iterator[tuple[DataFrame, LineCounts]]:
     """Start a job in the new folder `output`, and give its accepted rows and line counts.
 
     Text is parsed once: the scan that writes `output/quarantine` also caches the typed rows.
     """
-    storage.require_absent(parsed.sparkSession, output)
-    with persisted(parsed):
-        counts = parsing.quarantine(parsed, f"{output}/quarantine", is_train)
+    storage.require_absent(parsed.rows.sparkSession, output)
+    with persisted(parsed.rows):
+        counts = parsed.quarantine(f"{output}/quarantine", is_train)
         log.info("read %d lines and quarantined %d", counts.read, counts.rejected)
-        yield parsing.accepted(parsed), counts
+        yield parsed.accepted(), counts
 
 
 def store_and_score(predicted: DataFrame, path: str) -> tuple[DataFrame, Score]:

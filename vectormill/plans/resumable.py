@@ -8,14 +8,17 @@ iterations exist in total; it suits short maintenance windows.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import asdict
 from functools import partial
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from vectormill import storage
+from vectormill.batches import Batches
 from vectormill.operators import clustering, logistic
 from vectormill.operators.clustering import KMEANS, Clustering, ClusterIteration, ClusterSettings
 from vectormill.operators.logistic import (
@@ -38,19 +41,20 @@ def resume_clustering(
     settings: ClusterSettings = KMEANS,
     pause_after: float = math.inf,
 ) -> Clustering:
-    """Cluster persisted (id, features) rows, and write `folder/assignments` once finished."""
+    """Cluster valid (id, features) rows, and write `folder/assignments` once finished."""
     spark = points.sparkSession
     journal = Journal(spark, f"{folder}/state")
-    identity = {**asdict(settings), "start": _centers_entry(start), "input": _fingerprint(points)}
-    fit = Clustering(settings, start)
-    if saved := journal.resume(identity):
-        history = tuple(ClusterIteration(*step) for step in saved["history"])
-        fit = Clustering(settings, _saved_centers(saved["centers"], start.dim), history)
-
-    while not fit.finished and fit.iterations < pause_after:
-        [fit] = clustering.advance(points, [fit])
-        state = {"centers": _centers_entry(fit.centers), "history": fit.history}
-        journal.append({"settings": identity, "iteration": fit.iterations, **state})
+    with _fingerprinted(points, "id", "features") as (batches, fingerprint):
+        identity = {**asdict(settings), "start": _centers_entry(start), "input": fingerprint}
+        fit = Clustering(settings, start)
+        if saved := journal.resume(identity):
+            history = tuple(ClusterIteration(*step) for step in saved["history"])
+            fit = Clustering(settings, _saved_centers(saved["centers"], start.dim), history)
+
+        while not fit.finished and fit.iterations < pause_after:
+            [fit] = clustering.advance(batches, [fit])
+            state = {"centers": _centers_entry(fit.centers), "history": fit.history}
+            journal.append({"settings": identity, "iteration": fit.iterations, **state})
 
     if fit.finished:
         assigned = assign_nearest(points, fit.centers).select("id", "cluster_no", "distance")
@@ -70,19 +74,20 @@ def resume_logistic(
     settings: AscentSettings = DEFAULT_ASCENT,
     pause_after: float = math.inf,
 ) -> LogisticFit:
-    """Train on persisted (label, features) rows, and write `folder/model` once finished."""
-    spark, rows = labeled.sparkSession, labeled.select("label", "features")
+    """Train on valid (label, features) rows, and write `folder/model` once finished."""
+    spark = labeled.sparkSession
     journal = Journal(spark, f"{folder}/state")
-    identity = {**asdict(settings), "dim": dim, "input": _fingerprint(rows)}
-    fit = LogisticFit(dim, settings)
-    if saved := journal.resume(identity):
-        steps = (AscentIteration(np.array(weights), change) for weights, change in saved["history"])
-        fit = LogisticFit(dim, settings, tuple(steps))
-
-    while not fit.finished and fit.iterations < pause_after:
-        fit = logistic.advance(rows, fit)
-        history = [(weights.tolist(), change) for weights, change in fit.history]
-        journal.append({"settings": identity, "iteration": fit.iterations, "history": history})
+    with _fingerprinted(labeled, "label", "features") as (batches, fingerprint):
+        identity = {**asdict(settings), "dim": dim, "input": fingerprint}
+        fit = LogisticFit(dim, settings)
+        if saved := journal.resume(identity):
+            steps = (AscentIteration(np.array(w), change) for w, change in saved["history"])
+            fit = LogisticFit(dim, settings, tuple(steps))
+
+        while not fit.finished and fit.iterations < pause_after:
+            fit = logistic.advance(batches, fit)
+            history = [(weights.tolist(), change) for weights, change in fit.history]
+            journal.append({"settings": identity, "iteration": fit.iterations, "history": history})
 
     if fit.finished:
         write = partial(write_linear_model, spark, name="logistic", model=fit.model)
@@ -90,11 +95,17 @@ def resume_logistic(
     return fit
 
 
-def _fingerprint(rows: DataFrame) -> str:
-    """Identify a table's content, whatever its order and layout."""
-    hashes = F.xxhash64(*rows.columns).cast("decimal(28, 0)")
-    n_rows, checksum = rows.agg(F.count("*"), F.sum(hashes)).first()
-    return f"{n_rows} rows, checksum {checksum}"
+@contextmanager
+def _fingerprinted(df: DataFrame, *columns: str) -> Iterator[tuple[Batches, str]]:
+    """Cache some columns for training, and identify their content whatever its order and layout."""
+
+    def tally(batch: pa.RecordBatch) -> np.ndarray:
+        # Sums of single bytes stay exact in floating point at any table size.
+        return batch["checksum"].to_numpy().view(np.uint8).reshape(-1, 8).sum(axis=0)
+
+    hashed = df.selectExpr(*columns, f"xxhash64({', '.join(columns)}) AS checksum")
+    with Batches.cached(hashed) as batches:
+        yield batches, "-".join(f"{total:.0f}" for total in batches.sum(tally, (8,)))
 
 
 def _centers_entry(centers: Centers) -> dict[str, list | None]:

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vectormill.frames import local_table, persisted
+from vectormill.batches import Batches
+from vectormill.frames import local_table
 from vectormill.functions.literals import looked_up
 from vectormill.operators import clustering, nearest
 from vectormill.operators.clustering import (
@@ -20,7 +21,6 @@ from vectormill.operators.clustering import (
 )
 from vectormill.operators.evaluation import cross_tabulate
 from vectormill.operators.nearest import Centers
-from vectormill.operators.ordering import first_rows
 from vectormill.operators.seeding import kmeans_sampled, kmeans_spread
 from vectormill.operators.shortlist import assign_near
 from vectormill.operators.vectors import valid_vectors
@@ -101,8 +101,7 @@ def kmeans_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
     embeddings = Tables(spark, sf_dir).read("embeddings")
     widened = embeddings.selectExpr("vec_id AS id", "cast(embedding AS array<double>) AS features")
     points = valid_vectors(widened, EMBEDDING_DIM)
-    lowest = first_rows(points, ["id"], N_CLUSTERS, "place")
-    start = clustering.centers_from_rows(lowest, "place", EMBEDDING_DIM)
+    start = clustering.first_as_centers(points, "id", EMBEDDING_DIM, N_CLUSTERS)
     fit = clustering.kmeans(points, EMBEDDING_DIM, init=start)
     assigned = nearest.assign_nearest(points, fit.centers)
     return assigned.selectExpr("id AS vec_id", "cluster_no", "distance")
@@ -113,7 +112,7 @@ def kmeans_start_sweep(spark: SparkSession, sf_dir: str) -> DataFrame:
     tables = Tables(spark, sf_dir)
     candidates = tables.read("start_centers").where("center_set NOT IN ('codebook', 'coded')")
     starts = load_center_sets(candidates, SENSOR_DIM)
-    with persisted(tables.points(spread=True).select("features")) as points:
+    with Batches.cached(tables.points(spread=True).select("features")) as points:
         fits = fit_clusterings(points, [Clustering(KMEANS, start) for start in starts.values()])
         totals = cluster_totals(points, [fit.centers for fit in fits])
     rows = (
@@ -149,10 +148,9 @@ def compare_clusterings(spark: SparkSession, sf_dir: str) -> DataFrame:
 def kmeans_resume(spark: SparkSession, sf_dir: str) -> DataFrame:
     """k-means from 'retry_a', paused after three iterations and continued from its saved state."""
     tables, folder = Tables(spark, sf_dir), fresh_folder(spark, "kmeans")
-    start = tables.centers("retry_a")
-    with persisted(tables.points(spread=True)) as points:
-        resume_clustering(points, start, folder, pause_after=3)
-        fit = resume_clustering(points, start, folder)
+    points, start = tables.points(spread=True), tables.centers("retry_a")
+    resume_clustering(points, start, folder, pause_after=3)
+    fit = resume_clustering(points, start, folder)
     return read_resumed_assignments(spark, folder).withColumn("rounds", F.lit(fit.iterations))
 
 
@@ -182,15 +180,15 @@ def _cluster_forms(tables: Tables, settings: ClusterSettings) -> DataFrame:
 def _fit_and_total(
     points: DataFrame, settings: ClusterSettings, start: Centers
 ) -> tuple[Clustering, Totals]:
-    with persisted(points):
-        [fit] = fit_clusterings(points, [Clustering(settings, start)])
-        [totals] = cluster_totals(points, [fit.centers])
+    with Batches.cached(points) as batches:
+        [fit] = fit_clusterings(batches, [Clustering(settings, start)])
+        [totals] = cluster_totals(batches, [fit.centers])
     return fit, totals
 
 
 def _fit_both_ways(tables: Tables, center_set: str) -> list[Clustering]:
     start = tables.centers(center_set)
-    with persisted(tables.points(spread=True)) as points:
+    with Batches.cached(tables.points(spread=True)) as points:
         return fit_clusterings(points, [Clustering(KMEANS, start), Clustering(KMEDOIDS, start)])
 
 

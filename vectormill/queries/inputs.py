@@ -14,7 +14,7 @@ from vectormill.operators.quantiles import CUTS_SCHEMA
 from vectormill.operators.vectors import valid_vectors
 from vectormill.sources import models, parsing
 from vectormill.sources.files import BINNED_SCHEMA
-from vectormill.sources.lines import FOLDER_LINES_SCHEMA, LINES_SCHEMA
+from vectormill.sources.lines import FOLDER_LINES_SCHEMA, LINES_SCHEMA, read_lines
 from vectormill.sources.tables import read_table, stream_table
 
 # Features of sensor measurements, questionnaire forms, archived assignments and embeddings.
@@ -26,6 +26,9 @@ EMBEDDING_DIM = 64
 SENSOR_GRID = BinGrid(SENSOR_DIM)
 CODED_GRID = BinGrid(20)
 
+# Stored vectors below this size are not worth a task of their own, even in training.
+VECTOR_BYTES_PER_TASK = 1 << 20
+
 SCHEMAS = {
     "labeled_lines": FOLDER_LINES_SCHEMA,
     "point_lines": LINES_SCHEMA,
@@ -47,7 +50,7 @@ SCHEMAS = {
 
 @dataclass(frozen=True)
 class Tables:
-    """Readers of those tables. `spread` asks for enough tasks ahead of work that is heavy."""
+    """Readers of those tables. `spread` asks for enough tasks ahead of training."""
 
     spark: SparkSession
     folder: str
@@ -56,13 +59,14 @@ class Tables:
         return f"{self.folder}/{name}.parquet"
 
     def read(self, name: str, spread: bool = False) -> DataFrame:
-        return read_table(self.spark, self.path(name), SCHEMAS[name], "id" if spread else None)
+        bytes_per_task = VECTOR_BYTES_PER_TASK if spread else None
+        return read_table(self.spark, self.path(name), SCHEMAS[name], bytes_per_task)
 
     def stream(self, name: str) -> DataFrame:
         return stream_table(self.spark, self.path(name), SCHEMAS[name])
 
     def lines(self, name: str) -> DataFrame:
-        return self.read(name, spread=True)
+        return read_lines(self.spark, self.path(name), SCHEMAS[name] == FOLDER_LINES_SCHEMA)
 
     def points(self, spread: bool = False) -> DataFrame:
         """The valid unlabeled measurements, as (id, features)."""
@@ -85,19 +89,18 @@ class Tables:
 
     def forms(self) -> DataFrame:
         """The well-formed `point_lines`, as (id, features)."""
-        return parsing.accepted(parsing.parse_points(self.lines("point_lines"), FORM_DIM))
+        return parsing.parse_points(self.lines("point_lines"), FORM_DIM).accepted()
 
     def labeled_text(self) -> DataFrame:
         """The well-formed `labeled_lines`, as (id, folder, label, features)."""
-        return parsing.accepted(parsing.parse_labeled(self.lines("labeled_lines"), SENSOR_DIM))
+        return parsing.parse_labeled(self.lines("labeled_lines"), SENSOR_DIM).accepted()
 
     def training_text(self) -> DataFrame:
         return self.labeled_text().where("folder = 'train'").select("label", "features")
 
     def archive(self) -> DataFrame:
         """The well-formed `assignment_lines`, as (id, cluster_no, features)."""
-        lines = self.lines("assignment_lines")
-        return parsing.accepted(parsing.parse_assignments(lines, ARCHIVE_DIM))
+        return parsing.parse_assignments(self.lines("assignment_lines"), ARCHIVE_DIM).accepted()
 
     def centers(self, name: str, dim: int = SENSOR_DIM) -> Centers:
         return models.read_centers(self.spark, self.path("start_centers"), name, dim)

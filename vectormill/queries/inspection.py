@@ -1,4 +1,4 @@
-"""Queries that describe, judge and plot a finished clustering."""
+"""Queries that describe, assess and plot a finished clustering."""
 
 from __future__ import annotations
 

@@ -39,7 +39,7 @@ def rejected_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
         "labeled_lines": parsing.parse_labeled(tables.lines("labeled_lines"), SENSOR_DIM),
     }
     points, labeled = (
-        parsing.rejected(lines).select(F.lit(name).alias("dataset"), "*").drop("line")
+        lines.rejected().select(F.lit(name).alias("dataset"), "*").drop("line")
         for name, lines in parsed.items()
     )
     return points.union(labeled)
@@ -50,7 +50,7 @@ def write_assignments(spark: SparkSession, sf_dir: str) -> DataFrame:
     tables, path = Tables(spark, sf_dir), fresh_folder(spark, "assignments")
     files.write_assignments(assign_nearest(tables.points(), tables.centers("main")), path)
     written = spark.read.text(path).withColumn("line", F.col("value"))
-    typed = parsing.accepted(parsing.parse_assignments(written, SENSOR_DIM))
+    typed = parsing.parse_assignments(written, SENSOR_DIM).accepted()
     return typed.withColumnRenamed("value", "line")
 
 

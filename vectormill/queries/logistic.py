@@ -6,7 +6,7 @@ import math
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vectormill.frames import local_table, persisted
+from vectormill.frames import local_table
 from vectormill.operators import evaluation, logistic, logistic_search, newton
 from vectormill.operators.logistic import AscentSettings, LogisticFit
 from vectormill.operators.sampling import train_and_test
@@ -82,10 +82,9 @@ def logistic_job(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def logistic_resume(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Training on the text, paused after three iterations and continued from its saved state."""
-    folder = fresh_folder(spark, "logistic")
-    with persisted(Tables(spark, sf_dir).training_text()) as train:
-        resume_logistic(train, SENSOR_DIM, folder, pause_after=3)
-        fit = resume_logistic(train, SENSOR_DIM, folder)
+    train, folder = Tables(spark, sf_dir).training_text(), fresh_folder(spark, "logistic")
+    resume_logistic(train, SENSOR_DIM, folder, pause_after=3)
+    fit = resume_logistic(train, SENSOR_DIM, folder)
     [stored] = read_linear_models(spark, f"{folder}/model", SENSOR_DIM).values()
     rows = ((feature, weight, fit.iterations) for feature, weight in enumerate(stored.weights))
     return local_table(spark, rows, "feature int, weight double, rounds int")
@@ -93,8 +92,8 @@ def logistic_resume(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def logistic_converged(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Store and list the optimal regularized model of the training text, with its intercept."""
-    with persisted(Tables(spark, sf_dir).training_text().where("label IN (0, 1)")) as train:
-        model = newton.logistic_converged(train, SENSOR_DIM)
+    train = Tables(spark, sf_dir).training_text().where("label IN (0, 1)")
+    model = newton.logistic_converged(train, SENSOR_DIM)
     write_linear_model(spark, fresh_folder(spark, "model"), "converged", model)
     rows = [(INTERCEPT, model.intercept), *enumerate(model.weights)]
     return local_table(spark, rows, "feature int, weight double")
@@ -118,5 +117,4 @@ def _scored_by_all_models(tables: Tables) -> DataFrame:
 
 
 def _fit_measurements(tables: Tables) -> LogisticFit:
-    with persisted(tables.labeled(spread=True).select("label", "features")) as labeled:
-        return logistic.logistic_fit(labeled, SENSOR_DIM)
+    return logistic.logistic_fit(tables.labeled(spread=True), SENSOR_DIM)

@@ -23,7 +23,9 @@ def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Return the running session, or start one. Without `master`, spark-submit's choice holds."""
-    builder = SparkSession.builder.appName("vectormill").config(map={**SETTINGS, **(settings or {})})
+    if running := SparkSession.getActiveSession():
+        return running
+    builder = SparkSession.builder.appName("vectormill").config(map=SETTINGS)
     if master:
         builder = builder.master(master)
-    return builder.getOrCreate()
+    return builder.config(map=dict(settings or {})).getOrCreate()

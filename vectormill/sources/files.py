@@ -8,7 +8,6 @@ writes them to the table `quarantine` if that is given, and fails on them if `st
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from vectormill import storage
 from vectormill.functions.text import assignment_line
@@ -61,8 +60,8 @@ def read_assignments(
 def write_assignments(assigned: DataFrame, path: str, ordered: bool = False) -> None:
     """Write one text line per point. The text has no ids; `ordered` sorts the lines by them."""
     storage.require_absent(assigned.sparkSession, path)
-    lines = assigned.withColumn("line", assignment_line(F.col("cluster_no"), F.col("features")))
-    (lines.orderBy("id") if ordered else lines).select("line").write.text(path)
+    rows = assigned.orderBy("id") if ordered else assigned
+    rows.selectExpr(assignment_line("cluster_no", "features")).write.text(path)
 
 
 def write_assignment_table(assigned: DataFrame, path: str) -> None:
@@ -86,7 +85,7 @@ def read_binned(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(BINNED_SCHEMA).parquet(path).select("id", "folder", "label", "bins")
 
 
-def _typed_rows(parsed: DataFrame, quarantine: str | None, strict: bool) -> DataFrame:
+def _typed_rows(parsed: parsing.ParsedLines, quarantine: str | None, strict: bool) -> DataFrame:
     if quarantine:
-        parsing.quarantine(parsed, quarantine)
-    return parsing.accepted(parsed, strict)
+        parsed.quarantine(quarantine)
+    return parsed.accepted(strict)

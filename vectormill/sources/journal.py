@@ -9,7 +9,6 @@ from __future__ import annotations
 import uuid
 from bisect import bisect_left
 from collections.abc import Callable
-from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,32 +21,30 @@ from vectormill.frames import local_table
 MAX_PARTS = 8
 
 
-@dataclass(frozen=True)
 class Journal:
-    """Numbered JSON entries in one folder."""
+    """Numbered JSON entries in one folder. `latest` is the last one, or None."""
 
-    spark: SparkSession
-    folder: str
-
-    def latest(self) -> dict[str, Any] | None:
-        n_entries = self._length()
-        return storage.read_json(self.spark, self._path(n_entries)) if n_entries else None
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self.spark, self.folder = spark, folder
+        self._length = self._count_entries()
+        self.latest = storage.read_json(spark, self._path(self._length)) if self._length else None
 
     def append(self, entry: dict[str, Any]) -> None:
-        storage.write_json(self.spark, self._path(self._length() + 1), entry)
+        """Add an entry, failing if another writer has added one since this journal was opened."""
+        storage.write_json(self.spark, self._path(self._length + 1), entry)
+        self._length, self.latest = self._length + 1, entry
 
     def resume(self, settings: dict[str, Any]) -> dict[str, Any] | None:
         """The latest entry, which must have been saved with the same `settings`."""
-        entry = self.latest()
-        if entry is not None and entry["settings"] != settings:
-            changed = [name for name in settings if entry["settings"].get(name) != settings[name]]
+        saved = self.latest["settings"] if self.latest else settings
+        if changed := [name for name in settings if saved.get(name) != settings[name]]:
             raise ValueError(f"{self.folder} was saved with other settings: {', '.join(changed)}")
-        return entry
+        return self.latest
 
     def _path(self, number: int) -> str:
         return f"{self.folder}/{number:010d}.json"
 
-    def _length(self) -> int:
+    def _count_entries(self) -> int:
         """Entries are numbered from 1 without gaps, so a search spares listing a long journal."""
 
         def missing(number: int) -> bool:
@@ -59,7 +56,6 @@ class Journal:
         return bisect_left(range(1, beyond), True, lo=beyond // 2, key=missing)
 
 
-@dataclass(frozen=True)
 class JournaledTable:
     """A Parquet table whose journal lists its current parts and the batches it has taken.
 
@@ -67,58 +63,57 @@ class JournaledTable:
     then costs only its own size, instead of a rewrite of the whole table.
     """
 
-    spark: SparkSession
-    folder: str
-    schema: str
-    merge: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: str,
+        merge: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> None:
+        self.spark, self.folder, self.schema, self.merge = spark, folder, schema, merge
+        self._journal = Journal(spark, f"{folder}/journal")
+
+    @property
+    def parts(self) -> list[str]:
+        return self._journal.latest["parts"] if self._journal.latest else []
+
+    @property
+    def batches(self) -> list[str]:
+        return self._journal.latest["batches"] if self._journal.latest else []
 
     def read(self) -> DataFrame:
-        paths = [f"{self.folder}/{part}" for part in self._state()["parts"]]
+        paths = [f"{self.folder}/{part}" for part in self.parts]
         if not paths:
             return local_table(self.spark, [], self.schema)
         rows = self.spark.read.schema(self.schema).parquet(*paths, recursiveFileLookup=True)
         return self.merge(rows) if len(paths) > 1 else rows
 
-    def batches(self) -> list[str]:
-        return self._state()["batches"]
-
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the table's whole content."""
-        self._journal.append({**self._state(), "parts": [self._write(rows)]})
+        self._journal.append({"parts": [self._write(rows)], "batches": self.batches})
 
     def add(self, batch: str, rows: DataFrame) -> None:
         """Take a batch with one row per key, unless one of that name was taken before."""
-        if batch not in self.batches():
+        if batch not in self.batches:
             self._commit(batch, self._write(rows))
             self._compact()
 
     def add_each(self, rows: DataFrame, column: str) -> None:
         """`add` the rows of each value of a date `column` as a batch, in order, from one scan."""
-        pending = rows.where(~F.col(column).cast("string").isin(self.batches()))
-        staged = self._write(pending, column)
+        staged = self._write(rows.where(~F.col(column).cast("string").isin(self.batches)), column)
         for name in storage.list_names(self.spark, f"{self.folder}/{staged}"):
             if name.startswith(f"{column}="):
                 self._commit(name.removeprefix(f"{column}="), f"{staged}/{name}")
         self._compact()
 
-    @property
-    def _journal(self) -> Journal:
-        return Journal(self.spark, f"{self.folder}/journal")
-
-    def _state(self) -> dict[str, list[str]]:
-        return self._journal.latest() or {"parts": [], "batches": []}
-
     def _write(self, rows: DataFrame, partition_by: str | None = None) -> str:
         part = f"data/{uuid.uuid4().hex}"
         rows.write.parquet(f"{self.folder}/{part}", partitionBy=partition_by)
         return part
 
     def _commit(self, batch: str, part: str) -> None:
-        state = self._state()
-        state["parts"].append(part)
-        state["batches"].append(batch)
-        self._journal.append(state)
+        self._journal.append({"parts": [*self.parts, part], "batches": [*self.batches, batch]})
 
     def _compact(self) -> None:
-        if len(self._state()["parts"]) > MAX_PARTS:
+        if len(self.parts) > MAX_PARTS:
             self.replace(self.read())

@@ -14,6 +14,9 @@ FOLDER_LINES_SCHEMA = "id bigint, folder string, file_path string, line_no bigin
 
 FILE_ORDER = ("file_path", "line_no", "id")
 
+# Compressed text below this size is not worth a task of its own.
+TEXT_BYTES_PER_TASK = 200 << 10
+
 # The size of a block's description, mostly its path, counted in 8-byte values.
 VALUES_PER_BLOCK = 16
 
@@ -26,7 +29,7 @@ def read_lines(spark: SparkSession, path: str, with_folder: bool = False) -> Dat
     """
     if path.rstrip("/").endswith(".parquet"):
         schema = FOLDER_LINES_SCHEMA if with_folder else LINES_SCHEMA
-        return read_table(spark, path, schema, spread_by="id")
+        return read_table(spark, path, schema, TEXT_BYTES_PER_TASK)
     folder = ["element_at(split(file_path, '/'), -2) AS folder"] if with_folder else []
     return _numbered_text(spark, path).selectExpr("id", *folder, "file_path", "line_no", "line")
 
@@ -50,8 +53,8 @@ def _numbered_text(spark: SparkSession, path: str) -> DataFrame:
     sizes = materialize(
         landed.groupBy(block).agg(F.count("*").alias("size"), F.min("serial").alias("first_serial"))
     )
-    starts = with_running_total(sizes, block, "size", "first_id").withColumn(
-        "first_line", total_before("size", "file_path", ["block"])
+    starts = with_running_total(sizes, block, "size", "first_id").selectExpr(
+        "*", f"{total_before('size', ['file_path'], ['block'])} AS first_line"
     )
     return lookup_join(landed, starts, block, VALUES_PER_BLOCK, salt_by="serial").selectExpr(
         "first_id + serial - first_serial AS id",

@@ -1,18 +1,15 @@
-"""Turning tables of lines into typed vectors, and setting malformed lines aside.
-
-A `parse_*` function keeps every line. Well-formed ones get `features`; the others keep their `line`
-and get a `fault`. `accepted`, `rejected` and `quarantine` then take the result apart.
-"""
+"""Turning tables of lines into typed vectors, and setting malformed lines aside."""
 
 from __future__ import annotations
 
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from vectormill.functions import text
-from vectormill.functions.vectors import is_valid
+from vectormill.functions.vectors import is_valid_sql
 
 SOURCE_COLUMNS = ("id", "file_path", "line_no", "line")
 
@@ -23,87 +20,95 @@ class LineCounts(NamedTuple):
     train: int
 
 
-def parse_points(lines: DataFrame, dim: int) -> DataFrame:
-    """Parse `name,v1,...,vd`. The record name may be any text, and is never read."""
-    numbered = _with_field_numbers(lines, width=dim + 1, skip=1)
-    fault = text.field_fault(F.col("line"), width=dim + 1, skip=1)
-    return _screened(numbered, dim, {"features": F.col("_numbers")}, fault)
-
-
-def parse_labeled(lines: DataFrame, dim: int) -> DataFrame:
-    """Parse `label,v1,...,vd`. The label is a number too, and is truncated to an int."""
-    numbers = F.col("_numbers")
-    numbered = _with_field_numbers(lines, width=dim + 1, skip=0)
-    typed = {"label": text.class_label(numbers[0]), "features": F.slice(numbers, 2, dim)}
-    return _screened(numbered, dim + 1, typed, text.field_fault(F.col("line"), dim + 1, skip=0))
+@dataclass(frozen=True)
+class ParsedLines:
+    """All lines of an input after parsing.
 
+    In `rows`, the `well_formed` ones have their typed columns, and only the others keep their
+    `line`. `fault` holds the SQL that explains a malformed line, by column name.
+    """
 
-def parse_assignments(lines: DataFrame, dim: int) -> DataFrame:
-    """Parse `(cluster,([v1,...,vd],1))`, which allows no white space."""
-    line, numbers = F.col("line"), F.col("_numbers")
-    numbered = _with_numbers(lines, text.assignment_numbers(line))
-    typed = {"cluster_no": text.assignment_cluster(line), "features": numbers}
-    return _screened(numbered, dim, typed, text.assignment_fault(line, numbers, dim))
-
-
-def accepted(parsed: DataFrame, strict: bool = False) -> DataFrame:
-    """The typed rows. In strict mode a malformed line fails the job, naming where it is."""
-    well_formed = F.col("features").isNotNull()
-    if strict:
-        complaint = F.format_string(
-            "malformed line %d of %s: %s", "line_no", "file_path", "fault.reason"
+    rows: DataFrame
+    fault: dict[str, str]
+
+    def accepted(self, strict: bool = False) -> DataFrame:
+        """The typed rows. In strict mode a malformed line fails the job, naming where it is."""
+        condition = "well_formed"
+        if strict:
+            place = f"'malformed line %d of %s: %s', line_no, file_path, {self.fault['reason']}"
+            condition = f"if(well_formed, true, raise_error(format_string({place})))"
+        return self.rows.where(condition).drop("file_path", "line_no", "line", "well_formed")
+
+    def rejected(self) -> DataFrame:
+        """The malformed lines, with where they are and why they failed."""
+        fault = (f"{expression} AS {name}" for name, expression in self.fault.items())
+        return self.rows.where("NOT well_formed").selectExpr(*SOURCE_COLUMNS, *fault)
+
+    def quarantine(self, path: str, is_train: str = "true") -> LineCounts:
+        """Write the malformed lines to a new table, counting all lines in the same scan.
+
+        `is_train` is the SQL condition under which an accepted row counts as a training row.
+        """
+        counts = Observation()
+        counted = self.rows.observe(
+            counts,
+            F.expr("count(*) AS read"),
+            F.expr("count_if(NOT well_formed) AS rejected"),
+            F.expr(f"count_if(well_formed AND {is_train}) AS train"),
         )
-        well_formed = F.when(well_formed, True).otherwise(F.raise_error(complaint))
-    return parsed.where(well_formed).drop("file_path", "line_no", "line", "fault")
+        replace(self, rows=counted).rejected().write.parquet(path)
+        return LineCounts(**counts.get)
 
 
-def rejected(parsed: DataFrame) -> DataFrame:
-    """The malformed lines, with where they are and why they failed."""
-    return parsed.where("features IS NULL").select(*SOURCE_COLUMNS, "fault.*")
+def parse_points(lines: DataFrame, dim: int) -> ParsedLines:
+    """Parse `name,v1,...,vd`. The record name may be any text, and is never read."""
+    numbered = _with_field_numbers(lines, text.after_first_field("line"), dim)
+    rows = _typed(numbered, dim, features="_numbers")
+    return ParsedLines(rows, text.field_fault("line", dim + 1, skip=1))
 
 
-def quarantine(parsed: DataFrame, path: str, is_train: str = "true") -> LineCounts:
-    """Write the malformed lines to a new table, counting all lines in the same scan.
+def parse_labeled(lines: DataFrame, dim: int) -> ParsedLines:
+    """Parse `label,v1,...,vd`. The label is a number too, and is truncated to an int."""
+    numbered = _with_field_numbers(lines, "line", dim + 1)
+    label, features = text.class_label("_numbers[0]"), f"slice(_numbers, 2, {dim})"
+    rows = _typed(numbered, dim + 1, label=label, features=features)
+    return ParsedLines(rows, text.field_fault("line", dim + 1, skip=0))
 
-    `is_train` is the SQL condition under which an accepted row counts as a training row.
-    """
-    counts = Observation()
-    counted = parsed.observe(
-        counts,
-        F.expr("count(*) AS read"),
-        F.expr("count_if(features IS NULL) AS rejected"),
-        F.expr(f"count_if(features IS NOT NULL AND {is_train}) AS train"),
-    )
-    rejected(counted).write.parquet(path, mode="errorifexists")
-    return LineCounts(**counts.get)
+
+def parse_assignments(lines: DataFrame, dim: int) -> ParsedLines:
+    """Parse `(cluster,([v1,...,vd],1))`, which allows no white space."""
+    numbered = _computed_once(lines, text.assignment_numbers("line"), "_numbers")
+    rows = _typed(numbered, dim, cluster_no=text.assignment_cluster("line"), features="_numbers")
+    return ParsedLines(rows, text.assignment_fault("line", dim))
 
 
 def common_width(lines: DataFrame) -> int:
     """The most frequent number of comma-separated fields, ignoring trailing empty ones."""
-    widths = lines.groupBy(text.field_count(F.col("line")).alias("width")).count()
+    widths = lines.groupBy(F.expr(f"{text.field_count('line')} AS width")).count()
     commonest = widths.orderBy(F.col("width") <= 1, F.desc("count"), "width").first()
     if commonest is None or commonest.width <= 1:
         raise ValueError("no line has any features, so their number must be given")
     return commonest.width
 
 
-def _with_field_numbers(lines: DataFrame, width: int, skip: int) -> DataFrame:
-    split = lines.withColumn("_fields", text.leading_fields(F.col("line"), width))
-    numbers = text.field_numbers(F.col("line"), F.col("_fields"), width, skip)
-    return _with_numbers(split, numbers).drop("_fields")
+def _with_field_numbers(lines: DataFrame, values: str, width: int) -> DataFrame:
+    split = lines.selectExpr("*", f"{values} AS _values").selectExpr(
+        "*", f"{text.leading_fields('_values', width)} AS _fields"
+    )
+    numbers = text.field_numbers("_values", "_fields", width)
+    return _computed_once(split, numbers, "_numbers").drop("_values", "_fields")
+
+
+def _typed(numbered: DataFrame, n_numbers: int, **columns: str) -> DataFrame:
+    judged = _computed_once(numbered, is_valid_sql("_numbers", n_numbers), "well_formed")
+    return judged.selectExpr(
+        "* EXCEPT (line, _numbers)",
+        *(f"if(well_formed, {value}, NULL) AS {name}" for name, value in columns.items()),
+        "if(well_formed, NULL, line) AS line",
+    )
 
 
-def _with_numbers(lines: DataFrame, numbers: Column) -> DataFrame:
+def _computed_once(df: DataFrame, expression: str, name: str) -> DataFrame:
     # Filters cannot be pushed through a generator. Behind a plain projection, Catalyst would copy
-    # the whole parse into every condition that looks at its result.
-    return lines.withColumn("_numbers", F.explode(F.array(numbers)))
-
-
-def _screened(
-    numbered: DataFrame, n_numbers: int, typed: dict[str, Column], fault: Column
-) -> DataFrame:
-    judged = numbered.withColumn("_well_formed", is_valid("_numbers", n_numbers))
-    well_formed = F.col("_well_formed")
-    columns = {name: F.when(well_formed, column) for name, column in typed.items()}
-    columns.update(line=F.when(~well_formed, F.col("line")), fault=F.when(~well_formed, fault))
-    return judged.withColumns(columns).drop("_numbers", "_well_formed")
+    # the whole expression into every condition that looks at its result.
+    return df.selectExpr("*", f"explode(array({expression})) AS {name}")

@@ -10,25 +10,22 @@ from vectormill.frames import task_slots
 # Spark gives a scan task at least this much of a file, and never less than a row group.
 SCAN_BYTES_PER_TASK = 4 << 20
 
-# Compressed input below this size is not worth a task of its own.
-MIN_BYTES_PER_TASK = 200 << 10
-
 
 def read_table(
-    spark: SparkSession, path: str, schema: str, spread_by: str | None = None
+    spark: SparkSession, path: str, schema: str, bytes_per_task: int | None = None
 ) -> DataFrame:
-    """Read a table. Give `spread_by`, a unique column, ahead of work that is heavy per row.
+    """Read a table. Give `bytes_per_task` ahead of work that is heavy per row.
 
-    A table too small for its scan to occupy the cluster is then dealt out over more tasks. Larger
-    tables are never shuffled for this.
+    A table too small for its scan to occupy the cluster is then dealt out by `id`, over as many
+    tasks as can get that much of it. Larger tables are never shuffled for this.
     """
     table = spark.read.schema(schema).parquet(path)
-    if spread_by is None:
+    if bytes_per_task is None:
         return table
     size, slots = storage.size_in_bytes(spark, path), task_slots(spark)
-    n_tasks = min(slots, size // MIN_BYTES_PER_TASK)
+    n_tasks = min(slots, size // bytes_per_task)
     if n_tasks > 1 and size < slots * SCAN_BYTES_PER_TASK:
-        return table.repartition(n_tasks, spread_by)
+        return table.repartition(n_tasks, "id")
     return table
 
 

@@ -16,6 +16,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vectormill.batches import Batches
 from vectormill.frames import persisted
 from vectormill.functions.periods import utc_day
 from vectormill.operators.clustering import cluster_totals
@@ -29,7 +30,7 @@ Model = dict[str, np.ndarray]
 
 # Takes a model, one day's rows and the share of past evidence to keep. Returns the new model and
 # rows for the trace.
-Update = Callable[[Model, DataFrame, float], tuple[Model, list[dict[str, Any]]]]
+Update = Callable[[Model, Batches, float], tuple[Model, list[dict[str, Any]]]]
 
 CENTERS_TRACE = "cluster_no int, n bigint, weight double, move double, center array<double>"
 WEIGHTS_TRACE = (
@@ -47,7 +48,7 @@ def follow_centers(
     far it moved and where it now is. A center without new points stays in place.
     """
 
-    def update(model: Model, points: DataFrame, keep: float) -> tuple[Model, list[dict]]:
+    def update(model: Model, points: Batches, keep: float) -> tuple[Model, list[dict]]:
         centers = Centers(first.numbers, model["centers"])
         [totals] = cluster_totals(points, [centers])
         weights = keep * model["weights"] + totals.n
@@ -85,7 +86,7 @@ def follow_weights(
     its coefficients afterwards.
     """
 
-    def update(model: Model, labeled: DataFrame, keep: float) -> tuple[Model, list[dict]]:
+    def update(model: Model, labeled: Batches, keep: float) -> tuple[Model, list[dict]]:
         unseen = expand_loss(labeled, model["coefficients"])
         curvature = keep * model["curvature"] + unseen.hessian
         step = np.linalg.solve(curvature + damping * np.eye(dim + 1), unseen.gradient)
@@ -125,7 +126,7 @@ def _learn(
         journal.append({"settings": settings, **state})
 
     def learn_batch(batch: DataFrame, batch_no: int) -> None:
-        saved = journal.latest()
+        saved = journal.latest
         model = {name: np.array(values) for name, values in saved["model"].items()}
         latest_day, trace = date.fromisoformat(saved["day"]), []
         # Sorted by day, the cache can skip the blocks of other days.
@@ -136,7 +137,7 @@ def _learn(
                 return
             for day in days:
                 keep = settings["decay"] ** max(0, (day - latest_day).days)
-                model, step = update(model, rows.where(F.col("day") == day), keep)
+                model, step = update(model, Batches(rows.where(F.col("day") == day)), keep)
                 trace += [{"arrived_day": day.isoformat(), **row} for row in step]
                 latest_day = max(latest_day, day)
         save(batch_no, latest_day, model, trace)

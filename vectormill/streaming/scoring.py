@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from vectormill import storage
 from vectormill.frames import persisted
@@ -23,9 +22,10 @@ from vectormill.streaming.sinks import StreamingJob, append_or_quarantine, each_
 def load_labeled(
     lines: DataFrame, dim: int, folder: str, interval: str | None = None
 ) -> StreamingJob:
-    """Parse a stream of labeled lines into typed rows. Malformed ones keep `line` and `fault`."""
+    """Parse a stream of labeled lines into typed rows. Malformed ones get a `reason`."""
     parsed = parse_labeled(lines, dim)
-    return append_or_quarantine(parsed, F.col("features").isNotNull(), folder, interval)
+    rows = parsed.rows.selectExpr("*", f"if(well_formed, NULL, {parsed.fault['reason']}) AS reason")
+    return append_or_quarantine(rows.drop("well_formed"), folder, interval)
 
 
 def assign_messages(
@@ -81,5 +81,4 @@ def _score_messages(
         "if(reason IS NULL, NULL, features) AS broken_features",
         "if(reason IS NULL, features, NULL) AS features",
     )
-    scored = each_message_once(score(screened))
-    return append_or_quarantine(scored, F.col("reason").isNull(), folder, interval)
+    return append_or_quarantine(each_message_once(score(screened)), folder, interval)

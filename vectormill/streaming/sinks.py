@@ -5,10 +5,11 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from vectormill.frames import session_defaults
 from vectormill.sources.journal import JournaledTable
 
 # Copies of a message may come arbitrarily late, so no watermark can retire its id. RocksDB keeps
@@ -40,15 +41,14 @@ def each_message_once(feed: DataFrame) -> DataFrame:
     return feed.dropDuplicates(["msg_id"])
 
 
-def append_or_quarantine(
-    rows: DataFrame, is_accepted: Column, folder: str, interval: str | None
-) -> StreamingJob:
-    """Append every row to `verdict=accepted` or `verdict=quarantined` under `folder/rows`.
+def append_or_quarantine(rows: DataFrame, folder: str, interval: str | None) -> StreamingJob:
+    """Append rows under `folder/rows`: to `verdict=quarantined` if they have a `reason`, and
+    otherwise to `verdict=accepted`.
 
     Both belong to one file sink, so a batch is read once and commits to both or to neither.
     """
     spark, path = rows.sparkSession, f"{folder}/rows"
-    judged = rows.withColumn("verdict", F.when(is_accepted, "accepted").otherwise("quarantined"))
+    judged = rows.selectExpr("*", "if(reason IS NULL, 'accepted', 'quarantined') AS verdict")
     writer = judged.writeStream.format("parquet").partitionBy("verdict").option("path", path)
 
     def read(verdict: str) -> DataFrame:
@@ -78,12 +78,5 @@ def start(
     """Start a checkpointed query, with the state store defaults where the session has no choice."""
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = writer.option("checkpointLocation", f"{folder}/checkpoint").trigger(**trigger)
-    unset = [name for name in STATE_STORE_DEFAULTS if spark.conf.get(name, None) is None]
-    try:
-        for name in unset:
-            spark.conf.set(name, STATE_STORE_DEFAULTS[name])
+    with session_defaults(spark, STATE_STORE_DEFAULTS):
         return writer.start()
-    finally:
-        # The query has taken its own copy of the settings.
-        for name in unset:
-            spark.conf.unset(name)
