@@ -24,4 +24,5 @@ def write_lines(path, lines):
 
 def written_lines(folder):
     """The lines of Spark's part files, in the order of their names."""
-    return [line for part in sorted(folder.glob("part-*")) for line in part.read_text().splitlines()]
+    parts = sorted(folder.glob("part-*"))
+    return [line for part in parts for line in part.read_text().splitlines()]

@@ -30,7 +30,7 @@ NOT_NUMBERS += ["+", ".", "e5", "1e", "١", "−1", "1\r", "\x0b1", "1\n", "1_0"
 
 
 def write_table(path, **columns):
-    arrays = {name: pa.array(values, TYPES.get(name, pa.string())) for name, values in columns.items()}
+    arrays = {name: pa.array(columns[name], TYPES.get(name, pa.string())) for name in columns}
     pq.write_table(pa.table(arrays), path)
 
 
@@ -75,7 +75,11 @@ def write_odd_tables(folder):
         return lines
 
     def placed(n):
-        return {"id": ids(n), "file_path": pick(FILES, n), "line_no": random.integers(n // 4, size=n)}
+        return {
+            "id": ids(n),
+            "file_path": pick(FILES, n),
+            "line_no": random.integers(n // 4, size=n),
+        }
 
     label_texts = ["0"] * 9 + ["1.0e+00"] * 9 + ["0.9", "-1.9", "2"]
     labeled = spelled(pick(label_texts, 1300), skewed(1300, 18))
@@ -89,7 +93,8 @@ def write_odd_tables(folder):
         for cluster, vector in zip(pick([0, 0, 0, 2, "003", 999999999], 120), skewed(120, 8))
     ]
     ones = ",".join("1" * 7)
-    assigned += [f"(7,([{ones},.5],1))", *[f"(8,([{ones},0.1],1))"] * 3, *[f"(9,([{ones},1E-1],1))"] * 3]
+    assigned += [f"(7,([{ones},.5],1))"]
+    assigned += [f"(8,([{ones},0.1],1))"] * 3 + [f"(9,([{ones},1E-1],1))"] * 3
     assigned += [f"(1,([{ones},{text}],1))" for text in [*NOT_NUMBERS, " 1", "1,1"]]
     assigned += ["", "(1,([],1))", assigned[0][:-1], assigned[0] * 2, assigned[0] + "\n"]
     assigned += [f"({cluster},([{ones},1],1))" for cluster in ("", -1, 10**9)]
@@ -101,7 +106,8 @@ def write_odd_tables(folder):
     write("plot_coords", id=plotted, x=pick(axis, len(plotted)), y=pick(axis, len(plotted)))
 
     point_ids = ids(240)
-    write("point_vectors", id=point_ids, sensor=pick(SENSORS, 240), features=with_broken(skewed(240, 18)))
+    sensors = pick(SENSORS, 240)
+    write("point_vectors", id=point_ids, sensor=sensors, features=with_broken(skewed(240, 18)))
     write(
         "labeled_vectors",
         id=ids(150),
@@ -113,7 +119,8 @@ def write_odd_tables(folder):
 
     bins = random.choice([0, 1, 2, 63], size=(150, 20)).tolist()
     bins[::3] = [bins[0]] * 50
-    bins[-8:] = [None, [], [1] * 21, *([bad] + [1] * 19 for bad in (None, -1, 64)), [9] * 20, [8] * 20]
+    spoiled_bins = [[bad] + [1] * 19 for bad in (None, -1, 64)]
+    bins[-8:] = [None, [], [1] * 21, *spoiled_bins, [9] * 20, [8] * 20]
     write(
         "binned_vectors",
         id=ids(150),
@@ -123,7 +130,8 @@ def write_odd_tables(folder):
     )
 
     midnight = datetime(2025, 3, 4, tzinfo=UTC)
-    times = [midnight + timedelta(hours=h, microseconds=m) for h in (-30, 0, 1, 49) for m in (-1, 0)]
+    hours = [midnight + timedelta(hours=offset) for offset in (-30, 0, 1, 49)]
+    times = [hour + timedelta(microseconds=offset) for hour in hours for offset in (-1, 0)]
     feed = {
         "msg_id": ids(150),
         "point_id": pick([point_ids[0]] * 12 + [None, 5, 6, *point_ids[-20:]], 150),
@@ -155,5 +163,6 @@ def write_odd_tables(folder):
     }
     write("linear_models", model_name=list(models), weights=list(models.values()))
 
-    cuts = [(j, i, cut) for j in range(1, 20) for i, cut in enumerate([1.0, 0.0, -0.0, -1.5][: j + 1])]
+    edges = [1.0, 0.0, -0.0, -1.5]
+    cuts = [(j, i, cut) for j in range(1, 20) for i, cut in enumerate(edges[: j + 1])]
     write("bin_edges", **dict(zip(["feature", "cut_index", "cut"], zip(*cuts))))

@@ -58,7 +58,8 @@ def test_bayes_needs_training_rows(spark, predict):
 
 
 def test_a_fold_without_training_rows_is_all_wrong(spark):
-    assert bayes_cross_validation(binned(spark, BINNED_TRAIN[:1]), GRID).collect() == [(0, 0, 0, 1, 0)]
+    validated = bayes_cross_validation(binned(spark, BINNED_TRAIN[:1]), GRID)
+    assert validated.collect() == [(0, 0, 0, 1, 0)]
     searched = logistic_grid_search(labeled(spark, AXES[:1]), 2, [AscentSettings()])
     assert searched.collect() == [(0, 0, 1, 0, 1, 0)]
 

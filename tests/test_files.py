@@ -13,16 +13,17 @@ from vectormill.sources.lines import read_lines
 
 
 def test_lines_are_numbered_across_files_and_blocks(spark, tmp_path):
-    contents = {"B.txt": 700, "a/1.txt": 3, "empty.txt": 0, "z.txt": 1500}
+    contents = {"B.txt": 700, "a/b/1.txt": 3, "empty.txt": 0, "z.txt": 1500}
     for name, size in contents.items():
         write_lines(tmp_path / name, (f"{name} {i}" for i in range(size)))
     (tmp_path / "zipped.gz").write_bytes(gzip.compress(b"\r\nlast"))
     with session_defaults(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
-        rows = sorted(read_lines(spark, str(tmp_path)).collect())
+        rows = sorted(read_lines(spark, str(tmp_path), with_folder=True).collect())
 
     expected = [(i, f"{name} {i}") for name, size in contents.items() for i in range(size)]
     assert [(row.line_no, row.line) for row in rows] == [*expected, (0, ""), (1, "last")]
     assert [row.id for row in rows] == list(range(len(rows)))
+    assert {row.folder for row in rows} == {"a", tmp_path.name}
 
 
 def test_assignment_text_keeps_every_bit_and_the_order(spark, tmp_path):
@@ -40,7 +41,7 @@ def test_binned_sets_lie_in_separate_folders(spark, tmp_path):
     rows = [(0, "train", 0, [0, 63]), (1, "test", None, [1, 2])]
     write_binned(local_table(spark, rows, files.BINNED_SCHEMA), str(tmp_path / "out"))
     assert sorted(read_binned(spark, str(tmp_path / "out")).collect()) == rows
-    assert spark.read.parquet(str(tmp_path / "out" / "folder=test")).collect() == [(1, None, [1, 2])]
+    assert spark.read.parquet(f"{tmp_path}/out/folder=test").collect() == [(1, None, [1, 2])]
 
 
 @pytest.mark.parametrize("write", [write_assignments, files.write_assignment_table, write_binned])

@@ -83,7 +83,8 @@ def test_a_restart_skips_finished_jobs_and_redoes_a_stopped_one(
 
     _, discretized, scored = runner.run_jobs(spark, names, str(tmp_path), settings).collect()
     assert [_report(tmp_path, name)["attempt"][-1] for name in names] == ["1", "2", "1"]
-    assert scored.rows_read == discretized.rows_out == discretized.rows_read - discretized.rows_rejected
+    assert scored.rows_read == discretized.rows_out
+    assert discretized.rows_out == discretized.rows_read - discretized.rows_rejected
 
     changed = runner.RunSettings(settings.points, settings.labeled, k=3)
     with pytest.raises(ValueError, match="other settings"):
@@ -102,7 +103,12 @@ def test_a_bad_job_list_is_rejected_before_any_work(spark, tmp_path, names, comp
 
 @pytest.mark.parametrize(
     ("job", "arguments"),
-    [(run_clustering, [18]), (run_discretize, [BinGrid(18)]), (run_logistic, [18]), (run_split, [])],
+    [
+        (run_clustering, [18]),
+        (run_discretize, [BinGrid(18)]),
+        (run_logistic, [18]),
+        (run_split, []),
+    ],
 )
 def test_jobs_refuse_an_existing_output_folder(spark, tmp_path, odd_tables, job, arguments):
     with pytest.raises(FileExistsError):

@@ -26,7 +26,8 @@ def test_nulls_come_first_and_nan_last(spark):
 def test_running_total_counts_earlier_rows(spark, n_rows):
     df = spark.range(n_rows).selectExpr("id", "id % 7 * 1000000000 AS weight").repartition(3)
     rows = sorted(ordering.with_running_total(df, ["id"], "weight", "before").collect())
-    assert [row.before for row in rows] == [*accumulate((r.weight for r in rows), initial=0)][:n_rows]
+    *expected, _ = accumulate((row.weight for row in rows), initial=0)
+    assert len(rows) == n_rows and [row.before for row in rows] == expected
 
 
 def test_holdout_takes_every_fifth_row(spark):
@@ -44,6 +45,13 @@ def test_a_draw_depends_on_the_seed_and_not_on_the_layout(spark, draw):
     assert len(redrawn & {row.id for row in drawn}) < len(drawn) / 4
 
 
+@pytest.mark.parametrize("bound", ["MAX_LISTED_ROWS", "ROWS_PER_RANGE"])
+def test_a_draw_too_large_for_one_task_is_the_same(spark, monkeypatch, bound):
+    in_one_task = sample_rows(spark.range(100)).collect()
+    monkeypatch.setattr(ordering, bound, 5)
+    assert sample_rows(spark.range(100)).collect() == in_one_task
+
+
 def test_drawing_more_rows_than_there_are_gives_all(spark):
     rows = sample_rows(spark.range(12), k=20).collect()
     assert sorted(row.id for row in rows) == sorted(row.draw_no for row in rows) == list(range(12))

@@ -31,9 +31,9 @@ def test_record_name_is_never_read(spark):
 
 
 def test_accepted_fields_are_exactly_the_finite_decimal_numbers(spark):
-    # Made-up near misses: short random strings over the characters that numbers use, and a few more.
-    random = np.random.default_rng(1)
-    fuzzed = ["".join(random.choice(list("0123+-.eE \tdfx\r"), n)) for n in random.integers(1, 6, 4000)]
+    # Made-up near misses: short random strings of the characters of numbers, and a few more.
+    random, characters = np.random.default_rng(1), list("0123+-.eE \tdfx\r")
+    fuzzed = ["".join(random.choice(characters, n)) for n in random.integers(1, 6, 4000)]
     fields = [*ODD_NUMBERS, *NOT_NUMBERS, "0.1" + "3" * 400, "4.9e-324", "1.8e308", *fuzzed]
     expected = {
         index: [float(field), 0.0]

@@ -22,7 +22,8 @@ def _centers(tables, name):
 
 def _messages(tables, condition="true"):
     day = "epoch_us(arrived_at) // 86400000000"
-    return sql_arrays(f"SELECT id, {day}, label, features FROM {sql.MESSAGES} WHERE {condition}", tables)
+    statement = f"SELECT id, {day}, label, features FROM {sql.MESSAGES} WHERE {condition}"
+    return sql_arrays(statement, tables)
 
 
 def _assert_assigned(result, points, numbers, centers):
@@ -48,10 +49,11 @@ def test_clustering_job_follows_from_its_start(spark, tables, job):
     rows = sorted(result.collect())
     assert [(row.id, row.features) for row in rows] == list(zip(ids, points.tolist()))
 
-    start = sorted((row.start_of, row.features) for row in rows if row.start_of is not None)
-    assert [number for number, _ in start] == list(range(10))
+    drawn = sorted((row.start_of, row.features) for row in rows if row.start_of is not None)
+    start_numbers, start = zip(*drawn)
+    assert start_numbers == tuple(range(10))
     medoids = job is clustering.kmedoids_job
-    numbers, centers, chosen, iterations = brute_force.cluster(points, [v for _, v in start], medoids)
+    numbers, centers, chosen, iterations = brute_force.cluster(points, start, medoids)
     _assert_assigned(result, points, numbers, centers)
     assert {row["rounds"] for row in rows} == {iterations}
     if medoids:
@@ -61,7 +63,8 @@ def test_clustering_job_follows_from_its_start(spark, tables, job):
 @pytest.mark.parametrize("fit", [clustering.kmeans, clustering.kmedoids])
 def test_fit_starts_from_the_sampled_rows(spark, tables, fit):
     ids, points = _points(tables)
-    draw_nos, drawn, start = arrays_of(sampling.sample_rows(spark, tables), "draw_no", "id", "features")
+    sample = sampling.sample_rows(spark, tables)
+    draw_nos, drawn, start = arrays_of(sample, "draw_no", "id", "features")
     assert draw_nos.tolist() == list(range(10)) and len(set(drawn)) == 10
     assert (points[np.searchsorted(ids, drawn)] == start).all()
 
@@ -73,8 +76,10 @@ def test_fit_starts_from_the_sampled_rows(spark, tables, fit):
 def test_spread_start_keeps_ten_good_clusters(spark, tables):
     _, points = _points(tables)
     result = clustering.kmeans_spread_start(spark, tables)
-    assert [(row.cluster_no, row.n > 0) for row in result.collect()] == [(i, True) for i in range(10)]
-    assert _assert_exact_totals(result, points) <= 1.1 * brute_force.plain_kmeans_cost(points, points[:10])
+    numbers, sizes = arrays_of(result, "cluster_no", "n")
+    assert numbers.tolist() == list(range(10)) and sizes.all()
+    cost = _assert_exact_totals(result, points)
+    assert cost <= 1.1 * brute_force.plain_kmeans_cost(points, points[:10])
 
 
 @pytest.mark.parametrize("tables", ["odd_tables", "larger_tables"], indirect=True)
@@ -82,7 +87,8 @@ def test_sampled_fit_is_nearly_as_good_as_a_full_one(spark, tables):
     (_, points), (numbers, start) = _points(tables), _centers(tables, "retry_a")
     result = clustering.kmeans_sampled_fit(spark, tables)
     assert [row.cluster_no for row in result.collect()] == numbers.tolist()
-    assert _assert_exact_totals(result, points) <= 1.1 * brute_force.plain_kmeans_cost(points, start)
+    cost = _assert_exact_totals(result, points)
+    assert cost <= 1.1 * brute_force.plain_kmeans_cost(points, start)
 
 
 @pytest.mark.parametrize("tables", ["odd_tables", "larger_tables"], indirect=True)
@@ -96,17 +102,18 @@ def test_approximate_nearest_center_rarely_misses(spark, tables):
     np.testing.assert_allclose(distance, true_distance)
     assert np.isclose(distance, least).mean() >= 0.95
     assert distance.sum() <= 1.01 * least.sum()
-    assert len(np.unique(np.column_stack([points, found]), axis=0)) == len(np.unique(points, axis=0))
+    distinct_answers = np.unique(np.column_stack([points, found]), axis=0)
+    assert len(distinct_answers) == len(np.unique(points, axis=0))
 
 
 def test_written_assignments_read_back_exactly(spark, tables):
     (_, points), (numbers, centers) = _points(tables), _centers(tables, "main")
     nearest = numbers[brute_force.distances(points, centers).argmin(axis=1)]
     rows = loading.write_assignments(spark, tables).collect()
-    assert sorted((row.cluster_no, row.features) for row in rows) == sorted(zip(nearest, points.tolist()))
+    assert sorted(row[1:] for row in rows) == sorted(zip(nearest, points.tolist()))
     for row in rows:
         cluster_no, values = re.fullmatch(r"\((-?\d+),\(\[(\S+)\],1\)\)", row.line).groups()
-        assert (int(cluster_no), list(map(float, values.split(",")))) == (row.cluster_no, row.features)
+        assert (int(cluster_no), list(map(float, values.split(",")))) == row[1:]
 
 
 def test_discretized_bins_follow_from_the_sample(spark, tables):
@@ -145,7 +152,8 @@ def test_sample_is_even_within_labels_and_id_ranges(spark, larger_tables):
     result = sampling.sample_fraction(spark, larger_tables)
     ids, labels, sampled = arrays_of(result, "id", "label", "sampled")
     assert ids.tolist() == sql_arrays("SELECT id FROM labeled_vectors", larger_tables)[0].tolist()
-    for part in [sampled, *np.array_split(sampled, 10), *(sampled[labels == v] for v in set(labels))]:
+    by_label = [sampled[labels == label] for label in set(labels)]
+    for part in [sampled, *np.array_split(sampled, 10), *by_label]:
         assert abs(part.sum() - len(part) / 10) <= 1.5 * np.sqrt(len(part)) + 3
 
 
@@ -173,7 +181,7 @@ def test_grid_search_equals_separate_fits(spark, tables):
 
 
 def test_one_vs_rest_equals_fits_on_spelled_out_indicators(spark, tables):
-    ids, folders, labels, bins = sql_arrays(f"SELECT id, folder, label, bins FROM {sql.BINNED}", tables)
+    ids, folders, labels, bins = sql_arrays(f"FROM {sql.BINNED}", tables)
     indicators = np.eye(64)[bins].reshape(len(bins), -1)
     train, test = folders == "train", folders == "test"
     classes = np.unique(labels[train])
@@ -204,7 +212,8 @@ def test_online_logistic_approaches_a_batch_fit_on_unseen_rows(spark, larger_tab
     weights, _ = brute_force.ascend(points, labels, rate=2)
     batch_accuracy = np.mean((points @ weights > 0) == labels)
     result = streams.stream_online_logistic(spark, larger_tables)
-    _, totals, accuracies, losses = arrays_of(result, "arrived_day", "total", "accuracy", "log_loss")
+    measures = arrays_of(result, "arrived_day", "total", "accuracy", "log_loss")
+    _, totals, accuracies, losses = measures
     assert totals.sum() == len(points)
     assert accuracies[0] == 0 and losses[0] == pytest.approx(np.log(2))
     assert accuracies[3:].mean() >= batch_accuracy - 0.02

@@ -14,6 +14,8 @@ from vectormill.queries import (
     inspection_sql,
     logistic,
     logistic_sql,
+    vectors,
+    vectors_sql,
 )
 from vectormill.queries.inputs import SENSOR_DIM, Tables
 
@@ -30,7 +32,9 @@ from vectormill.queries.inputs import SENSOR_DIM, Tables
     ],
     ids=lambda value: getattr(value, "__name__", ""),
 )
-def test_models_too_large_to_broadcast(spark, odd_tables, monkeypatch, query, statement, max_values):
+def test_models_too_large_to_broadcast(
+    spark, odd_tables, monkeypatch, query, statement, max_values
+):
     monkeypatch.setattr(frames, "MAX_MODEL_VALUES", max_values)
     assert_matches_sql(query(spark, odd_tables), statement, odd_tables)
 
@@ -44,7 +48,7 @@ def test_one_vs_rest_with_too_many_classes_for_one_fit(spark, odd_tables, monkey
 def test_slices_are_bounded_and_cover_the_model(spark, monkeypatch):
     monkeypatch.setattr(frames, "MAX_MODEL_VALUES", 8)
     model = spark.range(20).selectExpr("id div 2 - 3 AS key")
-    keys = [sorted(part["key"].to_pylist())[::2] for part in frames.model_slices(model, "key", 2, 2)]
+    keys = [sorted(part["key"].to_pylist())[::2] for part in frames.ModelSlices(model, "key", 2, 2)]
     assert keys == [[-3, -2, -1, 0], [1, 2, 3, 4], [5, 6]]
 
 
@@ -68,6 +72,21 @@ def test_too_many_partial_results_to_collect(spark, odd_tables, monkeypatch, que
     assert_matches_sql(query(spark, odd_tables), statement, odd_tables)
 
 
+def test_a_hot_point_is_split_over_several_join_tasks(spark, odd_tables, capsys):
+    as_if_huge = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    }
+    with frames.session_defaults(spark, as_if_huge):
+        result = vectors.combine_vectors(spark, odd_tables)
+        assert_matches_sql(result, vectors_sql.COMBINE_VECTORS, odd_tables)
+    result.explain()
+    assert "skew=true" in capsys.readouterr().out
+
+
 def test_results_survive_tasks_that_die_after_handing_on_their_rows(spark, odd_tables):
     def die_on_the_first_attempt(stream):
         yield from stream

@@ -43,7 +43,10 @@ def run_with_restart(spark, given, tmp_path):
 
 
 def test_loading_text(run_with_restart, given):
-    job = run_with_restart("labeled_lines", lambda rows, to: scoring.load_labeled(rows, SENSOR_DIM, to))
+    def start(lines, folder):
+        return scoring.load_labeled(lines, SENSOR_DIM, folder)
+
+    job = run_with_restart("labeled_lines", start)
     typed = job.result().select("id", "folder", "label", "features")
     assert_matches_sql(typed, loading_sql.READ_LABELED, given.folder)
     rejected = f"""
@@ -55,8 +58,10 @@ def test_loading_text(run_with_restart, given):
 
 
 def test_assigning_messages(run_with_restart, given):
-    centers = given.centers("main")
-    job = run_with_restart("vector_feed", lambda rows, to: scoring.assign_messages(rows, centers, to))
+    def start(feed, folder):
+        return scoring.assign_messages(feed, given.centers("main"), folder)
+
+    job = run_with_restart("vector_feed", start)
     assigned = job.result().select("msg_id", "point_id", "cluster_no", "distance")
     assert_matches_sql(assigned, streams_sql.STREAM_ASSIGN_NEAREST, given.folder)
     assert_matches_sql(job.quarantined().select("msg_id"), BROKEN_MESSAGES, given.folder)

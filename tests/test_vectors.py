@@ -37,10 +37,11 @@ def test_each_invalid_vector_gets_the_first_reason_that_applies(spark):
 
 
 def test_a_constant_feature_standardizes_to_zero(spark):
-    df = points(spark, [[0.1, 1e9 + offset] for offset in (-1, 1) * 15])
+    # Dividing 1.0 by 49 and multiplying back is not exact, so merged moments are a little off.
+    df = spark.range(0, 196, 1, 4).selectExpr("array(1D, 1e9 + id % 2 * 2) AS features")
     rows = standardize_vectors(df, feature_moments(df, 2)).collect()
     assert {row.scaled[0] for row in rows} == {0}
-    assert [abs(row.scaled[1]) for row in rows] == pytest.approx([1] * 30)
+    assert [abs(row.scaled[1]) for row in rows] == pytest.approx([1] * 196)
 
 
 def test_shape_skips_null_vectors(spark):

@@ -83,5 +83,5 @@ __all__ = [
     "write_binned",
 ]
 
-# The few functions that run inside tasks travel with them, so executors need no copy of the package.
+# The functions that run inside tasks travel with them, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

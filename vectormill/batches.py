@@ -6,7 +6,9 @@ shuffled and skew in the data does not matter.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+import gc
+import math
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property
@@ -17,7 +19,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vectormill.frames import persisted, session_defaults
-from vectormill.functions.matrices import settle_worker
 
 BatchStream = Iterator[pa.RecordBatch]
 
@@ -54,6 +55,16 @@ class Batches:
     def n_tasks(self) -> int:
         return self.table.rdd.getNumPartitions()
 
+    def map(self, per_task: Callable[[BatchStream], BatchStream], schema: str) -> DataFrame:
+        """The rows that `per_task` makes of each task's batches."""
+        read = _unpack if self.packed else iter
+
+        def scan(batches: BatchStream) -> BatchStream:
+            _settle_worker()
+            return per_task(read(batches))
+
+        return self.table.mapInArrow(scan, schema)
+
     def partials(
         self,
         per_task: Callable[[BatchStream], BatchStream],
@@ -65,20 +76,16 @@ class Batches:
 
         With many tasks, `merge` first reduces those rows in Spark to at most `size` numbers in all.
         """
-        read = _unpack if self.packed else iter
-
-        def scan(batches: BatchStream) -> BatchStream:
-            settle_worker()
-            return per_task(read(batches))
-
-        emitted = self.table.mapInArrow(scan, schema)
+        emitted = self.map(per_task, schema)
         if self.n_tasks * size > MAX_COLLECTED_PARTIALS:
-            emitted = merge(emitted)
+            # Two steps, as in a tree: every task writes one shuffle block, not one per reducer.
+            by_task = emitted.withColumn("_task", F.spark_partition_id())
+            emitted = merge(by_task.repartition(math.isqrt(self.n_tasks), "_task"))
         return emitted.toArrow()
 
-    def sum(self, term: Callable[[pa.RecordBatch], np.ndarray], shape: tuple[int, ...]) -> np.ndarray:
+    def sum(self, term: Callable[[pa.RecordBatch], np.ndarray], shape: Sequence[int]) -> np.ndarray:
         """Add up an array of the given shape over all batches."""
-        size = int(np.prod(shape))
+        size = math.prod(shape)
 
         def task_sum(batches: BatchStream) -> BatchStream:
             total = sum(map(term, batches), np.zeros(shape))
@@ -93,6 +100,16 @@ class Batches:
         return total.reshape(shape)
 
 
+def _settle_worker() -> None:
+    """Exempt a Python worker's imported modules from garbage collection, once.
+
+    Spark collects garbage after every task. Walking NumPy, pandas and Arrow each time would take
+    longer than a short task itself.
+    """
+    if not gc.get_freeze_count():
+        gc.freeze()
+
+
 def _pack(batches: BatchStream) -> BatchStream:
     for batch in batches:
         sink = pa.BufferOutputStream()

@@ -51,6 +51,15 @@ def persisted(df: DataFrame) -> Iterator[DataFrame]:
         df.unpersist()
 
 
+def computed_once(df: DataFrame, expression: str, name: str) -> DataFrame:
+    """Add a costly SQL expression as a column that later filters use instead of recomputing it.
+
+    Catalyst pushes a filter through a projection by copying the expressions into it, once for every
+    mention. It cannot push one through a generator.
+    """
+    return df.selectExpr("*", f"explode(array({expression})) AS {name}")
+
+
 def store(df: DataFrame, path: str) -> DataFrame:
     """Write `df` as a new Parquet table and return what was written."""
     df.write.parquet(path, mode="errorifexists")
@@ -58,8 +67,8 @@ def store(df: DataFrame, path: str) -> DataFrame:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Cut the lineage of `df` with a table in the shared folder."""
-    return store(df, storage.fresh_folder(df.sparkSession, "rows"))
+    """Cut the lineage of `df` with a table in the shared folder that lasts for this run."""
+    return store(df, f"{storage.scratch_folder(df.sparkSession)}/rows")
 
 
 def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
@@ -83,25 +92,39 @@ def collect_settings(df: DataFrame, values_per_row: int, what: str) -> list[Row]
     return rows
 
 
-def model_slices(
-    model: DataFrame, key: str, values_per_key: int, rows_per_key: int = 1
-) -> Iterator[pa.Table]:
-    """Collect `model` in pieces of bounded size, by ascending `key`.
+class ModelSlices:
+    """A model table, computed once and then collected in pieces of bounded size.
 
-    Nearly always there is a single piece. Models whose size depends on the data, such as one with
-    a row per class, come in as many as they need; no key is split between two.
+    Nearly always there is a single piece. A model whose size depends on the data, such as one with
+    rows for every class, comes in as many as it needs, by ascending `key`. No key is split.
     """
-    max_keys = model_rows(values_per_key)
-    max_rows = max_keys * rows_per_key
-    whole = model.limit(max_rows + 1).toArrow()
-    if whole.num_rows <= max_rows and len(whole[key].unique()) <= max_keys:
-        yield whole
-        return
-    remaining = model = materialize(model)
-    while keys := remaining.select(key).distinct().orderBy(key).limit(max_keys).collect():
-        last = keys[-1][key]
-        yield remaining.where(F.col(key) <= last).toArrow()
-        remaining = model.where(F.col(key) > last)
+
+    def __init__(self, model: DataFrame, key: str, values_per_key: int, rows_per_key: int = 1):
+        self._key, self._max_keys = key, model_rows(values_per_key)
+        max_rows = self._max_keys * rows_per_key
+        head = model.limit(max_rows + 1).toArrow()
+        fits = head.num_rows <= max_rows and len(head[key].unique()) <= self._max_keys
+        self._whole, self._model = (head, model) if fits else (None, materialize(model))
+
+    @property
+    def is_small(self) -> bool:
+        return self._whole is not None
+
+    def table(self) -> DataFrame:
+        """The model as a table that no longer depends on the data it came from."""
+        if self.is_small:
+            return self._model.sparkSession.createDataFrame(self._whole, self._model.schema)
+        return self._model
+
+    def __iter__(self) -> Iterator[pa.Table]:
+        if self.is_small:
+            yield self._whole
+            return
+        key, remaining = F.col(self._key), self._model
+        while keys := remaining.select(key).distinct().orderBy(key).limit(self._max_keys).collect():
+            [last] = keys[-1]
+            yield remaining.where(key <= last).toArrow()
+            remaining = self._model.where(key > last)
 
 
 def with_best(
@@ -125,14 +148,13 @@ def with_best(
 def lookup_join(
     df: DataFrame, lookup: DataFrame, on: Sequence[str], values_per_row: int, salt_by: str = "id"
 ) -> DataFrame:
-    """Inner-join `df`, whose keys may be hot, to a `lookup` table with few rows per key.
+    """Inner-join `df`, whose keys may be hot, to a `lookup` table with one row per key.
 
     The lookup is broadcast if it proves small. Otherwise each key is salted over many tasks.
     """
-    limit = model_rows(values_per_row)
-    head = lookup.limit(limit + 1).toArrow()
-    if head.num_rows <= limit:
-        return df.join(F.broadcast(df.sparkSession.createDataFrame(head, lookup.schema)), list(on))
+    measured = ModelSlices(lookup, on[0], values_per_row)
+    if measured.is_small:
+        return df.join(F.broadcast(measured.table()), list(on))
     salted = df.withColumn("_salt", F.pmod(F.hash(salt_by), F.lit(JOIN_SALTS)))
-    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(JOIN_SALTS - 1))))
+    copies = measured.table().selectExpr("*", f"explode(sequence(0, {JOIN_SALTS - 1})) AS _salt")
     return salted.join(copies, [*on, "_salt"]).drop("_salt")

@@ -7,7 +7,6 @@ matrix, while Spark partitions the rows and combines the results.
 
 from __future__ import annotations
 
-import gc
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -19,18 +18,10 @@ from pyspark.sql import functions as F
 BLOCK_VALUES = 1 << 15
 
 
-def settle_worker() -> None:
-    """Exempt a Python worker's imported modules from garbage collection, once.
-
-    Spark collects garbage after every task. Walking NumPy, pandas and Arrow each time would take
-    longer than a short task itself.
-    """
-    if not gc.get_freeze_count():
-        gc.freeze()
-
-
-def to_matrix(vectors: pa.Array, dim: int) -> np.ndarray:
+def to_matrix(vectors: pa.Array | pa.ChunkedArray, dim: int) -> np.ndarray:
     """View a batch of vectors as a matrix with one row each, refusing broken ones."""
+    if isinstance(vectors, pa.ChunkedArray):
+        vectors = vectors.combine_chunks()
     values = vectors.flatten()
     if not (vectors.null_count or values.null_count):
         numbers = values.to_numpy()
@@ -39,6 +30,12 @@ def to_matrix(vectors: pa.Array, dim: int) -> np.ndarray:
     raise ValueError(f"every vector must have exactly {dim} elements, all finite")
 
 
+def labels_of(batch: pa.RecordBatch) -> np.ndarray:
+    if batch["label"].null_count:
+        raise ValueError("every training row must have a label")
+    return batch["label"].to_numpy()
+
+
 def to_vectors(matrix: np.ndarray) -> pa.Array:
     offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
     return pa.ListArray.from_arrays(offsets, matrix.ravel())

@@ -36,10 +36,11 @@ def field_numbers(line: str, fields: str, width: int) -> str:
     The array is null for a line of another width or with foreign characters, and holds a null for
     any other field that is not a number. Trailing empty fields do not count toward the width.
     """
+    surplus = _without_trailing_fields(f"get({fields}, {width})")
     return f"""try_cast(CASE
         WHEN {line} RLIKE '[^{NUMBER_CHARACTERS},{PADDING}]' THEN NULL
         WHEN size({fields}) = {width} THEN {fields}
-        WHEN {_without_trailing_fields(f"get({fields}, {width})")} = '' THEN slice({fields}, 1, {width})
+        WHEN {surplus} = '' THEN slice({fields}, 1, {width})
     END AS array<double>)"""
 
 
@@ -51,11 +52,9 @@ def field_fault(line: str, width: int, skip: int) -> dict[str, str]:
         " AND coalesce(abs(try_cast(field AS double)) < double('inf'), false)"
     )
     passes = f"transform({leading_fields(line, width)}, (field, i) -> i < {skip} OR {is_number})"
-    return {
-        "n_fields": n_fields,
-        "reason": f"CASE {n_fields} WHEN 0 THEN 'blank' WHEN {width} THEN 'number' ELSE 'width' END",
-        "bad_field": f"if({n_fields} = {width}, int(array_position({passes}, false) - 1), NULL)",
-    }
+    reason = f"CASE {n_fields} WHEN 0 THEN 'blank' WHEN {width} THEN 'number' ELSE 'width' END"
+    bad_field = f"if({n_fields} = {width}, int(array_position({passes}, false) - 1), NULL)"
+    return {"n_fields": n_fields, "reason": reason, "bad_field": bad_field}
 
 
 def class_label(number: str) -> str:

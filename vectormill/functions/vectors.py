@@ -20,6 +20,10 @@ Scalar = str | float
 # sums would outgrow what the JVM compiles, and run faster as higher-order functions.
 MAX_UNROLLED_DIM = 32
 
+# SQL aggregates that are exact for a group of equal values, where rounding would fake some spread.
+MEAN = "if(min({0}) = max({0}), min({0}), sum({0}) / count(*))"
+VARIANCE = "if(min({0}) = max({0}), 0D, var_pop({0}))"
+
 
 def add(left: Vector, right: Vector) -> Column:
     return F.expr(f"zip_with({_array(left)}, {_array(right)}, (_a, _b) -> _a + _b)")
@@ -79,10 +83,11 @@ def is_valid_sql(column: str, dim: int) -> str:
     )
 
 
-def checked(result: Column, column: str, dim: int) -> Column:
-    """`result`, but failing the job where the vector it is computed from has another dimension."""
-    complaint = F.raise_error(f"every vector in {column} must have exactly {dim} elements")
-    return F.when(F.array_size(column) != dim, complaint).otherwise(result)
+def checked(column: str, dim: int) -> Column:
+    """The vector itself, failing the job where it is neither null nor valid."""
+    vector = quoted(column)
+    complaint = f"raise_error('every vector must have exactly {dim} elements, all finite')"
+    return F.expr(f"if({vector} IS NULL OR {is_valid_sql(column, dim)}, {vector}, {complaint})")
 
 
 def defect(column: str, dim: int) -> Column:

@@ -14,8 +14,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from vectormill.frames import local_table, model_slices, persisted
-from vectormill.operators.bin_scores import BinGrid, ScoreTable, with_best_class
+from vectormill.frames import ModelSlices, local_table, persisted
+from vectormill.operators.bin_scores import BinGrid, ScoreTable, with_best_class, with_best_class_by
 from vectormill.operators.binning import bins_of
 from vectormill.operators.evaluation import ACCURACY_SCHEMA, accuracy
 from vectormill.operators.quantiles import quantile_cuts_by_size
@@ -65,37 +65,55 @@ def bin_likelihoods(binned: DataFrame) -> DataFrame:
     return bayes_fit(binned).drop("prior")
 
 
-def bayes_predict(binned: DataFrame, model: DataFrame, grid: BinGrid) -> DataFrame:
-    """Add the additive model's `prediction`, with the winner's `votes` and `score`.
+class BayesClassifier:
+    """A table of counts, or a whole model, loaded for scoring."""
 
-    A class's votes are the sum, over features, of its training rows that share the row's bin. Ties,
-    even at zero, go to the lowest training label. `model` needs only the count columns.
-    """
-    class_rows = []
+    def __init__(self, model: DataFrame, grid: BinGrid) -> None:
+        counts = model.select("label", "feature", "bin", "n")
+        self.grid, self.counts = grid, ModelSlices(counts, "label", grid.n_cells, grid.n_cells)
+        self.n_rows = self.n_classes = 0
+        for votes in self._vote_tables():
+            self.n_rows += int(self._class_sizes(votes).sum())
+            self.n_classes += len(votes.labels)
+        if not self.n_rows:
+            raise ValueError("the Bayes model has no training rows")
 
-    def slices() -> Iterator[dict[int, ScoreTable]]:
-        for table in _trained_slices(model, grid):
-            class_rows.append(_class_sizes(table, grid).sum())
-            yield {0: table}
+    def by_votes(self, binned: DataFrame) -> DataFrame:
+        """Add the additive model's `prediction`, with the winner's `votes` and `score`.
 
-    voted = with_best_class(binned, grid, slices(), F.lit(0), "votes")
-    votes = F.col("votes")
-    return voted.withColumns({"votes": votes.cast("bigint"), "score": votes / float(sum(class_rows))})
+        A class's votes are the sum, over features, of its training rows that share the row's bin.
+        Ties, even at zero, go to the lowest training label.
+        """
+        voted = with_best_class(binned, self.grid, self._vote_tables(), "votes")
+        score = f"votes / {self.n_rows} AS score"
+        return voted.selectExpr("* EXCEPT (votes)", "bigint(votes)", score)
 
+    def by_product(self, binned: DataFrame) -> DataFrame:
+        """Add the `prediction` and `log_score` of textbook naive Bayes with add-one smoothing."""
+
+        def in_logs(votes: ScoreTable) -> ScoreTable:
+            sizes = self._class_sizes(votes)
+            base = np.log(sizes / self.n_rows) - self.grid.dim * np.log(sizes + self.grid.n_bins)
+            return ScoreTable(votes.labels, base, np.log1p(votes.weights))
+
+        tables = map(in_logs, self._vote_tables())
+        return with_best_class(binned, self.grid, tables, "log_score", LOG_SCORE_TOLERANCE)
+
+    def _vote_tables(self) -> Iterator[ScoreTable]:
+        return (_vote_table(part, self.grid) for part in self.counts)
+
+    def _class_sizes(self, votes: ScoreTable) -> np.ndarray:
+        return votes.weights[: self.grid.n_bins].sum(axis=0)
 
-def product_rule_predict(binned: DataFrame, model: DataFrame, grid: BinGrid) -> DataFrame:
-    """Add the `prediction` and `log_score` of textbook naive Bayes with add-one smoothing."""
-    class_rows = []
 
-    def slices() -> Iterator[dict[int, ScoreTable]]:
-        for table in _trained_slices(model, grid):
-            sizes = _class_sizes(table, grid)
-            class_rows.append(sizes.sum())
-            base = np.log(sizes) - grid.dim * np.log(sizes + grid.n_bins)
-            yield {0: ScoreTable(table.labels, base, np.log1p(table.weights))}
+def bayes_predict(binned: DataFrame, model: DataFrame, grid: BinGrid) -> DataFrame:
+    """Classify by `BayesClassifier.by_votes`."""
+    return BayesClassifier(model, grid).by_votes(binned)
+
 
-    scored = with_best_class(binned, grid, slices(), F.lit(0), "log_score", LOG_SCORE_TOLERANCE)
-    return scored.withColumn("log_score", F.col("log_score") - float(np.log(sum(class_rows))))
+def product_rule_predict(binned: DataFrame, model: DataFrame, grid: BinGrid) -> DataFrame:
+    """Classify by `BayesClassifier.by_product`."""
+    return BayesClassifier(model, grid).by_product(binned)
 
 
 def bayes_cross_validation(binned: DataFrame, grid: BinGrid, n_folds: int = N_FOLDS) -> DataFrame:
@@ -119,7 +137,10 @@ def bayes_bin_sweep(train: DataFrame, test: DataFrame, dim: int, sizes: Sequence
         cuts = quantile_cuts_by_size(cached, dim, sizes)
         if not cuts:
             return local_table(train.sparkSession, [], schema)
-        ways = [F.struct(F.lit(n).alias("n_bins"), bins_of(cuts[n], dim).alias("bins")) for n in cuts]
+        ways = [
+            F.struct(F.lit(n_bins).alias("n_bins"), bins_of(table, dim).alias("bins"))
+            for n_bins, table in cuts.items()
+        ]
 
         def binned_each_way(rows: DataFrame) -> DataFrame:
             return rows.withColumn("ways", F.array(ways)).select("label", F.inline("ways"))
@@ -141,24 +162,12 @@ def _predict_by(
         return {key: _vote_table(part.filter(models == key), grid) for key in np.unique(models)}
 
     cells = n_models * grid.n_cells
-    slices = map(tables, model_slices(counts, "label", cells, cells))
-    return with_best_class(binned, grid, slices, F.col(by), "votes")
-
-
-def _trained_slices(model: DataFrame, grid: BinGrid) -> Iterator[ScoreTable]:
-    counts = model.select("label", "feature", "bin", "n")
-    for part in model_slices(counts, "label", grid.n_cells, grid.n_cells):
-        if not part.num_rows:
-            raise ValueError("the Bayes model has no training rows")
-        yield _vote_table(part, grid)
+    slices = map(tables, ModelSlices(counts, "label", cells, cells))
+    return with_best_class_by(binned, grid, slices, F.col(by), "votes")
 
 
 def _vote_table(counts: pa.Table, grid: BinGrid) -> ScoreTable:
     labels, columns = np.unique(counts["label"].to_numpy(), return_inverse=True)
     votes = np.zeros((grid.dim, grid.n_bins, len(labels)))
     votes[counts["feature"].to_numpy(), counts["bin"].to_numpy(), columns] = counts["n"].to_numpy()
-    return ScoreTable(labels, np.zeros(len(labels)), votes.reshape(grid.n_cells, -1))
-
-
-def _class_sizes(votes: ScoreTable, grid: BinGrid) -> np.ndarray:
-    return votes.weights[: grid.n_bins].sum(axis=0)
+    return ScoreTable(labels, np.zeros(len(labels)), votes.reshape(grid.n_cells, len(labels)))

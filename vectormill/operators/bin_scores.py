@@ -63,17 +63,28 @@ def summed_weights(weights: np.ndarray, cells: np.ndarray) -> np.ndarray:
 def with_best_class(
     binned: DataFrame,
     grid: BinGrid,
-    slices: Iterable[Mapping[int, ScoreTable]],
-    model: Column,
+    tables: Iterable[ScoreTable],
     score: str,
     tolerance: float = 0.0,
 ) -> DataFrame:
     """Add the `prediction` with the highest score, and that score under the given name.
 
-    Each of `slices` covers a range of labels, in ascending order, and maps the integer `model`
-    column to the table for those rows. The lowest label wins among scores within `tolerance` of
-    the highest. Rows without bins, or without a model, get nulls.
+    Each of `tables` covers a range of labels, in ascending order. The lowest label wins among
+    scores within `tolerance` of the highest. Rows without bins get nulls.
     """
+    slices = ({0: table} for table in tables)
+    return with_best_class_by(binned, grid, slices, F.lit(0), score, tolerance)
+
+
+def with_best_class_by(
+    binned: DataFrame,
+    grid: BinGrid,
+    slices: Iterable[Mapping[int, ScoreTable]],
+    model: Column,
+    score: str,
+    tolerance: float = 0.0,
+) -> DataFrame:
+    """`with_best_class` for several models at once, of which the integer `model` picks a row's."""
 
     def better(lower: Column, higher: Column) -> Column:
         wins = lower.isNull() | (higher["score"] > lower["score"] + tolerance)

@@ -30,8 +30,10 @@ def rank_feature_values(df: DataFrame, dim: int) -> DataFrame:
     Equal values get different ranks, the lower id first.
     """
     n = df.count()
-    cells = explode_features(df.select("id", "features"))
-    ranked = with_row_index(cells, ["feature", "value", "id"], "position", n * dim)
+    # Spark sorts fastest when its first key decides, so that key joins feature and rough value.
+    rough = F.expr("feature * 4e6 + least(greatest(value, -1e6), 1e6)")
+    cells = explode_features(df.select("id", "features")).withColumn("rough", rough)
+    ranked = with_row_index(cells, ["rough", "value", "id"], "position", n * dim)
     return ranked.selectExpr("id", "feature", "value", f"position - feature * {n}L AS value_rank")
 
 
@@ -41,8 +43,10 @@ def bins_of(cuts: DataFrame, dim: int) -> Column:
     So a value equal to a cut falls in the lower bin, and the outer bins are unbounded.
     """
     used = cuts.where(f"feature BETWEEN 0 AND {dim - 1}").select("feature", "cut")
-    listed = np.array(collect_settings(used, 2, "cuts"), dtype=float).reshape(-1, 2)
-    edges = [np.sort(listed[listed[:, 0] == feature, 1]) for feature in range(dim)]
+    by_feature = [[] for _ in range(dim)]
+    for feature, cut in collect_settings(used, 2, "cuts"):
+        by_feature[feature].append(cut)
+    edges = [np.sort(feature_cuts) for feature_cuts in by_feature]
 
     def find_bins(points: np.ndarray) -> pa.Array:
         return to_vectors(np.stack(list(map(np.searchsorted, edges, points.T)), 1, dtype=np.int32))
@@ -55,18 +59,6 @@ def apply_bins(df: DataFrame, cuts: DataFrame, dim: int) -> DataFrame:
     return df.withColumn("bins", bins_of(cuts, dim)).drop("features")
 
 
-def sampled_cuts(
-    train: DataFrame,
-    dim: int,
-    n_bins: int = N_BINS,
-    fraction: float = SAMPLE_FRACTION,
-    seed: int = DEFAULT_SEED,
-) -> DataFrame:
-    """The exact cuts of a Bernoulli sample of `train`."""
-    with persisted(sample_fraction(train, fraction, seed).select("features")) as sample:
-        return quantile_cuts(sample, dim, n_bins)
-
-
 def discretize(
     train: DataFrame,
     test: DataFrame,
@@ -76,7 +68,8 @@ def discretize(
     seed: int = DEFAULT_SEED,
 ) -> Discretized:
     """Learn cuts from a sample of `train` alone, and bin both sets with them."""
-    cuts = sampled_cuts(train, dim, n_bins, fraction, seed)
+    with persisted(sample_fraction(train, fraction, seed).select("features")) as sample:
+        cuts = quantile_cuts(sample, dim, n_bins)
     return Discretized(cuts, apply_bins(train, cuts, dim), apply_bins(test, cuts, dim))
 
 

@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vectormill.frames import lookup_join, model_slices, with_best
+from vectormill.frames import ModelSlices, lookup_join, with_best
 from vectormill.functions import vectors
 from vectormill.functions.matrices import matrix_udf, to_matrix, to_struct
 
@@ -51,15 +51,13 @@ def cluster_silhouette(assigned: DataFrame, dim: int) -> DataFrame:
     A point's mean squared distance to a cluster's members equals its squared distance to their
     mean plus their variance, so no pairs of points are formed.
     """
-    # The mean of equal values is taken as that value, because a quotient could be a little off.
-    mean = "if(var_pop({0}) = 0, min({0}), sum({0}) / count(*))"
     shapes = assigned.groupBy("cluster_no").agg(
         F.count("*").alias("n"),
-        vectors.per_feature(mean, "features", dim).alias("mean"),
-        vectors.per_feature("var_pop({0})", "features", dim).alias("variance"),
+        vectors.per_feature(vectors.MEAN, "features", dim).alias("mean"),
+        vectors.per_feature(vectors.VARIANCE, "features", dim).alias("variance"),
     )
-    candidates = (_mean_distances(part, dim) for part in model_slices(shapes, "cluster_no", 2 * dim))
-    measured = with_best(assigned.select("cluster_no", "features"), "apart", candidates, _least_each)
+    apart = (_mean_distances(part, dim) for part in ModelSlices(shapes, "cluster_no", 2 * dim))
+    measured = with_best(assigned.select("cluster_no", "features"), "apart", apart, _least_each)
     widest = F.greatest("apart.own", "apart.other")
     defined = (widest > 0) & (widest < float("inf"))
     silhouette = F.when(defined, F.expr("apart.other - apart.own") / widest).otherwise(0.0)
@@ -84,8 +82,8 @@ def _mean_distances(shapes: pa.Table, dim: int) -> Column:
     Either is infinite if `shapes` holds no such points.
     """
     numbers, sizes = shapes["cluster_no"].to_numpy(), shapes["n"].to_numpy()
-    means = to_matrix(shapes["mean"].combine_chunks(), dim)
-    variances = to_matrix(shapes["variance"].combine_chunks(), dim).sum(axis=1)
+    means = to_matrix(shapes["mean"], dim)
+    variances = to_matrix(shapes["variance"], dim).sum(axis=1)
 
     def mean_distances(points: np.ndarray, clusters: np.ndarray) -> pa.Array:
         own, other = np.full((2, len(points)), np.inf)

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vectormill.batches import Batches, BatchStream
+from vectormill.frames import model_rows
 from vectormill.functions.draws import DEFAULT_SEED, uniform
 from vectormill.functions.literals import quoted
 from vectormill.functions.matrices import to_matrix
@@ -127,10 +128,11 @@ def draw_centers(points: DataFrame, dim: int, k: int, seed: int = DEFAULT_SEED)
 
 def first_as_centers(points: DataFrame, order_by: str, dim: int, k: int) -> Centers:
     """Take the first `k` rows by a column, and then by id, as centers `0..k-1`."""
+    if k > model_rows(dim):
+        raise ValueError(f"too many centers: at most {model_rows(dim)} are supported")
     rows = points.selectExpr(f"{quoted(order_by)} AS place", "id", "features")
-    first = top_rows(rows, ["place", "id"], k).collect()
-    vectors = pa.array([row.features for row in first], pa.list_(pa.float64()))
-    return Centers.numbered(to_matrix(vectors, dim), np.int64([row.id for row in first]))
+    first = top_rows(rows, ["place", "id"], k).toArrow()
+    return Centers.numbered(to_matrix(first["features"], dim), first["id"].to_numpy())
 
 
 def fit_clustering(points: DataFrame, settings: ClusterSettings, start: Centers) -> Clustering:
@@ -226,5 +228,5 @@ def _medoids(points: Batches, centers: Centers, means: np.ndarray) -> Centers:
 
     schema = "cluster_no int, gap double, id bigint, features array<double>"
     medoids = closest_per_cluster(points.partials(task_medoids, schema, means.size, merge))
-    vectors = to_matrix(medoids["features"].combine_chunks(), centers.dim)
+    vectors = to_matrix(medoids["features"], centers.dim)
     return Centers(medoids["cluster_no"].to_numpy(), vectors, medoids["id"].to_numpy())

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from vectormill.batches import Batches
 from vectormill.frames import local_table
 from vectormill.functions.literals import constant
-from vectormill.functions.matrices import to_matrix
+from vectormill.functions.matrices import labels_of, to_matrix
 from vectormill.functions.vectors import checked, dot
 
 log = logging.getLogger(__name__)
@@ -136,10 +136,11 @@ def logistic_gradient(labeled: DataFrame, models: Mapping[str, LinearModel]) ->
 
 
 def logistic_predict(df: DataFrame, model: LinearModel) -> DataFrame:
-    """Add `margin`, `probability` and `prediction` to valid vectors of the model's dimension."""
+    """Add `margin`, the `probability` of class 1, and `prediction`: 1, 0, or null at margin 0."""
     dim = len(model.weights)
     margin = dot("features", model.weights, dim) + model.intercept
-    return with_prediction(df.withColumn("margin", checked(margin, "features", dim)))
+    guarded = df.withColumn("features", checked("features", dim))
+    return _with_prediction(guarded.withColumn("margin", margin))
 
 
 def predict_with_each(df: DataFrame, models: Mapping[str, LinearModel], dim: int) -> DataFrame:
@@ -152,18 +153,8 @@ def predict_with_each(df: DataFrame, models: Mapping[str, LinearModel], dim: int
         listed, "array<struct<model_name: string, _weights: array<double>, _intercept: double>>"
     )
     margin = dot("features", "_weights", dim) + F.col("_intercept")
-    scored = df.select("*", F.inline(each)).withColumn("margin", checked(margin, "features", dim))
-    return with_prediction(scored.drop("_weights", "_intercept"))
-
-
-def with_prediction(scored: DataFrame) -> DataFrame:
-    """Add the `probability` of class 1 at `margin`, and `prediction`: 1, 0, or null at zero."""
-    return scored.withColumns(
-        {
-            "probability": F.expr("1 / (1 + exp(-margin))"),
-            "prediction": F.expr("CASE WHEN margin > 0 THEN 1 WHEN margin < 0 THEN 0 END"),
-        }
-    )
+    paired = df.withColumn("features", checked("features", dim)).select("*", F.inline(each))
+    return _with_prediction(paired.withColumn("margin", margin).drop("_weights", "_intercept"))
 
 
 def sigmoid(margins: np.ndarray) -> np.ndarray:
@@ -171,6 +162,14 @@ def sigmoid(margins: np.ndarray) -> np.ndarray:
         return 1 / (1 + np.exp(-margins))
 
 
+def _with_prediction(scored: DataFrame) -> DataFrame:
+    return scored.selectExpr(
+        "*",
+        "1 / (1 + exp(-margin)) AS probability",
+        "CASE WHEN margin > 0 THEN 1 WHEN margin < 0 THEN 0 END AS prediction",
+    )
+
+
 def _gradients(labeled: Batches, models: Sequence[LinearModel]) -> np.ndarray:
     """One row of gradients per model, from one scan."""
     weights = np.array([model.weights for model in models])
@@ -178,6 +177,6 @@ def _gradients(labeled: Batches, models: Sequence[LinearModel]) -> np.ndarray:
 
     def batch_gradients(batch: pa.RecordBatch) -> np.ndarray:
         points = to_matrix(batch["features"], weights.shape[1])
-        return (batch["label"].to_numpy() - sigmoid(weights @ points.T + intercepts)) @ points
+        return (labels_of(batch) - sigmoid(weights @ points.T + intercepts)) @ points
 
     return labeled.sum(batch_gradients, weights.shape)

@@ -9,21 +9,13 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from vectormill.batches import Batches
-from vectormill.frames import local_table, lookup_join, model_slices
-from vectormill.functions.matrices import row_blocks, to_matrix
-from vectormill.functions.vectors import dot
+from vectormill.batches import Batches, BatchStream
+from vectormill.frames import ModelSlices, local_table
+from vectormill.functions.matrices import labels_of, to_matrix
 from vectormill.operators.bin_scores import BinGrid, ScoreTable, summed_weights, with_best_class
-from vectormill.operators.evaluation import accuracy
-from vectormill.operators.logistic import (
-    AscentSettings,
-    LogisticFit,
-    fit_together,
-    sigmoid,
-    with_prediction,
-)
+from vectormill.operators.evaluation import ACCURACY_SCHEMA
+from vectormill.operators.logistic import AscentSettings, LogisticFit, fit_together, sigmoid
 from vectormill.operators.sampling import N_FOLDS, fold_of
 
 ONE_VS_REST = AscentSettings(rate=1.0, growth=0.0)
@@ -36,8 +28,8 @@ def logistic_grid_search(
 
     Rates apply to the mean gradient, so that they suit any size of table.
     """
-    folded = labeled.select("id", "label", "features", fold_of(n_folds).alias("fold"))
-    with Batches.cached(folded.drop("id")) as rows:
+    folded = labeled.select("label", "features", fold_of(n_folds).alias("fold"))
+    with Batches.cached(folded) as rows:
         sizes = rows.sum(lambda batch: np.bincount(batch["fold"], minlength=n_folds), (n_folds,))
         starts = {
             (setting, fold): LogisticFit(dim, _for_mean_of(sizes.sum() - size, settings))
@@ -46,15 +38,15 @@ def logistic_grid_search(
             if size
         }
         fits = fit_together(starts, partial(_fold_gradients, rows))
+        weights = np.reshape([fit.weights for fit in fits.values()], (len(fits), dim))
+        correct = _correct_in_fold(rows, list(fits), weights)
 
-    models = local_table(
-        labeled.sparkSession,
-        ((*key, fit.iterations, fit.weights) for key, fit in fits.items()),
-        "setting int, fold int, iterations int, weights array<double>",
+    results = (
+        (setting, fold, fit.iterations, int(right), int(sizes[fold]), right / sizes[fold])
+        for ((setting, fold), fit), right in zip(fits.items(), correct)
     )
-    paired = lookup_join(folded, models, ["fold"], dim)
-    predicted = with_prediction(paired.withColumn("margin", dot("features", "weights", dim)))
-    return accuracy(predicted, "setting", "fold", "iterations")
+    schema = f"setting int, fold int, iterations int, {ACCURACY_SCHEMA}"
+    return local_table(labeled.sparkSession, results, schema)
 
 
 def one_vs_rest_predict(
@@ -71,15 +63,15 @@ def one_vs_rest_predict(
             raise ValueError("there are no training rows")
         start = LogisticFit(grid.n_cells, _for_mean_of(n_rows, settings))
 
-        def fit_classes(classes: pa.Table) -> dict[int, ScoreTable]:
+        def fit_classes(classes: pa.Table) -> ScoreTable:
             labels = np.sort(classes["label"].to_numpy())
             fits = fit_together(dict.fromkeys(labels, start), partial(_class_gradients, rows, grid))
             weights = np.column_stack([fit.weights for fit in fits.values()])
-            return {0: ScoreTable(labels, np.zeros(len(labels)), weights)}
+            return ScoreTable(labels, np.zeros(len(labels)), weights)
 
         history_size = grid.n_cells * settings.max_iter
-        slices = model_slices(train.select("label").distinct(), "label", history_size)
-        return with_best_class(test, grid, map(fit_classes, slices), F.lit(0), "margin")
+        slices = ModelSlices(rows.map(_labels_seen, "label int").distinct(), "label", history_size)
+        return with_best_class(test, grid, map(fit_classes, slices), "margin")
 
 
 def _for_mean_of(n_rows: int, settings: AscentSettings) -> AscentSettings:
@@ -88,19 +80,32 @@ def _for_mean_of(n_rows: int, settings: AscentSettings) -> AscentSettings:
 
 def _fold_gradients(rows: Batches, fits: list[tuple[int, int]], weights: np.ndarray) -> np.ndarray:
     """The gradient of each (setting, fold) fit over the rows outside its fold."""
-    held_out = np.array([[fold] for _, fold in fits])
+    held_out = np.array([fold for _, fold in fits])[:, None]
 
     def batch_gradients(batch: pa.RecordBatch) -> np.ndarray:
-        points, total = to_matrix(batch["features"], weights.shape[1]), np.zeros(weights.shape)
-        labels, folds = batch["label"].to_numpy(), batch["fold"].to_numpy()
-        for block in row_blocks(len(points), len(weights)):
-            residuals = labels[block] - sigmoid(weights @ points[block].T)
-            total += (residuals * (folds[block] != held_out)) @ points[block]
-        return total
+        points = to_matrix(batch["features"], weights.shape[1])
+        residuals = labels_of(batch) - sigmoid(weights @ points.T)
+        return (residuals * (batch["fold"].to_numpy() != held_out)) @ points
 
     return rows.sum(batch_gradients, weights.shape)
 
 
+def _correct_in_fold(rows: Batches, fits: list[tuple[int, int]], weights: np.ndarray) -> np.ndarray:
+    """How many rows of its fold each (setting, fold) fit classifies rightly."""
+    held_out = np.array([fold for _, fold in fits])[:, None]
+
+    def batch_correct(batch: pa.RecordBatch) -> np.ndarray:
+        margins = weights @ to_matrix(batch["features"], weights.shape[1]).T
+        right = np.sign(margins) == 2 * labels_of(batch) - 1
+        return (right & (batch["fold"].to_numpy() == held_out)).sum(axis=1)
+
+    return rows.sum(batch_correct, (len(fits),))
+
+
+def _labels_seen(batches: BatchStream) -> BatchStream:
+    return (pa.record_batch({"label": batch["label"].unique()}) for batch in batches)
+
+
 def _class_gradients(
     rows: Batches, grid: BinGrid, labels: list[int], weights: np.ndarray
 ) -> np.ndarray:
@@ -109,7 +114,7 @@ def _class_gradients(
 
     def batch_gradients(batch: pa.RecordBatch) -> np.ndarray:
         cells = grid.cells(to_matrix(batch["bins"], grid.dim))
-        targets = batch["label"].to_numpy()[:, None] == labels
+        targets = labels_of(batch)[:, None] == labels
         residuals = targets - sigmoid(summed_weights(by_cell, cells))
         spread_over_bins = (residual.repeat(grid.dim) for residual in residuals.T)
         return np.array([np.bincount(cells.ravel(), r, grid.n_cells) for r in spread_over_bins])

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vectormill.frames import collect_settings, local_table, model_slices, with_best
+from vectormill.frames import ModelSlices, collect_settings, local_table, with_best
 from vectormill.functions.matrices import matrix_udf, row_blocks, to_matrix, to_struct
 
 # Distance comes first, so that the least of several such structs is the nearest center.
@@ -121,10 +121,10 @@ def assign_nearest_in_table(points: DataFrame, table: DataFrame, dim: int) -> Da
 
     def nearest_in(part: pa.Table) -> Column:
         part = part.sort_by("cluster_no")
-        vectors = to_matrix(part["center"].combine_chunks(), dim)
+        vectors = to_matrix(part["center"], dim)
         return nearest_center(Centers(part["cluster_no"].to_numpy(), vectors))
 
-    parts = model_slices(table.select("cluster_no", "center"), "cluster_no", dim)
+    parts = ModelSlices(table.select("cluster_no", "center"), "cluster_no", dim)
     return unpack_nearest(with_best(points, "_nearest", map(nearest_in, parts)))
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 
 from vectormill.batches import Batches
 from vectormill.frames import model_rows
-from vectormill.functions.matrices import to_matrix
+from vectormill.functions.matrices import labels_of, to_matrix
 from vectormill.operators.logistic import LinearModel, sigmoid
 
 log = logging.getLogger(__name__)
@@ -79,7 +79,7 @@ def expand_loss(labeled: Batches, coefficients: np.ndarray) -> LossExpansion:
         raise ValueError(f"{size - 1} features are too many for a second-order method")
 
     def batch_expansion(batch: pa.RecordBatch) -> np.ndarray:
-        labels = batch["label"].to_numpy()
+        labels = labels_of(batch)
         points = np.column_stack([to_matrix(batch["features"], size - 1), np.ones(len(labels))])
         margins = points @ coefficients
         agreement, chances = margins * (2 * labels - 1), sigmoid(margins)

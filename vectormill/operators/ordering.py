@@ -1,9 +1,9 @@
-"""Positions and running totals in a global order, without sorting in one task.
+"""Positions, running totals and leading rows in a global order, without sorting in one task.
 
-The order is cut into ranges at keys drawn from a sample. A window works within each range, and the
+The order is cut into ranges at keys drawn from a sample. Each task works through one range, and the
 totals of the earlier ranges are added. Ranges are cut on the whole key, so a hot leading value
 spreads over many of them. A row's range depends only on its key, so a retried task gives the same
-answer.
+answer. Orders are ascending, with nulls first.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from vectormill.frames import task_slots
+from vectormill.frames import computed_once, task_slots
 from vectormill.functions.draws import DEFAULT_SEED
 from vectormill.functions.literals import constant, quoted
 
@@ -27,45 +27,11 @@ MAX_RANGES = 1 << 16
 SAMPLED_KEYS_PER_RANGE = 200
 MAX_SAMPLED_KEYS = 1 << 20
 
+# monotonically_increasing_id keeps a row's position within its partition below this value.
+IDS_PER_PARTITION = 1 << 33
 
-def with_row_index(
-    df: DataFrame, order_by: Sequence[str], name: str = "row_pos", n_rows: int | None = None
-) -> DataFrame:
-    """Add each row's gap-free position, from 0, in ascending order with nulls first.
-
-    The `order_by` columns should be unique together. The result's partitions follow the order.
-    `n_rows`, an upper estimate of the table's size, saves counting it.
-    """
-    within = f"row_number() OVER (PARTITION BY _range ORDER BY {_listed(order_by)}) - 1"
-    return _accumulated(df, order_by, "1", within, name, n_rows)
-
-
-def with_running_total(
-    df: DataFrame, order_by: Sequence[str], weight: str, name: str, n_rows: int | None = None
-) -> DataFrame:
-    """Add the sum of the integer column `weight` over all earlier rows."""
-    within = total_before(weight, ["_range"], order_by)
-    return _accumulated(df, order_by, quoted(weight), within, name, n_rows)
-
-
-def total_before(weight: str, group: Sequence[str], order_by: Sequence[str]) -> str:
-    """SQL for the sum of `weight` over a group's earlier rows. A group must fit in one task."""
-    window = f"PARTITION BY {_listed(group)} ORDER BY {_listed(order_by)} ROWS UNBOUNDED PRECEDING"
-    return f"(sum({quoted(weight)}) OVER ({window}) - {quoted(weight)})"
-
-
-def top_rows(df: DataFrame, order_by: Sequence[str], limit: int) -> DataFrame:
-    """The first `limit` rows in ascending order."""
-    # Every task hands on `limit` rows, so their number follows the cluster and not the data.
-    return df.coalesce(2 * task_slots(df.sparkSession)).orderBy(*order_by).limit(limit)
-
-
-def first_rows(df: DataFrame, order_by: Sequence[str], limit: int, name: str) -> DataFrame:
-    """`top_rows` with their positions in a leading column."""
-    entry = f"struct(struct({_listed(order_by)}) AS key, struct(*) AS content)"
-    listed = top_rows(df, order_by, limit).selectExpr(f"sort_array(collect_list({entry})) AS entries")
-    placed = listed.selectExpr(f"posexplode(entries) AS ({quoted(name)}, entry)")
-    return placed.selectExpr(quoted(name), "entry.content.*")
+# Up to this many leading rows are numbered in one task.
+MAX_LISTED_ROWS = 100_000
 
 
 @dataclass(frozen=True)
@@ -83,10 +49,12 @@ class Ranges:
         wanted = min(max(2, task_slots(df.sparkSession), n_rows / ROWS_PER_RANGE), MAX_RANGES)
         depth = math.ceil(math.log2(wanted))
         sample_size = min(SAMPLED_KEYS_PER_RANGE << depth, MAX_SAMPLED_KEYS)
+
         keys = df.selectExpr(*map(quoted, order_by))
         sample = keys.sample(min(1.0, sample_size / max(1, n_rows)), DEFAULT_SEED).toArrow()
         distinct = sample.group_by(list(order_by)).aggregate([])
-        ordered = distinct.sort_by([(key, "ascending") for key in order_by], null_placement="at_start")
+        ascending = [(key, "ascending") for key in order_by]
+        ordered = distinct.sort_by(ascending, null_placement="at_start")
         picks = (np.arange(1 << depth) * len(ordered)) >> depth
         starts = ordered.take(picks).to_pylist() if len(ordered) else [None] * len(picks)
         return cls(order_by, constant(starts, ArrayType(keys.schema)), depth)
@@ -102,23 +70,71 @@ class Ranges:
             probe = f"_range + {1 << bit}"
             found = f"if(_key >= _starts[{probe}], {probe}, _range) AS _range"
             ranged = ranged.selectExpr("* EXCEPT (_range)", found)
-        return ranged.drop("_starts", "_key")
+        searched = ranged.selectExpr("* EXCEPT (_starts, _key, _range)", "_range AS _found")
+        return computed_once(searched, "_found", "_range").drop("_found")
+
+    def earlier_total(self, ranged: DataFrame, weight: str = "1") -> Column:
+        """The SQL `weight` summed over all ranges before a row's own. This scans `ranged`."""
+        totals = dict(ranged.groupBy("_range").agg(F.expr(f"sum({weight})")).collect())
+        offsets = accumulate((totals.get(index, 0) for index in range(len(self))), initial=0)
+        return constant(list(offsets), "array<bigint>")[F.col("_range")]
 
     def partition(self, ranged: DataFrame) -> DataFrame:
         """Give every `_range` its own partition, in order."""
         return ranged.repartitionById(len(self), "_range")
 
 
-def _accumulated(
-    df: DataFrame, order_by: Sequence[str], weight: str, within: str, name: str, n_rows: int | None
+def with_row_index(
+    df: DataFrame, order_by: Sequence[str], name: str = "row_pos", n_rows: int | None = None
 ) -> DataFrame:
-    """Add the SQL value `within` a row's range, plus the summed `weight` of all earlier ranges."""
+    """Add each row's gap-free position, from 0.
+
+    The `order_by` columns should be unique together. The result's partitions follow the order.
+    `n_rows`, an upper estimate of the table's size, saves counting it.
+    """
     ranges = Ranges.of(df, order_by, n_rows)
     ranged = ranges.assign(df)
-    totals = dict(ranged.groupBy("_range").agg(F.expr(f"sum({weight})")).collect())
-    offsets = list(accumulate((totals.get(index, 0) for index in range(len(ranges))), initial=0))
-    value = constant(offsets, "array<bigint>")[F.col("_range")] + F.expr(within)
-    return ranges.partition(ranged).withColumn(name, value).drop("_range")
+    in_order = ranges.partition(ranged).sortWithinPartitions(*map(quoted, order_by))
+    # This id is repeatable here, because every partition is exactly one sorted range.
+    within = F.expr(f"monotonically_increasing_id() % {IDS_PER_PARTITION}L")
+    return in_order.withColumn(name, ranges.earlier_total(ranged) + within).drop("_range")
+
+
+def with_running_total(df: DataFrame, order_by: Sequence[str], weight: str, name: str) -> DataFrame:
+    """Add the sum of the integer column `weight` over all earlier rows."""
+    ranges = Ranges.of(df, order_by)
+    ranged = ranges.assign(df)
+    within = F.expr(total_before(weight, ["_range"], order_by))
+    total = ranges.earlier_total(ranged, quoted(weight)) + within
+    return ranges.partition(ranged).withColumn(name, total).drop("_range")
+
+
+def total_before(weight: str, group: Sequence[str], order_by: Sequence[str]) -> str:
+    """SQL for the sum of `weight` over a group's earlier rows. A group must fit in one task."""
+    window = f"PARTITION BY {_listed(group)} ORDER BY {_listed(order_by)} ROWS UNBOUNDED PRECEDING"
+    return f"(sum({quoted(weight)}) OVER ({window}) - {quoted(weight)})"
+
+
+def top_rows(df: DataFrame, order_by: Sequence[str], limit: int) -> DataFrame:
+    """The first `limit` rows."""
+    # One task merges the `limit` best rows of all the others. If those would be too many, the
+    # ranges that cannot hold a leading row are dropped first.
+    n_tasks = 2 * task_slots(df.sparkSession)
+    if n_tasks * limit > ROWS_PER_RANGE:
+        ranges = Ranges.of(df, order_by)
+        ranged = ranges.assign(df)
+        df = ranged.where(ranges.earlier_total(ranged) < limit).drop("_range")
+    return df.coalesce(n_tasks).orderBy(*map(quoted, order_by)).limit(limit)
+
+
+def first_rows(df: DataFrame, order_by: Sequence[str], limit: int, name: str) -> DataFrame:
+    """`top_rows`, with their positions added."""
+    if limit > MAX_LISTED_ROWS:
+        return with_row_index(df, order_by, name).where(F.col(name) < limit)
+    entry = f"struct(struct({_listed(order_by)}) AS key, struct(*) AS content)"
+    listed = top_rows(df, order_by, limit).selectExpr(f"sort_array(collect_list({entry})) AS rows")
+    placed = listed.selectExpr("posexplode(rows) AS (place, entry)")
+    return placed.selectExpr("entry.content.*", f"bigint(place) AS {quoted(name)}")
 
 
 def _listed(columns: Sequence[str]) -> str:

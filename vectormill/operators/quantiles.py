@@ -217,5 +217,6 @@ def _bracketed(
     spans = map(slice, np.searchsorted(column, low, "right"), np.searchsorted(column, high, "left"))
     values = np.unique(np.concatenate([low, high, [np.inf], *(column[span] for span in spans)]))
     weights = np.diff(np.searchsorted(column, values, "right"), prepend=0)
-    counted = {"feature": np.full(len(values), feature, np.int32), "value": values, "weight": weights}
-    return pa.record_batch(counted).filter(weights > 0)
+    features = np.full(len(values), feature, np.int32)
+    counted = pa.record_batch({"feature": features, "value": values, "weight": weights})
+    return counted.filter(weights > 0)

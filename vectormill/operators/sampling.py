@@ -30,7 +30,8 @@ def sample_fraction(
 def sample_rows(df: DataFrame, k: int = 10, seed: int = DEFAULT_SEED) -> DataFrame:
     """Draw exactly `k` rows without replacement, or all if fewer, numbered by `draw_no`."""
     ticketed = df.withColumn("_ticket", uniform(seed, "id"))
-    return first_rows(ticketed, ["_ticket", "id"], k, "draw_no").drop("_ticket")
+    drawn = first_rows(ticketed, ["_ticket", "id"], k, "draw_no")
+    return drawn.selectExpr("int(draw_no)", "* EXCEPT (draw_no, _ticket)")
 
 
 def holdout_side(every: int = HOLDOUT_EVERY, index: str = "id") -> Column:

@@ -13,6 +13,7 @@ from dataclasses import dataclass
 import numpy as np
 from pyspark.sql import DataFrame
 
+from vectormill.frames import model_rows
 from vectormill.functions.draws import DEFAULT_SEED
 from vectormill.operators.clustering import draw_centers
 from vectormill.operators.nearest import Centers, assign_nearest, squared_distances
@@ -49,7 +50,8 @@ def assign_near(
     On the sample, a share `recall` of the points get their nearest center, and the summed distance
     is at most `1 + excess` times the least possible.
     """
-    sample = draw_centers(points, centers.dim, CALIBRATION_POINTS, seed).vectors
+    n_sampled = min(CALIBRATION_POINTS, model_rows(centers.dim))
+    sample = draw_centers(points, centers.dim, n_sampled, seed).vectors
     if len(sample) and len(centers):
         centers = shortlist_centers(centers, sample, recall, excess, seed)
     return assign_nearest(points, centers)
@@ -59,7 +61,7 @@ def shortlist_centers(
     centers: Centers, sample: np.ndarray, recall: float, excess: float, seed: int = DEFAULT_SEED
 ) -> Centers:
     """The index with the shortest lists that meet the targets, or `centers` if none does."""
-    n_cells = math.isqrt(len(centers))
+    n_cells = min(math.isqrt(len(centers)), model_rows(len(centers)))
     anchors = condense(centers.vectors, np.ones(len(centers)), n_cells, seed, attempts=1)
 
     # A center is preferred in a cell by how little farther that anchor is than its own.

@@ -75,7 +75,9 @@ def feature_moments(df: DataFrame, dim: int) -> Moments:
     """Measure valid vectors in one scan. A table without rows gives zeros."""
     cells = explode_features(df.select("features"))
     moments = Moments(np.zeros(dim), np.zeros(dim))
-    measured = cells.groupBy("feature").agg(F.avg("value"), F.stddev_pop("value"))
+    measured = cells.groupBy("feature").agg(
+        F.expr(vectors.MEAN.format("value")), F.sqrt(F.expr(vectors.VARIANCE.format("value")))
+    )
     for feature, mean, deviation in measured.collect():
         moments.mean[feature], moments.deviation[feature] = mean, deviation
     return moments

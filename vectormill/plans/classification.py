@@ -8,14 +8,14 @@ from __future__ import annotations
 import logging
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from vectormill import storage
 from vectormill.functions.draws import DEFAULT_SEED
-from vectormill.operators.bayes import bayes_predict, bin_counts
+from vectormill.operators.bayes import BayesClassifier, bin_counts
 from vectormill.operators.bin_scores import BinGrid
-from vectormill.operators.binning import apply_bins, sampled_cuts
+from vectormill.operators.binning import apply_bins
 from vectormill.operators.logistic import (
     DEFAULT_ASCENT,
     AscentSettings,
@@ -23,10 +23,12 @@ from vectormill.operators.logistic import (
     logistic_fit,
     logistic_predict,
 )
+from vectormill.operators.quantiles import quantile_cuts
 from vectormill.operators.sampling import (
     HOLDOUT_EVERY,
     SAMPLE_FRACTION,
     holdout_side,
+    sample_fraction,
     train_and_test,
 )
 from vectormill.plans.intake import IN_TRAIN_FOLDER, Score, intake, store_and_score
@@ -91,7 +93,7 @@ def run_discretize(
     """
     with intake(parse_labeled(lines, grid.dim), output, IN_TRAIN_FOLDER) as (rows, counts):
         train, _ = train_and_test(rows)
-        cuts = sampled_cuts(train, grid.dim, grid.n_bins, fraction, seed)
+        cuts = quantile_cuts(sample_fraction(train, fraction, seed), grid.dim, grid.n_bins)
         both_sets = rows.where(F.col("folder").isin(*SIDES))
         files.write_binned(apply_bins(both_sets, cuts, grid.dim), f"{output}/binned")
     models.write_cuts(cuts, f"{output}/cuts")
@@ -106,20 +108,18 @@ def run_bayes(spark: SparkSession, binned_path: str, grid: BinGrid, output: str)
     """
     storage.require_absent(spark, output)
     stored = files.read_binned(spark, binned_path).withColumn("usable", grid.usable())
-    trained_on = f"usable AND {IN_TRAIN_FOLDER}"
-    *tallies, n_classes = stored.selectExpr(
-        "count(*)",
-        "count_if(NOT usable)",
-        f"count_if({trained_on})",
-        f"count(DISTINCT if({trained_on}, label, NULL))",
-    ).first()
-    counts = LineCounts(*tallies)
+    classifier = BayesClassifier(bin_counts(stored.where(f"usable AND {IN_TRAIN_FOLDER}")), grid)
+
+    seen = Observation()
+    counted = stored.observe(
+        seen, F.expr("count(*) AS read"), F.expr("count_if(NOT usable) AS rejected")
+    )
+    _, test = train_and_test(counted.where("usable"))
+    predicted = classifier.by_votes(test).select("id", "label", "prediction", "votes")
+    predictions, score = store_and_score(predicted, f"{output}/predictions")
+    counts = LineCounts(**seen.get, train=classifier.n_rows)
     log.info("read %d binned rows and rejected %d", counts.read, counts.rejected)
-
-    train, test = train_and_test(stored.where("usable"))
-    predicted = bayes_predict(test, bin_counts(train), grid)
-    kept = predicted.select("id", "label", "prediction", "votes")
-    return BayesRun(counts, n_classes, *store_and_score(kept, f"{output}/predictions"))
+    return BayesRun(counts, classifier.n_classes, predictions, score)
 
 
 def run_logistic(

@@ -60,7 +60,8 @@ def bayes_job(spark: SparkSession, sf_dir: str) -> DataFrame:
 def bayes_class_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The additive model's precision and recall for every class of either set."""
     train, test = train_and_test(Tables(spark, sf_dir).binned())
-    return class_report(bayes.bayes_predict(test, bayes.bin_counts(train), CODED_GRID), train)
+    classifier = bayes.BayesClassifier(bayes.bin_counts(train), CODED_GRID)
+    return class_report(classifier.by_votes(test), classifier.counts.table())
 
 
 def bayes_cross_validation(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -40,9 +40,9 @@ FROM (
 ORDER BY id, prediction"""
 
 BAYES_JOB = f"""
-SELECT *
-FROM (SELECT count(*) AS train_rows, count(DISTINCT label)::INT AS n_classes FROM {sql.BINNED_TRAIN}),
-    (SELECT {sql.ACCURACY} FROM {_TEST_VOTES})"""
+WITH shape AS (
+    SELECT count(*) AS train_rows, count(DISTINCT label)::INT AS n_classes FROM {sql.BINNED_TRAIN})
+SELECT * FROM shape, (SELECT {sql.ACCURACY} FROM {_TEST_VOTES})"""
 
 BAYES_CLASS_REPORT = f"""
 SELECT k.label, count(*) FILTER (t.label = k.label) AS actual,

@@ -41,13 +41,15 @@ def bin_drift(spark: SparkSession, sf_dir: str) -> DataFrame:
     tables = Tables(spark, sf_dir)
     known = tables.measurements()
     bins = binning.bins_of(quantiles.quantile_cuts(known, SENSOR_DIM), SENSOR_DIM).alias("bins")
-    return binning.bin_drift(known.select(bins), tables.messages().select("msg_id", bins).distinct())
+    recent = tables.messages().select("msg_id", bins).distinct()
+    return binning.bin_drift(known.select(bins), recent)
 
 
 def discretize(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Both sides of the classification text in bins learned from a sample, storing nothing."""
-    _, train, test = binning.discretize(*train_and_test(Tables(spark, sf_dir).labeled_text()), SENSOR_DIM)
-    return train.union(test)
+    train, test = train_and_test(Tables(spark, sf_dir).labeled_text())
+    binned = binning.discretize(train, test, SENSOR_DIM)
+    return binned.train.union(binned.test)
 
 
 def discretize_job(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -81,7 +81,8 @@ def kmeans_centers(spark: SparkSession, sf_dir: str) -> DataFrame:
         for number, center, n in zip(fit.centers.numbers, fit.centers.vectors, totals.n)
         for feature, value in enumerate(center)
     )
-    return local_table(spark, rows, "cluster_no int, feature int, value double, n bigint, rounds int")
+    schema = "cluster_no int, feature int, value double, n bigint, rounds int"
+    return local_table(spark, rows, schema)
 
 
 def kmedoids_centers(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -167,11 +168,12 @@ def kmeans_sampled_fit(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _cluster_forms(tables: Tables, settings: ClusterSettings) -> DataFrame:
-    output = fresh_folder(tables.spark, settings.method)
-    _, start, fit, assigned = run_clustering(tables.lines("point_lines"), FORM_DIM, output, settings)
+    lines, output = tables.lines("point_lines"), fresh_folder(tables.spark, settings.method)
+    _, start, fit, assigned = run_clustering(lines, FORM_DIM, output, settings)
     center = [F.col("cluster_no")]
     if fit.centers.ids is not None:
-        center.append(looked_up("cluster_no", fit.centers.numbers, fit.centers.ids).alias("medoid_id"))
+        medoid_id = looked_up("cluster_no", fit.centers.numbers, fit.centers.ids)
+        center.append(medoid_id.alias("medoid_id"))
     start_of = looked_up("id", start.ids, start.numbers).cast("int").alias("start_of")
     iterations = F.lit(fit.iterations).alias("rounds")
     return assigned.select("id", "features", start_of, *center, "distance", iterations)

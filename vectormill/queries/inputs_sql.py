@@ -19,8 +19,8 @@ def is_number(field: str) -> str:
 def with_fields(lines: str, skip: int) -> str:
     """Lines with their trimmed `fields`, and the first checked one that is no number."""
     return f"""(
-    SELECT *, list_position(
-        list_transform(fields, lambda f, i: i <= {skip} OR {is_number("f")}), false) - 1 AS bad_field
+    SELECT *, list_transform(fields, lambda f, i: i <= {skip} OR {is_number("f")}) AS passes,
+        list_position(passes, false) - 1 AS bad_field
     FROM (
         SELECT *, rtrim(line, e', \\t') AS content,
             if(content = '', [], [trim(f, e' \\t') FOR f IN string_split(content, ',')]) AS fields
@@ -30,7 +30,8 @@ def with_fields(lines: str, skip: int) -> str:
 def labeled_text(lines: str) -> str:
     return f"""(
     SELECT id, folder,
-        least(greatest(trunc(TRY_CAST(fields[1] AS DOUBLE)), -2147483648), 2147483647)::INT AS label,
+        least(greatest(trunc(TRY_CAST(fields[1] AS DOUBLE)), -2147483648), 2147483647)::INT
+            AS label,
         TRY_CAST(fields[2:] AS DOUBLE[]) AS features
     FROM {with_fields(lines, 0)} WHERE len(fields) = 19 AND bad_field IS NULL)"""
 
@@ -114,7 +115,8 @@ def clustering(name: str, start: str, dim: int, medoids: bool = False) -> str:
             SELECT means.*, features AS moved, id AS moved_id
             FROM means JOIN assigned USING (center_set, cluster_no)
             QUALIFY row_number() OVER (
-                PARTITION BY center_set, cluster_no ORDER BY list_distance(features, mean), id) = 1"""
+                PARTITION BY center_set, cluster_no
+                ORDER BY list_distance(features, mean), id) = 1"""
     else:
         tol, change = 0.1, "sum(list_distance(moved, center))"
         moved = "SELECT *, mean AS moved, NULL AS moved_id FROM means"
@@ -131,7 +133,8 @@ def clustering(name: str, start: str, dim: int, medoids: bool = False) -> str:
                 sum(distance * distance) AS cluster_cost
             FROM assigned GROUP BY ALL)
         SELECT center_set, iteration + 1, cluster_no, moved, moved_id,
-            {change} OVER (PARTITION BY center_set), sum(cluster_cost) OVER (PARTITION BY center_set)
+            {change} OVER (PARTITION BY center_set),
+            sum(cluster_cost) OVER (PARTITION BY center_set)
         FROM ({moved}))),
 {name} AS (FROM {name}_history QUALIFY iteration = max(iteration) OVER (PARTITION BY center_set))"""
 
@@ -174,7 +177,8 @@ ACCURACY = """count(*) FILTER (label = prediction) AS correct, count(*) AS total
 POINTS = f"(SELECT id, features FROM point_vectors WHERE {valid('features', 18)})"
 MEASUREMENTS = f"(FROM labeled_vectors WHERE {valid('features', 18)})"
 LABELED = f"(FROM {MEASUREMENTS} WHERE label IS NOT NULL)"
-MESSAGES = f"(SELECT DISTINCT ON (msg_id) msg_id AS id, * FROM vector_feed WHERE {valid('features', 18)})"
+MESSAGES = f"""(
+    SELECT DISTINCT ON (msg_id) msg_id AS id, * FROM vector_feed WHERE {valid("features", 18)})"""
 MODELS = f"(FROM linear_models WHERE {valid('weights', 18)})"
 COORDS = "(FROM plot_coords WHERE isfinite(x) AND isfinite(y))"
 

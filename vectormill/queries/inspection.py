@@ -39,7 +39,8 @@ def cluster_outliers(spark: SparkSession, sf_dir: str) -> DataFrame:
 def attach_coordinates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every archived point that has a place in the plane, with its cluster."""
     tables = Tables(spark, sf_dir)
-    return plotting.attach_coordinates(tables.archive().drop("features"), tables.read("plot_coords"))
+    assigned = tables.archive().drop("features")
+    return plotting.attach_coordinates(assigned, tables.read("plot_coords"))
 
 
 def cluster_density_grid(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -50,7 +51,8 @@ def cluster_density_grid(spark: SparkSession, sf_dir: str) -> DataFrame:
 def cluster_plot_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The table behind a scatter plot of the first 10,000 archived points."""
     tables, output = Tables(spark, sf_dir), fresh_folder(spark, "plot")
-    return run_plot(tables.lines("assignment_lines"), ARCHIVE_DIM, tables.read("plot_coords"), output)
+    lines, coords = tables.lines("assignment_lines"), tables.read("plot_coords")
+    return run_plot(lines, ARCHIVE_DIM, coords, output)
 
 
 def cluster_and_inspect(spark: SparkSession, sf_dir: str) -> DataFrame:

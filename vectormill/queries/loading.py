@@ -55,7 +55,7 @@ def write_assignments(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def write_binned(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Store the measurements, binned on the hand-set grid, as train and test sets; read them back."""
+    """The labeled measurements on the hand-set grid, stored as binned train and test sets."""
     tables, path = Tables(spark, sf_dir), fresh_folder(spark, "binned")
     binned = apply_bins(tables.labeled(), tables.read("bin_edges"), SENSOR_DIM)
     files.write_binned(binned.withColumn("folder", holdout_side()), path)

@@ -11,14 +11,16 @@ def _with_fit(train: str) -> str:
 
 
 LOGISTIC_PREDICT = f"""
-WITH points AS MATERIALIZED {sql.POINTS}, model AS (FROM linear_models WHERE model_name = 'baseline')
+WITH points AS MATERIALIZED {sql.POINTS},
+model AS (FROM linear_models WHERE model_name = 'baseline')
 SELECT id, margin, 1 / (1 + exp(-margin)) AS probability, prediction
 FROM {sql.linear_predictions("points", "model")}"""
 
 LOGISTIC_GRADIENT = f"""
 {_WITH_MODELS},
 errors AS (SELECT model_name, features, {sql.residual("weights")} AS error FROM labeled, models)
-SELECT model_name, feature, sum(value * error) AS gradient FROM {sql.cells("errors")} GROUP BY ALL"""
+SELECT model_name, feature, sum(value * error) AS gradient
+FROM {sql.cells("errors")} GROUP BY ALL"""
 
 ACCURACY = f"{_WITH_MODELS} SELECT model_name, {sql.ACCURACY} FROM {_SCORED} GROUP BY model_name"
 
@@ -33,7 +35,8 @@ ranked AS (
         rank() OVER (PARTITION BY model_name ORDER BY margin)
             + (count(*) OVER (PARTITION BY model_name, margin) - 1) / 2 AS mean_rank
     FROM {_SCORED} WHERE label IN (0, 1))
-SELECT model_name, count(*) FILTER (label = 1) AS positives, count(*) FILTER (label = 0) AS negatives,
+SELECT model_name, count(*) FILTER (label = 1) AS positives,
+    count(*) FILTER (label = 0) AS negatives,
     (sum(mean_rank * label) - positives * (positives + 1) / 2)
         / nullif(positives * negatives, 0) AS auc,
     avg(greatest(-agreement, 0) + ln(1 + exp(-abs(agreement)))) AS log_loss

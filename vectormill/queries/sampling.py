@@ -29,7 +29,7 @@ def sample_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def holdout_split(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Give exactly every fifth labeled vector, in id order, to the test side despite gaps in ids."""
+    """Send exactly every fifth labeled vector in id order to test, whatever gaps the ids have."""
     rows = Tables(spark, sf_dir).read("labeled_vectors").select("id", "label")
     side = sampling.holdout_side(index="row_pos")
     return ordering.with_row_index(rows, ["id"]).withColumn("side", side)

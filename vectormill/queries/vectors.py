@@ -38,6 +38,8 @@ def combine_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
     tables = Tables(spark, sf_dir)
     stored = tables.points().toDF("point_id", "stored")
     measured = tables.messages().select("msg_id", "point_id", "features")
+    # One point may have a large share of all messages. Both sides reach the join straight from a
+    # shuffle, which lets adaptive execution split that point's messages over many tasks.
     pairs = measured.dropDuplicates(["msg_id", "point_id"]).join(stored, "point_id")
     for op, left, right, name in (
         ("add", "stored", "features", "total"),

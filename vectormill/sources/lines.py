@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vectormill import storage
 from vectormill.frames import lookup_join, materialize
 from vectormill.operators.ordering import total_before, with_row_index, with_running_total
 from vectormill.sources.tables import read_table
@@ -25,13 +26,18 @@ def read_lines(spark: SparkSession, path: str, with_folder: bool = False) -> Dat
     """The lines of every text file under `path`, or the table at a path ending in `.parquet`.
 
     Text gets ids that count from 0 through the files in the order of their paths. `with_folder`
-    adds `folder`, the name of the folder that holds a line's file, such as 'train' or 'test'.
+    adds `folder`: the subfolder of `path` that a line is under, such as 'train' or 'test', or else
+    the folder that holds its file.
     """
     if path.rstrip("/").endswith(".parquet"):
         schema = FOLDER_LINES_SCHEMA if with_folder else LINES_SCHEMA
         return read_table(spark, path, schema, TEXT_BYTES_PER_TASK)
-    folder = ["element_at(split(file_path, '/'), -2) AS folder"] if with_folder else []
-    return _numbered_text(spark, path).selectExpr("id", *folder, "file_path", "line_no", "line")
+    lines = _numbered_text(spark, path)
+    if not with_folder:
+        return lines
+    names = "split(regexp_replace(file_path, '^[^/]*(//[^/]*)?/', ''), '/')"
+    folder = f"get({names}, least({storage.depth(spark, path)}, size({names}) - 2)) AS folder"
+    return lines.selectExpr("id", folder, "file_path", "line_no", "line")
 
 
 def with_line_position(lines: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from vectormill.frames import computed_once
 from vectormill.functions import text
 from vectormill.functions.vectors import is_valid_sql
 
@@ -77,7 +78,7 @@ def parse_labeled(lines: DataFrame, dim: int) -> ParsedLines:
 
 def parse_assignments(lines: DataFrame, dim: int) -> ParsedLines:
     """Parse `(cluster,([v1,...,vd],1))`, which allows no white space."""
-    numbered = _computed_once(lines, text.assignment_numbers("line"), "_numbers")
+    numbered = computed_once(lines, text.assignment_numbers("line"), "_numbers")
     rows = _typed(numbered, dim, cluster_no=text.assignment_cluster("line"), features="_numbers")
     return ParsedLines(rows, text.assignment_fault("line", dim))
 
@@ -96,19 +97,13 @@ def _with_field_numbers(lines: DataFrame, values: str, width: int) -> DataFrame:
         "*", f"{text.leading_fields('_values', width)} AS _fields"
     )
     numbers = text.field_numbers("_values", "_fields", width)
-    return _computed_once(split, numbers, "_numbers").drop("_values", "_fields")
+    return computed_once(split, numbers, "_numbers").drop("_values", "_fields")
 
 
 def _typed(numbered: DataFrame, n_numbers: int, **columns: str) -> DataFrame:
-    judged = _computed_once(numbered, is_valid_sql("_numbers", n_numbers), "well_formed")
+    judged = computed_once(numbered, is_valid_sql("_numbers", n_numbers), "well_formed")
     return judged.selectExpr(
         "* EXCEPT (line, _numbers)",
         *(f"if(well_formed, {value}, NULL) AS {name}" for name, value in columns.items()),
         "if(well_formed, NULL, line) AS line",
     )
-
-
-def _computed_once(df: DataFrame, expression: str, name: str) -> DataFrame:
-    # Filters cannot be pushed through a generator. Behind a plain projection, Catalyst would copy
-    # the whole expression into every condition that looks at its result.
-    return df.selectExpr("*", f"explode(array({expression})) AS {name}")

@@ -10,21 +10,24 @@ from vectormill.frames import task_slots
 # Spark gives a scan task at least this much of a file, and never less than a row group.
 SCAN_BYTES_PER_TASK = 4 << 20
 
+# A stream takes a backlog in batches of this much per core, so that a stop loses little work.
+BATCH_BYTES_PER_TASK = 1 << 30
+
 
 def read_table(
     spark: SparkSession, path: str, schema: str, bytes_per_task: int | None = None
 ) -> DataFrame:
     """Read a table. Give `bytes_per_task` ahead of work that is heavy per row.
 
-    A table too small for its scan to occupy the cluster is then dealt out by `id`, over as many
-    tasks as can get that much of it. Larger tables are never shuffled for this.
+    A table too small for its scan to occupy half the cluster is then dealt out by `id`, over as
+    many tasks as can get that much of it. Larger tables are never shuffled for this.
     """
     table = spark.read.schema(schema).parquet(path)
     if bytes_per_task is None:
         return table
     size, slots = storage.size_in_bytes(spark, path), task_slots(spark)
     n_tasks = min(slots, size // bytes_per_task)
-    if n_tasks > 1 and size < slots * SCAN_BYTES_PER_TASK:
+    if n_tasks > 1 and size <= slots * SCAN_BYTES_PER_TASK / 2:
         return table.repartition(n_tasks, "id")
     return table
 
@@ -36,6 +39,8 @@ def stream_table(
     reader = spark.readStream.schema(schema)
     if max_files_per_batch:
         reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
+    else:
+        reader = reader.option("maxBytesPerTrigger", task_slots(spark) * BATCH_BYTES_PER_TASK)
     if storage.is_file(spark, path):
         # The file source takes only folders and patterns.
         folder, _, name = path.rpartition("/")

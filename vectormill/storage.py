@@ -20,7 +20,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder:
-        return folder
+        return folder.rstrip("/")
     if context.master.partition("[")[0] != "local":
         raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="vectormill-"))
@@ -29,7 +29,17 @@ def shared_folder(spark: SparkSession) -> str:
 
 def fresh_folder(spark: SparkSession, name: str) -> str:
     """A path ending in `name`, inside the shared folder, that nothing else uses."""
-    return f"{shared_folder(spark).rstrip('/')}/vectormill-{uuid.uuid4().hex}/{name}"
+    return f"{shared_folder(spark)}/vectormill-{uuid.uuid4().hex}/{name}"
+
+
+def scratch_folder(spark: SparkSession) -> str:
+    """Make a uniquely named folder for intermediate tables, to be removed when this run ends."""
+    folder = f"{shared_folder(spark)}/vectormill-scratch-{uuid.uuid4().hex}"
+    require_absent(spark, folder)
+    file_system, location = _locate(spark, folder)
+    file_system.mkdirs(location)
+    file_system.deleteOnExit(location)
+    return folder
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -48,6 +58,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.getFileStatus(location).isFile()
 
 
+def depth(spark: SparkSession, path: str) -> int:
+    """How many names lead from the root of its file system to `path`."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).depth()
+
+
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     file_system, location = _locate(spark, path)
     return file_system.getContentSummary(location).getLength()
