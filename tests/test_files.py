@@ -6,7 +6,7 @@ import pytest
 
 from tests.building import write_lines, written_lines
 from vectormill import read_assignments, read_binned, storage, write_assignments, write_binned
-from vectormill.frames import local_table, session_defaults
+from vectormill.frames import local_table, session_settings
 from vectormill.sources import files
 from vectormill.sources.journal import Journal
 from vectormill.sources.lines import read_lines
@@ -17,7 +17,7 @@ def test_lines_are_numbered_across_files_and_blocks(spark, tmp_path):
     for name, size in contents.items():
         write_lines(tmp_path / name, (f"{name} {i}" for i in range(size)))
     (tmp_path / "zipped.gz").write_bytes(gzip.compress(b"\r\nlast"))
-    with session_defaults(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
         rows = sorted(read_lines(spark, str(tmp_path), with_folder=True).collect())
 
     expected = [(i, f"{name} {i}") for name, size in contents.items() for i in range(size)]

@@ -34,7 +34,7 @@ def test_a_stop_between_batches_leaves_a_whole_model(spark, tmp_path, odd_tables
         return model
 
     def stop_at_the_third_day(spark, path, entry):
-        if "2025-03-04" in entry["batches"]:
+        if "2025-03-04" in entry.get("batches", []):
             raise InterruptedError
         write_json(spark, path, entry)
 
@@ -47,3 +47,15 @@ def test_a_stop_between_batches_leaves_a_whole_model(spark, tmp_path, odd_tables
     opened("stopped").merge(feed)
     opened("stopped").merge(feed)
     assert_matches_sql(opened("stopped").read().drop("prior"), BAYES_MODEL_MERGE, odd_tables)
+
+
+def test_a_table_made_with_other_centers_or_cuts_is_refused(spark, tmp_path, odd_tables):
+    tables = Tables(spark, odd_tables)
+    CurrentAssignments(spark, str(tmp_path / "a"), tables.centers("main"))
+    with pytest.raises(ValueError, match="other settings: centers"):
+        CurrentAssignments(spark, str(tmp_path / "a"), tables.centers("some"))
+
+    cuts = tables.read("bin_edges")
+    GrowingBayesModel(spark, str(tmp_path / "b"), cuts, SENSOR_DIM)
+    with pytest.raises(ValueError, match="other settings: cuts"):
+        GrowingBayesModel(spark, str(tmp_path / "b"), cuts.where("feature > 1"), SENSOR_DIM)

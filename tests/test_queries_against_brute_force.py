@@ -7,7 +7,16 @@ import pytest
 
 from tests import brute_force
 from tests.comparing import arrays_of, assert_same_rows, rows_of, run_sql, sql_arrays
-from vectormill.queries import binning, clustering, loading, logistic, sampling, streams, vectors
+from vectormill.queries import (
+    binning,
+    clustering,
+    inspection,
+    loading,
+    logistic,
+    sampling,
+    streams,
+    vectors,
+)
 from vectormill.queries import inputs_sql as sql
 from vectormill.queries.vectors_sql import EXACT_FEATURE_PROFILE
 
@@ -106,6 +115,16 @@ def test_approximate_nearest_center_rarely_misses(spark, tables):
     assert len(distinct_answers) == len(np.unique(points, axis=0))
 
 
+def test_plane_coordinates_are_the_leading_principal_components(spark, tables):
+    ids, points = sql_arrays(f"FROM {sql.FORMS}", tables)
+    centered = points - points.mean(axis=0)
+    axes = np.linalg.svd(centered, full_matrices=False).Vh[:2]
+    found_ids, *coordinates = arrays_of(inspection.project_to_plane(spark, tables), "id", "x", "y")
+    assert found_ids.tolist() == ids.tolist()
+    for found, axis in zip(coordinates, axes):
+        assert found == pytest.approx(centered @ axis * np.sign(axis[abs(axis).argmax()]))
+
+
 def test_written_assignments_read_back_exactly(spark, tables):
     (_, points), (numbers, centers) = _points(tables), _centers(tables, "main")
     nearest = numbers[brute_force.distances(points, centers).argmin(axis=1)]

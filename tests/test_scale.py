@@ -80,7 +80,7 @@ def test_a_hot_point_is_split_over_several_join_tasks(spark, odd_tables, capsys)
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1",
         "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     }
-    with frames.session_defaults(spark, as_if_huge):
+    with frames.session_settings(spark, as_if_huge):
         result = vectors.combine_vectors(spark, odd_tables)
         assert_matches_sql(result, vectors_sql.COMBINE_VECTORS, odd_tables)
     result.explain()

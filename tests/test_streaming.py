@@ -129,3 +129,13 @@ def test_online_weights_do_not_notice_a_restart(spark, run_with_restart, given):
     assert_same_rows(rows_of(trace.drop("batch_no")), rows_of(in_one_go.drop("batch_no")))
     usable = f"SELECT count(*) FROM {inputs_sql.MESSAGES} WHERE label IN (0, 1)"
     assert rows_of(trace.groupBy().sum("total")) == run_sql(usable, given.folder)[1]
+
+
+def test_a_flood_of_copies_is_thinned_before_the_shuffle(spark, given, tmp_path):
+    feed = pq.read_table(given.path("vector_feed"))
+    pq.write_table(feed.take([0] * 30_000), tmp_path / "flood.parquet")
+    flood = stream_table(spark, str(tmp_path / "flood.parquet"), SCHEMAS["vector_feed"])
+    job = scoring.assign_messages(flood, given.centers("main"), str(tmp_path / "job")).finish()
+    assert job.result().count() + job.quarantined().count() == 1
+    [state] = job.query.lastProgress["stateOperators"]
+    assert state["customMetrics"]["numDroppedDuplicateRows"] < 10

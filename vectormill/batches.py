@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vectormill.frames import persisted, session_defaults
+from vectormill.frames import persisted, session_settings, task_count
 
 BatchStream = Iterator[pa.RecordBatch]
 
@@ -46,14 +46,14 @@ class Batches:
         """
         one_at_a_time = {"spark.sql.execution.arrow.maxBytesPerBatch": str(PACKED_BYTES)}
         with (
-            session_defaults(df.sparkSession, one_at_a_time),
+            session_settings(df.sparkSession, one_at_a_time),
             persisted(df.mapInArrow(_pack, "batch binary")) as table,
         ):
             yield cls(table, packed=True)
 
     @cached_property
     def n_tasks(self) -> int:
-        return self.table.rdd.getNumPartitions()
+        return task_count(self.table)
 
     def map(self, per_task: Callable[[BatchStream], BatchStream], schema: str) -> DataFrame:
         """The rows that `per_task` makes of each task's batches."""

@@ -26,7 +26,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("vectormill").setLevel(logging.INFO)
-    options.command(build_session(options.master), options)
+    spark = build_session(options.master, {"spark.log.level": options.spark_log_level})
+    options.command(spark, options)
 
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -57,6 +58,7 @@ def _plot(spark: SparkSession, options: argparse.Namespace) -> None:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="vectormill", description=__doc__)
     parser.add_argument("--master", help="Spark master; by default the one spark-submit gives")
+    parser.add_argument("--spark-log-level", default="WARN", help="Spark's own logging")
     commands = parser.add_subparsers(required=True)
 
     run = commands.add_parser("run", help="run learning jobs in order, skipping finished ones")

@@ -25,17 +25,27 @@ def task_slots(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
+def task_count(df: DataFrame) -> int:
+    """How many partitions `df` is planned to have."""
+    # Adaptive execution would run the plan's shuffles just to answer.
+    with session_settings(df.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        return df.select("*").rdd.getNumPartitions()
+
+
 @contextmanager
-def session_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Inside the block, apply those of `settings` that the session has not chosen itself."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply `settings` inside the block, and then put back what was there."""
+    before = {name: spark.conf.get(name, None) for name in settings}
     try:
-        for name in unset:
-            spark.conf.set(name, settings[name])
+        for name, value in settings.items():
+            spark.conf.set(name, value)
         yield
     finally:
-        for name in unset:
-            spark.conf.unset(name)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 @contextmanager

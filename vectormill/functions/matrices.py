@@ -7,6 +7,7 @@ matrix, while Spark partitions the rows and combines the results.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -45,6 +46,14 @@ def to_struct(**fields: np.ndarray) -> pa.Array:
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
 
+def digest(*arrays: np.ndarray) -> str:
+    """A short text that identifies the shapes and values of some arrays."""
+    hashed = hashlib.sha256()
+    for array in arrays:
+        hashed.update(str(array.shape).encode() + array.astype("<f8").tobytes())
+    return hashed.hexdigest()
+
+
 def row_blocks(n_rows: int, values_per_row: int) -> Iterator[slice]:
     """Row ranges short enough that a work array of the given width stays small."""
     step = max(16, BLOCK_VALUES // max(1, values_per_row))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from vectormill.frames import ModelSlices, local_table, persisted
 from vectormill.operators.bin_scores import BinGrid, ScoreTable, with_best_class, with_best_class_by
-from vectormill.operators.binning import bins_of
+from vectormill.operators.binning import BinEdges
 from vectormill.operators.evaluation import ACCURACY_SCHEMA, accuracy
 from vectormill.operators.quantiles import quantile_cuts_by_size
 from vectormill.operators.sampling import N_FOLDS, fold_of
@@ -65,6 +65,16 @@ def bin_likelihoods(binned: DataFrame) -> DataFrame:
     return bayes_fit(binned).drop("prior")
 
 
+def feature_information(model: DataFrame) -> DataFrame:
+    """Per feature of a model: `bins_used` and the mutual information of bin and class in `bits`."""
+    joint = model.withColumn("share", F.col("likelihood") * F.col("prior"))
+    bin_share = F.sum("share").over(Window.partitionBy("feature", "bin"))
+    terms = joint.withColumn("bits", F.col("share") * F.log2(F.col("likelihood") / bin_share))
+    return terms.groupBy("feature").agg(
+        F.expr("int(count(DISTINCT bin)) AS bins_used"), F.sum("bits").alias("bits")
+    )
+
+
 class BayesClassifier:
     """A table of counts, or a whole model, loaded for scoring."""
 
@@ -138,7 +148,7 @@ def bayes_bin_sweep(train: DataFrame, test: DataFrame, dim: int, sizes: Sequence
         if not cuts:
             return local_table(train.sparkSession, [], schema)
         ways = [
-            F.struct(F.lit(n_bins).alias("n_bins"), bins_of(table, dim).alias("bins"))
+            F.struct(F.lit(n_bins).alias("n_bins"), BinEdges.from_frame(table, dim).bins())
             for n_bins, table in cuts.items()
         ]
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
@@ -37,26 +39,38 @@ def rank_feature_values(df: DataFrame, dim: int) -> DataFrame:
     return ranked.selectExpr("id", "feature", "value", f"position - feature * {n}L AS value_rank")
 
 
-def bins_of(cuts: DataFrame, dim: int) -> Column:
-    """The bin of each element of `features`: the number of its feature's cuts strictly below it.
+@dataclass(frozen=True)
+class BinEdges:
+    """A table of cuts, loaded for binning: one ascending array per feature."""
 
-    So a value equal to a cut falls in the lower bin, and the outer bins are unbounded.
-    """
-    used = cuts.where(f"feature BETWEEN 0 AND {dim - 1}").select("feature", "cut")
-    by_feature = [[] for _ in range(dim)]
-    for feature, cut in collect_settings(used, 2, "cuts"):
-        by_feature[feature].append(cut)
-    edges = [np.sort(feature_cuts) for feature_cuts in by_feature]
+    by_feature: Sequence[np.ndarray]
+
+    @classmethod
+    def from_frame(cls, cuts: DataFrame, dim: int) -> BinEdges:
+        """Load a (feature, cut) table. A feature without cuts has the single bin 0."""
+        used = cuts.where(f"feature BETWEEN 0 AND {dim - 1}").select("feature", "cut")
+        by_feature = [[] for _ in range(dim)]
+        for feature, cut in collect_settings(used, 2, "cuts"):
+            by_feature[feature].append(cut)
+        return cls([np.sort(feature_cuts) + 0.0 for feature_cuts in by_feature])
+
+    def bins(self) -> Column:
+        """The `bins` of `features`: for each, the number of its feature's cuts strictly below it.
+
+        So a value equal to a cut falls in the lower bin, and the outer bins are unbounded.
+        """
+        edges = self.by_feature
 
-    def find_bins(points: np.ndarray) -> pa.Array:
-        return to_vectors(np.stack(list(map(np.searchsorted, edges, points.T)), 1, dtype=np.int32))
+        def find_bins(points: np.ndarray) -> pa.Array:
+            columns = list(map(np.searchsorted, edges, points.T))
+            return to_vectors(np.stack(columns, axis=1, dtype=np.int32))
 
-    return matrix_udf(find_bins, dim, "array<int>")("features")
+        return matrix_udf(find_bins, len(edges), "array<int>")("features").alias("bins")
 
 
 def apply_bins(df: DataFrame, cuts: DataFrame, dim: int) -> DataFrame:
-    """Replace `features` by `bins` under a (feature, cut) table."""
-    return df.withColumn("bins", bins_of(cuts, dim)).drop("features")
+    """Replace `features` by their `BinEdges.bins` under a (feature, cut) table."""
+    return df.withColumn("bins", BinEdges.from_frame(cuts, dim).bins()).drop("features")
 
 
 def discretize(

@@ -22,7 +22,7 @@ from vectormill.frames import model_rows
 from vectormill.functions.draws import DEFAULT_SEED, uniform
 from vectormill.functions.literals import quoted
 from vectormill.functions.matrices import to_matrix
-from vectormill.operators.nearest import Centers, squared_distances
+from vectormill.operators.nearest import Centers, distances
 from vectormill.operators.ordering import top_rows
 
 log = logging.getLogger(__name__)
@@ -210,7 +210,7 @@ def _medoids(points: Batches, centers: Centers, means: np.ndarray) -> Centers:
     def contenders(batch: pa.RecordBatch) -> pa.RecordBatch:
         matrix = to_matrix(batch["features"], centers.dim)
         best = centers.nearest(matrix)
-        gaps = squared_distances(matrix, means[best])
+        gaps = distances(matrix, means[best])
         members = {"cluster_no": centers.numbers[best], "gap": gaps}
         return closest_per_cluster(
             pa.record_batch({**members, "id": batch["id"], "features": batch["features"]})

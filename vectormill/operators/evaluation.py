@@ -49,6 +49,16 @@ def class_report(predicted: DataFrame, labels: DataFrame) -> DataFrame:
     )
 
 
+def calibration(scored: DataFrame, *by: str, n_bands: int = 10) -> DataFrame:
+    """Set promised against observed chances of label 1, within equal bands of `probability`."""
+    band = F.expr(f"int(least(floor(probability * {n_bands}), {n_bands - 1})) AS band")
+    return scored.groupBy(*by, band).agg(
+        F.expr("count(*) AS n"),
+        F.expr("avg(probability) AS mean_probability"),
+        F.expr("count_if(label = 1) / count(*) AS positive_rate"),
+    )
+
+
 def ranking_quality(scored: DataFrame, by: str) -> DataFrame:
     """Per `by` group of (label, margin) rows: positives, negatives, exact `auc` and `log_loss`.
 

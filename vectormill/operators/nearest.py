@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -11,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vectormill.frames import ModelSlices, collect_settings, local_table, with_best
-from vectormill.functions.matrices import matrix_udf, row_blocks, to_matrix, to_struct
+from vectormill.functions.matrices import digest, matrix_udf, row_blocks, to_matrix, to_struct
 
 # Distance comes first, so that the least of several such structs is the nearest center.
 NEAREST_TYPE = "struct<distance: double, cluster_no: int>"
@@ -33,17 +34,27 @@ class Centers:
         """Number the given vectors from 0."""
         return cls(np.arange(len(vectors), dtype=np.int32), np.asarray(vectors, dtype=float), ids)
 
+    @classmethod
+    def from_pairs(cls, pairs: Iterable[tuple[int, Sequence[float]]], dim: int) -> Centers:
+        """Take (cluster number, vector) pairs in any order."""
+        by_number = dict(sorted(pairs, key=lambda pair: pair[0]))
+        vectors = pa.array(list(by_number.values()), pa.list_(pa.float64()))
+        return cls(np.int32(list(by_number)), to_matrix(vectors, dim))
+
     @classmethod
     def from_frame(cls, table: DataFrame, dim: int) -> Centers:
         """Load a (cluster_no, center) table."""
-        rows = sorted(collect_settings(table.select("cluster_no", "center"), dim, "centers"))
-        vectors = pa.array([row.center for row in rows], pa.list_(pa.float64()))
-        return cls(np.int32([row.cluster_no for row in rows]), to_matrix(vectors, dim))
+        pairs = collect_settings(table.select("cluster_no", "center"), dim, "centers")
+        return cls.from_pairs(pairs, dim)
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
         rows = zip(self.numbers, self.vectors)
         return local_table(spark, rows, "cluster_no int, center array<double>")
 
+    def digest(self) -> str:
+        """A short text that identifies these centers."""
+        return digest(self.numbers, self.vectors)
+
     def __len__(self) -> int:
         return len(self.numbers)
 
@@ -79,7 +90,7 @@ class Centers:
             if np.count_nonzero(beaten) != beaten.size - len(block):
                 point, center = np.nonzero(~beaten)
                 scores.fill(np.inf)
-                scores[point, center] = squared_distances(block[point], centers[center])
+                scores[point, center] = distances(block[point], centers[center])
                 winners = scores.argmin(axis=1)
             best[rows] = winners
         return positions[best]
@@ -95,6 +106,10 @@ def squared_distances(points: np.ndarray, others: np.ndarray) -> np.ndarray:
     return total
 
 
+def distances(points: np.ndarray, others: np.ndarray) -> np.ndarray:
+    return np.sqrt(squared_distances(points, others))
+
+
 def nearest_center(centers: Centers) -> Column:
     """The `distance` to, and `cluster_no` of, the center nearest to `features`."""
 
@@ -102,8 +117,8 @@ def nearest_center(centers: Centers) -> Column:
         if not len(centers):
             raise ValueError("there are points to assign, but no centers")
         best = centers.nearest(points)
-        distances = np.sqrt(squared_distances(points, centers.vectors[best]))
-        return to_struct(distance=distances, cluster_no=centers.numbers[best])
+        apart = distances(points, centers.vectors[best])
+        return to_struct(distance=apart, cluster_no=centers.numbers[best])
 
     return matrix_udf(find_nearest, centers.dim, NEAREST_TYPE)("features")
 
@@ -113,7 +128,7 @@ def assign_nearest(points: DataFrame, centers: Centers) -> DataFrame:
 
     The lowest cluster number wins a tie, so the higher of two equal centers gets no points.
     """
-    return unpack_nearest(points.withColumn("_nearest", nearest_center(centers)))
+    return _unpack_nearest(points.withColumn("_nearest", nearest_center(centers)))
 
 
 def assign_nearest_in_table(points: DataFrame, table: DataFrame, dim: int) -> DataFrame:
@@ -125,9 +140,9 @@ def assign_nearest_in_table(points: DataFrame, table: DataFrame, dim: int) -> Da
         return nearest_center(Centers(part["cluster_no"].to_numpy(), vectors))
 
     parts = ModelSlices(table.select("cluster_no", "center"), "cluster_no", dim)
-    return unpack_nearest(with_best(points, "_nearest", map(nearest_in, parts)))
+    return _unpack_nearest(with_best(points, "_nearest", map(nearest_in, parts)))
 
 
-def unpack_nearest(points: DataFrame) -> DataFrame:
+def _unpack_nearest(points: DataFrame) -> DataFrame:
     fields = {name: F.col(f"_nearest.{name}") for name in ("cluster_no", "distance")}
     return points.withColumns(fields).drop("_nearest")

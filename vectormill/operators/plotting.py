@@ -1,16 +1,50 @@
-"""The tables behind plots of a clustering. Plane coordinates come from another tool."""
+"""The tables behind plots of a clustering, and plane coordinates for points that have none."""
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from vectormill.batches import Batches
+from vectormill.frames import model_rows
+from vectormill.functions.matrices import matrix_udf, to_matrix, to_struct
 from vectormill.functions.vectors import is_finite
 
 COORDS_SCHEMA = "id bigint, x double, y double"
 PLOT_POINTS = 10_000
 
 
+def project_to_plane(points: DataFrame, dim: int) -> DataFrame:
+    """Coordinates (id, x, y) of valid points along their two main axes of variation.
+
+    One scan sums the covariance matrix. Each axis points the way of its largest component.
+    """
+    if not 2 <= dim < model_rows(dim + 1):
+        raise ValueError(f"cannot find the main axes of {dim} features")
+    # Measuring from one of the points keeps the sums precise for data far from zero.
+    some = points.select("features").first()
+    origin = np.array(some.features) if some else np.zeros(dim)
+
+    def batch_moments(batch: pa.RecordBatch) -> np.ndarray:
+        offsets = np.column_stack([to_matrix(batch["features"], dim) - origin, np.ones(len(batch))])
+        return offsets.T @ offsets
+
+    sums = Batches(points.select("features")).sum(batch_moments, (dim + 1, dim + 1))
+    moments = sums / max(1, sums[-1, -1])
+    mean = moments[-1, :-1]
+    axes = np.linalg.eigh(moments[:-1, :-1] - np.outer(mean, mean)).eigenvectors.T[[-1, -2]]
+    axes *= np.sign([[max(axis, key=abs)] for axis in axes])
+
+    def place(vectors: np.ndarray) -> pa.Array:
+        x, y = axes @ (vectors - (origin + mean)).T
+        return to_struct(x=x, y=y)
+
+    placed = matrix_udf(place, dim, "struct<x: double, y: double>")("features")
+    return points.withColumn("_placed", placed).select("id", "_placed.*")
+
+
 def attach_coordinates(assigned: DataFrame, coords: DataFrame) -> DataFrame:
     """Add `x` and `y` to the rows that have finite coordinates. Ids are unique on both sides."""
     placed = coords.where(is_finite("x") & is_finite("y")).select("id", "x", "y")

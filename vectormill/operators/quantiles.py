@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vectormill.frames import local_table, materialize
+from vectormill.frames import local_table, materialize, task_count
 from vectormill.functions.matrices import to_matrix
 from vectormill.operators import ordering
 
@@ -93,7 +93,7 @@ def _all_cut_ranks(n: int, bin_counts: Sequence[int]) -> np.ndarray:
 def _brackets(df: DataFrame, dim: int, bin_counts: Sequence[int], rank_error: float) -> DataFrame:
     """One row per feature, with values `low <= cut <= high` for each of `_all_cut_ranks`."""
     vectors = df.select("features")
-    n_tasks = max(2, vectors.rdd.getNumPartitions())
+    n_tasks = max(2, task_count(vectors))
     # Each level of the merge tree thins its summaries once, and adds up to n / size of error.
     levels = math.ceil(math.log(n_tasks, MERGE_FAN_IN))
     size = math.ceil(levels / rank_error)

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from vectormill.frames import model_rows
 from vectormill.functions.draws import DEFAULT_SEED
 from vectormill.operators.clustering import draw_centers
-from vectormill.operators.nearest import Centers, assign_nearest, squared_distances
+from vectormill.operators.nearest import Centers, assign_nearest, distances
 from vectormill.operators.seeding import condense
 
 CALIBRATION_POINTS = 2000
@@ -69,7 +69,7 @@ def shortlist_centers(
     preference = np.argsort(gaps - gaps.min(axis=0), axis=1, kind="stable").astype(np.int32)
 
     def total_distance(found: np.ndarray) -> float:
-        return np.sqrt(squared_distances(sample, centers.vectors[found])).sum()
+        return distances(sample, centers.vectors[found]).sum()
 
     exact = centers.nearest(sample)
     places = preference.argsort(axis=1)[anchors.nearest(sample), exact]

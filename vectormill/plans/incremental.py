@@ -1,7 +1,8 @@
 """Stored results that take a feed of measurements in daily batches, without starting over.
 
 A batch is one UTC day of `arrived_at`, so pass only days that are complete. Copies of a message
-are exact, and so fall on the same day. Days that a table has already taken are skipped.
+are exact, and so fall on the same day. Days that a table has already taken are skipped, and a
+table that was made with other centers or cuts is refused.
 """
 
 from __future__ import annotations
@@ -9,9 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vectormill import storage
+from vectormill.functions.matrices import digest
 from vectormill.functions.periods import utc_day
 from vectormill.operators.bayes import COUNTS_SCHEMA, bin_counts, merge_counts, model_from_counts
-from vectormill.operators.binning import apply_bins
+from vectormill.operators.binning import BinEdges
 from vectormill.operators.nearest import Centers, assign_nearest
 from vectormill.operators.vectors import valid_vectors
 from vectormill.sources.journal import JournaledTable
@@ -25,6 +28,7 @@ class CurrentAssignments:
     SCHEMA = "id bigint, observed_at timestamp, msg_id bigint, cluster_no int, distance double"
 
     def __init__(self, spark: SparkSession, folder: str, centers: Centers) -> None:
+        storage.pin_settings(spark, folder, centers=centers.digest())
         self.table = JournaledTable(spark, folder, self.SCHEMA, _newest_per_point)
         self.centers = centers
 
@@ -57,8 +61,9 @@ class GrowingBayesModel:
     """Bayes counts under fixed cuts. The result equals training on all rows at once."""
 
     def __init__(self, spark: SparkSession, folder: str, cuts: DataFrame, dim: int) -> None:
+        self.edges, self.dim = BinEdges.from_frame(cuts, dim), dim
+        storage.pin_settings(spark, folder, cuts=digest(*self.edges.by_feature))
         self.table = JournaledTable(spark, folder, COUNTS_SCHEMA, merge_counts)
-        self.cuts, self.dim = cuts, dim
 
     def start(self, labeled: DataFrame) -> None:
         """Store the counts of (label, features) rows."""
@@ -76,7 +81,7 @@ class GrowingBayesModel:
 
     def _binned(self, rows: DataFrame) -> DataFrame:
         usable = valid_vectors(rows.where("label IS NOT NULL"), self.dim)
-        return apply_bins(usable, self.cuts, self.dim)
+        return usable.withColumn("bins", self.edges.bins())
 
 
 def _newest_per_point(rows: DataFrame, *by: str) -> DataFrame:

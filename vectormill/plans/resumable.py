@@ -45,16 +45,17 @@ def resume_clustering(
     spark = points.sparkSession
     journal = Journal(spark, f"{folder}/state")
     with _fingerprinted(points, "id", "features") as (batches, fingerprint):
-        identity = {**asdict(settings), "start": _centers_entry(start), "input": fingerprint}
+        identity = {**asdict(settings), "start": start.digest(), "input": fingerprint}
+        storage.pin_settings(spark, folder, **identity)
         fit = Clustering(settings, start)
-        if saved := journal.resume(identity):
+        if saved := journal.latest:
             history = tuple(ClusterIteration(*step) for step in saved["history"])
             fit = Clustering(settings, _saved_centers(saved["centers"], start.dim), history)
 
         while not fit.finished and fit.iterations < pause_after:
             [fit] = clustering.advance(batches, [fit])
             state = {"centers": _centers_entry(fit.centers), "history": fit.history}
-            journal.append({"settings": identity, "iteration": fit.iterations, **state})
+            journal.append({"iteration": fit.iterations, **state})
 
     if fit.finished:
         assigned = assign_nearest(points, fit.centers).select("id", "cluster_no", "distance")
@@ -78,16 +79,16 @@ def resume_logistic(
     spark = labeled.sparkSession
     journal = Journal(spark, f"{folder}/state")
     with _fingerprinted(labeled, "label", "features") as (batches, fingerprint):
-        identity = {**asdict(settings), "dim": dim, "input": fingerprint}
+        storage.pin_settings(spark, folder, **asdict(settings), dim=dim, input=fingerprint)
         fit = LogisticFit(dim, settings)
-        if saved := journal.resume(identity):
+        if saved := journal.latest:
             steps = (AscentIteration(np.array(w), change) for w, change in saved["history"])
             fit = LogisticFit(dim, settings, tuple(steps))
 
         while not fit.finished and fit.iterations < pause_after:
             fit = logistic.advance(batches, fit)
             history = [(weights.tolist(), change) for weights, change in fit.history]
-            journal.append({"settings": identity, "iteration": fit.iterations, "history": history})
+            journal.append({"iteration": fit.iterations, "history": history})
 
     if fit.finished:
         write = partial(write_linear_model, spark, name="logistic", model=fit.model)

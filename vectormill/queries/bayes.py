@@ -26,6 +26,12 @@ def bin_likelihoods(spark: SparkSession, sf_dir: str) -> DataFrame:
     return bayes.bin_likelihoods(Tables(spark, sf_dir).binned())
 
 
+def feature_information(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How much each feature of the binned train set tells about the class, to find idle ones."""
+    train, _ = train_and_test(Tables(spark, sf_dir).binned())
+    return bayes.feature_information(bayes.bayes_fit(train))
+
+
 def bayes_fit(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Build the count model of the binned train set, store it, and return what was stored."""
     train, _ = train_and_test(Tables(spark, sf_dir).binned())

@@ -26,6 +26,11 @@ SELECT label, count(*) AS n, n / sum(n) OVER () AS prior FROM {sql.LABELED} GROU
 
 BIN_LIKELIHOODS = f"SELECT * EXCLUDE (prior) FROM {sql.bayes_model(sql.BINNED)}"
 
+FEATURE_INFORMATION = f"""
+SELECT feature, count(DISTINCT bin)::INT AS bins_used,
+    entropy(label) + entropy(bin) - entropy([label, bin]) AS bits
+FROM {sql.cells(sql.BINNED_TRAIN, "bins", "bin")} GROUP BY feature"""
+
 BAYES_FIT = f"SELECT * FROM {sql.bayes_model(sql.BINNED_TRAIN)}"
 
 BAYES_PREDICT = f"""

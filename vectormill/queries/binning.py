@@ -40,7 +40,8 @@ def bin_drift(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per feature, how far the feed has moved away from bins learned on the stored measurements."""
     tables = Tables(spark, sf_dir)
     known = tables.measurements()
-    bins = binning.bins_of(quantiles.quantile_cuts(known, SENSOR_DIM), SENSOR_DIM).alias("bins")
+    cuts = quantiles.quantile_cuts(known, SENSOR_DIM)
+    bins = binning.BinEdges.from_frame(cuts, SENSOR_DIM).bins()
     recent = tables.messages().select("msg_id", bins).distinct()
     return binning.bin_drift(known.select(bins), recent)
 

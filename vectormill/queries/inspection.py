@@ -36,6 +36,11 @@ def cluster_outliers(spark: SparkSession, sf_dir: str) -> DataFrame:
     return cluster_reports.cluster_outliers(assign_nearest(tables.points(), fit.centers))
 
 
+def project_to_plane(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Plane coordinates of every form by principal components, so plots need no other tool."""
+    return plotting.project_to_plane(Tables(spark, sf_dir).forms(), FORM_DIM)
+
+
 def attach_coordinates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every archived point that has a place in the plane, with its cluster."""
     tables = Tables(spark, sf_dir)

@@ -53,6 +53,12 @@ def logistic_auc(spark: SparkSession, sf_dir: str) -> DataFrame:
     return evaluation.ranking_quality(scored.where("label IN (0, 1)"), "model_name")
 
 
+def logistic_calibration(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Whether each stored model's probabilities come true, in ten bands."""
+    scored = _scored_by_all_models(Tables(spark, sf_dir))
+    return evaluation.calibration(scored.where("label IN (0, 1)"), "model_name")
+
+
 def logistic_fit(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The weights that gradient steps reach on the labeled measurements."""
     weights = _fit_measurements(Tables(spark, sf_dir)).weights

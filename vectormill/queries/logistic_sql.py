@@ -42,6 +42,13 @@ SELECT model_name, count(*) FILTER (label = 1) AS positives,
     avg(greatest(-agreement, 0) + ln(1 + exp(-abs(agreement)))) AS log_loss
 FROM ranked GROUP BY model_name"""
 
+LOGISTIC_CALIBRATION = f"""
+{_WITH_MODELS}
+SELECT model_name, least(floor(probability * 10), 9)::INT AS band, count(*) AS n,
+    avg(probability) AS mean_probability, avg(label) AS positive_rate
+FROM (SELECT *, 1 / (1 + exp(least(-margin, 700))) AS probability FROM {_SCORED})
+WHERE label IN (0, 1) GROUP BY model_name, band"""
+
 LOGISTIC_FIT = f"""
 {_with_fit(sql.LABELED)}
 SELECT feature, weight FROM {sql.cells("fitted", "weights", "weight")}"""

@@ -34,13 +34,6 @@ class Journal:
         storage.write_json(self.spark, self._path(self._length + 1), entry)
         self._length, self.latest = self._length + 1, entry
 
-    def resume(self, settings: dict[str, Any]) -> dict[str, Any] | None:
-        """The latest entry, which must have been saved with the same `settings`."""
-        saved = self.latest["settings"] if self.latest else settings
-        if changed := [name for name in settings if saved.get(name) != settings[name]]:
-            raise ValueError(f"{self.folder} was saved with other settings: {', '.join(changed)}")
-        return self.latest
-
     def _path(self, number: int) -> str:
         return f"{self.folder}/{number:010d}.json"
 

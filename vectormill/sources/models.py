@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Sequence
-from itertools import groupby
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -39,12 +39,10 @@ def read_centers(spark: SparkSession, path: str, name: str, dim: int) -> Centers
 
 def load_center_sets(table: DataFrame, dim: int) -> dict[str, Centers]:
     """Every set in a table of center sets, by name, leaving out centers that are not valid."""
-    rows = sorted(collect_settings(table.where(is_valid("center", dim)), dim, "centers"))
-    sets = {}
-    for name, members in groupby(rows, key=lambda row: row.center_set):
-        _, numbers, vectors = zip(*members)
-        sets[name] = Centers(np.int32(numbers), np.array(vectors))
-    return sets
+    sets = defaultdict(list)
+    for row in collect_settings(table.where(is_valid("center", dim)), dim, "centers"):
+        sets[row.center_set].append((row.cluster_no, row.center))
+    return {name: Centers.from_pairs(sets[name], dim) for name in sorted(sets)}
 
 
 def write_linear_model(spark: SparkSession, path: str, name: str, model: LinearModel) -> None:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import posixpath
+
 from pyspark.sql import DataFrame, SparkSession
 
 from vectormill import storage
@@ -23,7 +25,7 @@ def read_table(
     many tasks as can get that much of it. Larger tables are never shuffled for this.
     """
     table = spark.read.schema(schema).parquet(path)
-    if bytes_per_task is None:
+    if bytes_per_task is None or not storage.exists(spark, path):
         return table
     size, slots = storage.size_in_bytes(spark, path), task_slots(spark)
     n_tasks = min(slots, size // bytes_per_task)
@@ -43,6 +45,6 @@ def stream_table(
         reader = reader.option("maxBytesPerTrigger", task_slots(spark) * BATCH_BYTES_PER_TASK)
     if storage.is_file(spark, path):
         # The file source takes only folders and patterns.
-        folder, _, name = path.rpartition("/")
-        path = f"{folder}/{{{name}}}"
+        folder, name = posixpath.split(path)
+        path = posixpath.join(folder, "{" + name + "}")
     return reader.parquet(path)

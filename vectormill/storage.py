@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import posixpath
 import tempfile
 import uuid
 from collections.abc import Callable
@@ -119,9 +120,19 @@ def read_json(spark: SparkSession, path: str) -> Any:
         stream.close()
 
 
+def pin_settings(spark: SparkSession, folder: str, **settings: str | float) -> None:
+    """Record what the state in `folder` is made with, or refuse state made with anything else."""
+    path = f"{folder}/settings.json"
+    if not exists(spark, path):
+        write_json(spark, path, settings)
+    pinned = read_json(spark, path)
+    if changed := [name for name in settings if pinned.get(name) != settings[name]]:
+        raise ValueError(f"{folder} was made with other settings: {', '.join(changed)}")
+
+
 def _draft_beside(path: str) -> str:
     """An unused name in the same folder as `path`, which Spark's readers ignore."""
-    return f"{path.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}"
+    return posixpath.join(posixpath.dirname(path), f"_draft-{uuid.uuid4().hex}")
 
 
 def _locate(spark: SparkSession, path: str):

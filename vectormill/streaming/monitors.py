@@ -7,6 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vectormill import storage
 from vectormill.frames import lookup_join
 from vectormill.functions import vectors
 from vectormill.functions.periods import utc_day, utc_hour
@@ -17,7 +18,8 @@ from vectormill.operators.logistic import LinearModel, predict_with_each
 from vectormill.operators.nearest import Centers, assign_nearest
 from vectormill.operators.vectors import valid_vectors
 from vectormill.sources.journal import JournaledTable
-from vectormill.streaming.sinks import StreamingJob, each_message_once, keep_current
+from vectormill.streaming.redelivery import each_message_once
+from vectormill.streaming.sinks import StreamingJob, keep_current
 
 DRIFT_SCHEMA = "observed_day date, cluster_no int, n bigint, mean_distance double, shift double"
 HOURLY_ACCURACY_SCHEMA = f"model_name string, hour_start timestamp, {ACCURACY_SCHEMA}"
@@ -40,6 +42,7 @@ def watch_cluster_drift(
     shift says that it is time to refit.
     """
     spark, dim = feed.sparkSession, centers.dim
+    storage.pin_settings(spark, folder, centers=centers.digest())
     messages = _observed_messages(feed, dim, utc_day("observed_at").alias("observed_day"))
     totals = (
         assign_nearest(messages, centers)

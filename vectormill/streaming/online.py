@@ -16,6 +16,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vectormill import storage
 from vectormill.batches import Batches
 from vectormill.frames import persisted
 from vectormill.functions.periods import utc_day
@@ -24,7 +25,8 @@ from vectormill.operators.nearest import Centers
 from vectormill.operators.newton import expand_loss
 from vectormill.operators.vectors import valid_vectors
 from vectormill.sources.journal import Journal
-from vectormill.streaming.sinks import StreamingJob, each_message_once, start
+from vectormill.streaming.redelivery import each_message_once
+from vectormill.streaming.sinks import StreamingJob, start
 
 Model = dict[str, np.ndarray]
 
@@ -67,8 +69,8 @@ def follow_centers(
 
     messages = valid_vectors(feed, first.dim).select("msg_id", "arrived_at", "features")
     initial = {"centers": first.vectors, "weights": np.zeros(len(first))}
-    settings = {"decay": decay, "start": first.vectors.tolist()}
-    return _learn(messages, initial, update, settings, CENTERS_TRACE, folder, interval)
+    storage.pin_settings(feed.sparkSession, folder, decay=decay, start=first.digest())
+    return _learn(messages, initial, update, decay, CENTERS_TRACE, folder, interval)
 
 
 def follow_weights(
@@ -104,15 +106,15 @@ def follow_weights(
     usable = valid_vectors(feed.where("label IN (0, 1)"), dim)
     messages = usable.select("msg_id", "arrived_at", "label", "features")
     initial = {"coefficients": np.zeros(dim + 1), "curvature": np.zeros((dim + 1, dim + 1))}
-    settings = {"decay": decay, "damping": damping, "dim": dim}
-    return _learn(messages, initial, update, settings, WEIGHTS_TRACE, folder, interval)
+    storage.pin_settings(feed.sparkSession, folder, decay=decay, damping=damping, dim=dim)
+    return _learn(messages, initial, update, decay, WEIGHTS_TRACE, folder, interval)
 
 
 def _learn(
     messages: DataFrame,
     initial: Model,
     update: Update,
-    settings: dict[str, Any],
+    decay: float,
     trace_columns: str,
     folder: str,
     interval: str | None,
@@ -122,8 +124,7 @@ def _learn(
 
     def save(batch_no: int, day: date, model: Model, trace: list[dict]) -> None:
         arrays = {name: array.tolist() for name, array in model.items()}
-        state = {"batch_no": batch_no, "day": day.isoformat(), "model": arrays, "trace": trace}
-        journal.append({"settings": settings, **state})
+        journal.append({"batch_no": batch_no, "day": str(day), "model": arrays, "trace": trace})
 
     def learn_batch(batch: DataFrame, batch_no: int) -> None:
         saved = journal.latest
@@ -136,9 +137,9 @@ def _learn(
             if batch_no <= saved["batch_no"]:
                 return
             for day in days:
-                keep = settings["decay"] ** max(0, (day - latest_day).days)
+                keep = decay ** max(0, (day - latest_day).days)
                 model, step = update(model, Batches(rows.where(F.col("day") == day)), keep)
-                trace += [{"arrived_day": day.isoformat(), **row} for row in step]
+                trace += [{"arrived_day": str(day), **row} for row in step]
                 latest_day = max(latest_day, day)
         save(batch_no, latest_day, model, trace)
 
@@ -146,7 +147,7 @@ def _learn(
         schema = f"batch_no bigint, trace array<struct<arrived_day date, {trace_columns}>>"
         return spark.read.schema(schema).json(journal.folder).select("batch_no", F.inline("trace"))
 
-    if journal.resume(settings) is None:
+    if journal.latest is None:
         save(-1, date.min, initial, [])
     dated = each_message_once(messages.withColumn("day", utc_day("arrived_at")).drop("arrived_at"))
     query = start(spark, dated.writeStream.foreachBatch(learn_batch), folder, interval)

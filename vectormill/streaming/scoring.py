@@ -16,7 +16,8 @@ from vectormill.operators.nearest import Centers, assign_nearest
 from vectormill.operators.quantiles import quantile_cuts
 from vectormill.sources import models
 from vectormill.sources.parsing import parse_labeled
-from vectormill.streaming.sinks import StreamingJob, append_or_quarantine, each_message_once
+from vectormill.streaming.redelivery import each_message_once
+from vectormill.streaming.sinks import StreamingJob, append_or_quarantine
 
 
 def load_labeled(

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from vectormill.frames import session_defaults
+from vectormill.frames import session_settings
 from vectormill.sources.journal import JournaledTable
 
 # Copies of a message may come arbitrarily late, so no watermark can retire its id. RocksDB keeps
@@ -36,11 +36,6 @@ class StreamingJob:
         return self
 
 
-def each_message_once(feed: DataFrame) -> DataFrame:
-    """Drop redelivered messages. Select the needed columns first, as the rows are shuffled."""
-    return feed.dropDuplicates(["msg_id"])
-
-
 def append_or_quarantine(rows: DataFrame, folder: str, interval: str | None) -> StreamingJob:
     """Append rows under `folder/rows`: to `verdict=quarantined` if they have a `reason`, and
     otherwise to `verdict=accepted`.
@@ -78,5 +73,6 @@ def start(
     """Start a checkpointed query, with the state store defaults where the session has no choice."""
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = writer.option("checkpointLocation", f"{folder}/checkpoint").trigger(**trigger)
-    with session_defaults(spark, STATE_STORE_DEFAULTS):
+    settings = {name: spark.conf.get(name, value) for name, value in STATE_STORE_DEFAULTS.items()}
+    with session_settings(spark, settings):
         return writer.start()
