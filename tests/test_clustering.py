@@ -1,3 +1,5 @@
+import logging
+
 import numpy as np
 import pytest
 from hypothesis import given, settings
@@ -8,8 +10,8 @@ from tests import brute_force
 from tests.building import points
 from vectormill import Centers, assign_nearest, kmeans, kmedoids
 from vectormill.frames import local_table
-from vectormill.operators.cluster_reports import cluster_silhouette
 from vectormill.operators import seeding
+from vectormill.operators.cluster_reports import cluster_silhouette
 from vectormill.operators.shortlist import shortlist_centers
 from vectormill.sources.files import ASSIGNMENTS_SCHEMA
 
@@ -84,6 +86,16 @@ def test_spread_start_replaces_a_center_that_loses_its_points(spark, monkeypatch
     assert len(totals.n) == 2 and totals.n.all() and totals.n.sum() == 6
 
 
+@pytest.mark.parametrize("last_point", [0.0, 1e9])
+def test_sampled_fit_uses_all_points_only_if_the_sample_misleads(spark, caplog, last_point):
+    caplog.set_level(logging.INFO, "vectormill")
+    vectors = np.array([[0], [1], [10], [11]] * 1000 + [[last_point]])
+    start = Centers.numbered([[-1], [4]])
+    _, totals = seeding.kmeans_sampled(points(spark, vectors), start, points_per_center=200)
+    assert totals.cost.sum() <= 1.1 * brute_force.plain_kmeans_cost(vectors, start.vectors)
+    assert ("runs on all points" in caplog.text) == (last_point > 0)
+
+
 def test_shortlists_stay_short_for_clustered_data():
     random = np.random.default_rng(5)
     vectors = 10 * random.normal(size=(20, 8))[random.integers(20, size=6400)]

@@ -8,7 +8,7 @@ from tests.building import write_lines, written_lines
 from tests.odd_tables import write_table
 from vectormill import BinGrid, cli
 from vectormill.plans import runner
-from vectormill.plans.classification import run_discretize, run_logistic, run_split
+from vectormill.plans.classification import run_bayes, run_discretize, run_logistic, run_split
 from vectormill.plans.clustering import run_clustering
 from vectormill.queries.inputs import Tables
 from vectormill.sources import models
@@ -66,6 +66,15 @@ def test_clustering_and_plotting_from_the_command_line(spark, tmp_path, two_grou
     assert "2 of 4 taken lines have no coordinates" in caplog.text
 
 
+def test_bayes_counts_the_rows_it_rejects(spark, tmp_path):
+    rows = [("train", 5, [0]), ("train", 6, [1]), ("test", 6, [1]), ("test", 7, [1])]
+    rows += [("train", None, [0]), ("train", 8, [2]), ("test", 5, [0, 0]), ("test", 5, None)]
+    folders, labels, bins = zip(*rows)
+    write_table(tmp_path / "in.parquet", id=range(8), folder=folders, label=labels, bins=bins)
+    run = run_bayes(spark, str(tmp_path / "in.parquet"), BinGrid(1, 2), str(tmp_path / "out"))
+    assert (run.counts, run.n_classes, run.score) == ((8, 4, 2), 2, (1, 2, 0.5))
+
+
 def test_a_restart_skips_finished_jobs_and_redoes_a_stopped_one(
     spark, tmp_path, odd_tables, monkeypatch
 ):

@@ -4,9 +4,11 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
+from tests.building import write_lines
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of, run_sql
 from vectormill.queries import inputs_sql, loading_sql, streams, streams_sql
 from vectormill.queries.inputs import CODED_GRID, SCHEMAS, SENSOR_DIM, SENSOR_GRID, Tables
+from vectormill.sources.lines import stream_lines
 from vectormill.sources.tables import stream_table
 from vectormill.streaming import monitors, online, scoring
 
@@ -57,6 +59,22 @@ def test_loading_text(run_with_restart, given):
     assert_matches_sql(quarantined, rejected, given.folder)
 
 
+def test_loading_text_files_while_running(spark, tmp_path):
+    (tmp_path / "inbox").mkdir()
+    lines = stream_lines(spark, str(tmp_path / "inbox"))
+    job = scoring.load_labeled(lines, 2, str(tmp_path / "job"), interval="100 milliseconds")
+    try:
+        for label in (0, 1):
+            write_lines(tmp_path / "upload", [f"{label},2,3", "label,a,b"])
+            (tmp_path / "upload").rename(tmp_path / "inbox" / f"{label}.csv")
+            job.query.processAllAvailable()
+    finally:
+        job.query.stop()
+    assert rows_of(job.result().select("label", "features")) == [(0, [2, 3]), (1, [2, 3])]
+    set_aside = sorted((row.file_path[-5:], row.reason) for row in job.quarantined().collect())
+    assert set_aside == [("0.csv", "number"), ("1.csv", "number")]
+
+
 def test_assigning_messages(run_with_restart, given):
     def start(feed, folder):
         return scoring.assign_messages(feed, given.centers("main"), folder)

@@ -7,6 +7,7 @@ condensed to k centers.
 
 from __future__ import annotations
 
+import logging
 from itertools import count
 
 import numpy as np
@@ -27,6 +28,8 @@ from vectormill.operators.clustering import (
 from vectormill.operators.nearest import Centers, assign_nearest, squared_distances
 from vectormill.operators.sampling import sample_fraction
 
+log = logging.getLogger(__name__)
+
 CANDIDATES_PER_CENTER = 8
 FAR_DRAWS = 2
 CONDENSE_ATTEMPTS = 10
@@ -35,8 +38,13 @@ CONDENSE_STEPS = 8
 SAMPLED_POINTS_PER_CENTER = 2000
 SAMPLED_POINTS_PER_TASK = 10_000
 
-# Refinement stops when moving the centers would lower the cost by less than this share.
-MIN_GAIN = 1e-3
+# Refinement stops when moving the centers would lower the cost by less than this share. A given
+# start may have to cross plateaus that a well-spread one is already past, so it gets more patience.
+MIN_GAIN_FROM_SPREAD_START = 1e-3
+MIN_GAIN_FROM_GIVEN_START = 1e-4
+
+# A sample is trusted if all points cost at most this much more, on average, than its own.
+MAX_UNSEEN_COST = 1.05
 
 
 def kmeans_spread(
@@ -47,13 +55,14 @@ def kmeans_spread(
     There are fewer only if the table has fewer distinct points.
     """
     with persisted(points.select("id", "features")) as cached:
-        centers, totals = _refine(Batches(cached), spread_centers(cached, dim, k, seed))
+        batches, start = Batches(cached), spread_centers(cached, dim, k, seed)
+        centers, totals = _refine(batches, start, MIN_GAIN_FROM_SPREAD_START)
         # A center put on a point keeps that point, so this ends within k steps.
         while lost := int(np.count_nonzero(totals.n == 0)):
             kept = Centers.numbered(centers.vectors[totals.n > 0])
             fresh = _draw_far(cached, kept, lost, seed)
             centers = Centers.numbered(np.vstack([kept.vectors, fresh]))
-            [totals] = cluster_totals(Batches(cached), [centers])
+            [totals] = cluster_totals(batches, [centers])
     return centers, totals
 
 
@@ -65,16 +74,22 @@ def kmeans_sampled(
 ) -> tuple[Centers, Totals]:
     """Move `start` on a sample of fixed expected size, then total all points exactly.
 
-    The table is scanned three times however many iterations run. A center that attracts no point
-    stays in place.
+    That takes three scans of the table however many iterations run. If the totals show that the
+    sample missed points that matter, such as rare and distant ones, the fit is redone on all
+    points. A center that attracts no point stays in place.
     """
     sample_size = points_per_center * len(start)
     sample = sample_fraction(points, min(1.0, sample_size / max(1, points.count())), seed)
     n_tasks = max(2, sample_size // SAMPLED_POINTS_PER_TASK)
     with Batches.cached(sample.repartition(n_tasks, "id").select("features")) as cached:
-        centers, _ = _refine(cached, start)
+        centers, seen = _refine(cached, start, MIN_GAIN_FROM_GIVEN_START)
+
     [totals] = cluster_totals(Batches(points.select("features")), [centers])
-    return centers, totals
+    if _mean_cost(totals) <= MAX_UNSEEN_COST * _mean_cost(seen):
+        return centers, totals
+    log.info("the sample does not represent the table, so k-means runs on all points")
+    with Batches.cached(points.select("features")) as cached:
+        return _refine(cached, start, min_gain=0)
 
 
 def spread_centers(points: DataFrame, dim: int, k: int, seed: int = DEFAULT_SEED) -> Centers:
@@ -131,12 +146,16 @@ def _draw_far(points: DataFrame, centers: Centers, k: int, seed: int) -> np.ndar
     return drawn[squared_distances(drawn, centers.vectors[centers.nearest(drawn)]) > 0]
 
 
-def _refine(points: Batches, centers: Centers) -> tuple[Centers, Totals]:
+def _mean_cost(totals: Totals) -> float:
+    return totals.cost.sum() / max(1, totals.n.sum())
+
+
+def _refine(points: Batches, centers: Centers, min_gain: float) -> tuple[Centers, Totals]:
     """Move centers to their members' means while that pays; centers without members stay."""
     [totals] = cluster_totals(points, [centers])
     for _ in range(KMEANS.max_iter):
         means = totals.means(centers)
-        if totals.n @ squared_distances(means, centers.vectors) <= MIN_GAIN * totals.cost.sum():
+        if totals.n @ squared_distances(means, centers.vectors) <= min_gain * totals.cost.sum():
             break
         centers = Centers(centers.numbers, means)
         [totals] = cluster_totals(points, [centers])

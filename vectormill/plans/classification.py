@@ -8,7 +8,7 @@ from __future__ import annotations
 import logging
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vectormill import storage
@@ -103,21 +103,18 @@ def run_discretize(
 def run_bayes(spark: SparkSession, binned_path: str, grid: BinGrid, output: str) -> BayesRun:
     """Train additive Bayes on a stored binned train set, and score it on the stored test set.
 
-    Rows without a label, or whose bins do not fit `grid`, are counted and left out. The new folder
-    `output` gets `predictions`.
+    Rows of neither set, without a label, or whose bins do not fit `grid` are counted as rejected.
+    The new folder `output` gets `predictions`.
     """
     storage.require_absent(spark, output)
-    stored = files.read_binned(spark, binned_path).withColumn("usable", grid.usable())
-    classifier = BayesClassifier(bin_counts(stored.where(f"usable AND {IN_TRAIN_FOLDER}")), grid)
-
-    seen = Observation()
-    counted = stored.observe(
-        seen, F.expr("count(*) AS read"), F.expr("count_if(NOT usable) AS rejected")
-    )
-    _, test = train_and_test(counted.where("usable"))
+    stored = files.read_binned(spark, binned_path)
+    train, test = train_and_test(stored.where(grid.usable()))
+    classifier = BayesClassifier(bin_counts(train), grid)
     predicted = classifier.by_votes(test).select("id", "label", "prediction", "votes")
     predictions, score = store_and_score(predicted, f"{output}/predictions")
-    counts = LineCounts(**seen.get, train=classifier.n_rows)
+
+    n_stored = stored.count()
+    counts = LineCounts(n_stored, n_stored - classifier.n_rows - score.total, classifier.n_rows)
     log.info("read %d binned rows and rejected %d", counts.read, counts.rejected)
     return BayesRun(counts, classifier.n_classes, predictions, score)
 

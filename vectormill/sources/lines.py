@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from vectormill import storage
 from vectormill.frames import lookup_join, materialize
 from vectormill.operators.ordering import total_before, with_row_index, with_running_total
-from vectormill.sources.tables import read_table
+from vectormill.sources.tables import read_table, stream_reader
 
 LINES_SCHEMA = "id bigint, file_path string, line_no bigint, line string"
 FOLDER_LINES_SCHEMA = "id bigint, folder string, file_path string, line_no bigint, line string"
@@ -40,6 +40,12 @@ def read_lines(spark: SparkSession, path: str, with_folder: bool = False) -> Dat
     return lines.selectExpr("id", folder, "file_path", "line_no", "line")
 
 
+def stream_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Follow a folder as text files arrive in it, giving (file_path, line)."""
+    text = stream_reader(spark).text(folder, recursiveFileLookup=True)
+    return text.selectExpr("_metadata.file_path", "value AS line")
+
+
 def with_line_position(lines: DataFrame) -> DataFrame:
     """Add `line_pos`, which counts from 0 across all files without gaps."""
     return with_row_index(lines, FILE_ORDER, "line_pos")

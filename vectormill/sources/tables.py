@@ -5,6 +5,7 @@ from __future__ import annotations
 import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from vectormill import storage
 from vectormill.frames import task_slots
@@ -21,15 +22,15 @@ def read_table(
 ) -> DataFrame:
     """Read a table. Give `bytes_per_task` ahead of work that is heavy per row.
 
-    A table too small for its scan to occupy half the cluster is then dealt out by `id`, over as
-    many tasks as can get that much of it. Larger tables are never shuffled for this.
+    A table too small for its scan to occupy the cluster is then dealt out by `id`, over as many
+    tasks as can get that much of it. Larger tables are never shuffled for this.
     """
     table = spark.read.schema(schema).parquet(path)
     if bytes_per_task is None or not storage.exists(spark, path):
         return table
     size, slots = storage.size_in_bytes(spark, path), task_slots(spark)
     n_tasks = min(slots, size // bytes_per_task)
-    if n_tasks > 1 and size <= slots * SCAN_BYTES_PER_TASK / 2:
+    if n_tasks > 1 and size <= (slots - 1) * SCAN_BYTES_PER_TASK:
         return table.repartition(n_tasks, "id")
     return table
 
@@ -38,13 +39,15 @@ def stream_table(
     spark: SparkSession, path: str, schema: str, max_files_per_batch: int | None = None
 ) -> DataFrame:
     """Follow a folder as Parquet files arrive in it. A single file is a stream of one batch."""
-    reader = spark.readStream.schema(schema)
-    if max_files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-    else:
-        reader = reader.option("maxBytesPerTrigger", task_slots(spark) * BATCH_BYTES_PER_TASK)
     if storage.is_file(spark, path):
         # The file source takes only folders and patterns.
         folder, name = posixpath.split(path)
         path = posixpath.join(folder, "{" + name + "}")
-    return reader.parquet(path)
+    return stream_reader(spark, max_files_per_batch).schema(schema).parquet(path)
+
+
+def stream_reader(spark: SparkSession, max_files_per_batch: int | None = None) -> DataStreamReader:
+    """A reader of arriving files whose batches are bounded, by count or else by size."""
+    if max_files_per_batch:
+        return spark.readStream.option("maxFilesPerTrigger", max_files_per_batch)
+    return spark.readStream.option("maxBytesPerTrigger", task_slots(spark) * BATCH_BYTES_PER_TASK)

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from vectormill.frames import session_settings
+from vectormill import storage
+from vectormill.frames import session_settings, task_slots
 from vectormill.sources.journal import JournaledTable
 
 # Copies of a message may come arbitrarily late, so no watermark can retire its id. RocksDB keeps
@@ -70,9 +71,13 @@ def keep_current(
 def start(
     spark: SparkSession, writer: DataStreamWriter, folder: str, interval: str | None
 ) -> StreamingQuery:
-    """Start a checkpointed query, with the state store defaults where the session has no choice."""
+    """Start a checkpointed query, with defaults for the settings that the session leaves open."""
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = writer.option("checkpointLocation", f"{folder}/checkpoint").trigger(**trigger)
-    settings = {name: spark.conf.get(name, value) for name, value in STATE_STORE_DEFAULTS.items()}
+    defaults = dict(STATE_STORE_DEFAULTS)
+    if storage.is_local(spark):
+        # Streams cannot merge small partitions, and Spark's 200 would each open a state store.
+        defaults["spark.sql.shuffle.partitions"] = str(task_slots(spark))
+    settings = {name: spark.conf.get(name, value) for name, value in defaults.items()}
     with session_settings(spark, settings):
         return writer.start()
