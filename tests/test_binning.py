@@ -55,6 +55,12 @@ def test_cuts_are_exact_when_summaries_lose_values(spark, monkeypatch, awkward_v
         assert (_as_matrix(found[n_bins], 5) == brute_force.cuts(awkward_values, n_bins)).all()
 
 
+def test_cuts_are_exact_when_a_task_sorts_in_several_chunks(spark, monkeypatch, awkward_values):
+    monkeypatch.setattr(quantiles, "SORTED_VALUES", 1)
+    found = quantile_cuts(points(spark, awkward_values).coalesce(1), 5)
+    assert (_as_matrix(found, 5) == brute_force.cuts(awkward_values)).all()
+
+
 def test_rank_error_holds_through_a_deep_merge(spark, monkeypatch, awkward_values):
     monkeypatch.setattr(quantiles, "MERGE_FAN_IN", 2)
     df = points(spark, awkward_values).repartition(13)

@@ -55,6 +55,8 @@ def test_clustering_and_plotting_from_the_command_line(spark, tmp_path, two_grou
     output = tmp_path / "kmeans" / "attempt-1"
     clusters = [line[1] for line in written_lines(output / "assignments")]
     assert len(set(zip(clusters, (line[0] for line in two_groups if line), strict=True))) == 2
+    assigned = sorted(spark.read.parquet(str(output / "assigned")).collect())
+    assert [str(row.cluster_no) for row in assigned] == clusters
     assert len(models.read_centers(spark, str(output / "centers"), "kmeans", 3)) == 2
     assert "kmeans iteration 1: change" in caplog.text
 

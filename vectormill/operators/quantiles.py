@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vectormill.batches import BatchStream
 from vectormill.frames import local_table, materialize, task_count
 from vectormill.functions.matrices import to_matrix
 from vectormill.operators import ordering
@@ -30,7 +31,10 @@ CUTS_SCHEMA = "feature int, cut_index int, cut double"
 SUMMARY_SCHEMA = "feature int, values array<double>, weights array<bigint>, slack bigint"
 BRACKETS_SCHEMA = "feature int, n bigint, low array<double>, high array<double>"
 
-SORTED_VALUES = 1 << 21
+# A task sorts and summarizes this many values at a time: 64 MB.
+SORTED_VALUES = 1 << 23
+
+# One merge takes the summaries of at most this many tasks or earlier merges.
 MERGE_FAN_IN = 128
 
 # The exact method aims its brackets at holding this share of all values.
@@ -54,9 +58,8 @@ def quantile_cuts_by_size(
     n = brackets[0].n if brackets else 0
     bin_counts = [n_bins for n_bins in bin_counts if n_bins <= n]
     ranks = _all_cut_ranks(n, bin_counts)
-    low, values = (np.array([row[end] for row in brackets]) for end in ("low", "high"))
-    if (low != values).any():
-        values = _select(df, n, bin_counts, low, values)
+    low, high = (np.array([row[end] for row in brackets]) for end in ("low", "high"))
+    values = high if (low == high).all() else _select(df, n, bin_counts, low, high)
 
     def cuts_table(n_bins: int) -> DataFrame:
         cuts = values[:, np.searchsorted(ranks, _cut_ranks(n, n_bins))]
@@ -98,7 +101,7 @@ def _brackets(df: DataFrame, dim: int, bin_counts: Sequence[int], rank_error: fl
     levels = math.ceil(math.log(n_tasks, MERGE_FAN_IN))
     size = math.ceil(levels / rank_error)
 
-    def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def summarize(batches: BatchStream) -> BatchStream:
         for columns in _sorted_columns(batches, dim):
             counts = np.arange(1, columns.shape[1] + 1)
             summaries = [_thin(j, column, counts, 0, size) for j, column in enumerate(columns)]
@@ -131,7 +134,7 @@ def _select(
     """The exact value within each bracket, as a matrix with one row per feature."""
     dim = len(low)
 
-    def count_bracketed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count_bracketed(batches: BatchStream) -> BatchStream:
         for columns in _sorted_columns(batches, dim):
             yield pa.concat_batches(list(map(_bracketed, range(dim), columns, low, high)))
 
@@ -150,6 +153,7 @@ def _select(
             materialize(counts), ["feature", "value"], "weight", "rank"
         ).withColumn("rank", F.expr(f"rank - feature * {n}L"))
 
+    # A value holds a cut if its ranks include a multiple of the bin size. Only those are collected.
     holds_cut = " OR ".join(f"pmod(-rank, {n // n_bins}L) < weight" for n_bins in bin_counts)
     found = ranked.where(holds_cut).toArrow()
     starts = found["feature"].to_numpy().astype(np.int64) * n + found["rank"].to_numpy()
@@ -158,19 +162,20 @@ def _select(
     return found["value"].to_numpy()[order[np.searchsorted(starts[order], wanted, "right") - 1]]
 
 
-def _sorted_columns(batches: Iterator[pa.RecordBatch], dim: int) -> Iterator[np.ndarray]:
+def _sorted_columns(batches: BatchStream, dim: int) -> Iterator[np.ndarray]:
     """A task's vectors in chunks of bounded size, as one sorted row of values per feature."""
     while True:
         chunk, size = [], 0
         for batch in batches:
-            chunk.append(to_matrix(batch["features"], dim))
+            # Adding zero turns -0 into 0.
+            chunk.append(to_matrix(batch["features"], dim).T + 0.0)
             size += chunk[-1].size
             if size >= SORTED_VALUES:
                 break
         if not size:
             return
-        # Adding zero turns -0 into 0.
-        columns = np.add(np.concatenate(chunk).T, 0.0, order="C")
+        columns = np.empty((dim, size // dim))
+        np.concatenate(chunk, axis=1, out=columns)
         columns.sort()
         yield columns
 
