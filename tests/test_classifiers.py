@@ -57,6 +57,12 @@ def test_bayes_needs_training_rows(spark, predict):
         predict(binned(spark, BINNED_TRAIN), bayes_fit(binned(spark, [])), GRID)
 
 
+@pytest.mark.parametrize("row", [(None, [0, 0]), (0, [0, -1]), (0, [None, 4]), (0, [0, 0, 0])])
+def test_bayes_refuses_a_model_of_broken_rows(spark, row):
+    with pytest.raises(ValueError, match="without a label, or outside"):
+        bayes_predict(binned(spark, BINNED_TRAIN), bayes_fit(binned(spark, [row])), GRID)
+
+
 def test_a_fold_without_training_rows_is_all_wrong(spark):
     validated = bayes_cross_validation(binned(spark, BINNED_TRAIN[:1]), GRID)
     assert validated.collect() == [(0, 0, 0, 1, 0)]

@@ -1,7 +1,10 @@
 """The paths that only huge inputs take, forced on small ones, and recovery from lost work."""
 
+import subprocess
+import sys
+
 import pytest
-from pyspark import TaskContext
+from pyspark import TaskContext, cloudpickle
 
 from tests.comparing import assert_matches_sql, rows_of
 from vectormill import Centers, batches, frames, kmeans, quantile_cuts, with_row_index
@@ -103,6 +106,25 @@ def test_results_survive_tasks_that_die_after_handing_on_their_rows(spark, odd_t
         assert compute(flaky) == compute(steady)
 
 
+def test_a_lost_cache_is_rebuilt(spark, odd_tables):
+    points = Tables(spark, odd_tables).points()
+    with batches.Batches.cached(points) as cached:
+        before = cached.sum(len, ())
+        [blocks] = spark.sparkContext._jsc.getPersistentRDDs().values()
+        blocks.unpersist(True)
+        assert cached.sum(len, ()) == before == points.count()
+
+
+def test_task_code_runs_where_the_package_is_not_installed(tmp_path):
+    shipped = cloudpickle.dumps(Centers.numbered([[0], [9]]).nearest)
+    script = (
+        "import pickle, sys, numpy; sys.modules['vectormill'] = None;"
+        "print(pickle.load(sys.stdin.buffer)(numpy.array([[8.0]])))"
+    )
+    output = subprocess.check_output([sys.executable, "-c", script], input=shipped, cwd=tmp_path)
+    assert output.strip() == b"[1]"
+
+
 def test_jobs_leave_no_cache_and_no_setting_behind(spark, odd_tables):
     settings = spark.conf.getAll
     clustering.kmedoids_job(spark, odd_tables).collect()

@@ -177,7 +177,11 @@ def _predict_by(
 
 
 def _vote_table(counts: pa.Table, grid: BinGrid) -> ScoreTable:
+    features, bins = counts["feature"].to_numpy(), counts["bin"].to_numpy()
+    in_grid = (features < grid.dim) & (bins >= 0) & (bins < grid.n_bins)
+    if counts["label"].null_count or not in_grid.all():
+        raise ValueError(f"the Bayes model was trained on rows without a label, or outside {grid}")
     labels, columns = np.unique(counts["label"].to_numpy(), return_inverse=True)
-    votes = np.zeros((grid.dim, grid.n_bins, len(labels)))
-    votes[counts["feature"].to_numpy(), counts["bin"].to_numpy(), columns] = counts["n"].to_numpy()
-    return ScoreTable(labels, np.zeros(len(labels)), votes.reshape(grid.n_cells, len(labels)))
+    votes = np.zeros((grid.n_cells, len(labels)))
+    votes[features * grid.n_bins + bins, columns] = counts["n"].to_numpy()
+    return ScoreTable(labels, np.zeros(len(labels)), votes)

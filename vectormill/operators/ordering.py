@@ -16,7 +16,7 @@ from itertools import accumulate
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, StructType
 
 from vectormill.frames import computed_once, task_slots
 from vectormill.functions.draws import DEFAULT_SEED
@@ -36,9 +36,9 @@ MAX_LISTED_ROWS = 100_000
 
 @dataclass(frozen=True)
 class Ranges:
-    """The order of some columns, cut into `2 ** depth` ranges of similar size at `starts`."""
+    """The order of the `key` columns, cut into `2 ** depth` ranges of similar size at `starts`."""
 
-    order_by: Sequence[str]
+    key: StructType
     starts: Column
     depth: int
 
@@ -57,15 +57,16 @@ class Ranges:
         ordered = distinct.sort_by(ascending, null_placement="at_start")
         picks = (np.arange(1 << depth) * len(ordered)) >> depth
         starts = ordered.take(picks).to_pylist() if len(ordered) else [None] * len(picks)
-        return cls(order_by, constant(starts, ArrayType(keys.schema)), depth)
+        key_type = keys.schema.toNullable()
+        return cls(key_type, constant(starts, ArrayType(key_type)), depth)
 
     def __len__(self) -> int:
         return 1 << self.depth
 
     def assign(self, df: DataFrame) -> DataFrame:
         """Add `_range` by a binary search, one bit per step. A later key never gets a lower one."""
-        key = f"struct({_listed(self.order_by)}) AS _key"
-        ranged = df.withColumn("_starts", self.starts).selectExpr("*", key, "0 AS _range")
+        key = F.expr(f"struct({_listed(self.key.names)})").cast(self.key)
+        ranged = df.withColumns({"_starts": self.starts, "_key": key, "_range": F.lit(0)})
         for bit in reversed(range(self.depth)):
             probe = f"_range + {1 << bit}"
             found = f"if(_key >= _starts[{probe}], {probe}, _range) AS _range"
