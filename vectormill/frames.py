@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from itertools import count
 
 import pyarrow as pa
 from pyspark import StorageLevel
@@ -14,6 +15,8 @@ from pyspark.sql.types import StructType
 
 from vectormill import storage
 
+Keep = Callable[[DataFrame], DataFrame]
+
 # The most numbers that are collected, or handed to every task, at one time: 32 MB of doubles.
 MAX_MODEL_VALUES = 4_000_000
 
@@ -81,6 +84,14 @@ def materialize(df: DataFrame) -> DataFrame:
     return store(df, f"{storage.scratch_folder(df.sparkSession)}/rows")
 
 
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Keep]:
+    """Give a function like `materialize`, whose tables last only as long as the block."""
+    with storage.temporary_folder(spark) as folder:
+        numbers = count()
+        yield lambda df: store(df, f"{folder}/{next(numbers)}")
+
+
 def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A model-sized table. Built through Arrow, it needs no Python task to be read."""
     struct = StructType.fromDDL(schema)

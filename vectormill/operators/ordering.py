@@ -43,10 +43,16 @@ class Ranges:
     depth: int
 
     @classmethod
-    def of(cls, df: DataFrame, order_by: Sequence[str], n_rows: int | None = None) -> Ranges:
+    def of(
+        cls,
+        df: DataFrame,
+        order_by: Sequence[str],
+        n_rows: int | None = None,
+        rows_per_range: int = ROWS_PER_RANGE,
+    ) -> Ranges:
         """Cut at evenly spaced distinct keys, from a sample of bounded size."""
         n_rows = df.count() if n_rows is None else n_rows
-        wanted = min(max(2, task_slots(df.sparkSession), n_rows / ROWS_PER_RANGE), MAX_RANGES)
+        wanted = min(max(2, task_slots(df.sparkSession), n_rows / rows_per_range), MAX_RANGES)
         depth = math.ceil(math.log2(wanted))
         sample_size = min(SAMPLED_KEYS_PER_RANGE << depth, MAX_SAMPLED_KEYS)
 
