@@ -3,8 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from vectormill.llm import bpe, inputs, packing
+from vectormill.llm.jaccard_join import jaccard_join
+from vectormill.llm.language import fit_languages, identify_languages
+from vectormill.llm.line_dedup import dedup_lines
 from vectormill.llm.vocabulary import Vocabulary
 
 
@@ -25,3 +29,21 @@ def sequence_packing(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Where each document's BPE tokens go in sequences of 512 to 4,096 tokens, a row per piece."""
     n_tokens = bpe.token_count("text", Vocabulary.load())
     return packing.pack_documents(inputs.documents(spark, sf_dir).withColumn("n_tokens", n_tokens))
+
+
+def jaccard_components(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's group of near duplicates: five-word shingles, a similarity of 0.75 or more."""
+    return jaccard_join(inputs.documents(spark, sf_dir))
+
+
+def language_id(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's predicted language. A quarter is `held_out` of training, to judge it by."""
+    held_out = F.expr("coalesce(crc32(string(doc_id)) % 4 = 2, false)")
+    docs = inputs.documents(spark, sf_dir).withColumn("held_out", held_out)
+    identified = identify_languages(docs, fit_languages(docs.where("NOT held_out")))
+    return identified.select("doc_id", "held_out", "lang_pred", "score", "ambiguous")
+
+
+def fuzzy_line_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's text without the lines that repeat an earlier one, exactly or nearly."""
+    return dedup_lines(inputs.documents(spark, sf_dir).select("doc_id", "text"))
