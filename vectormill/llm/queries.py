@@ -5,10 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vectormill.llm import bpe, inputs, packing
+from vectormill.llm import bpe, inputs
 from vectormill.llm.jaccard_join import jaccard_join
 from vectormill.llm.language import fit_languages, identify_languages
 from vectormill.llm.line_dedup import dedup_lines
+from vectormill.llm.neighbours import build_index, search_index
+from vectormill.llm.packing import pack_documents
+from vectormill.llm.pii import find_personal_data
+from vectormill.llm.pii_examples import planted_examples
+from vectormill.llm.pii_rules import RULE_KINDS
+from vectormill.llm.tagger import Tagger
 from vectormill.llm.vocabulary import Vocabulary
 
 
@@ -25,15 +31,18 @@ def bpe_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     return decoded.selectExpr("* EXCEPT (text)", "sha2(text, 256) AS decoded_sha256")
 
 
-def sequence_packing(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Where each document's BPE tokens go in sequences of 512 to 4,096 tokens, a row per piece."""
-    n_tokens = bpe.token_count("text", Vocabulary.load())
-    return packing.pack_documents(inputs.documents(spark, sf_dir).withColumn("n_tokens", n_tokens))
-
-
-def jaccard_components(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each document's group of near duplicates: five-word shingles, a similarity of 0.75 or more."""
-    return jaccard_join(inputs.documents(spark, sf_dir))
+def personal_data_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's personal data: counts and a digest of the rules' spans, and all spans."""
+    docs = inputs.documents(spark, sf_dir).select("doc_id", "text")
+    found = find_personal_data(docs, Tagger.fit(planted_examples(docs)))
+    listed = "array_join(transform({}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')"
+    counted = "bigint(size(filter(spans, s -> s.by_rule AND s.kind = '{0}'))) AS n_{0}"
+    return found.selectExpr(
+        "doc_id",
+        *map(counted.format, RULE_KINDS),
+        f"sha2({listed.format('filter(spans, s -> s.by_rule)')}, 256) AS base_sha256",
+        f"{listed.format('spans')} AS spans",
+    )
 
 
 def language_id(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -44,6 +53,23 @@ def language_id(spark: SparkSession, sf_dir: str) -> DataFrame:
     return identified.select("doc_id", "held_out", "lang_pred", "score", "ambiguous")
 
 
+def nearest_neighbours(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 20 embeddings with the largest inner product, for every id that is divisible by 20."""
+    embeddings = inputs.embeddings(spark, sf_dir)
+    return search_index(build_index(embeddings), embeddings.where("vec_id % 20 = 0"))
+
+
+def sequence_packing(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Where each document's BPE tokens go in sequences of 512 to 4,096 tokens, a row per piece."""
+    n_tokens = bpe.token_count("text", Vocabulary.load())
+    return pack_documents(inputs.documents(spark, sf_dir).withColumn("n_tokens", n_tokens))
+
+
 def fuzzy_line_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's text without the lines that repeat an earlier one, exactly or nearly."""
     return dedup_lines(inputs.documents(spark, sf_dir).select("doc_id", "text"))
+
+
+def jaccard_components(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's group of near duplicates, by five-word shingles and a similarity of 0.75."""
+    return jaccard_join(inputs.documents(spark, sf_dir))
