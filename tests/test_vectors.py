@@ -2,7 +2,14 @@ import numpy as np
 import pytest
 
 from tests.building import labeled, points
-from vectormill import combine_vectors, dataset_shape, invalid_vectors, measure_vectors
+from vectormill import (
+    cluster_means,
+    cluster_medoids,
+    combine_vectors,
+    dataset_shape,
+    invalid_vectors,
+    measure_vectors,
+)
 from vectormill.frames import local_table
 from vectormill.operators.vectors import feature_moments, standardize_vectors
 
@@ -48,3 +55,28 @@ def test_shape_skips_null_vectors(spark):
     df = labeled(spark, [(None, None), (1, [1, None, 3]), (1, []), (-1, [1] * 5)])
     assert dataset_shape(df).first() == (4, 2, 3, 0, 5)
     assert dataset_shape(df.where("id = 0")).first() == (1, 0, None, None, None)
+
+
+@pytest.mark.parametrize("dim", [2, 32, 33])
+@pytest.mark.parametrize("ending", [[], [0.0, 5.0], [None]], ids=["short", "long", "null"])
+def test_broken_vectors_fail_alike_at_every_dimension(spark, dim, ending):
+    df = points(spark, [[0.0] * (dim - 1) + ending]).selectExpr("*", "0 AS cluster_no")
+    for compute in (
+        lambda: measure_vectors(df, dim),
+        lambda: measure_vectors(df, dim, right=[1] * dim).select("dot"),
+        lambda: combine_vectors(df, "add", "features", [1] * dim, "sum"),
+        lambda: cluster_means(df, dim),
+    ):
+        with pytest.raises(Exception, match=f"must have exactly {dim} elements, none null"):
+            compute().collect()
+
+
+def test_a_null_vector_gives_null_results(spark):
+    df = combine_vectors(points(spark, [None]), "subtract", "features", [1, 2], "shifted")
+    assert measure_vectors(df, 2, right=[1, 2]).first()[1:] == (None,) * 5
+
+
+def test_the_lower_id_is_the_medoid_of_a_pair(spark):
+    pairs = points(spark, np.random.default_rng(0).normal(size=(200, 3)))
+    medoids = cluster_medoids(pairs.selectExpr("*", "int(id div 2) AS cluster_no"), 3).collect()
+    assert sorted(row.medoid_id for row in medoids) == list(range(0, 200, 2))

@@ -1,7 +1,8 @@
 """Arithmetic and checks on `array<double>` columns, all evaluated inside the JVM.
 
 A vector operand is a column name or a constant sequence of numbers. Sums run in feature order, so
-equal vectors always give bit-equal results.
+equal vectors always give bit-equal results. Arithmetic gives null for a null vector, and fails the
+job on one of the wrong size or with a null element.
 """
 
 from __future__ import annotations
@@ -26,25 +27,25 @@ VARIANCE = "if(min({0}) = max({0}), 0D, var_pop({0}))"
 
 
 def add(left: Vector, right: Vector) -> Column:
-    return F.expr(f"zip_with({_array(left)}, {_array(right)}, (_a, _b) -> _a + _b)")
+    return _paired(left, right, "_a + _b")
 
 
 def subtract(left: Vector, right: Vector) -> Column:
-    return F.expr(f"zip_with({_array(left)}, {_array(right)}, (_a, _b) -> _a - _b)")
+    return _paired(left, right, "_a - _b")
 
 
 def multiply(vector: Vector, factor: Scalar) -> Column:
-    return F.expr(f"transform({_array(vector)}, _a -> _a * {_scalar(factor)})")
+    return _mapped(vector, f"_a * {_scalar(factor)}")
 
 
 def divide(vector: Vector, divisor: Scalar) -> Column:
     """Dividing by zero gives null elements."""
-    return F.expr(f"transform({_array(vector)}, _a -> try_divide(_a, {_scalar(divisor)}))")
+    return _mapped(vector, f"try_divide(_a, {_scalar(divisor)})")
 
 
 def divide_each(vector: Vector, divisors: Vector) -> Column:
     """Divide every element by its own divisor."""
-    return F.expr(f"zip_with({_array(vector)}, {_array(divisors)}, (_a, _b) -> try_divide(_a, _b))")
+    return _paired(vector, divisors, "try_divide(_a, _b)")
 
 
 def dot(left: Vector, right: Vector, dim: int) -> Column:
@@ -60,7 +61,7 @@ def distance(left: Vector, right: Vector, dim: int) -> Column:
 
 
 def per_feature(template: str, column: str, dim: int) -> Column:
-    """An array holding the SQL `template`, such as `avg({0})`, for each element of `column`."""
+    """The SQL `template`, such as `avg({0})`, for each element of a `complete` vector column."""
     return F.expr(f"array({', '.join(map(template.format, _elements(column, dim)))})")
 
 
@@ -90,6 +91,11 @@ def checked(column: str, dim: int) -> Column:
     return F.expr(f"if({vector} IS NULL OR {is_valid_sql(column, dim)}, {vector}, {complaint})")
 
 
+def complete(column: str, dim: int) -> Column:
+    """The vector itself, failing the job unless it has `dim` elements that are not null."""
+    return F.expr(_complete(quoted(column), str(dim)))
+
+
 def defect(column: str, dim: int) -> Column:
     """Why a vector is not valid, or null if it is."""
     vector = quoted(column)
@@ -111,12 +117,42 @@ def is_binned(column: str, dim: int, n_bins: int) -> Column:
     )
 
 
+def _paired(left: Vector, right: Vector, element: str) -> Column:
+    first, second = _array(left), _array(right)
+    operands = ", ".join(_complete(vector, f"size({second})") for vector in (first, second))
+    return _unless_null(f"zip_with({operands}, (_a, _b) -> {element})", left, right)
+
+
+def _mapped(vector: Vector, element: str) -> Column:
+    operand = _complete(_array(vector), f"size({_array(vector)})")
+    return _unless_null(f"transform({operand}, _a -> {element})", vector)
+
+
 def _sum_of(term: str, left: Vector, right: Vector, dim: int) -> Column:
     if dim <= MAX_UNROLLED_DIM:
-        pairs = zip(_elements(left, dim), _elements(right, dim), strict=True)
-        return F.expr(" + ".join(["0D", *(term.format(a, b) for a, b in pairs)]))
-    terms = f"zip_with({_array(left)}, {_array(right)}, (_a, _b) -> {term.format('_a', '_b')})"
-    return F.expr(f"aggregate({terms}, 0D, (_sum, _term) -> _sum + _term)")
+        pairs = zip(_elements(left, dim), _elements(right, dim))
+        total = " + ".join(["0D", *(term.format(a, b) for a, b in pairs)])
+    else:
+        terms = f"zip_with({_array(left)}, {_array(right)}, (_a, _b) -> {term.format('_a', '_b')})"
+        total = f"aggregate({terms}, 0D, (_sum, _term) -> _sum + _term)"
+    # A null element makes the whole sum null, so it needs no search of its own.
+    fitting = f"size({_array(left)}) = {dim} AND size({_array(right)}) = {dim}"
+    guarded = f"coalesce(if({fitting}, {total}, NULL), {_refusal(str(dim))})"
+    return _unless_null(guarded, left, right)
+
+
+def _unless_null(result: str, *operands: Vector) -> Column:
+    present = " AND ".join(f"{_array(vector)} IS NOT NULL" for vector in operands)
+    return F.expr(f"if({present}, {result}, NULL)")
+
+
+def _complete(vector: str, size: str) -> str:
+    no_nulls = f"array_contains(array_remove({vector}, 0), 0) IS NOT NULL"
+    return f"if(size({vector}) = {size} AND {no_nulls}, {vector}, {_refusal(size)})"
+
+
+def _refusal(size: str) -> str:
+    return f"raise_error('every vector must have exactly ' || {size} || ' elements, none null')"
 
 
 def _scalar(value: Scalar) -> str:

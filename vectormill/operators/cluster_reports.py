@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from vectormill.frames import ModelSlices, lookup_join, with_best
@@ -15,22 +15,19 @@ N_OUTLIERS = 20
 
 
 def cluster_means(assigned: DataFrame, dim: int) -> DataFrame:
-    """Each cluster's size and mean vector, as (cluster_no, n, mean)."""
+    """Each cluster's size and mean vector, as (cluster_no, n, mean). Broken vectors fail it."""
     mean = vectors.per_feature("sum({0}) / count(*)", "features", dim)
-    return assigned.groupBy("cluster_no").agg(F.count("*").alias("n"), mean.alias("mean"))
+    return _by_cluster(assigned, dim).agg(F.count("*").alias("n"), mean.alias("mean"))
 
 
 def cluster_medoids(assigned: DataFrame, dim: int) -> DataFrame:
     """The member nearest each cluster's mean, as (cluster_no, n, medoid_id, center, distance).
 
-    The lowest id wins a tie.
+    The lowest id wins a tie. The two members of a pair always tie, however their distances round.
     """
     members = lookup_join(assigned, cluster_means(assigned, dim), ["cluster_no"], dim)
-    contender = F.struct(
-        vectors.distance("features", "mean", dim).alias("distance"),
-        F.col("id").alias("medoid_id"),
-        F.col("features").alias("center"),
-    )
+    members = members.withColumn("distance", vectors.distance("features", "mean", dim))
+    contender = F.expr("struct(if(n = 2, 0D, distance), id medoid_id, features center, distance)")
     best = members.groupBy("cluster_no", "n").agg(F.min(contender).alias("best"))
     return best.select("cluster_no", "n", "best.medoid_id", "best.center", "best.distance")
 
@@ -51,7 +48,7 @@ def cluster_silhouette(assigned: DataFrame, dim: int) -> DataFrame:
     A point's mean squared distance to a cluster's members equals its squared distance to their
     mean plus their variance, so no pairs of points are formed.
     """
-    shapes = assigned.groupBy("cluster_no").agg(
+    shapes = _by_cluster(assigned, dim).agg(
         F.count("*").alias("n"),
         vectors.per_feature(vectors.MEAN, "features", dim).alias("mean"),
         vectors.per_feature(vectors.VARIANCE, "features", dim).alias("variance"),
@@ -72,6 +69,10 @@ def cluster_silhouette(assigned: DataFrame, dim: int) -> DataFrame:
     )
 
 
+def _by_cluster(assigned: DataFrame, dim: int) -> GroupedData:
+    return assigned.withColumn("features", vectors.complete("features", dim)).groupBy("cluster_no")
+
+
 def _least_each(left: Column, right: Column) -> Column:
     return F.struct(*(F.least(left[side], right[side]).alias(side) for side in ("own", "other")))
 

@@ -188,19 +188,22 @@ def _totals_matrix(points: np.ndarray, centers: Centers) -> np.ndarray:
 def _move_centers(points: Batches, fit: Clustering, totals: Totals) -> Clustering:
     old, alive = fit.centers, totals.n > 0
     if fit.settings.method == "kmedoids":
-        centers = _medoids(points, old, totals.means(old))
+        centers = _medoids(points, old, totals)
         moves = np.linalg.norm(centers.vectors - old.vectors[alive], axis=1)
         change = np.sqrt(moves).sum() / max(1, len(moves))
     else:
         centers = Centers(old.numbers[alive], totals.means(old)[alive])
         change = np.linalg.norm(centers.vectors - old.vectors[alive], axis=1).sum()
     log.info("%s iteration %d: change %.6g", fit.settings.method, fit.iterations + 1, change)
+    if fit.iterations + 1 >= fit.settings.max_iter and change > fit.settings.tol:
+        log.warning("%s reached its iteration limit before it converged", fit.settings.method)
     iteration = ClusterIteration(len(centers), float(change), float(totals.cost.sum()))
     return replace(fit, centers=centers, history=(*fit.history, iteration))
 
 
-def _medoids(points: Batches, centers: Centers, means: np.ndarray) -> Centers:
-    """For every center that has members, the one nearest to the matching row of `means`."""
+def _medoids(points: Batches, centers: Centers, totals: Totals) -> Centers:
+    """For every center that has members, the one nearest to their mean. A pair always ties."""
+    means = totals.means(centers)
 
     def closest_per_cluster(members: pa.RecordBatch | pa.Table) -> pa.RecordBatch | pa.Table:
         clusters, gaps, ids = (members[name].to_numpy() for name in ("cluster_no", "gap", "id"))
@@ -210,7 +213,7 @@ def _medoids(points: Batches, centers: Centers, means: np.ndarray) -> Centers:
     def contenders(batch: pa.RecordBatch) -> pa.RecordBatch:
         matrix = to_matrix(batch["features"], centers.dim)
         best = centers.nearest(matrix)
-        gaps = distances(matrix, means[best])
+        gaps = np.where(totals.n[best] == 2, 0.0, distances(matrix, means[best]))
         members = {"cluster_no": centers.numbers[best], "gap": gaps}
         return closest_per_cluster(
             pa.record_batch({**members, "id": batch["id"], "features": batch["features"]})

@@ -53,7 +53,7 @@ def combine_vectors(
 ) -> DataFrame:
     """Derive a vector column: add or subtract a vector, multiply or divide by a scalar.
 
-    Either operand is a column name or a constant.
+    Either operand is a column name or a constant. Unequal sizes and null elements fail the job.
     """
     if op not in OPERATIONS:
         raise ValueError(f"unknown operation {op!r}; choose from {', '.join(OPERATIONS)}")
@@ -63,7 +63,10 @@ def combine_vectors(
 def measure_vectors(
     df: DataFrame, dim: int, left: str = "features", right: Vector | None = None
 ) -> DataFrame:
-    """Add the `norm` of `left` and, given `right`, their `dot` product and `distance`."""
+    """Add the `norm` of `left` and, given `right`, their `dot` product and `distance`.
+
+    A vector of another size than `dim`, or with a null element, fails the job.
+    """
     measures = {"norm": vectors.norm(left, dim)}
     if right is not None:
         measures["dot"] = vectors.dot(left, right, dim)

@@ -116,7 +116,7 @@ def clustering(name: str, start: str, dim: int, medoids: bool = False) -> str:
             FROM means JOIN assigned USING (center_set, cluster_no)
             QUALIFY row_number() OVER (
                 PARTITION BY center_set, cluster_no
-                ORDER BY list_distance(features, mean), id) = 1"""
+                ORDER BY if(n = 2, 0, list_distance(features, mean)), id) = 1"""
     else:
         tol, change = 0.1, "sum(list_distance(moved, center))"
         moved = "SELECT *, mean AS moved, NULL AS moved_id FROM means"
@@ -130,7 +130,7 @@ def clustering(name: str, start: str, dim: int, medoids: bool = False) -> str:
         assigned AS {nearest("points", "running")},
         means AS (
             SELECT center_set, iteration, cluster_no, center, {mean_vector(dim)} AS mean,
-                sum(distance * distance) AS cluster_cost
+                count(*) AS n, sum(distance * distance) AS cluster_cost
             FROM assigned GROUP BY ALL)
         SELECT center_set, iteration + 1, cluster_no, moved, moved_id,
             {change} OVER (PARTITION BY center_set),

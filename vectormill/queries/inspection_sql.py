@@ -13,7 +13,7 @@ CLUSTER_MEDOIDS = f"""
 means AS (SELECT cluster_no, count(*) AS n, {sql.mean_vector(8)} AS mean FROM archive GROUP BY 1)
 SELECT cluster_no, n, id AS medoid_id, features AS center, list_distance(features, mean) AS distance
 FROM archive JOIN means USING (cluster_no)
-QUALIFY row_number() OVER (PARTITION BY cluster_no ORDER BY distance, id) = 1"""
+QUALIFY row_number() OVER (PARTITION BY cluster_no ORDER BY if(n = 2, 0, distance), id) = 1"""
 
 CLUSTER_SILHOUETTE = f"""
 {_WITH_ARCHIVE},
