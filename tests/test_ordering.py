@@ -45,7 +45,7 @@ def test_a_draw_depends_on_the_seed_and_not_on_the_layout(spark, draw):
     assert len(redrawn & {row.id for row in drawn}) < len(drawn) / 4
 
 
-@pytest.mark.parametrize("bound", ["MAX_LISTED_ROWS", "ROWS_PER_RANGE"])
+@pytest.mark.parametrize("bound", ["MAX_LISTED_ROWS", "MAX_MERGED_ROWS"])
 def test_a_draw_too_large_for_one_task_is_the_same(spark, monkeypatch, bound):
     in_one_task = sample_rows(spark.range(100)).collect()
     monkeypatch.setattr(ordering, bound, 5)
@@ -55,3 +55,16 @@ def test_a_draw_too_large_for_one_task_is_the_same(spark, monkeypatch, bound):
 def test_drawing_more_rows_than_there_are_gives_all(spark):
     rows = sample_rows(spark.range(12), k=20).collect()
     assert sorted(row.id for row in rows) == sorted(row.draw_no for row in rows) == list(range(12))
+
+
+@pytest.mark.parametrize(("max_merged", "n_merges"), [(1000, 0), (40, 2)])
+def test_leading_rows_are_found_in_the_scans_own_tasks(
+    spark, monkeypatch, capsys, max_merged, n_merges
+):
+    monkeypatch.setattr(ordering, "MAX_MERGED_ROWS", max_merged)
+    df = spark.range(0, 6400, 1, 64).selectExpr("id", "id % 100 key", "spark_partition_id() task")
+    leading = ordering.top_rows(df, ["key", "id"], 10)
+    leading.explain()
+    plan = capsys.readouterr().out
+    assert "Coalesce" not in plan and plan.count("Exchange") == n_merges
+    assert leading.collect() == [(100 * task, 0, task) for task in range(10)]

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from vectormill.frames import computed_once, task_slots
+from vectormill.frames import computed_once, task_count, task_slots
 from vectormill.functions.draws import DEFAULT_SEED
 from vectormill.functions.literals import constant, quoted
 
@@ -33,6 +33,9 @@ IDS_PER_PARTITION = 1 << 33
 # Up to this many leading rows are numbered in one task.
 MAX_LISTED_ROWS = 100_000
 
+# One task merges the leading rows of as many others as make this number, and of two at least.
+MAX_MERGED_ROWS = 500_000
+
 
 @dataclass(frozen=True)
 class Ranges:
@@ -48,11 +51,12 @@ class Ranges:
         df: DataFrame,
         order_by: Sequence[str],
         n_rows: int | None = None,
-        rows_per_range: int = ROWS_PER_RANGE,
+        rows_per_range: int | None = None,
     ) -> Ranges:
         """Cut at evenly spaced distinct keys, from a sample of bounded size."""
         n_rows = df.count() if n_rows is None else n_rows
-        wanted = min(max(2, task_slots(df.sparkSession), n_rows / rows_per_range), MAX_RANGES)
+        needed = n_rows / (rows_per_range or ROWS_PER_RANGE)
+        wanted = min(max(2, task_slots(df.sparkSession), needed), MAX_RANGES)
         depth = math.ceil(math.log2(wanted))
         sample_size = min(SAMPLED_KEYS_PER_RANGE << depth, MAX_SAMPLED_KEYS)
 
@@ -123,15 +127,16 @@ def total_before(weight: str, group: Sequence[str], order_by: Sequence[str]) ->
 
 
 def top_rows(df: DataFrame, order_by: Sequence[str], limit: int) -> DataFrame:
-    """The first `limit` rows."""
-    # One task merges the `limit` best rows of all the others. If those would be too many, the
-    # ranges that cannot hold a leading row are dropped first.
-    n_tasks = 2 * task_slots(df.sparkSession)
-    if n_tasks * limit > ROWS_PER_RANGE:
-        ranges = Ranges.of(df, order_by)
-        ranged = ranges.assign(df)
-        df = ranged.where(ranges.earlier_total(ranged) < limit).drop("_range")
-    return df.coalesce(n_tasks).orderBy(*map(quoted, order_by)).limit(limit)
+    """The first `limit` rows. Each task finds its own, and those are merged in bounded steps."""
+    order, n_tasks = list(map(quoted, order_by)), task_count(df)
+    fan_in = max(2, MAX_MERGED_ROWS // max(1, limit))
+    while n_tasks > fan_in:
+        n_tasks = math.ceil(n_tasks / fan_in)
+        leading = f"monotonically_increasing_id() % {IDS_PER_PARTITION}L < {limit}"
+        kept = df.sortWithinPartitions(order).where(leading)
+        sent = kept.selectExpr("*", f"int(spark_partition_id() div {fan_in}) AS _merger")
+        df = sent.repartitionById(n_tasks, "_merger").drop("_merger")
+    return df.orderBy(order).limit(limit)
 
 
 def first_rows(df: DataFrame, order_by: Sequence[str], limit: int, name: str) -> DataFrame:
