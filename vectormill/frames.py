@@ -73,9 +73,19 @@ def computed_once(df: DataFrame, expression: str, name: str) -> DataFrame:
     return df.selectExpr("*", f"explode(array({expression})) AS {name}")
 
 
-def store(df: DataFrame, path: str) -> DataFrame:
+def with_fixed_splits(df: DataFrame) -> DataFrame:
+    """`df` as it is planned now: every later scan or retry gets the very same partitions.
+
+    Otherwise Spark splits files anew for each action, by the settings and cores of that moment.
+    Nothing is stored, and the rows stay inside the JVM.
+    """
+    spark, planned = df.sparkSession, df._jdf
+    return DataFrame(spark._jsparkSession.createDataFrame(planned.rdd(), planned.schema()), spark)
+
+
+def store(df: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Write `df` as a new Parquet table and return what was written."""
-    df.write.parquet(path, mode="errorifexists")
+    df.write.parquet(path, mode="errorifexists", partitionBy=partition_by)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

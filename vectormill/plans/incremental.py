@@ -1,16 +1,19 @@
 """Stored results that take a feed of measurements in daily batches, without starting over.
 
-A batch is one UTC day of `arrived_at`, so pass only days that are complete. Copies of a message
-are exact, and so fall on the same day. Days that a table has already taken are skipped, and a
-table that was made with other centers or cuts is refused.
+A batch is one UTC day of `arrived_at`, or any part of one. A day may come again, whole or in part
+and in any order: every message takes effect exactly once. Copies of a message are exact, and so
+fall on the same day. A table that was made with other centers or cuts is refused.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vectormill import storage
+from vectormill.frames import store
 from vectormill.functions.matrices import digest
 from vectormill.functions.periods import utc_day
 from vectormill.operators.bayes import COUNTS_SCHEMA, bin_counts, merge_counts, model_from_counts
@@ -29,7 +32,7 @@ class CurrentAssignments:
 
     def __init__(self, spark: SparkSession, folder: str, centers: Centers) -> None:
         storage.pin_settings(spark, folder, centers=centers.digest())
-        self.table = JournaledTable(spark, folder, self.SCHEMA, _newest_per_point)
+        self.table = JournaledTable(spark, folder, self.SCHEMA, _newest_per_point, key="id")
         self.centers = centers
 
     def start(self, points: DataFrame) -> None:
@@ -70,15 +73,25 @@ class GrowingBayesModel:
         self.table.add(START_BATCH, bin_counts(self._binned(labeled)))
 
     def merge(self, feed: DataFrame) -> None:
-        """Add the labeled messages, each `msg_id` once."""
-        messages = self._binned(feed).select(
-            "msg_id", "label", "bins", utc_day("arrived_at").alias("day")
-        )
-        self.table.add_each(bin_counts(messages.distinct(), "day"), "day")
+        """Add the labeled messages that are not counted yet. They are recorded under `counted`."""
+        dated, version = feed.withColumn("day", utc_day("arrived_at")), uuid.uuid4().hex
+        messages = self._binned(dated).select("msg_id", "label", "bins", "day").distinct()
+        if paths := self._counted_paths(dated):
+            counted = feed.sparkSession.read.parquet(*paths, recursiveFileLookup=True)
+            messages = messages.join(counted, "msg_id", "left_anti")
+        fresh = store(messages, f"{self.table.folder}/counted/{version}", partition_by="day")
+        self.table.add_each(bin_counts(fresh, "day"), "day", version)
 
     def read(self) -> DataFrame:
         return model_from_counts(self.table.read())
 
+    def _counted_paths(self, dated: DataFrame) -> list[str]:
+        """Where the committed messages of the feed's own days are. Other days are not read."""
+        taken = [batch.split("@") for batch in self.table.batches if batch != START_BATCH]
+        days = {str(row.day) for row in dated.select("day").distinct().collect()} if taken else ()
+        folder = f"{self.table.folder}/counted"
+        return [f"{folder}/{version}/day={day}" for day, version in taken if day in days]
+
     def _binned(self, rows: DataFrame) -> DataFrame:
         usable = valid_vectors(rows.where("label IS NOT NULL"), self.dim)
         return usable.withColumn("bins", self.edges.bins())

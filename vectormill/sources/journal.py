@@ -1,25 +1,28 @@
 """State that survives a stop: a journal of small entries, and tables that change batch by batch.
 
-Nothing is ever rewritten or deleted. New data goes to a new folder, and counts only once a journal
-entry names it, so a job that stops halfway leaves the last state whole. One writer at a time.
+Nothing is rewritten in place. New data goes to a new folder, and counts only once a journal entry
+names it, so a job that stops halfway leaves the last state whole. One writer at a time.
 """
 
 from __future__ import annotations
 
-import uuid
 from bisect import bisect_left
-from collections.abc import Callable
+from collections import deque
+from collections.abc import Callable, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vectormill import storage
-from vectormill.frames import local_table
+from vectormill.frames import local_table, model_rows
 
-# A table that has grown to more parts than this is merged back into one.
+# A table that has grown to more parts than this is compacted.
 MAX_PARTS = 8
 
+# A superseded part outlasts this many versions of its table, for the sake of running readers.
+KEPT_VERSIONS = 8
+
 
 class Journal:
     """Numbered JSON entries in one folder. `latest` is the last one, or None."""
@@ -53,7 +56,10 @@ class JournaledTable:
     """A Parquet table whose journal lists its current parts and the batches it has taken.
 
     `merge` reduces the parts' rows to one per key, and must not depend on their order. A batch
-    then costs only its own size, instead of a rewrite of the whole table.
+    then costs only its own size, instead of a rewrite of the whole table. If a `key` column is
+    named, rows of the first part that no later one touches bypass the merge.
+
+    A writer removes its own superseded parts. Those of earlier runs stay.
     """
 
     def __init__(
@@ -62,9 +68,13 @@ class JournaledTable:
         folder: str,
         schema: str,
         merge: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        key: str | None = None,
     ) -> None:
-        self.spark, self.folder, self.schema, self.merge = spark, folder, schema, merge
+        self.spark, self.folder, self.schema = spark, folder, schema
+        self.merge, self.key = merge, key
         self._journal = Journal(spark, f"{folder}/journal")
+        self._written = storage.OwnFolders(spark, f"{folder}/data")
+        self._recent_versions = deque(maxlen=KEPT_VERSIONS)
 
     @property
     def parts(self) -> list[str]:
@@ -75,38 +85,62 @@ class JournaledTable:
         return self._journal.latest["batches"] if self._journal.latest else []
 
     def read(self) -> DataFrame:
-        paths = [f"{self.folder}/{part}" for part in self.parts]
-        if not paths:
-            return local_table(self.spark, [], self.schema)
-        rows = self.spark.read.schema(self.schema).parquet(*paths, recursiveFileLookup=True)
-        return self.merge(rows) if len(paths) > 1 else rows
+        return self._merged(self.parts) if self.parts else local_table(self.spark, [], self.schema)
 
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the table's whole content."""
-        self._journal.append({"parts": [self._write(rows)], "batches": self.batches})
+        self._commit([self._write(rows)], self.batches)
+        self._tidy()
 
     def add(self, batch: str, rows: DataFrame) -> None:
         """Take a batch with one row per key, unless one of that name was taken before."""
         if batch not in self.batches:
-            self._commit(batch, self._write(rows))
-            self._compact()
-
-    def add_each(self, rows: DataFrame, column: str) -> None:
-        """`add` the rows of each value of a date `column` as a batch, in order, from one scan."""
-        staged = self._write(rows.where(~F.col(column).cast("string").isin(self.batches)), column)
-        for name in storage.list_names(self.spark, f"{self.folder}/{staged}"):
-            if name.startswith(f"{column}="):
-                self._commit(name.removeprefix(f"{column}="), f"{staged}/{name}")
-        self._compact()
+            self._commit([*self.parts, self._write(rows)], [*self.batches, batch])
+            self._tidy()
+
+    def add_each(self, rows: DataFrame, column: str, version: str | None = None) -> None:
+        """`add` the rows of each value of a date `column` as a batch, in order, from one scan.
+
+        A batch is named `<date>@<version>`, by default with a digest of its rows as the version.
+        So the same rows are skipped when they come again, and other rows of that date are not.
+        """
+        staged = self._write(rows, column)
+        digest = F.expr(f"hex(bit_xor(xxhash64(to_json(struct(* EXCEPT ({column}))))))")
+        written = self.spark.read.schema(rows.schema).parquet(f"{self.folder}/{staged}")
+        versions = written.groupBy(column).agg(F.lit(version) if version else digest)
+        for date, found in sorted(versions.collect()):
+            if (batch := f"{date}@{found}") not in self.batches:
+                self._commit([*self.parts, f"{staged}/{column}={date}"], [*self.batches, batch])
+        self._tidy()
+
+    def _scan(self, parts: Sequence[str]) -> DataFrame:
+        paths = [f"{self.folder}/{part}" for part in parts]
+        return self.spark.read.schema(self.schema).parquet(*paths, recursiveFileLookup=True)
+
+    def _merged(self, parts: Sequence[str]) -> DataFrame:
+        base = self._scan(parts[:1])
+        if len(parts) == 1:
+            return base
+        changes = self._scan(parts[1:])
+        if self.key is None or changes.count() > model_rows(1):
+            return self.merge(base.union(changes))
+        touched = F.broadcast(changes.select(self.key))
+        contested = base.join(touched, self.key, "left_semi").unionByName(changes)
+        return self.merge(contested).unionByName(base.join(touched, self.key, "left_anti"))
 
     def _write(self, rows: DataFrame, partition_by: str | None = None) -> str:
-        part = f"data/{uuid.uuid4().hex}"
+        part = f"data/{self._written.new_name()}"
         rows.write.parquet(f"{self.folder}/{part}", partitionBy=partition_by)
         return part
 
-    def _commit(self, batch: str, part: str) -> None:
-        self._journal.append({"parts": [*self.parts, part], "batches": [*self.batches, batch]})
-
-    def _compact(self) -> None:
-        if len(self.parts) > MAX_PARTS:
-            self.replace(self.read())
+    def _commit(self, parts: list[str], batches: list[str]) -> None:
+        self._journal.append({"parts": parts, "batches": batches})
+
+    def _tidy(self) -> None:
+        """Merge the later parts into one. The first is rewritten only once they outweigh it."""
+        if len(parts := self.parts) > MAX_PARTS:
+            base, *later = (storage.size_in_bytes(self.spark, f"{self.folder}/{p}") for p in parts)
+            n_kept = 1 if sum(later) < base else 0
+            self._commit([*parts[:n_kept], self._write(self._merged(parts[n_kept:]))], self.batches)
+        self._recent_versions.append({part.split("/")[1] for part in self.parts})
+        self._written.remove_all_but(set().union(*self._recent_versions))

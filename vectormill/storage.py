@@ -6,7 +6,7 @@ import json
 import posixpath
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Set
 from contextlib import contextmanager
 from functools import lru_cache
 from typing import Any
@@ -56,9 +56,25 @@ def temporary_folder(spark: SparkSession) -> Iterator[str]:
     try:
         yield folder
     finally:
-        file_system, location = _locate(spark, folder)
-        file_system.delete(location, True)
-        file_system.cancelDeleteOnExit(location)
+        _remove(spark, folder)
+
+
+class OwnFolders:
+    """Makes uniquely named folders inside `parent`, and can remove those and no others."""
+
+    def __init__(self, spark: SparkSession, parent: str) -> None:
+        self._spark, self._parent, self._names = spark, parent, set()
+
+    def new_name(self) -> str:
+        name = uuid.uuid4().hex
+        require_absent(self._spark, f"{self._parent}/{name}")
+        self._names.add(name)
+        return name
+
+    def remove_all_but(self, names: Set[str]) -> None:
+        for name in self._names - names:
+            _remove(self._spark, f"{self._parent}/{name}")
+        self._names &= names
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -148,6 +164,12 @@ def pin_settings(spark: SparkSession, folder: str, **settings: str | float) -> N
         raise ValueError(f"{folder} was made with other settings: {', '.join(changed)}")
 
 
+def _remove(spark: SparkSession, own_folder: str) -> None:
+    file_system, location = _locate(spark, own_folder)
+    file_system.delete(location, True)
+    file_system.cancelDeleteOnExit(location)
+
+
 def _draft_beside(path: str) -> str:
     """An unused name in the same folder as `path`, which Spark's readers ignore."""
     return posixpath.join(posixpath.dirname(path), f"_draft-{uuid.uuid4().hex}")
