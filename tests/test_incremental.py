@@ -1,13 +1,15 @@
 """Stored results must not depend on the order, repetition or interruption of their batches."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.comparing import assert_matches_sql, rows_of
-from vectormill import storage
+from vectormill import frames, storage
 from vectormill.plans.incremental import CurrentAssignments, GrowingBayesModel
+from vectormill.plans.refit import StoredClustering
 from vectormill.queries.inputs import SENSOR_DIM, Tables
 from vectormill.queries.workflows_sql import ASSIGNMENT_UPSERT, BAYES_MODEL_MERGE
-from vectormill.sources import journal
+from vectormill.sources import journal, models
 
 LATER_DAYS = "arrived_at >= timestamp'2025-03-04 00:00:00Z'"
 
@@ -20,7 +22,8 @@ def test_upserts_in_any_order_and_any_number_of_times(spark, tmp_path, odd_table
         stored = CurrentAssignments(spark, str(tmp_path), centers)
         stored.start(tables.read("point_vectors"))
         stored.upsert(batch)
-    assert stored.table.batches == ["start", "2025-03-04", "2025-03-06", "2025-03-02", "2025-03-03"]
+    days = [batch.partition("@")[0] for batch in stored.table.batches]
+    assert days == ["start", "2025-03-04", "2025-03-06", "2025-03-02", "2025-03-03"]
     assert_matches_sql(stored.read().drop("observed_at"), ASSIGNMENT_UPSERT, odd_tables)
 
 
@@ -34,7 +37,7 @@ def test_a_stop_between_batches_leaves_a_whole_model(spark, tmp_path, odd_tables
         return model
 
     def stop_at_the_third_day(spark, path, entry):
-        if "2025-03-04" in entry.get("batches", []):
+        if "2025-03-04" in str(entry.get("batches")):
             raise InterruptedError
         write_json(spark, path, entry)
 
@@ -59,3 +62,68 @@ def test_a_table_made_with_other_centers_or_cuts_is_refused(spark, tmp_path, odd
     GrowingBayesModel(spark, str(tmp_path / "b"), cuts, SENSOR_DIM)
     with pytest.raises(ValueError, match="other settings: cuts"):
         GrowingBayesModel(spark, str(tmp_path / "b"), cuts.where("feature > 1"), SENSOR_DIM)
+
+
+def test_days_that_arrive_in_parts_are_completed(spark, tmp_path, odd_tables, monkeypatch):
+    monkeypatch.setattr(journal, "MAX_PARTS", 2)
+    tables = Tables(spark, odd_tables)
+    feed, cuts = tables.read("vector_feed"), tables.read("bin_edges")
+    centers, n_batches = tables.centers("main"), []
+    for part in (feed.where("pmod(hash(msg_id), 2) = 0"), feed, feed):
+        assignments = CurrentAssignments(spark, str(tmp_path / "assignments"), centers)
+        assignments.start(tables.read("point_vectors"))
+        assignments.upsert(part)
+        model = GrowingBayesModel(spark, str(tmp_path / "model"), cuts, SENSOR_DIM)
+        model.start(tables.read("labeled_vectors"))
+        model.merge(part)
+        n_batches.append(len(assignments.table.batches + model.table.batches))
+    assert n_batches[0] < n_batches[1] == n_batches[2]
+    assert_matches_sql(assignments.read().drop("observed_at"), ASSIGNMENT_UPSERT, odd_tables)
+    assert_matches_sql(model.read().drop("prior"), BAYES_MODEL_MERGE, odd_tables)
+
+
+def test_small_changes_neither_rewrite_nor_regroup_the_base(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(journal, "MAX_PARTS", 2)
+    merged_sizes = []
+
+    def highest(rows):
+        merged_sizes.append(rows.count())
+        return rows.groupBy("id").agg(F.max("value").alias("value"))
+
+    table = journal.JournaledTable(spark, str(tmp_path), "id long, value int", highest, key="id")
+    table.add("base", spark.range(5000).withColumn("value", F.lit(2)))
+    [base] = table.parts
+    for value in (1, 3, 4):
+        table.add(str(value), spark.range(value, 6, 1, 1).withColumn("value", F.lit(value)))
+    rows = rows_of(table.read())
+    assert len(rows) == 5000 and [row for row in rows if row[1] != 2] == [(3, 3), (4, 4), (5, 4)]
+    assert table.parts[0] == base and max(merged_sizes) < 20
+    monkeypatch.setattr(frames, "MAX_MODEL_VALUES", 1)
+    assert rows_of(table.read()) == rows
+
+
+def test_a_writer_retires_only_its_own_superseded_parts(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(journal, "KEPT_VERSIONS", 2)
+    journal.JournaledTable(spark, str(tmp_path), "id long").replace(spark.range(1))
+    [inherited] = (tmp_path / "data").iterdir()
+    table = journal.JournaledTable(spark, str(tmp_path), "id long")
+    for size in range(2, 7):
+        table.replace(spark.range(size))
+    assert inherited.exists() and len(list((tmp_path / "data").iterdir())) == 3
+    assert table.read().count() == 6
+
+
+def test_a_stopped_refit_leaves_the_old_pair(spark, tmp_path, odd_tables, monkeypatch):
+    def stop(*_):
+        raise InterruptedError
+
+    tables = Tables(spark, odd_tables)
+    StoredClustering(spark, str(tmp_path)).publish(tables.points(), tables.centers("some"))
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(models, "write_centers", stop)
+        StoredClustering(spark, str(tmp_path)).refit()
+    stored = StoredClustering(spark, str(tmp_path))
+    assert stored.centers().digest() == tables.centers("some").digest()
+    assert "old_cluster_no" not in stored.assigned().columns
+    with pytest.raises(ValueError, match="exactly 48 elements"):
+        tables.centers("coded", 48, strict=True)

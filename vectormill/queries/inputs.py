@@ -102,8 +102,8 @@ class Tables:
         """The well-formed `assignment_lines`, as (id, cluster_no, features)."""
         return parsing.parse_assignments(self.lines("assignment_lines"), ARCHIVE_DIM).accepted()
 
-    def centers(self, name: str, dim: int = SENSOR_DIM) -> Centers:
-        return models.read_centers(self.spark, self.path("start_centers"), name, dim)
+    def centers(self, name: str, dim: int = SENSOR_DIM, strict: bool = False) -> Centers:
+        return models.read_centers(self.spark, self.path("start_centers"), name, dim, strict)
 
     def linear_models(self, *names: str) -> dict[str, LinearModel]:
         """The named models, or all valid ones."""

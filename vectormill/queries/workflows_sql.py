@@ -44,11 +44,22 @@ WITH everything AS (
     UNION ALL SELECT label, features FROM {sql.MESSAGES} WHERE label IS NOT NULL)
 SELECT * EXCLUDE (prior) FROM {sql.bayes_model(sql.with_bins("everything", "bin_edges"))}"""
 
-ASSIGNMENT_UPSERT = f"""
-WITH newest AS MATERIALIZED (
+_NEWEST = f"""(
     SELECT DISTINCT ON (id) * FROM (
         SELECT point_id AS id, observed_at, msg_id, features FROM {sql.MESSAGES}
         WHERE point_id IS NOT NULL AND observed_at IS NOT NULL
         UNION ALL SELECT id, NULL, NULL, features FROM {sql.POINTS})
-    ORDER BY id, observed_at DESC NULLS LAST, msg_id DESC)
+    ORDER BY id, observed_at DESC NULLS LAST, msg_id DESC)"""
+
+ASSIGNMENT_UPSERT = f"""
+WITH newest AS MATERIALIZED {_NEWEST}
 SELECT id, msg_id, cluster_no, distance FROM {sql.nearest("newest", sql.centers("main"))}"""
+
+REFIT_CLUSTERS_JOB = f"""
+WITH RECURSIVE points AS MATERIALIZED {_NEWEST},
+{sql.clustering("refitted", sql.centers("main"), 18)},
+was AS MATERIALIZED {sql.nearest("points", sql.centers("main"))},
+now AS MATERIALIZED {sql.nearest("points", "refitted")}
+SELECT id, was.cluster_no AS old_cluster_no, was.distance AS old_distance,
+    now.cluster_no, now.distance, now.cluster_no <> was.cluster_no AS moved
+FROM was JOIN now USING (id)"""

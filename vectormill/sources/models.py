@@ -29,12 +29,15 @@ def read_center_sets(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(CENTER_SETS_SCHEMA).parquet(path)
 
 
-def read_centers(spark: SparkSession, path: str, name: str, dim: int) -> Centers:
-    """The centers of one named set that have `dim` finite elements."""
-    found = load_center_sets(read_center_sets(spark, path).where(F.col("center_set") == name), dim)
-    if name not in found:
+def read_centers(
+    spark: SparkSession, path: str, name: str, dim: int, strict: bool = False
+) -> Centers:
+    """The centers of one named set that have `dim` finite elements. If `strict`, all must."""
+    named = read_center_sets(spark, path).where(F.col("center_set") == name)
+    found = Centers.from_frame(named if strict else named.where(is_valid("center", dim)), dim)
+    if not found:
         raise ValueError(f"{path} has no set {name!r} of centers with {dim} finite elements")
-    return found[name]
+    return found
 
 
 def load_center_sets(table: DataFrame, dim: int) -> dict[str, Centers]:
