@@ -3,11 +3,14 @@
 import subprocess
 import sys
 
+import numpy as np
 import pytest
 from pyspark import TaskContext, cloudpickle
 
+from tests.building import binned
 from tests.comparing import assert_matches_sql, rows_of
 from vectormill import Centers, batches, frames, kmeans, quantile_cuts, with_row_index
+from vectormill.operators import bin_scores
 from vectormill.queries import (
     bayes,
     bayes_sql,
@@ -48,6 +51,16 @@ def test_one_vs_rest_with_too_many_classes_for_one_fit(spark, odd_tables, monkey
     assert rows_of(logistic.logistic_one_vs_rest(spark, odd_tables)) == together
 
 
+def test_a_tie_is_judged_against_the_best_of_all_slices(spark, monkeypatch):
+    monkeypatch.setattr(bin_scores, "ROWS_PER_SALT", 1)
+    scores = np.array([[0.0, 0.8, 1.6], [5.0, 0.0, 0.0]])
+    tables = (bin_scores.ScoreTable(np.int32([n]), np.zeros(1), scores[:, [n]]) for n in range(3))
+    rows = binned(spark, [(0, [0]), (0, [1]), (0, [0]), (0, None)])
+    grid = bin_scores.BinGrid(1, 2)
+    best = bin_scores.with_best_class(rows, grid, tables, "score", tolerance=1.0).collect()
+    assert [row[-2:] for row in sorted(best)] == [(1, 0.8), (0, 5), (1, 0.8), (None, None)]
+
+
 def test_slices_are_bounded_and_cover_the_model(spark, monkeypatch):
     monkeypatch.setattr(frames, "MAX_MODEL_VALUES", 8)
     model = spark.range(20).selectExpr("id div 2 - 3 AS key")

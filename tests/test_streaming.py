@@ -6,6 +6,7 @@ import pytest
 
 from tests.building import write_lines
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of, run_sql
+from vectormill import frames
 from vectormill.queries import inputs_sql, loading_sql, streams, streams_sql
 from vectormill.queries.inputs import CODED_GRID, SCHEMAS, SENSOR_DIM, SENSOR_GRID, Tables
 from vectormill.sources.lines import stream_lines
@@ -85,7 +86,11 @@ def test_assigning_messages(run_with_restart, given):
     assert_matches_sql(job.quarantined().select("msg_id"), BROKEN_MESSAGES, given.folder)
 
 
-def test_classifying_messages_keeps_the_first_model(run_with_restart, given):
+@pytest.mark.parametrize("max_values", [frames.MAX_MODEL_VALUES, 4000], ids=["small", "sliced"])
+def test_classifying_messages_keeps_the_first_model(
+    run_with_restart, given, monkeypatch, max_values
+):
+    monkeypatch.setattr(frames, "MAX_MODEL_VALUES", max_values)
     training_sets = iter([given.labeled(), given.labeled().limit(0)])
 
     def start(feed, folder):
@@ -157,3 +162,15 @@ def test_a_flood_of_copies_is_thinned_before_the_shuffle(spark, given, tmp_path)
     assert job.result().count() + job.quarantined().count() == 1
     [state] = job.query.lastProgress["stateOperators"]
     assert state["customMetrics"]["numDroppedDuplicateRows"] < 10
+
+
+def test_a_restart_with_another_model_is_refused(given, tmp_path):
+    feed, assigned, watched = given.stream("vector_feed"), str(tmp_path / "a"), str(tmp_path / "w")
+    scoring.assign_messages(feed, given.centers("main"), assigned).finish()
+    with pytest.raises(ValueError, match="other settings: centers"):
+        scoring.assign_messages(feed, given.centers("some"), assigned)
+
+    first, second = given.linear_models("baseline", "challenger").values()
+    monitors.watch_accuracy(feed, {"live": first}, SENSOR_DIM, watched).finish()
+    with pytest.raises(ValueError, match="other settings: models"):
+        monitors.watch_accuracy(feed, {"live": second}, SENSOR_DIM, watched)

@@ -6,19 +6,25 @@ Bayes and one-vs-rest logistic regression differ only in how they fill the table
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
+import math
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vectormill.frames import with_best
-from vectormill.functions.matrices import matrix_udf, row_blocks
+from vectormill import storage
+from vectormill.frames import materialize
+from vectormill.functions.matrices import matrix_udf, row_blocks, to_matrix, to_vectors
 from vectormill.functions.vectors import is_binned
 from vectormill.operators.quantiles import N_BINS
 
+# How many distinct binned rows one task scores against one slice of a large model.
+ROWS_PER_SALT = 200_000
+
 
 @dataclass(frozen=True)
 class BinGrid:
@@ -85,15 +91,22 @@ def with_best_class_by(
     tolerance: float = 0.0,
 ) -> DataFrame:
     """`with_best_class` for several models at once, of which the integer `model` picks a row's."""
+    slices = iter(slices)
+    if len(first_two := list(islice(slices, 2))) == 1:
+        scored = binned.withColumn("_best", _best_class(grid, *first_two, tolerance)("bins", model))
+    else:
+        classes = _store_slices(binned.sparkSession, chain(first_two, slices))
+        scored = _join_best_class(binned.withColumn("_model", model), grid, classes, tolerance)
+    fields = {"prediction": F.col("_best.label"), score: F.col("_best.score")}
+    return scored.withColumns(fields).drop("_best", "_model")
 
-    def better(lower: Column, higher: Column) -> Column:
-        wins = lower.isNull() | (higher["score"] > lower["score"] + tolerance)
-        return F.when(wins, higher).otherwise(lower)
 
-    candidates = (_best_class(grid, tables, tolerance)("bins", model) for tables in slices)
-    scored = with_best(binned, "_best", candidates, better)
-    fields = {"prediction": F.col("_best.label"), score: F.col("_best.score")}
-    return scored.withColumns(fields).drop("_best")
+def _scored_blocks(
+    table: ScoreTable, cells: np.ndarray, members: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """A few of the rows `members` at a time, with their scores for every class."""
+    for block in row_blocks(len(members), len(table.labels)):
+        yield members[block], table.base + summed_weights(table.weights, cells[members[block]])
 
 
 def _best_class(
@@ -103,10 +116,7 @@ def _best_class(
         cells = grid.cells(bins)
         labels, best = np.zeros(len(bins), np.int32), np.full(len(bins), np.nan)
         for model, table in tables.items():
-            members = np.flatnonzero(models == model)
-            for block in row_blocks(len(members), len(table.labels)):
-                rows = members[block]
-                scores = table.base + summed_weights(table.weights, cells[rows])
+            for rows, scores in _scored_blocks(table, cells, np.flatnonzero(models == model)):
                 winners = (scores >= scores.max(axis=1, keepdims=True) - tolerance).argmax(axis=1)
                 labels[rows] = table.labels[winners]
                 best[rows] = scores[np.arange(len(rows)), winners]
@@ -114,3 +124,54 @@ def _best_class(
         return pa.StructArray.from_arrays([labels, best], ["label", "score"], mask=unscored)
 
     return matrix_udf(best_class, grid.dim, "struct<label: int, score: double>")
+
+
+def _store_slices(spark: SparkSession, slices: Iterable[Mapping[int, ScoreTable]]) -> DataFrame:
+    """A scratch table with one row for each class of each model."""
+    folder = storage.scratch_folder(spark)
+    for number, tables in enumerate(slices):
+        for model, table in tables.items():
+            weights = to_vectors(table.weights.T)
+            classes = pa.table({"label": table.labels, "base": table.base, "weights": weights})
+            place = {"slice": F.lit(number), "model": F.lit(int(model))}
+            spark.createDataFrame(classes).withColumns(place).write.parquet(folder, mode="append")
+    return spark.read.parquet(folder)
+
+
+def _join_best_class(
+    binned: DataFrame, grid: BinGrid, classes: DataFrame, tolerance: float
+) -> DataFrame:
+    """Add `_best` by a salted join, in which each bounded group of rows meets each slice once.
+
+    A slice passes on every class that could still win, so ties are judged by the overall best.
+    """
+    distinct = materialize(binned.where("bins IS NOT NULL").select("_model", "bins").distinct())
+    n_salts = max(1, math.ceil(distinct.count() / ROWS_PER_SALT))
+    last_slice = classes.selectExpr("max(slice)").first()[0]
+    rows = distinct.selectExpr(
+        "*", f"pmod(hash(bins), {n_salts}) AS salt", f"explode(sequence(0, {last_slice})) AS slice"
+    )
+    copies = classes.selectExpr("*", f"explode(sequence(0, {n_salts - 1})) AS salt")
+
+    def contenders(group: pa.Table, part: pa.Table) -> pa.Table:
+        part, found = part.sort_by("label"), [(np.empty(0, int), np.empty(0, np.int32), [])]
+        weights = np.ascontiguousarray(to_matrix(part["weights"], grid.n_cells).T)
+        table = ScoreTable(part["label"].to_numpy(), part["base"].to_numpy(), weights)
+        cells = grid.cells(to_matrix(group["bins"], grid.dim))
+        for some, scores in _scored_blocks(table, cells, np.arange(len(cells) if len(part) else 0)):
+            close = scores >= scores.max(axis=1, keepdims=True) - tolerance
+            close[:, 1:] &= scores[:, 1:] > np.maximum.accumulate(scores, axis=1)[:, :-1]
+            row, column = np.nonzero(close)
+            found.append((some[row], table.labels[column].astype(np.int32), scores[close]))
+        owners, labels, scores = map(np.concatenate, zip(*found))
+        keys = {name: group[name].take(owners) for name in distinct_columns}
+        return pa.table({**keys, "label": labels, "score": scores})
+
+    distinct_columns = distinct.columns
+    schema = distinct.selectExpr("*", "int(NULL) AS label", "double(NULL) AS score").schema
+    met = rows.groupBy("_model", "slice", "salt").cogroup(copies.groupBy("model", "slice", "salt"))
+    by_row = met.applyInArrow(contenders, schema).groupBy(distinct_columns)
+    listed = by_row.agg(F.expr("collect_list(struct(label, score)) own"), F.expr("max(score) top"))
+    best = f"array_min(filter(own, each -> each.score >= top - {tolerance!r}D)) AS _best"
+    winners = listed.selectExpr(*distinct_columns, best)
+    return binned.join(winners, distinct_columns, "left").select(binned["*"], "_best")

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vectormill import storage
 from vectormill.frames import lookup_join
 from vectormill.functions import vectors
+from vectormill.functions.matrices import digest
 from vectormill.functions.periods import utc_day, utc_hour
 from vectormill.operators.bayes import MODEL_SCHEMA, bin_counts, model_from_counts
 from vectormill.operators.bin_scores import BinGrid
@@ -69,7 +71,12 @@ def watch_accuracy(
     folder: str,
     interval: str | None = None,
 ) -> StreamingJob:
-    """The accuracy of each linear model on the labeled messages of every UTC hour."""
+    """The accuracy of each linear model on the labeled messages of every UTC hour.
+
+    A restart with other models is refused.
+    """
+    digests = (f"{name}={digest(np.append(*model))}" for name, model in models.items())
+    storage.pin_settings(feed.sparkSession, folder, models=", ".join(sorted(digests)))
     hour = utc_hour("observed_at").alias("hour_start")
     messages = _observed_messages(feed.where("label IS NOT NULL"), dim, hour, "label")
     totals = accuracy(predict_with_each(messages, models, dim), "model_name", "hour_start")

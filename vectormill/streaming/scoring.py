@@ -2,22 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 
 from vectormill import storage
 from vectormill.frames import persisted
 from vectormill.functions.vectors import defect
-from vectormill.operators.bayes import bayes_fit, bayes_predict
+from vectormill.operators.bayes import BayesClassifier, bayes_fit
 from vectormill.operators.bin_scores import BinGrid
-from vectormill.operators.binning import apply_bins
+from vectormill.operators.binning import BinEdges, apply_bins
 from vectormill.operators.nearest import Centers, assign_nearest
 from vectormill.operators.quantiles import quantile_cuts
 from vectormill.sources import models
 from vectormill.sources.parsing import parse_labeled
 from vectormill.streaming.redelivery import each_message_once
-from vectormill.streaming.sinks import StreamingJob, append_or_quarantine
+from vectormill.streaming.sinks import StreamingJob, append_or_quarantine, finish_and_append
 
 
 def load_labeled(
@@ -32,12 +30,13 @@ def load_labeled(
 def assign_messages(
     feed: DataFrame, centers: Centers, folder: str, interval: str | None = None
 ) -> StreamingJob:
-    """Give every message, once, the `cluster_no` and `distance` of its nearest center."""
-
-    def assign(messages: DataFrame) -> DataFrame:
-        return assign_nearest(messages, centers).drop("features")
+    """Give every message, once, the `cluster_no` and `distance` of its nearest center.
 
-    return _score_messages(feed, centers.dim, assign, folder, interval)
+    A restart with other centers is refused.
+    """
+    storage.pin_settings(feed.sparkSession, folder, centers=centers.digest())
+    assigned = assign_nearest(_screened(feed, centers.dim), centers).drop("features")
+    return append_or_quarantine(each_message_once(assigned), folder, interval)
 
 
 def classify_messages(
@@ -58,28 +57,22 @@ def classify_messages(
             models.write_bayes_model(bayes_fit(binned), f"{path}/model")
 
     storage.write_once(spark, stored, learn)
-    cuts = models.read_cuts(spark, f"{stored}/cuts")
-    model = models.read_bayes_model(spark, f"{stored}/model")
+    bins = BinEdges.from_frame(models.read_cuts(spark, f"{stored}/cuts"), grid.dim).bins()
+    classifier = BayesClassifier(models.read_bayes_model(spark, f"{stored}/model"), grid)
+    binned = _screened(feed, grid.dim).withColumn("bins", bins).drop("features")
 
-    def classify(messages: DataFrame) -> DataFrame:
-        return bayes_predict(apply_bins(messages, cuts, grid.dim), model, grid).drop("bins")
+    def classify(batch: DataFrame) -> DataFrame:
+        return classifier.by_votes(batch).drop("bins")
 
-    return _score_messages(feed, grid.dim, classify, folder, interval)
+    return finish_and_append(each_message_once(binned), classify, folder, interval)
 
 
-def _score_messages(
-    feed: DataFrame,
-    dim: int,
-    score: Callable[[DataFrame], DataFrame],
-    folder: str,
-    interval: str | None,
-) -> StreamingJob:
-    """Score valid vectors. Broken ones are quarantined with a `reason`, as `broken_features`."""
-    screened = feed.withColumn("reason", defect("features", dim)).selectExpr(
+def _screened(feed: DataFrame, dim: int) -> DataFrame:
+    """Broken vectors get a `reason` for the quarantine, and move to `broken_features`."""
+    return feed.withColumn("reason", defect("features", dim)).selectExpr(
         "msg_id",
         "point_id",
         "reason",
         "if(reason IS NULL, NULL, features) AS broken_features",
         "if(reason IS NULL, features, NULL) AS features",
     )
-    return append_or_quarantine(each_message_once(score(screened)), folder, interval)

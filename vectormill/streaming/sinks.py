@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from vectormill import storage
-from vectormill.frames import session_settings, task_slots
+from vectormill.frames import persisted, session_settings, task_slots
 from vectormill.sources.journal import JournaledTable
 
 # Copies of a message may come arbitrarily late, so no watermark can retire its id. RocksDB keeps
@@ -43,16 +43,32 @@ def append_or_quarantine(rows: DataFrame, folder: str, interval: str | None) ->
 
     Both belong to one file sink, so a batch is read once and commits to both or to neither.
     """
-    spark, path = rows.sparkSession, f"{folder}/rows"
-    judged = rows.selectExpr("*", "if(reason IS NULL, 'accepted', 'quarantined') AS verdict")
-    writer = judged.writeStream.format("parquet").partitionBy("verdict").option("path", path)
+    judged = _with_verdict(rows)
+    writer = judged.writeStream.format("parquet").partitionBy("verdict")
+    return _appending(judged, writer.option("path", f"{folder}/rows"), folder, interval)
 
-    def read(verdict: str) -> DataFrame:
-        stored = spark.read.schema(judged.schema).parquet(path)
-        return stored.where(F.col("verdict") == verdict).drop("verdict")
 
-    query = start(spark, writer, folder, interval)
-    return StreamingJob(query, lambda: read("accepted"), lambda: read("quarantined"))
+def finish_and_append(
+    rows: DataFrame, finish: Callable[[DataFrame], DataFrame], folder: str, interval: str | None
+) -> StreamingJob:
+    """`append_or_quarantine` for a last step that needs each batch as an ordinary table.
+
+    A batch gets a folder that appears whole or not at all, so delivering it again adds nothing.
+    """
+    spark = rows.sparkSession
+
+    def write_batch(batch: DataFrame, number: int) -> None:
+        def write(path: str) -> None:
+            _with_verdict(finish(batch)).write.parquet(path, partitionBy="verdict")
+
+        with persisted(batch):
+            # Even a batch that was written before must be read, so that Spark records its state.
+            if batch.count():
+                storage.write_once(spark, f"{folder}/rows/batch={number}", write)
+
+    storage.make_folder(spark, f"{folder}/rows")
+    no_rows = _with_verdict(finish(spark.createDataFrame([], rows.schema).limit(0)))
+    return _appending(no_rows, rows.writeStream.foreachBatch(write_batch), folder, interval)
 
 
 def keep_current(
@@ -81,3 +97,20 @@ def start(
     settings = {name: spark.conf.get(name, value) for name, value in defaults.items()}
     with session_settings(spark, settings):
         return writer.start()
+
+
+def _with_verdict(rows: DataFrame) -> DataFrame:
+    return rows.selectExpr("*", "if(reason IS NULL, 'accepted', 'quarantined') AS verdict")
+
+
+def _appending(
+    judged: DataFrame, writer: DataStreamWriter, folder: str, interval: str | None
+) -> StreamingJob:
+    spark = judged.sparkSession
+
+    def read(verdict: str) -> DataFrame:
+        stored = spark.read.schema(judged.schema).parquet(f"{folder}/rows").select(judged.columns)
+        return stored.where(F.col("verdict") == verdict).drop("verdict")
+
+    query = start(spark, writer, folder, interval)
+    return StreamingJob(query, lambda: read("accepted"), lambda: read("quarantined"))
