@@ -49,8 +49,13 @@ def accuracy_by_sensor(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def logistic_auc(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every stored model's exact area under the ROC curve, and its log loss."""
-    scored = _scored_by_all_models(Tables(spark, sf_dir))
-    return evaluation.ranking_quality(scored.where("label IN (0, 1)"), "model_name")
+    tables = Tables(spark, sf_dir)
+    models = tables.linear_models()
+    binary = tables.labeled().where("label IN (0, 1)")
+    scored = logistic.predict_with_each(binary, models, SENSOR_DIM)
+    names = local_table(spark, zip(models), "model_name string")
+    measured = names.join(evaluation.ranking_quality(scored, "model_name"), "model_name", "left")
+    return measured.fillna(0, ["positives", "negatives"])
 
 
 def logistic_calibration(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -40,7 +40,7 @@ SELECT model_name, count(*) FILTER (label = 1) AS positives,
     (sum(mean_rank * label) - positives * (positives + 1) / 2)
         / nullif(positives * negatives, 0) AS auc,
     avg(greatest(-agreement, 0) + ln(1 + exp(-abs(agreement)))) AS log_loss
-FROM ranked GROUP BY model_name"""
+FROM {sql.MODELS} LEFT JOIN ranked USING (model_name) GROUP BY model_name"""
 
 LOGISTIC_CALIBRATION = f"""
 {_WITH_MODELS}
