@@ -26,6 +26,17 @@ def test_lines_are_numbered_across_files_and_blocks(spark, tmp_path):
     assert {row.folder for row in rows} == {"a", tmp_path.name}
 
 
+def test_text_is_numbered_without_a_copy_however_it_is_split_later(spark, tmp_path, capsys):
+    lines = [f"{number:05d}" for number in range(3000)]
+    write_lines(tmp_path / "a.txt", lines)
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
+        numbered = read_lines(spark, str(tmp_path))
+    write_lines(tmp_path / "a.txt", lines[::-1])
+    numbered.explain()
+    assert "hashpartitioning" not in capsys.readouterr().out
+    assert sorted(numbered.select("line_no", "line").collect()) == list(enumerate(lines[::-1]))
+
+
 def test_assignment_text_keeps_every_bit_and_the_order(spark, tmp_path):
     any_doubles = np.random.default_rng(0).integers(2**62, size=(200, 2)).view(float)
     vectors = [[1.0, 0.00001], [5e-324, -1.7976931348623157e308], *any_doubles.tolist()]

@@ -12,6 +12,7 @@ from vectormill.plans.classification import run_bayes, run_discretize, run_logis
 from vectormill.plans.clustering import run_clustering
 from vectormill.queries.inputs import Tables
 from vectormill.sources import models
+from vectormill.sources.parsing import MalformedInput
 
 
 def _report(base, job):
@@ -68,6 +69,45 @@ def test_clustering_and_plotting_from_the_command_line(spark, tmp_path, two_grou
     assert "2 of 4 taken lines have no coordinates" in caplog.text
 
 
+@pytest.mark.parametrize(("options", "name"), [([], "assigned"), (["--ordered"], "assignments")])
+def test_plotted_points_keep_their_clusters_after_rejected_lines(spark, tmp_path, options, name):
+    lines = [f"p,{100 * (number % 2)},{number % 3}" for number in range(60)]
+    write_lines(tmp_path / "input" / "points" / "a.csv", ["name,a,b", *lines[:9], "", *lines[9:]])
+    cli.main(["run", "kmeans", "--base", str(tmp_path), "--clusters", "4", *options])
+    output, coords = tmp_path / "kmeans" / "attempt-1", str(tmp_path / "coords")
+    cli.main(["project", str(output / "assigned"), coords])
+    cli.main(["plot", str(output / name), coords, str(tmp_path / "out")])
+    plotted = spark.read.parquet(str(tmp_path / "out" / "plot")).collect()
+    sides = {(row.cluster_no, row.x > 0) for row in plotted}
+    assert len(plotted) == 60 and len(sides) == len(dict(sides)) > 1
+
+
+@pytest.mark.parametrize("job", ["kmeans", "discretize", "logistic"])
+def test_a_strict_job_fails_without_output(spark, tmp_path, two_groups, job):
+    write_lines(tmp_path / "input" / "points" / "a.csv", two_groups)
+    write_lines(tmp_path / "input" / "labeled" / "train" / "a.csv", two_groups)
+    with pytest.raises(MalformedInput, match=r"line 7 of .*a\.csv: blank \(1 in all\)"):
+        cli.main(["run", job, "--base", str(tmp_path), "--strict"])
+    assert not (tmp_path / job).exists()
+
+
+def test_training_is_tuned_from_the_command_line(spark, tmp_path, two_groups, caplog):
+    write_lines(tmp_path / "input" / "labeled" / "train" / "a.csv", two_groups)
+    tuning = ["--rate", "1e-9", "--tolerance", "0", "--max-iterations", "2"]
+    cli.main(["run", "logistic", "--base", str(tmp_path), *tuning])
+    stored = models.read_linear_models(spark, str(tmp_path / "logistic" / "attempt-1" / "model"), 3)
+    assert _report(tmp_path, "logistic")["iterations"] == 2
+    assert 0 < stored["logistic"].weights.max() < 1e-4
+    assert "reached its iteration limit" in caplog.text and "taking 4 fields" in caplog.text
+
+
+def test_progress_shows_unless_logging_is_configured(monkeypatch, capsys):
+    logging.getLogger("vectormill.plans").info("handled by the application")
+    monkeypatch.setattr(logging.getLogger(), "handlers", [])
+    logging.getLogger("vectormill.plans").info("shown by default")
+    assert capsys.readouterr().err.partition(" INFO ")[2] == "shown by default\n"
+
+
 def test_bayes_counts_the_rows_it_rejects(spark, tmp_path):
     rows = [("train", 5, [0]), ("train", 6, [1]), ("test", 6, [1]), ("test", 7, [1])]
     rows += [("train", None, [0]), ("train", 8, [2]), ("test", 5, [0, 0]), ("test", 5, None)]

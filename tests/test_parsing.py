@@ -89,3 +89,5 @@ def test_reading_a_text_folder(spark, tmp_path, read, line):
 
     with pytest.raises(Exception, match=r"malformed line 1 of .*b\.txt"):
         read(spark, source, 2, strict=True).count()
+    with pytest.raises(Exception, match=r"malformed line 1 of .*b\.txt"):
+        read(spark, source).count()

@@ -1,5 +1,6 @@
 """Clustering and classification of large tables of dense numeric vectors, on Spark."""
 
+import logging
 import sys
 
 from pyspark import cloudpickle
@@ -30,6 +31,7 @@ from vectormill.operators.vectors import (
     measure_vectors,
     valid_vectors,
 )
+from vectormill.progress import show_by_default
 from vectormill.session import build_session
 from vectormill.sources.files import (
     read_assignments,
@@ -85,3 +87,4 @@ __all__ = [
 
 # The functions that run inside tasks travel with them, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
+show_by_default(logging.getLogger(__name__))

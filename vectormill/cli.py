@@ -1,22 +1,25 @@
-"""The command line: `run` learning jobs by name, `split` text, or prepare a `plot`."""
+"""The command line: `run` jobs by name, `split` text, or `project` and `plot` points."""
 
 from __future__ import annotations
 
 import argparse
-import logging
+import posixpath
 from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
+from vectormill import storage
 from vectormill.functions.draws import DEFAULT_SEED
 from vectormill.operators.clustering import N_CLUSTERS
-from vectormill.operators.plotting import COORDS_SCHEMA, PLOT_POINTS
+from vectormill.operators.logistic import DEFAULT_ASCENT
+from vectormill.operators.plotting import COORDS_SCHEMA, PLOT_POINTS, project_to_plane
 from vectormill.operators.quantiles import N_BINS
 from vectormill.operators.sampling import HOLDOUT_EVERY, SAMPLE_FRACTION
 from vectormill.plans.classification import run_split
-from vectormill.plans.clustering import run_plot
+from vectormill.plans.clustering import plot_assigned, run_plot
 from vectormill.plans.runner import JOBS, RunSettings, run_jobs
 from vectormill.session import build_session
+from vectormill.sources.files import read_assignment_table
 from vectormill.sources.lines import read_lines
 from vectormill.sources.parsing import common_width
 from vectormill.sources.tables import read_table
@@ -24,8 +27,6 @@ from vectormill.sources.tables import read_table
 
 def main(argv: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(argv)
-    logging.basicConfig(format="%(asctime)s %(message)s")
-    logging.getLogger("vectormill").setLevel(logging.INFO)
     spark = build_session(options.master, {"spark.log.level": options.spark_log_level})
     options.command(spark, options)
 
@@ -41,6 +42,10 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
         fraction=options.fraction,
         seed=options.seed,
         ordered=options.ordered,
+        strict=options.strict,
+        rate=options.rate,
+        tolerance=options.tolerance,
+        max_iterations=options.max_iterations,
     )
     run_jobs(spark, options.jobs, options.base, settings).show()
 
@@ -49,10 +54,23 @@ def _split(spark: SparkSession, options: argparse.Namespace) -> None:
     run_split(read_lines(spark, options.input), options.output, options.every)
 
 
+def _project(spark: SparkSession, options: argparse.Namespace) -> None:
+    points = read_assignment_table(spark, options.assigned)
+    dim = points.selectExpr("coalesce(max(size(features)), 2)").first()[0]
+    project_to_plane(points, dim).write.parquet(options.output)
+
+
 def _plot(spark: SparkSession, options: argparse.Namespace) -> None:
-    lines = read_lines(spark, options.assignments)
+    """A job's own text has no ids and may be in any order, so its `assigned` table is read."""
     coords = read_table(spark, options.coords, COORDS_SCHEMA)
-    run_plot(lines, options.dim or common_width(lines) - 2, coords, options.output, options.limit)
+    attempt, name = posixpath.split(options.assignments.rstrip("/"))
+    table = posixpath.join(attempt, "assigned")
+    if name in ("assigned", "assignments") and storage.exists(spark, table):
+        plot_assigned(read_assignment_table(spark, table), coords, options.output, options.limit)
+    else:
+        lines = read_lines(spark, options.assignments)
+        dim = options.dim or common_width(lines) - 2
+        run_plot(lines, dim, coords, options.output, options.limit, options.strict)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -74,6 +92,10 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--fraction", type=float, default=SAMPLE_FRACTION, help="sample for the bins")
     run.add_argument("--seed", type=int, default=DEFAULT_SEED, help="seed of all random draws")
     run.add_argument("--ordered", action="store_true", help="write assignments in input order")
+    run.add_argument("--strict", action="store_true", help="fail on a malformed line")
+    run.add_argument("--rate", type=float, default=DEFAULT_ASCENT.rate, help="logistic step size")
+    run.add_argument("--tolerance", type=float, help="change at which a fit stops")
+    run.add_argument("--max-iterations", type=int, help="iterations after which a fit stops")
 
     split = commands.add_parser("split", help="split text into train and test folders")
     split.set_defaults(command=_split)
@@ -81,11 +103,17 @@ def _parser() -> argparse.ArgumentParser:
     split.add_argument("output", help="new folder that gets train and test")
     split.add_argument("--every", type=int, default=HOLDOUT_EVERY, help="every Nth line is test")
 
+    project = commands.add_parser("project", help="give clustered points plane coordinates")
+    project.set_defaults(command=_project)
+    project.add_argument("assigned", help="the table of that name from a clustering job")
+    project.add_argument("output", help="new Parquet table (id, x, y)")
+
     plot = commands.add_parser("plot", help="pair the first assignments with plane coordinates")
     plot.set_defaults(command=_plot)
-    plot.add_argument("assignments", help="folder of assignment text")
-    plot.add_argument("coords", help="Parquet table (id, x, y), where id is a line's position")
+    plot.add_argument("assignments", help="a job's assigned table, or an archive of text")
+    plot.add_argument("coords", help="Parquet table (id, x, y); an archive's ids count its lines")
     plot.add_argument("output", help="new folder that gets plot and quarantine")
     plot.add_argument("--dim", type=int, help="features per point (default: inferred)")
     plot.add_argument("--limit", type=int, default=PLOT_POINTS, help="how many lines to take")
+    plot.add_argument("--strict", action="store_true", help="fail on a malformed line")
     return parser

@@ -17,7 +17,12 @@ PLOT_POINTS = 10_000
 
 
 def project_to_plane(points: DataFrame, dim: int) -> DataFrame:
-    """Coordinates (id, x, y) of valid points along their two main axes of variation.
+    """Coordinates (id, x, y) of valid points along their two main axes of variation."""
+    return with_plane_coordinates(points, dim).select("id", "x", "y")
+
+
+def with_plane_coordinates(points: DataFrame, dim: int) -> DataFrame:
+    """Add `x` and `y`: the centered features, projected on the first two principal axes.
 
     One scan sums the covariance matrix. Each axis points the way of its largest component.
     """
@@ -42,7 +47,7 @@ def project_to_plane(points: DataFrame, dim: int) -> DataFrame:
         return to_struct(x=x, y=y)
 
     placed = matrix_udf(place, dim, "struct<x: double, y: double>")("features")
-    return points.withColumn("_placed", placed).select("id", "_placed.*")
+    return points.withColumn("_placed", placed).select("*", "_placed.*").drop("_placed")
 
 
 def attach_coordinates(assigned: DataFrame, coords: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vectormill import storage
+from vectormill.frames import materialize, persisted
 from vectormill.functions.draws import DEFAULT_SEED
 from vectormill.operators.bayes import BayesClassifier, bin_counts
 from vectormill.operators.bin_scores import BinGrid
@@ -33,13 +34,11 @@ from vectormill.operators.sampling import (
 )
 from vectormill.plans.intake import IN_TRAIN_FOLDER, Score, intake, store_and_score
 from vectormill.sources import files, models
-from vectormill.sources.lines import with_line_position
+from vectormill.sources.lines import SIDES, with_line_position, write_sides
 from vectormill.sources.parsing import LineCounts, parse_labeled
 
 log = logging.getLogger(__name__)
 
-SIDES = ("train", "test")
-
 
 class BayesRun(NamedTuple):
     counts: LineCounts
@@ -64,20 +63,29 @@ def split_lines(lines: DataFrame, every: int = HOLDOUT_EVERY) -> DataFrame:
     return positioned.withColumn("folder", holdout_side(every, "line_pos"))
 
 
-def run_split(lines: DataFrame, output: str, every: int = HOLDOUT_EVERY) -> DataFrame:
+def run_split(lines: DataFrame, output: str, every: int = HOLDOUT_EVERY) -> None:
     """Write `split_lines` unchanged to `train` and `test` in the new folder `output`.
 
     Read in the order of their names, each side's files hold its lines in their original order.
     """
-    spark = lines.sparkSession
-    storage.require_absent(spark, output)
-    split = split_lines(lines, every)
-    in_order = split.sortWithinPartitions("folder", "line_pos").select("folder", "line")
-    in_order.write.partitionBy("folder").text(output)
-    for side in SIDES:
-        storage.make_folder(spark, f"{output}/folder={side}")
-        storage.rename(spark, f"{output}/folder={side}", f"{output}/{side}")
-    return split
+    storage.require_absent(lines.sparkSession, output)
+    write_sides(split_lines(lines, every), output, "line_pos")
+
+
+def run_recorded_split(lines: DataFrame, output: str, every: int = HOLDOUT_EVERY) -> DataFrame:
+    """`run_split`, also giving the table of `split_lines`. Both come from one shuffle and sort."""
+    storage.require_absent(lines.sparkSession, output)
+    with persisted(split_lines(lines, every)) as split:
+        write_sides(split, output, "line_pos")
+        return materialize(split)
+
+
+def run_cleaning(lines: DataFrame, dim: int, output: str) -> LineCounts:
+    """Part labeled text into `quarantine` and, unchanged, `text` in the new folder `output`."""
+    parsed = parse_labeled(lines.withColumn("original", F.col("line")), dim)
+    with intake(parsed.without("label", "features"), output, IN_TRAIN_FOLDER) as (judged, counts):
+        write_sides(judged.accepted().withColumnRenamed("original", "line"), f"{output}/text")
+    return counts
 
 
 def run_discretize(
@@ -86,12 +94,14 @@ def run_discretize(
     output: str,
     fraction: float = SAMPLE_FRACTION,
     seed: int = DEFAULT_SEED,
+    strict: bool = False,
 ) -> LineCounts:
     """Learn equal-frequency bins from a sample of the training text, and bin both sets.
 
     The new folder `output` gets `binned` for `run_bayes`, `cuts` and `quarantine`.
     """
-    with intake(parse_labeled(lines, grid.dim), output, IN_TRAIN_FOLDER) as (rows, counts):
+    with intake(parse_labeled(lines, grid.dim), output, IN_TRAIN_FOLDER, strict) as (read, counts):
+        rows = read.accepted()
         train, _ = train_and_test(rows)
         cuts = quantile_cuts(sample_fraction(train, fraction, seed), grid.dim, grid.n_bins)
         both_sets = rows.where(F.col("folder").isin(*SIDES))
@@ -120,14 +130,19 @@ def run_bayes(spark: SparkSession, binned_path: str, grid: BinGrid, output: str)
 
 
 def run_logistic(
-    lines: DataFrame, dim: int, output: str, settings: AscentSettings = DEFAULT_ASCENT
+    lines: DataFrame,
+    dim: int,
+    output: str,
+    settings: AscentSettings = DEFAULT_ASCENT,
+    strict: bool = False,
 ) -> LogisticRun:
     """Train logistic regression on the raw training text, and score it on the test text.
 
     The new folder `output` gets `model`, `predictions` and `quarantine`.
     """
-    with intake(parse_labeled(lines, dim), output, IN_TRAIN_FOLDER) as (rows, counts):
-        train, test = train_and_test(rows)
+    parsed = parse_labeled(lines, dim)
+    with intake(parsed, output, IN_TRAIN_FOLDER, strict, cache=False) as (read, counts):
+        train, test = train_and_test(read.accepted())
         fit = logistic_fit(train, dim, settings)
         predicted = logistic_predict(test, fit.model).select("id", "label", "margin", "prediction")
         predictions, score = store_and_score(predicted, f"{output}/predictions")

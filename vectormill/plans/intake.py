@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from dataclasses import replace
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation
 
 from vectormill import storage
-from vectormill.frames import persisted, store
+from vectormill.frames import persisted, scratch_tables, store
 from vectormill.operators.evaluation import accuracy_measures
 from vectormill.sources.parsing import LineCounts, ParsedLines
 
@@ -27,17 +28,27 @@ class Score(NamedTuple):
 
 @contextmanager
 def intake(
-    parsed: ParsedLines, output: str, is_train: str = "true"
-) -> Iterator[tuple[DataFrame, LineCounts]]:
-    """Start a job in the new folder `output`, and give its accepted rows and line counts.
-
-    Text is parsed once: the scan that writes `output/quarantine` also caches the typed rows.
+    parsed: ParsedLines,
+    output: str,
+    is_train: str = "true",
+    strict: bool = False,
+    cache: bool = True,
+) -> Iterator[tuple[ParsedLines, LineCounts]]:
+    """Start a job in the new folder `output`, and give its lines, parsed once, and their counts.
+
+    Malformed lines go to `output/quarantine`. If `strict`, they fail the job before it has written
+    anything. A job whose fit has a cache of its own declines `cache`, and gets a scratch table.
     """
-    storage.require_absent(parsed.rows.sparkSession, output)
-    with persisted(parsed.rows):
-        counts = parsed.quarantine(f"{output}/quarantine", is_train)
-        log.info("read %d lines and quarantined %d", counts.read, counts.rejected)
-        yield parsed.accepted(), counts
+    spark = parsed.rows.sparkSession
+    storage.require_absent(spark, output)
+    with ExitStack() as held:
+        if cache:
+            held.enter_context(persisted(parsed.rows))
+        else:
+            parsed = replace(parsed, rows=held.enter_context(scratch_tables(spark))(parsed.rows))
+        if strict:
+            parsed.require_well_formed()
+        yield parsed, parsed.quarantine(f"{output}/quarantine", is_train)
 
 
 def store_and_score(predicted: DataFrame, path: str) -> tuple[DataFrame, Score]:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from vectormill.operators import ordering, sampling
-from vectormill.plans.classification import run_split
+from vectormill.plans.classification import run_recorded_split
 from vectormill.queries.inputs import Tables
 from vectormill.storage import fresh_folder
 
@@ -37,5 +37,6 @@ def holdout_split(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def holdout_split_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write the classification text as train and test files, every fifth line going to test."""
-    split = run_split(Tables(spark, sf_dir).read("labeled_lines"), fresh_folder(spark, "split"))
+    lines = Tables(spark, sf_dir).read("labeled_lines")
+    split = run_recorded_split(lines, fresh_folder(spark, "split"))
     return split.selectExpr("id", "line_pos", "folder AS side", "line")

@@ -1,15 +1,19 @@
 """Readers and writers of points, labeled vectors, assignments and binned sets.
 
 No writer overwrites anything. A reader of text takes a folder of files or a table of lines, and the
-number of features as `dim`; without it the most frequent width counts. It skips malformed lines,
-writes them to the table `quarantine` if that is given, and fails on them if `strict`.
+number of features as `dim`; without it the most frequent width counts. No line is dropped
+silently: malformed ones go to the table `quarantine`, and without one, or if `strict`, they fail
+the job. Either way the text is parsed once.
 """
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from vectormill import storage
+from vectormill.frames import materialize
 from vectormill.functions.text import assignment_line
 from vectormill.sources import parsing
 from vectormill.sources.lines import read_lines
@@ -86,6 +90,8 @@ def read_binned(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _typed_rows(parsed: parsing.ParsedLines, quarantine: str | None, strict: bool) -> DataFrame:
-    if quarantine:
-        parsed.quarantine(quarantine)
-    return parsed.accepted(strict)
+    if not quarantine:
+        return parsed.accepted(strict=True)
+    stored = replace(parsed, rows=materialize(parsed.rows))
+    stored.quarantine(quarantine)
+    return stored.accepted(strict)

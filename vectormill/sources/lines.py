@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vectormill import storage
-from vectormill.frames import lookup_join, materialize
+from vectormill.frames import lookup_join, materialize, with_fixed_splits
 from vectormill.operators.ordering import total_before, with_row_index, with_running_total
 from vectormill.sources.tables import read_table, stream_reader
 
@@ -18,8 +18,7 @@ FILE_ORDER = ("file_path", "line_no", "id")
 # Compressed text below this size is not worth a task of its own.
 TEXT_BYTES_PER_TASK = 200 << 10
 
-# The size of a block's description, mostly its path, counted in 8-byte values.
-VALUES_PER_BLOCK = 16
+SIDES = ("train", "test")
 
 
 def read_lines(spark: SparkSession, path: str, with_folder: bool = False) -> DataFrame:
@@ -51,26 +50,39 @@ def with_line_position(lines: DataFrame) -> DataFrame:
     return with_row_index(lines, FILE_ORDER, "line_pos")
 
 
+def write_sides(lines: DataFrame, path: str, order_by: str = "id") -> None:
+    """Write each `line` unchanged under its `folder`, train or test, in the new folder `path`."""
+    spark = lines.sparkSession
+    storage.require_absent(spark, path)
+    in_order = lines.sortWithinPartitions("folder", order_by).select("folder", "line")
+    in_order.write.partitionBy("folder").text(path)
+    name_sides(spark, path)
+
+
+def name_sides(spark: SparkSession, path: str) -> None:
+    """Turn what was just written by `folder` into plain `train` and `test` folders."""
+    for side in SIDES:
+        storage.make_folder(spark, f"{path}/folder={side}")
+        storage.rename(spark, f"{path}/folder={side}", f"{path}/{side}")
+
+
 def _numbered_text(spark: SparkSession, path: str) -> DataFrame:
-    """Number lines without shuffling them, which works because a task reads a block in order."""
-    scanned = spark.read.text(path, recursiveFileLookup=True).select(
-        "_metadata.file_path",
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("serial"),
-        F.col("value").alias("line"),
-    )
-    # Serial numbers depend on how blocks are dealt to tasks, so they are stored before use.
-    landed = materialize(scanned)
-    block = ["file_path", "block"]
-    sizes = materialize(
-        landed.groupBy(block).agg(F.count("*").alias("size"), F.min("serial").alias("first_serial"))
+    """Number lines without copying or shuffling them, as a task reads each block in order.
+
+    One light pass counts every block's lines, and later scans add the resulting offsets.
+    """
+    text = spark.read.text(path, recursiveFileLookup=True).selectExpr(
+        "_metadata.file_path", "_metadata.file_block_start AS start", "binary(value) AS line"
     )
-    starts = with_running_total(sizes, block, "size", "first_id").selectExpr(
-        "*", f"{total_before('size', ['file_path'], ['block'])} AS first_line"
+    scanned = with_fixed_splits(text).withColumn("serial", F.monotonically_increasing_id())
+    blocks = scanned.groupBy("file_path", "start")
+    sizes = materialize(blocks.agg(F.count("*").alias("size"), F.min("serial").alias("first")))
+    offsets = with_running_total(sizes, ["file_path", "start"], "size", "earlier").selectExpr(
+        "xxhash64(file_path, start) AS block",
+        "earlier - first AS to_id",
+        f"{total_before('size', ['file_path'], ['start'])} - first AS to_line_no",
     )
-    return lookup_join(landed, starts, block, VALUES_PER_BLOCK, salt_by="serial").selectExpr(
-        "first_id + serial - first_serial AS id",
-        "file_path",
-        "first_line + serial - first_serial AS line_no",
-        "line",
+    placed = scanned.withColumn("block", F.xxhash64("file_path", "start"))
+    return lookup_join(placed, offsets, ["block"], len(offsets.columns), "serial").selectExpr(
+        "serial + to_id AS id", "file_path", "serial + to_line_no AS line_no", "string(line) line"
     )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass, replace
 from typing import NamedTuple
 
@@ -12,9 +13,19 @@ from vectormill.frames import computed_once
 from vectormill.functions import text
 from vectormill.functions.vectors import is_valid_sql
 
+log = logging.getLogger(__name__)
+
 SOURCE_COLUMNS = ("id", "file_path", "line_no", "line")
 
 
+class MalformedInput(ValueError):
+    """A strict job met `count` malformed lines. The message names the first one."""
+
+    def __init__(self, count: int, first: str) -> None:
+        super().__init__(f"{first} ({count} in all)")
+        self.count = count
+
+
 class LineCounts(NamedTuple):
     read: int
     rejected: int
@@ -32,13 +43,24 @@ class ParsedLines:
     rows: DataFrame
     fault: dict[str, str]
 
-    def accepted(self, strict: bool = False) -> DataFrame:
-        """The typed rows. In strict mode a malformed line fails the job, naming where it is."""
-        condition = "well_formed"
-        if strict:
-            place = f"'malformed line %d of %s: %s', line_no, file_path, {self.fault['reason']}"
-            condition = f"if(well_formed, true, raise_error(format_string({place})))"
-        return self.rows.where(condition).drop("file_path", "line_no", "line", "well_formed")
+    def accepted(self, strict: bool = False, with_source: bool = False) -> DataFrame:
+        """The typed rows, and `with_source` their `file_path` and `line_no`.
+
+        In strict mode a malformed line fails the job, naming where it is.
+        """
+        failing = f"if(well_formed, true, raise_error({self._complaint()}))"
+        typed = self.rows.where(failing if strict else "well_formed").drop("line", "well_formed")
+        return typed if with_source else typed.drop("file_path", "line_no")
+
+    def without(self, *columns: str) -> ParsedLines:
+        return replace(self, rows=self.rows.drop(*columns))
+
+    def require_well_formed(self) -> None:
+        """Scan all lines now, and raise `MalformedInput` if any is malformed."""
+        malformed = self.rows.where("NOT well_formed")
+        count, first = malformed.selectExpr("count(*)", f"min_by({self._complaint()}, id)").first()
+        if count:
+            raise MalformedInput(count, first)
 
     def rejected(self) -> DataFrame:
         """The malformed lines, with where they are and why they failed."""
@@ -58,8 +80,13 @@ class ParsedLines:
             F.expr(f"count_if(well_formed AND {is_train}) AS train"),
         )
         replace(self, rows=counted).rejected().write.parquet(path)
+        log.info("read %(read)d lines and quarantined %(rejected)d", counts.get)
         return LineCounts(**counts.get)
 
+    def _complaint(self) -> str:
+        place = f"'malformed line %d of %s: %s', line_no, file_path, {self.fault['reason']}"
+        return f"format_string({place})"
+
 
 def parse_points(lines: DataFrame, dim: int) -> ParsedLines:
     """Parse `name,v1,...,vd`. The record name may be any text, and is never read."""
@@ -89,6 +116,7 @@ def common_width(lines: DataFrame) -> int:
     commonest = widths.orderBy(F.col("width") <= 1, F.desc("count"), "width").first()
     if commonest is None or commonest.width <= 1:
         raise ValueError("no line has any features, so their number must be given")
+    log.info("taking %d fields as the right width, which %d lines have", *commonest)
     return commonest.width
 
 
