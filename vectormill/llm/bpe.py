@@ -226,17 +226,18 @@ def _transduce(
 ) -> DataFrame:
     """Replace one column by what `convert` makes of it, which it hands back in parts."""
     others = df.drop(source, name).columns
-    rows = df.select(*map(quoted, others), F.col(quoted(source)).cast(source_type).alias(name))
+    rows = df.select(*map(quoted, others), F.col(quoted(source)).cast(source_type))
+    rows = rows.toDF(*(f"other_{number}" for number in range(len(others))), "value")
 
     def convert_batches(batches: BatchStream) -> BatchStream:
         for batch in batches:
             done = 0
-            for part in convert(batch[name]):
-                yield batch.slice(done, len(part)).set_column(len(others), name, part)
+            for part in convert(batch["value"]):
+                yield batch.slice(done, len(part)).set_column(len(others), "value", part)
                 done += len(part)
 
-    schema = rows.withColumn(name, F.lit(None).cast(result_type)).schema
-    return rows.mapInArrow(convert_batches, schema)
+    schema = rows.withColumn("value", F.lit(None).cast(result_type)).schema
+    return rows.mapInArrow(convert_batches, schema).toDF(*others, name)
 
 
 def _kind_of(character: str) -> int:
