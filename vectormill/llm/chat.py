@@ -40,8 +40,8 @@ def render_turns(
     """From (conv_id, turn, role, parts) rows, (conv_id, turn) and `RENDERED_SCHEMA`. No shuffle.
 
     A part is a struct of `type` and whichever of `text`, `uri`, `width`, `height`, `seconds` and
-    `pages` it needs. `loss_spans` cover the texts of the `trained_roles`, without markup. `n_tokens`
-    counts the turn with each placeholder expanded.
+    `pages` it needs. `loss_spans` cover the texts of the `trained_roles`, without markup.
+    `n_tokens` counts the turn with each placeholder expanded.
 
     A null role, text or list of parts is empty, and a null part is skipped. Every row gives a turn,
     and other columns are ignored.
@@ -90,23 +90,23 @@ def assemble_conversations(
         F.expr("sort_array(collect_list(struct(at, text, loss_spans, attachments))) AS turns"),
         F.sum("n_tokens").alias("n_tokens"),
     )
-
-    def shifted(field: str) -> Column:
-        def of_turn(turn: Column) -> Column:
-            shift = (turn["at"] - F.col("turns")[0]["at"]).cast("int")
-            return F.transform(
-                turn[field],
-                lambda s: s.withField("start", s["start"] + shift).withField("end", s["end"] + shift),
-            )
-
-        return F.flatten(F.transform("turns", of_turn)).alias(field)
-
     return segments.select(
         "conv_id",
         F.struct("block", "overflow").alias("segment"),
         F.size("turns").alias("n_turns"),
         F.array_join("turns.text", "").alias("text"),
-        shifted("loss_spans"),
-        shifted("attachments"),
+        _shifted("loss_spans"),
+        _shifted("attachments"),
         "n_tokens",
     )
+
+
+def _shifted(field: str) -> Column:
+    """The spans that all `turns` list under `field`, counted from the start of the first turn."""
+
+    def moved(span: Column, turn: Column) -> Column:
+        shift = (turn["at"] - F.col("turns")[0]["at"]).cast("int")
+        return span.withField("start", span["start"] + shift).withField("end", span["end"] + shift)
+
+    spans = F.transform("turns", lambda turn: F.transform(turn[field], lambda s: moved(s, turn)))
+    return F.flatten(spans).alias(field)

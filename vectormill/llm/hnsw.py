@@ -31,7 +31,7 @@ class Graph:
 
     @classmethod
     def build(cls, vectors: np.ndarray, degree: int, width: int) -> Graph:
-        """Insert the vectors in order. Each finds `width` candidates, and links to half `degree`."""
+        """Insert the vectors in order. Each finds `width` candidates and takes half `degree`."""
         graph = cls(vectors, np.full((sum(layer_sizes(len(vectors))), degree), FREE, np.int32))
         done = 1
         while done < len(vectors):
@@ -48,46 +48,48 @@ class Graph:
         """A row of the `width` nearest nodes found for each query, padded with `FREE`."""
         nodes, (lowest, *upper) = np.zeros((len(queries), 1), np.int32), self.layers
         for layer in reversed(upper):
-            nodes, _ = self._walk(layer, len(layer), queries, nodes[:, 0], 1)
-        return self._walk(lowest, len(lowest), queries, nodes[:, 0], width)[0]
+            nodes, _ = self._walk(layer, queries, nodes[:, 0], 1)
+        return self._walk(lowest, queries, nodes[:, 0], width)[0]
 
     def _insert(self, wave: np.ndarray, width: int) -> None:
         queries, nodes = self.vectors[wave], np.zeros((len(wave), 1), np.int32)
         for layer in reversed(self.layers):
-            new, n_present = wave[wave < len(layer)], min(wave[0], len(layer))
-            nodes, scores = self._walk(layer, n_present, queries, nodes[:, 0], width if len(new) else 1)
+            new = wave[wave < len(layer)]
+            beam = width if len(new) else 1
+            nodes, scores = self._walk(layer[: wave[0]], queries, nodes[:, 0], beam)
             if not len(new):
                 continue
             among_new = queries[: len(new)] @ queries[: len(new)].T
             np.fill_diagonal(among_new, -np.inf)
             candidates = np.hstack([nodes[: len(new)], np.broadcast_to(new, among_new.shape)])
             nearness = np.hstack([scores[: len(new)], among_new])
-            chosen, nearness = self._diverse(*_best(nearness, width, candidates), layer.shape[1] // 2)
+            ranked = _best(nearness, width, candidates)
+            chosen, nearness = self._diverse(*ranked, layer.shape[1] // 2)
             layer[new, : chosen.shape[1]] = chosen
             rows, slots = np.nonzero(chosen != FREE)
             self._link_back(layer, chosen[rows, slots], new[rows], nearness[rows, slots])
 
     def _walk(
-        self, layer: np.ndarray, n_present: int, queries: np.ndarray, entries: np.ndarray, width: int
+        self, layer: np.ndarray, queries: np.ndarray, entries: np.ndarray, width: int
     ) -> tuple[np.ndarray, np.ndarray]:
         """Best-first search. Every node also leads to the next, so none is ever out of reach."""
         nodes = np.full((len(queries), width), FREE, np.int32)
         scores, unexpanded = np.full(nodes.shape, -np.inf, np.float32), np.zeros(nodes.shape, bool)
-        seen, active = np.zeros((len(queries), n_present + 1), bool), np.arange(len(queries))
+        seen, active = np.zeros((len(queries), len(layer) + 1), bool), np.arange(len(queries))
         nodes[:, 0], scores[:, 0] = entries, np.vecdot(queries, self.vectors[entries])
         seen[:, FREE] = seen[active, entries] = unexpanded[:, 0] = True
         while len(active):
             slots = np.argsort(~unexpanded[active], axis=1, kind="stable")[:, :EXPANDED_PER_STEP]
             expanded = np.maximum(nodes[active[:, None], slots], 0)
             unexpanded[active[:, None], slots] = False
-            reached = np.hstack([layer[expanded].reshape(len(active), -1), (expanded + 1) % n_present])
-            reached.sort(axis=1)
+            linked, following = layer[expanded].reshape(len(active), -1), expanded + 1
+            reached = np.sort(np.hstack([linked, following % len(layer)]), axis=1)
             fresh = ~seen[active[:, None], reached]
             fresh[:, 1:] &= reached[:, 1:] != reached[:, :-1]
             askers, found = np.repeat(active, fresh.sum(axis=1)), reached[fresh]
             seen[askers, found] = True
             gained = np.full(reached.shape, -np.inf, np.float32)
-            gained[fresh] = np.vecdot(queries.take(askers, axis=0), self.vectors.take(found, axis=0))
+            gained[fresh] = np.vecdot(queries.take(askers, 0), self.vectors.take(found, 0))
             scores[active], nodes[active], unexpanded[active] = _best(
                 np.hstack([scores[active], gained]),
                 width,
@@ -100,7 +102,7 @@ class Graph:
     def _diverse(
         self, scores: np.ndarray, candidates: np.ndarray, count: int
     ) -> tuple[np.ndarray, np.ndarray]:
-        """Of sorted candidates, prefer those nearer to the node than to a better one that is kept."""
+        """Of sorted candidates, prefer those nearer to the node than to any better kept one."""
         vectors = self.vectors.take(candidates, axis=0)
         shadows, kept = vectors @ vectors.mT.copy() > scores[:, None], np.isfinite(scores)
         for rank in range(scores.shape[1] - 1):

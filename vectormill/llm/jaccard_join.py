@@ -155,15 +155,18 @@ def _rare_shingle_links(sets: DataFrame, threshold: Fraction) -> DataFrame:
     spread = postings.groupBy("shingle").agg(
         F.count("*").alias("holders"), F.min("node").alias("root")
     )
-    bands = postings.join(spread, "shingle").groupBy("node", "n_shingles", "holders", "root").count()
-    ranked = bands.selectExpr("*", f"{total_before('count', ['node'], ['holders', 'root'])} AS rarer")
+    described = postings.join(spread, "shingle")
+    bands = described.groupBy("node", "n_shingles", "holders", "root").count()
+    rarer = total_before("count", ["node"], ["holders", "root"])
+    ranked = bands.selectExpr("*", f"{rarer} AS rarer")
     return ranked.where(f"rarer <= {_spare(threshold)}").select("node", "root")
 
 
 def _outcomes(nodes: DataFrame, links: DataFrame, keep: Keep) -> DataFrame:
     """`n_links` and `leader` for each set whose rows link with any other row."""
     partners = links.groupBy("node").agg(F.sum("n_links").alias("partners"))
-    rooted = nodes.join(partners, "node", "left").join(connected_components(links, keep), "node", "left")
+    roots = connected_components(links, keep)
+    rooted = nodes.join(partners, "node", "left").join(roots, "node", "left")
     linked = rooted.selectExpr(
         *SET_KEY,
         "first",

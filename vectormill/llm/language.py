@@ -127,7 +127,8 @@ def identify_languages(
 
     @F.arrow_udf(VERDICT_SCHEMA)
     def verdicts(texts: pa.Array) -> pa.Array:
-        found = [(lang, score, score < min_score) for lang, score in model.identify(texts_of(texts))]
+        identified = model.identify(texts_of(texts))
+        found = [(lang, score, score < min_score) for lang, score in identified]
         fields = {"lang_pred": pa.string(), "score": pa.float64(), "ambiguous": pa.bool_()}
         return pa.array(found, pa.struct(fields))
 

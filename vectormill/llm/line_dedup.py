@@ -58,12 +58,12 @@ def dedup_lines(
         distinct = occurrences.groupBy("signature", "digest").agg(
             F.min(F.struct(*OCCURRENCE)).alias("first")
         )
-        lines = keep(distinct.selectExpr("signature", "first", "monotonically_increasing_id() node"))
+        lines = keep(distinct.drop("digest").withColumn("node", F.monotonically_increasing_id()))
         suspects = keep(_suspects(texts, lines, max_bits, keep))
         verify = partial(_verified_links, max_bits=max_bits, min_similarity=min_similarity)
         followers = _followers(lines, _connect(suspects, verify, max_group_load, keep))
-        later = occurrences.select(OCCURRENCE).join(lines.select("first.*"), OCCURRENCE, "left_anti")
-        removed = later.union(followers).groupBy(*ROW_KEY)
+        later = occurrences.join(lines.select("first.*"), OCCURRENCE, "left_anti")
+        removed = later.select(OCCURRENCE).union(followers).groupBy(*ROW_KEY)
         removed = materialize(removed.agg(F.collect_set("line_no").alias("removed")))
     return _without_lines(docs, removed)
 
@@ -98,9 +98,8 @@ def _suspects(texts: DataFrame, lines: DataFrame, max_bits: int, keep: Keep) ->
     picked = "transform(wanted, w -> struct(w.node, w.signature, w.groups, lines[w.line_no] line))"
     fetched = texts.join(broadcast_if_small(per_document, wanted.count()), ROW_KEY)
     fetched = fetched.selectExpr(f"inline({_with_lines('text', picked)})").distinct()
-    return fetched.selectExpr(
-        "explode(groups) AS group", "node", "signature", "line", f"length(line) + {ROW_LOAD} AS load"
-    )
+    load = f"length(line) + {ROW_LOAD} AS load"
+    return fetched.selectExpr("explode(groups) AS group", "node", "signature", "line", load)
 
 
 def _connect(
@@ -179,5 +178,5 @@ def _without_lines(docs: DataFrame, removed: DataFrame) -> DataFrame:
 
 
 def _with_lines(text: str, body: str) -> str:
-    """SQL for `body`, in which `lines` is the split text, computed once however often it is used."""
+    """SQL for `body`, in which `lines` is the split text, computed only once."""
     return f"transform(array(split({text}, '\\n')), lines -> {body})[0]"

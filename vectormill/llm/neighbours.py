@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vectormill.frames import materialize
-from vectormill.llm.arrays import list_column, list_rows, ranges, run_bounds
+from vectormill.llm.arrays import list_column, ranges, run_bounds
 from vectormill.llm.hnsw import FREE, WAVE, Graph, layer_sizes
 
 DEFAULT_K = 20
@@ -50,8 +50,9 @@ def build_index(
     n_shards = _count_parts(vectors, rows_per_shard)
     shard = F.expr(f"int(pmod(xxhash64(vec_id, embedding), {n_shards}))")
     dealt = _usable(vectors).withColumn("shard", shard).repartitionById(n_shards, "shard")
-    build = partial(_build_shard, degree, width)
-    return materialize(dealt.groupBy("shard", "dim").applyInArrow(lambda rows: build(rows), INDEX_SCHEMA))
+    shards = dealt.groupBy("shard", "dim")
+    nodes = shards.applyInArrow(lambda rows: _build_shard(rows, degree, width), INDEX_SCHEMA)
+    return materialize(nodes)
 
 
 def search_index(
@@ -87,12 +88,12 @@ def _count_parts(rows: DataFrame, rows_per_part: int) -> int:
     return max(1, math.ceil(rows.count() / rows_per_part))
 
 
-def _build_shard(degree: int, width: int, rows: pa.Table) -> pa.Table:
+def _build_shard(rows: pa.Table, degree: int, width: int) -> pa.Table:
     vectors, node_of = np.unique(_matrix(rows), axis=0, return_inverse=True)
     shuffled = np.random.default_rng(len(vectors)).permutation(len(vectors))
-    vectors, node_of, ids = vectors[np.argsort(shuffled)], shuffled[node_of], rows["vec_id"].to_numpy()
+    vectors, node_of = vectors[np.argsort(shuffled)], shuffled[node_of]
     graph = Graph.build(_single_precision(vectors, axis=None), degree, width)
-    owners = _slot_owners(len(vectors))
+    owners, ids = _slot_owners(len(vectors)), rows["vec_id"].to_numpy()
     by_owner, by_node = np.argsort(owners, kind="stable"), np.lexsort((ids, node_of))
     slots = graph.neighbours[by_owner].ravel()
     return pa.table(
@@ -119,7 +120,8 @@ def _merged_hits(index: DataFrame, queries: DataFrame, k: int, find: Finder) ->
     keys = ["shard", "block", "dim"]
     paired = shards.groupBy(keys).cogroup(asking.groupBy(keys))
     hits = paired.applyInArrow(lambda shard, block: _shard_hits(shard, block, k, find), HITS_SCHEMA)
-    best = hits.repartition("query_id").groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
+    by_pair = hits.repartition("query_id").groupBy("query_id", "vec_id")
+    best = by_pair.agg(F.max("score").alias("score"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return best.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
@@ -129,11 +131,12 @@ def _shard_hits(shard: pa.Table, block: pa.Table, k: int, find: Finder) -> pa.Ta
     hits: dict[str, list] = {"query_id": [], "vec_id": [], "score": []}
     if len(shard) and len(block):
         shard = shard.sort_by("node")
-        vectors, queries, id_lists = _matrix(shard), _matrix(block), shard["vec_ids"].combine_chunks()
+        vectors, queries = _matrix(shard), _matrix(block)
+        id_lists = shard["vec_ids"].combine_chunks()
         all_ids, offsets = id_lists.values.to_numpy(), id_lists.offsets.to_numpy()
         n_useful = np.minimum(np.diff(offsets), k + 1)
-        asked = zip(block["vec_id"].to_pylist(), queries, find(shard, vectors, queries), strict=True)
-        for query_id, query, nodes in asked:
+        proposals = find(shard, vectors, queries)
+        for query_id, query, nodes in zip(block["vec_id"].to_pylist(), queries, proposals):
             ids = all_ids[ranges(offsets[nodes], n_useful[nodes])]
             scores = np.repeat((vectors[nodes] * query).sum(axis=1), n_useful[nodes])
             order = np.lexsort((ids, -scores))

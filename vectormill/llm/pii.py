@@ -14,7 +14,9 @@ from vectormill.llm.pii_rules import RULE_KINDS, rule_spans
 from vectormill.llm.tagger import Span, Tagger
 
 SPANS_SCHEMA = "spans array<struct<kind: string, start: int, end: int, by_rule: boolean>>"
-SPAN_TYPE = pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "by_rule": pa.bool_()})
+SPAN_TYPE = pa.struct(
+    {"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "by_rule": pa.bool_()}
+)
 
 
 def find_personal_data(docs: DataFrame, tagger: Tagger) -> DataFrame:
@@ -52,7 +54,8 @@ def _all_spans(texts: pa.Array, tagger: Tagger) -> Iterator[list[tuple[str, int,
     kinds = [*RULE_KINDS, *tagger.kinds]
     for text, learned in zip(texts_of(texts), tagger.spans(texts_of(texts)), strict=True):
         ruled = rule_spans(text)
-        spans = [(*span, True) for span in ruled] + [(*span, False) for span in _new(learned, ruled)]
+        spans = [(*span, True) for span in ruled]
+        spans += [(*span, False) for span in _new(learned, ruled)]
         yield sorted(spans, key=lambda span: (kinds.index(span[0]), span[1]))
 
 
@@ -61,7 +64,8 @@ def _new(learned: list[Span], ruled: list[Span]) -> Iterator[Span]:
     covered = {at for _, at in claimed}
     for span in learned:
         positions = range(span.start, span.end)
-        if not covered.issuperset(positions) and all((span.kind, at) not in claimed for at in positions):
+        found_by_rule = any((span.kind, at) in claimed for at in positions)
+        if not found_by_rule and not covered.issuperset(positions):
             yield span
 
 

@@ -1,4 +1,4 @@
-"""Training examples for the personal data tagger, from hand-labelled texts or from a plain corpus."""
+"""Training examples for the personal data tagger, from labelled texts or from a plain corpus."""
 
 from __future__ import annotations
 
@@ -41,7 +41,9 @@ LOOKALIKES = (
     "(~)", "~: ~", "~... ~?!", "~ | ~", "~*** ~%%% ~&&&", "<~>", "~'s", "----------", "~ @ ##",
 )
 
-SURROUNDINGS = (*[(" ", " ")] * 6, (" ", ". "), (" ", ", "), (" ", "!! "), ("\n", "\n"), (" (", ") "))
+# What stands before and after a value. Most often that is a blank.
+PUNCTUATED = ((" ", ". "), (" ", ", "), (" ", "!! "), ("\n", "\n"), (" (", ") "))
+SURROUNDINGS = (*[(" ", " ")] * 6, *PUNCTUATED)
 SECRET_SURROUNDINGS = ((' token = "', '" '), (" key: ", "\n"), (" secret='", "' "), (" ", " "))
 
 # A corpus passage with any of this may hold personal data of its own, which nobody has labelled.
@@ -55,11 +57,10 @@ def labelled_examples(
 
     A null text has no window, and null spans mean that there are none.
     """
-    clipped = (
-        "transform(filter(spans, s -> s.start < at + length(passage) AND s.end > at), s -> struct("
-        "s.kind, greatest(s.start - at, 0), least(s.end - at, length(passage))))"
-    )
-    rows = _draw_windows(labelled, [f"{clipped} AS spans"], max_examples, seed)
+    overlapping = "filter(spans, s -> s.start < at + length(passage) AND s.end > at)"
+    clipped = "s -> struct(s.kind, greatest(s.start - at, 0), least(s.end - at, length(passage)))"
+    columns = ["passage", f"transform({overlapping}, {clipped}) AS spans"]
+    rows = _draw_windows(labelled.select("text", "spans"), columns, max_examples, seed)
     return [Example(row.passage, [Span(*span) for span in row.spans or []]) for row in rows]
 
 
@@ -70,28 +71,28 @@ def planted_examples(
 
     The passages teach what the corpus's ordinary text looks like. Without any, random words serve.
     """
-    random, rows = Random(seed), _draw_windows(docs, [], n_examples, seed)
+    random, rows = Random(seed), _draw_windows(docs.select("text"), ["passage"], n_examples, seed)
     passages = [row.passage for row in rows if not DOUBTFUL.search(row.passage)]
     passages += [_filled("~ " * 30, random) for _ in range(1 + n_examples // 20)]
     return [_planted(passages, random) for _ in range(n_examples)]
 
 
-def _draw_windows(docs: DataFrame, extras: Sequence[str], limit: int, seed: int) -> list[Row]:
-    """Draw texts, and then an even share of the windows of those."""
+def _draw_windows(docs: DataFrame, columns: Sequence[str], limit: int, seed: int) -> list[Row]:
+    """Draw texts, and then windows of those. `columns` see each `passage` and where it is `at`."""
     n_texts, n_windows = docs.selectExpr(
         "count(text)", f"sum(octet_length(text) div {EXAMPLE_LENGTH} + 1)"
     ).first()
     of_texts = min(1, limit / max(1, n_texts))
     texts = docs.where(uniform(seed, "text") < of_texts)
     passages = f"regexp_extract_all(text, '(?s).{{1,{EXAMPLE_LENGTH}}}', 0)"
-    cut = texts.selectExpr(*(["spans"] if extras else []), f"posexplode({passages}) AS (n, passage)")
-    windows = cut.selectExpr("*", f"n * {EXAMPLE_LENGTH} AS at").selectExpr("passage", *extras)
+    cut = texts.selectExpr("*", f"posexplode({passages}) AS (number, passage)")
+    windows = cut.selectExpr("*", f"number * {EXAMPLE_LENGTH} AS at").selectExpr(*columns)
     sample = drawn(windows, limit / (of_texts * (n_windows or 1)), seed + 1)
     return sample.orderBy("draw").limit(limit).collect()
 
 
 def _planted(passages: Sequence[str], random: Random) -> Example:
-    """A passage with up to two insertions. Some are cut short, to show a text's beginning and end."""
+    """A passage with up to two insertions. Some are cut short, to show how a text ends."""
     words, text, spans = random.choice(passages).split(" "), "", []
     for _ in range(random.choice((0, 1, 1, 2, 2))):
         kind = random.choice([*IDENTIFIERS, None, None])
@@ -112,7 +113,8 @@ def _planted(passages: Sequence[str], random: Random) -> Example:
 def _filled(pattern: str, random: Random) -> str:
     def made_up(match: re.Match) -> str:
         if match.group() == "~":
-            return "".join(random.choices(string.ascii_lowercase + "aeinrt", k=random.randint(2, 11)))
+            letters = random.choices(string.ascii_lowercase + "aeinrt", k=random.randint(2, 11))
+            return "".join(letters)
         choices = {"#": string.digits, "^": "0123456789abcdef"}
         return random.choice(choices.get(match.group(), string.ascii_letters + 2 * string.digits))
 

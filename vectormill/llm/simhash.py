@@ -85,7 +85,7 @@ def differing_bits(left: np.ndarray, right: np.ndarray | np.int64) -> np.ndarray
 
 
 def nested_masks(fixed: int, max_bits: int, wanted_bits: float) -> list[int]:
-    """Masks of `wanted_bits` or more. Close signatures that agree on `fixed` agree on one of them."""
+    """Masks of `wanted_bits` or more. Close signatures that agree on `fixed` agree on one."""
     free = [bit for bit in range(64) if not fixed >> bit & 1]
     if 64 - len(free) >= wanted_bits or len(free) <= max_bits:
         return [fixed]

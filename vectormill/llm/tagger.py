@@ -72,7 +72,7 @@ class Tagger:
     def fit(
         cls, examples: Sequence[Example], n_steps: int = N_STEPS, seed: int = DEFAULT_SEED
     ) -> Tagger:
-        """Train on texts of at most `EXAMPLE_LENGTH` characters, in which all spans are labelled."""
+        """Train on texts of at most `EXAMPLE_LENGTH` characters, with all spans labelled."""
         kinds = sorted({span.kind for example in examples for span in example.spans})
         if not kinds:
             raise ValueError("the examples have no labelled span")
@@ -141,7 +141,8 @@ class Tagger:
         by_character = np.moveaxis((by_input + self.gates.mT @ flat)[:, :, HIDDEN:-1], 2, 0)
         read = _both_ways(symbols).ravel()
         by_embedding = [np.bincount(read, part.ravel(), N_SYMBOLS) for part in by_character]
-        return [np.transpose(by_embedding), (flat @ inputs.mT).sum(axis=0), by_output, by_transition]
+        by_weight = (flat @ inputs.mT).sum(axis=0)
+        return [np.transpose(by_embedding), by_weight, by_output, by_transition]
 
     def _core_scores(self, windows: np.ndarray) -> np.ndarray:
         """(tag, position) scores for the cores of the windows, laid end to end."""

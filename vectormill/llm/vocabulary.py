@@ -133,7 +133,7 @@ class Merges:
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """`symbol_ids` maps symbols to token ids. `spellings` has each id's bytes, then an empty one."""
+    """`symbol_ids` maps symbols to token ids. `spellings` has each id's bytes, then none."""
 
     version: str
     merges: Merges

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 DEFAULT_K, DEFAULT_WINDOW = 5, 4
 
 # Thai, Lao, kana and ideographs are written without spaces, so each character counts as a word.
-UNSPACED = r"฀-໿぀-ヿ㐀-鿿"
+UNSPACED = r"\x{0E00}-\x{0EFF}\x{3040}-\x{30FF}\x{3400}-\x{9FFF}"
 WORD = rf"[\p{{L}}\p{{N}}\p{{M}}&&[^{UNSPACED}]]++|[{UNSPACED}]"
 
 # Appending to an array copies it, so the hash is rolled through stretches of this many positions.
@@ -69,7 +69,9 @@ def winnow(hashes: Column, window: int = DEFAULT_WINDOW) -> Column:
         ends = F.sequence(F.lit(window - 1), F.greatest(F.size(values), F.lit(window)) - 1)
         chosen = F.array_distinct(F.transform(F.transform(ends, backwards), rightmost_minimum))
         present = F.slice(chosen, 1, F.size(values))
-        return F.transform(present, lambda at: F.struct(values[at].alias("hash"), at.alias("position")))
+        return F.transform(
+            present, lambda at: F.struct(values[at].alias("hash"), at.alias("position"))
+        )
 
     return _let(hashes, select)
 
