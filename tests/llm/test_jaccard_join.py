@@ -8,10 +8,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpora import documents, lowest_connected, random_words, stored_rows, with_replaced
-from vectormill.frames import local_table, materialize
+from vectormill.frames import local_table, materialize, session_settings
 from vectormill.llm import metric_regions, queries
 from vectormill.llm.components import connected_components
 from vectormill.llm.jaccard_join import drop_near_duplicates, jaccard_join
+from vectormill.llm.spreading import join_summary
 
 
 def plain_links(sets, threshold):
@@ -110,6 +111,22 @@ def test_a_long_chain_and_a_hub_are_connected_in_few_rounds(spark):
     assert len(rounds) <= 8
 
 
+def test_a_hot_key_is_split_when_rows_meet_their_own_summary(spark, capsys):
+    as_if_huge = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    }
+    rows = spark.range(0, 9000, 1, 4).selectExpr("id", "if(id % 3 = 0, 0, id) AS key")
+    with session_settings(spark, as_if_huge):
+        joined = join_summary(rows, rows.groupBy("key").count(), "key")
+        assert Counter(row["count"] for row in joined.collect()) == {3000: 3000, 1: 6000}
+    joined.explain()
+    assert "skew=true" in capsys.readouterr().out
+
+
 def test_query_equals_comparing_all_documents(spark, sample_tables):
     docs = sorted(stored_rows(sample_tables), key=lambda doc: doc["doc_id"])
     ids, plain = [doc["doc_id"] for doc in docs], plain_join(doc["text"] for doc in docs)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vectormill.frames import Keep
+from vectormill.llm.spreading import join_summary
 
 
 def unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
@@ -38,13 +39,13 @@ def _lowest_neighbours(edges: DataFrame, name: str) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hand every node's higher neighbours to its lowest one."""
-    handed = edges.join(_lowest_neighbours(edges, "root"), "root", "left")
+    handed = join_summary(edges, _lowest_neighbours(edges, "root"), "root", "left")
     return handed.selectExpr("node", "coalesce(lowest, root) AS root")
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Hand every node and its lower neighbours to its lowest one."""
-    handed = edges.join(_lowest_neighbours(edges, "node"), "node")
+    handed = join_summary(edges, _lowest_neighbours(edges, "node"), "node")
     both_ends = handed.selectExpr("explode(array(node, root)) AS node", "lowest AS root")
     return both_ends.where("node != root").distinct()
 

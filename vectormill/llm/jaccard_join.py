@@ -29,7 +29,7 @@ from vectormill.llm.components import connected_components
 from vectormill.llm.documents import ROW_KEY, keyed, row_key
 from vectormill.llm.metric_regions import MAX_REGION_LOAD, join_regions
 from vectormill.llm.shingles import shingle_set
-from vectormill.llm.spreading import broadcast_if_small
+from vectormill.llm.spreading import broadcast_if_small, join_summary
 from vectormill.operators.ordering import total_before
 
 DEFAULT_WIDTH, DEFAULT_THRESHOLD = 5, 0.75
@@ -155,7 +155,7 @@ def _rare_shingle_links(sets: DataFrame, threshold: Fraction) -> DataFrame:
     spread = postings.groupBy("shingle").agg(
         F.count("*").alias("holders"), F.min("node").alias("root")
     )
-    described = postings.join(spread, "shingle")
+    described = join_summary(postings, spread, "shingle")
     bands = described.groupBy("node", "n_shingles", "holders", "root").count()
     rarer = total_before("count", ["node"], ["holders", "root"])
     ranked = bands.selectExpr("*", f"{rarer} AS rarer")
@@ -174,4 +174,4 @@ def _outcomes(nodes: DataFrame, links: DataFrame, keep: Keep) -> DataFrame:
         "copies - 1 + coalesce(partners, 0) AS n_links",
     ).where("n_links > 0")
     leaders = linked.groupBy("root").agg(F.min("first").alias("leader"))
-    return linked.join(leaders, "root").select(*SET_KEY, "n_links", "leader")
+    return join_summary(linked, leaders, "root").select(*SET_KEY, "n_links", "leader")

@@ -21,7 +21,13 @@ from vectormill.llm.components import connected_components
 from vectormill.llm.documents import ROW_KEY, keyed, row_key
 from vectormill.llm.edit_distance import within_edits
 from vectormill.llm.simhash import LineSigner, close_groups, differing_bits
-from vectormill.llm.spreading import broadcast_if_small, group_parts, map_whole_groups, tiled
+from vectormill.llm.spreading import (
+    broadcast_if_small,
+    group_parts,
+    join_summary,
+    map_whole_groups,
+    tiled,
+)
 
 DEFAULT_MAX_BITS, DEFAULT_SIMILARITY = 5, 0.8
 
@@ -123,7 +129,7 @@ def _connect(
     crowds = suspects.join(large, "group", "left_semi").join(roots, "node", "left")
     crowds = keep(crowds.withColumn("root", F.coalesce("root", "node")))
     sizes = crowds.groupBy("group", "root").count()
-    mains = sizes.groupBy("group").agg(F.expr("max(struct(count, root)).root AS main"))
+    mains = keep(sizes.groupBy("group").agg(F.expr("max(struct(count, root)).root AS main")))
     marked = crowds.join(broadcast_if_small(mains, n_large), "group")
     marked = marked.selectExpr("*", "root != main AS probe")
     tiles = tiled(marked.join(broadcast_if_small(group_parts(marked, max_load), n_large), "group"))
@@ -165,7 +171,7 @@ def _followers(lines: DataFrame, roots: DataFrame) -> DataFrame:
     members = roots.union(roots.selectExpr("root AS node", "root").distinct())
     placed = lines.join(broadcast_if_small(members, 2 * roots.count()), "node")
     earliest = placed.groupBy("root").agg(F.min("first").alias("earliest"))
-    return placed.join(earliest, "root").where("first != earliest").select("first.*")
+    return join_summary(placed, earliest, "root").where("first != earliest").select("first.*")
 
 
 def _without_lines(docs: DataFrame, removed: DataFrame) -> DataFrame:

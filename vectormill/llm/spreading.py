@@ -25,6 +25,16 @@ def broadcast_if_small(table: DataFrame, n_rows: int | None = None) -> DataFrame
     return F.broadcast(table) if n_rows <= MAX_BROADCAST_ROWS else table
 
 
+def join_summary(rows: DataFrame, summary: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join rows whose `key` may be hot to an aggregate with one row for each key.
+
+    Adaptive execution splits a hot key only if both sides come straight from a shuffle. Passing
+    the key through a generator hides that the aggregate is already partitioned by it.
+    """
+    reshuffled = summary.selectExpr(f"* EXCEPT ({key})", f"explode(array({key})) AS {key}")
+    return rows.join(reshuffled, key, how)
+
+
 def map_whole_groups(
     df: DataFrame, key: Column, work: Callable[[pa.Table], Iterable[pa.RecordBatch]], schema: str
 ) -> DataFrame:

@@ -13,6 +13,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vectormill.llm.spreading import join_summary
+
 DEFAULT_K, DEFAULT_WINDOW = 5, 4
 
 # Thai, Lao, kana and ideographs are written without spaces, so each character counts as a word.
@@ -108,7 +110,8 @@ def earlier_matches(docs: DataFrame, k: int = DEFAULT_K, window: int = DEFAULT_W
     named = docs.where("doc_id IS NOT NULL")
     marks = named.select("doc_id", F.inline(fingerprint("text", k, window)))
     origins = marks.groupBy("hash").agg(F.min(F.struct("doc_id", "position")).alias("origin"))
-    return marks.join(origins, "hash").where("origin.doc_id < doc_id").selectExpr(
+    repeats = join_summary(marks, origins, "hash").where("origin.doc_id < doc_id")
+    return repeats.selectExpr(
         "doc_id", "position", "origin.doc_id AS first_doc_id", "origin.position AS first_position"
     )
 
