@@ -18,7 +18,6 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,7 +27,8 @@ from vectormill.llm.arrays import list_column, text_runs, texts_of
 from vectormill.llm.components import connected_components
 from vectormill.llm.documents import ROW_KEY, keyed, row_key
 from vectormill.llm.metric_regions import MAX_REGION_LOAD, join_regions
-from vectormill.llm.shingles import shingle_set
+from vectormill.llm.private_shingles import private_counts
+from vectormill.llm.shingles import set_digest, shingle_set
 from vectormill.llm.spreading import broadcast_if_small, join_summary
 from vectormill.operators.ordering import total_before
 
@@ -38,6 +38,7 @@ DEFAULT_WIDTH, DEFAULT_THRESHOLD = 5, 0.75
 # is this many times the share of a node's shingles that a partner may lack.
 PROOF_MARGIN = 1.5
 
+ROW_NAME = [*ROW_KEY, "doc_id"]
 SET_KEY = ["digest", "check", "n_shingles"]
 SET_FIELDS = "digest bigint, check bigint, n_shingles bigint, shingles array<bigint>"
 
@@ -85,17 +86,9 @@ def _grouped_rows(docs: DataFrame, width: int, similarity: float, max_load: int)
     texts = docs.select(*row_key(), F.expr("bigint(doc_id) AS doc_id"), "text")
 
     with scratch_tables(docs.sparkSession) as keep:
-        rows = keep(_with_shingles(texts, width, share=0).drop("shingles"))
-        own = F.struct(*ROW_KEY, "doc_id")
-        distinct = rows.where("n_shingles > 0").groupBy(*SET_KEY)
-        distinct = distinct.agg(F.min(own).alias("first"), F.count("*").alias("copies"))
-        counted = distinct.join(_private_counts(texts, width, threshold), "digest", "left")
-        alone = f"coalesce(n_private, 0) > {_spare(threshold)} AS alone"
-        nodes = keep(counted.selectExpr("*", alone, "monotonically_increasing_id() AS node"))
-
-        wanted = nodes.where("NOT alone").select("first.place", "first.text_hash", "node", "copies")
-        fetched = texts.join(broadcast_if_small(wanted), ROW_KEY).select("node", "copies", "text")
-        sets = keep(_with_shingles(fetched.distinct(), width, share=1).drop("digest", "check"))
+        rows = keep(_with_shingles(texts, width, listed=False).drop("shingles"))
+        nodes = keep(_distinct_sets(rows, texts, width, threshold))
+        sets = _sociable_sets(nodes, texts, width, keep)
         starts = connected_components(_rare_shingle_links(sets, threshold), keep)
         regions = sets.join(broadcast_if_small(starts), "node", "left").selectExpr(
             "coalesce(root, node) AS group", "node", "copies", "shingles"
@@ -104,27 +97,45 @@ def _grouped_rows(docs: DataFrame, width: int, similarity: float, max_load: int)
 
         outcomes = broadcast_if_small(keep(_outcomes(nodes, links, keep)))
         joined = rows.join(outcomes, SET_KEY, "left").fillna(0, ["n_links"])
-        return materialize(joined.withColumn("leader", F.coalesce("leader", own)))
+        return materialize(joined.withColumn("leader", F.coalesce("leader", F.struct(*ROW_NAME))))
 
 
-def _with_shingles(texts: DataFrame, width: int, share: float) -> DataFrame:
-    """Replace `text` by `SET_FIELDS`, listing the shingles in the lowest `share` of all hashes."""
+def _distinct_sets(rows: DataFrame, texts: DataFrame, width: int, threshold: Fraction) -> DataFrame:
+    """A `node` for each set: its `first` row, its `copies`, and whether it is surely `alone`."""
+    share, total = min(1, PROOF_MARGIN * (1 - threshold)), rows.agg(F.sum("n_shingles")).first()[0]
+    by_set = rows.where("n_shingles > 0").groupBy(*SET_KEY)
+    distinct = by_set.agg(F.min(F.struct(*ROW_NAME)).alias("first"), F.count("*").alias("copies"))
+    counted = distinct.join(private_counts(texts, width, share, total or 0), "digest", "left")
+    alone = f"coalesce(n_private, 0) > {_spare(threshold)} AS alone"
+    return counted.selectExpr("*", alone, "monotonically_increasing_id() AS node")
+
+
+def _sociable_sets(nodes: DataFrame, texts: DataFrame, width: int, keep: Keep) -> DataFrame:
+    """The shingles of the nodes that are not alone. Repeated rows would bring a node's twice."""
+    wanted = nodes.where("NOT alone").select("first.place", "first.text_hash", "node", "copies")
+    fetched = texts.join(broadcast_if_small(wanted, n_wanted := wanted.count()), ROW_KEY)
+    listed = _with_shingles(fetched.select("node", "copies", "text"), width, listed=True)
+    sets = keep(listed.drop("digest", "check"))
+    return sets if sets.count() == n_wanted else keep(sets.distinct())
+
+
+def _with_shingles(texts: DataFrame, width: int, listed: bool) -> DataFrame:
+    """Replace `text` by `SET_FIELDS`. Unless `listed`, the shingles themselves are left out."""
     schema = ", ".join(f"{name} {kind}" for name, kind in texts.drop("text").dtypes)
-    highest = min(round(share * 2**64), 2**64 - 1) - 2**63
-    return texts.mapInArrow(partial(_shingle_batches, width, highest), f"{schema}, {SET_FIELDS}")
+    return texts.mapInArrow(partial(_shingle_batches, width, listed), f"{schema}, {SET_FIELDS}")
 
 
-def _shingle_batches(width: int, highest: int, batches: BatchStream) -> BatchStream:
+def _shingle_batches(width: int, listed: bool, batches: BatchStream) -> BatchStream:
     for batch in batches:
         others = batch.drop_columns("text")
         for run in text_runs(texts_of(batch["text"])):
             sets = [shingle_set(text, width) for text in run]
-            digests = np.frombuffer(b"".join(map(xxhash.xxh3_128_digest, sets)), np.int64)
+            digests = np.concatenate([set_digest(shingles) for shingles in sets])
             described = {
                 "digest": digests[::2],
                 "check": digests[1::2],
                 "n_shingles": [len(shingles) for shingles in sets],
-                "shingles": list_column([each[each <= highest] for each in sets], np.int64),
+                "shingles": list_column([each if listed else each[:0] for each in sets], np.int64),
             }
             passed, others = others[: len(run)], others[len(run) :]
             yield pa.record_batch(dict(zip(passed.column_names, passed.columns)) | described)
@@ -135,16 +146,6 @@ def _spare(threshold: Fraction) -> str:
     return f"n_shingles * {threshold.denominator - threshold.numerator} div {threshold.denominator}"
 
 
-def _private_counts(texts: DataFrame, width: int, threshold: Fraction) -> DataFrame:
-    """For each set's `digest`, a number `n_private` of its shingles that no other set has."""
-    listed = _with_shingles(texts.select("place", "text"), width, PROOF_MARGIN * (1 - threshold))
-    postings = listed.selectExpr("digest", "explode(shingles) AS shingle")
-    holders = postings.groupBy("shingle").agg(
-        F.min("digest").alias("digest"), F.max("digest").alias("last")
-    )
-    return holders.where("digest = last").groupBy("digest").agg(F.count("*").alias("n_private"))
-
-
 def _rare_shingle_links(sets: DataFrame, threshold: Fraction) -> DataFrame:
     """(node, root) links that connect any two similar sets, at most one for each shingle.
 
@@ -155,10 +156,11 @@ def _rare_shingle_links(sets: DataFrame, threshold: Fraction) -> DataFrame:
     spread = postings.groupBy("shingle").agg(
         F.count("*").alias("holders"), F.min("node").alias("root")
     )
-    described = join_summary(postings, spread, "shingle")
-    bands = described.groupBy("node", "n_shingles", "holders", "root").count()
-    rarer = total_before("count", ["node"], ["holders", "root"])
-    ranked = bands.selectExpr("*", f"{rarer} AS rarer")
+    shared = join_summary(postings, spread.where("holders > 1"), "shingle")
+    bands = shared.groupBy("node", "n_shingles", "holders", "root").count()
+    unshared = "n_shingles - sum(count) OVER (PARTITION BY node)"
+    rarer = f"{unshared} + {total_before('count', ['node'], ['holders', 'root'])} AS rarer"
+    ranked = bands.selectExpr("*", rarer)
     return ranked.where(f"rarer <= {_spare(threshold)}").select("node", "root")
 
 

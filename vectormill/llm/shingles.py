@@ -24,6 +24,11 @@ def shingle_set(text: str, width: int) -> np.ndarray:
     return shingles[run_bounds(shingles)[:-1]]
 
 
+def set_digest(shingles: np.ndarray) -> np.ndarray:
+    """A 128-bit hash of a sorted set, as two numbers."""
+    return np.frombuffer(xxhash.xxh3_128_digest(shingles), np.int64)
+
+
 class Overlaps:
     """Intersection sizes among a bounded number of non-empty sets."""
 
