@@ -71,6 +71,13 @@ def test_oversized_regions_are_split_and_then_tiled(spark):
     assert any("shingles" in df.columns for df in stored)
 
 
+def test_a_tight_crowd_is_counted_without_comparing_its_pairs(spark):
+    shingles = "array_append(sequence(-30L, -1L), id) AS shingles"
+    crowd = spark.range(100_000).selectExpr("0L AS group", "id AS node", "1L AS copies", shingles)
+    found = metric_regions.join_regions(crowd, Fraction(3, 4), materialize)
+    assert found.groupBy("root", "n_links").count().collect() == [(0, 99_999, 100_000)]
+
+
 @pytest.mark.parametrize(("width", "threshold", "max_load"), [(5, 0.75, 4000), (2, 0.5, 400_000)])
 def test_result_equals_comparing_all_documents(spark, width, threshold, max_load):
     random = Random(2)

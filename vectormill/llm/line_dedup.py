@@ -116,12 +116,12 @@ def _connect(
     A group too large for one task is dealt into parts in two different ways, which connects nearly
     all of a crowd. Only the lines left outside its main component then meet the whole group.
     """
-    unlinked = suspects.selectExpr("*", "node AS root", "true AS probe")
+    unlinked = suspects.selectExpr("*", "node AS root", "true AS probe", "true AS member")
     large = keep(group_parts(unlinked, max_load).where("parts > 1"))
     large = broadcast_if_small(large, n_large := large.count())
     part = "xxhash64(group, way, pmod(xxhash64(group, way, node), coalesce(parts, 1)))"
     ways = f"explode(transform(if(parts > 1, array(0, 1), array(0)), way -> {part})) AS tile"
-    dealt = unlinked.join(large, "group", "left").selectExpr("*", "true AS member", ways)
+    dealt = unlinked.join(large, "group", "left").selectExpr("*", ways)
     roots = connected_components(verify(dealt), keep)
     if not n_large:
         return roots
@@ -131,8 +131,7 @@ def _connect(
     sizes = crowds.groupBy("group", "root").count()
     mains = keep(sizes.groupBy("group").agg(F.expr("max(struct(count, root)).root AS main")))
     marked = crowds.join(broadcast_if_small(mains, n_large), "group")
-    marked = marked.selectExpr("*", "root != main AS probe")
-    tiles = tiled(marked.join(broadcast_if_small(group_parts(marked, max_load), n_large), "group"))
+    tiles = tiled(marked.selectExpr("*", "root != main AS probe", "true AS member"), max_load, keep)
     return connected_components(verify(tiles).union(roots), keep)
 
 

@@ -4,7 +4,11 @@ Pivots cut a region into cells. A set is at home in the cell of its nearest pivo
 probe, and is copied as a guest into every other cell whose window it lies in. By the triangle
 inequality, all that a probe links with is then in its home cell, so cells are joined on their own
 and each link is counted exactly once from either end. Spark splits regions until they fit a task,
-and tasks split them further. A region that pivots cannot thin out is joined in bounded tiles.
+and tasks split them further.
+
+A large region that pivots cannot thin out is usually a crowd of near copies. The sets within half
+the linking distance of its center, its core, all link with each other, so they are counted without
+being compared. Only pairs with a set outside the core are left, and are joined in bounded tiles.
 """
 
 from __future__ import annotations
@@ -22,7 +26,13 @@ from vectormill.frames import Keep
 from vectormill.llm.arrays import list_rows, scramble
 from vectormill.llm.components import unite
 from vectormill.llm.shingles import Overlaps
-from vectormill.llm.spreading import broadcast_if_small, group_parts, map_groups, tiled
+from vectormill.llm.spreading import (
+    broadcast_if_small,
+    group_parts,
+    join_summary,
+    map_groups,
+    tiled,
+)
 
 N_PIVOTS = 16
 
@@ -41,7 +51,7 @@ ROW_LOAD = 128
 MAX_REGION_LOAD = 400_000
 
 LINKS_SCHEMA = "node bigint, root bigint, n_links bigint"
-CELLS_SCHEMA = "group bigint, node bigint, cell bigint, at_home boolean"
+CELLS_SCHEMA = "group bigint, node bigint, cell bigint, at_home boolean, in_core boolean"
 
 
 def join_regions(
@@ -52,24 +62,29 @@ def join_regions(
     Gives rows in `LINKS_SCHEMA`, never the pairs themselves. The (node, root) links connect what
     the pairs connect, and a node's `n_links` add up to the `copies` of all its partners.
     """
-    regions = sets.selectExpr("*", "true AS probe", f"size(shingles) + {ROW_LOAD} AS load")
-    leaves = []
-    while (oversized := keep(group_parts(regions, max_load).where("parts > 1"))).count():
-        sized = regions.join(broadcast_if_small(oversized), "group", "left")
-        cells = keep(_assign_cells(sized.where("parts > 1"), float(1 - threshold)))
-        split = keep(_worthwhile_splits(cells))
-        if not (n_split := split.count()):
-            leaves.append(sized)
+    load = f"size(shingles) + {ROW_LOAD} AS load"
+    regions = sets.selectExpr("*", "true AS probe", "true AS member", load)
+    tiles, certain = [], []
+    while regions is not None:
+        oversized = keep(group_parts(regions, max_load).where("parts > 1"))
+        oversized = broadcast_if_small(oversized, n_oversized := oversized.count())
+        fitting = regions.join(oversized, "group", "left_anti")
+        tiles.append(fitting.withColumnRenamed("group", "tile").drop("load"))
+        if not n_oversized:
             break
-        leaves.append(sized.join(broadcast_if_small(split, n_split), "group", "left_anti"))
-        moves = cells.join(broadcast_if_small(split, n_split), "group")
-        moved = regions.join(moves.where("array_contains(inhabited, cell)"), ["group", "node"])
-        placed = {"group": F.xxhash64("group", "cell"), "probe": F.col("at_home")}
-        regions = keep(moved.withColumns(placed).select(regions.columns))
-    else:
-        leaves.append(regions.selectExpr("*", "1 AS parts", "1 AS probe_parts"))
-    tiles = tiled(reduce(DataFrame.unionByName, leaves))
-    return map_groups(tiles, F.col("tile"), partial(_join_tile, threshold), LINKS_SCHEMA)
+        cells = keep(_assign_cells(regions.join(oversized, "group"), float(1 - threshold)))
+        regions = regions.join(oversized, "group", "left_semi")
+        split = keep(_worthwhile_splits(cells))
+        split = broadcast_if_small(split, n_split := split.count())
+        if n_split < n_oversized:
+            crowds = cells.join(split, "group", "left_anti").select("group", "node", "in_core")
+            crowds = keep(regions.join(crowds.distinct(), ["group", "node"]))
+            certain.append(_core_links(crowds))
+            tiles.append(tiled(_outside_cores(crowds), max_load, keep))
+        regions = keep(_subregions(regions, cells.join(split, "group"))) if n_split else None
+    tiles = reduce(DataFrame.unionByName, tiles)
+    compared = map_groups(tiles, F.col("tile"), partial(_join_tile, threshold), LINKS_SCHEMA)
+    return reduce(DataFrame.union, certain, compared)
 
 
 def voronoi_cells(distances: np.ndarray, reach: float) -> tuple[np.ndarray, np.ndarray]:
@@ -137,27 +152,57 @@ def _assign_cells(regions: DataFrame, reach: float) -> DataFrame:
 
     def assign(part: pa.Table, own_pivots: pa.Table) -> pa.Table:
         centers = list_rows(own_pivots.sort_by("pivot")["center"])
-        overlaps, n_pivots = Overlaps(centers + list_rows(part["shingles"])), len(centers)
-        homes, windows = voronoi_cells(overlaps.distances(np.arange(n_pivots))[:, n_pivots:], reach)
+        centers.append(_consensus(centers))
+        overlaps = Overlaps(centers + list_rows(part["shingles"]))
+        distances = overlaps.distances(np.arange(len(centers)))[:, len(centers) :]
+        homes, windows = voronoi_cells(distances[:-1], reach)
         cell, row = np.nonzero(windows)
-        placed = part.select(["group", "node"]).take(row).append_column("cell", pa.array(cell))
-        at_home = part["probe"].to_numpy()[row] & (homes[row] == cell)
-        return placed.append_column("at_home", pa.array(at_home, pa.bool_()))
+        placed = {
+            "cell": cell,
+            "at_home": part["probe"].to_numpy()[row] & (homes[row] == cell),
+            "in_core": 2 * distances[-1, row] < reach - ROUNDING_SLACK,
+        }
+        return pa.table({name: part[name].take(row) for name in ("group", "node")} | placed)
 
     together = rows.groupBy("group", "part").cogroup(pivots.groupBy("region", "part"))
     return together.applyInArrow(assign, CELLS_SCHEMA)
 
 
+def _consensus(pivots: list[np.ndarray]) -> np.ndarray:
+    """The shingles that most pivots have. In a crowd, that is close to the original text."""
+    shingles, holders = np.unique(np.concatenate(pivots), return_counts=True)
+    return shingles[2 * holders > len(pivots)]
+
+
+def _core_links(crowds: DataFrame) -> DataFrame:
+    core = crowds.where("in_core")
+    totals = core.groupBy("group").agg(F.min("node").alias("root"), F.sum("copies").alias("total"))
+    linked = join_summary(core, totals, "group")
+    return linked.selectExpr("node", "root", "if(probe, total - copies, 0) AS n_links")
+
+
+def _outside_cores(crowds: DataFrame) -> DataFrame:
+    """Two groups for each crowd: outer probes with all sets, and core probes with outer sets."""
+    roles = "stack(2, 0, probe AND NOT in_core, true, 1, probe AND in_core, NOT in_core)"
+    sides = crowds.selectExpr("* EXCEPT (probe, member, in_core)", f"{roles} (side, probe, member)")
+    return sides.withColumn("group", F.xxhash64("group", "side")).drop("side")
+
+
+def _subregions(regions: DataFrame, cells: DataFrame) -> DataFrame:
+    moved = regions.join(cells.where("array_contains(inhabited, cell)"), ["group", "node"])
+    placed = {"group": F.xxhash64("group", "cell"), "probe": F.col("at_home")}
+    return moved.withColumns(placed).select(regions.columns)
+
+
 def _worthwhile_splits(cells: DataFrame) -> DataFrame:
     """Each `group` whose cells spare enough comparisons, with the cells that are anyone's home."""
-    sizes = cells.groupBy("group", "cell").agg(
-        F.expr("count_if(at_home) AS probes"), F.expr("count(*) AS members")
-    )
-    after = sizes.where("probes > 0").groupBy("group").agg(
-        F.expr("sum(double(probes) * members) AS comparisons"),
-        F.expr("sum(double(probes)) AS probes"),
-        F.expr("collect_list(cell) AS inhabited"),
+    comparisons = F.expr(
+        "double(count_if(at_home)) * count(*)"
+        " - double(count_if(at_home AND in_core)) * count_if(in_core) AS comparisons"
     )
-    before = cells.groupBy("group").agg(F.count_distinct("node").alias("members"))
-    worthwhile = f"comparisons <= {WORTHWHILE_SHARE} * probes * members"
-    return after.join(before, "group").where(worthwhile).select("group", "inhabited")
+    by_cell = cells.groupBy("group", "cell").agg(comparisons, F.bool_or("at_home").alias("used"))
+    by_group = by_cell.where("used").groupBy("group")
+    after = by_group.agg(F.expr("sum(comparisons) remaining"), F.expr("array_agg(cell) inhabited"))
+    members = cells.groupBy("group", "node", "in_core").agg(F.bool_or("at_home").alias("at_home"))
+    both = after.join(members.groupBy("group").agg(comparisons), "group")
+    return both.where(f"remaining < {WORTHWHILE_SHARE} * comparisons").select("group", "inhabited")

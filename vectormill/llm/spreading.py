@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vectormill.batches import BatchStream
+from vectormill.frames import Keep
 from vectormill.llm.arrays import runs
 
 # A table of a few numbers per row is broadcast up to this many rows.
@@ -64,29 +65,29 @@ def map_groups(
 
 
 def group_parts(rows: DataFrame, max_load: int) -> DataFrame:
-    """Into how many parts of about `max_load` each `group` falls, and its `probe` rows alone."""
+    """Into how many parts of about `max_load` each `group`'s `member` and `probe` rows fall."""
     return rows.groupBy("group").agg(
-        F.expr(f"int(ceil(sum(load) / {max_load})) AS parts"),
+        F.expr(f"int(ceil(sum(if(member, load, 0)) / {max_load})) AS parts"),
         F.expr(f"int(ceil(sum(if(probe, load, 0)) / {max_load})) AS probe_parts"),
     )
 
 
-def tiled(rows: DataFrame) -> DataFrame:
-    """Copy rows that carry their `group_parts` into tiles of at most two parts.
+def tiled(rows: DataFrame, max_load: int, keep: Keep) -> DataFrame:
+    """Copy (group, node, load, probe, member) rows into tiles of at most two `group_parts`.
 
-    Every `probe` row meets every row of its group, as a `member`, in exactly one `tile`. Null
-    parts mean that the group is a single tile.
+    Every probe meets every member of its group in exactly one `tile`.
     """
-    sized = rows.fillna(1, ["parts", "probe_parts"]).where("probe_parts > 0")
-    across, down = "int(pmod(xxhash64(node), parts))", "int(pmod(xxhash64(node), probe_parts))"
-    as_member = f"transform(sequence(0, probe_parts - 1), i -> bigint(i) * parts + {across})"
-    as_probe = f"transform(sequence(0, parts - 1), j -> bigint({down}) * parts + j)"
-    places = f"explode(array_union({as_member}, if(probe, {as_probe}, array()))) AS place"
-    return sized.selectExpr("*", places).selectExpr(
-        "* EXCEPT (group, load, probe, parts, probe_parts, place)",
+    parts = keep(group_parts(rows, max_load).where("parts > 0 AND probe_parts > 0"))
+    across, down = "pmod(xxhash64(node), parts)", "pmod(xxhash64(node), probe_parts)"
+    as_member = f"transform(sequence(0L, probe_parts - 1), i -> i * parts + {across})"
+    as_probe = f"transform(sequence(0L, parts - 1), j -> {down} * parts + j)"
+    places = f"array_union(if(member, {as_member}, array()), if(probe, {as_probe}, array()))"
+    sized = rows.join(broadcast_if_small(parts), "group")
+    return sized.selectExpr("*", f"explode({places}) AS place").selectExpr(
+        "* EXCEPT (group, load, probe, member, parts, probe_parts, place)",
         "xxhash64(group, place) AS tile",
         f"probe AND place div parts = {down} AS probe",
-        f"place % parts = {across} AS member",
+        f"member AND place % parts = {across} AS member",
     )
 
 
