@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vectormill.frames import persisted, session_settings, task_count
+from vectormill.frames import persisted, task_count
 
 BatchStream = Iterator[pa.RecordBatch]
 
@@ -44,11 +44,7 @@ class Batches:
         Converting rows to Arrow costs more than an iteration's arithmetic, so it is done once.
         The cache keeps its lineage: partitions lost with an executor are rebuilt.
         """
-        one_at_a_time = {"spark.sql.execution.arrow.maxBytesPerBatch": str(PACKED_BYTES)}
-        with (
-            session_settings(df.sparkSession, one_at_a_time),
-            persisted(df.mapInArrow(_pack, "batch binary")) as table,
-        ):
+        with persisted(df.mapInArrow(_pack, "batch binary")) as table:
             yield cls(table, packed=True)
 
     @cached_property
@@ -114,7 +110,8 @@ def _pack(batches: BatchStream) -> BatchStream:
     for batch in batches:
         sink = pa.BufferOutputStream()
         with pa.ipc.new_stream(sink, batch.schema) as writer:
-            writer.write_batch(batch)
+            rows_per_slice = max(1, PACKED_BYTES * len(batch) // max(1, batch.nbytes))
+            writer.write_table(pa.table(batch), rows_per_slice)
         yield pa.record_batch({"batch": [sink.getvalue().to_pybytes()]})
 
 

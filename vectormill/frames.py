@@ -30,9 +30,10 @@ def task_slots(spark: SparkSession) -> int:
 
 def task_count(df: DataFrame) -> int:
     """How many partitions `df` is planned to have."""
-    # Adaptive execution would run the plan's shuffles just to answer.
-    with session_settings(df.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
-        return df.select("*").rdd.getNumPartitions()
+    plan = df.select("*")._jdf.queryExecution().executedPlan()
+    # An adaptive plan would run its shuffles just to answer, so the plan it starts from is asked.
+    static = plan.executedPlan() if plan.nodeName() == "AdaptiveSparkPlan" else plan
+    return static.execute().getNumPartitions()
 
 
 @contextmanager
