@@ -60,6 +60,11 @@ def test_training_does_not_depend_on_partitioning(spark, training_rows, model):
     assert np.array_equal(again.weights, model.weights)
 
 
+def test_an_unknown_script_is_ambiguous(spark, model):
+    docs = documents(spark, [(1, " ".join(random_words(Random(3), 30, "αβγδεζηθικλμ")))])
+    assert identify_languages(docs, model).first().ambiguous
+
+
 def test_odd_rows(spark, model):
     random = Random(2)
     late = f"{text_in('aa', random, 2000)} {text_in('dd', random, 200_000)}"

@@ -26,7 +26,9 @@ from vectormill.llm.training import Adam, drawn
 UNDETERMINED = "und"
 MAX_LANGUAGES = 256
 MAX_EXAMPLES = 4000
-MIN_SCORE = 0.1
+
+# A text is ambiguous unless its nearest codeword is at most half as far as the next.
+MIN_SCORE = 0.5
 
 # Up to this many languages, every way to part them in two gets a classifier.
 MAX_EXHAUSTIVE = 6
