@@ -19,7 +19,9 @@ DEFAULT_K, DEFAULT_WINDOW = 5, 4
 
 # Thai, Lao, kana and ideographs are written without spaces, so each character counts as a word.
 UNSPACED = r"\x{0E00}-\x{0EFF}\x{3040}-\x{30FF}\x{3400}-\x{9FFF}"
-WORD = rf"[\p{{L}}\p{{N}}\p{{M}}&&[^{UNSPACED}]]++|[{UNSPACED}]"
+
+# Naming the most common letters first spares them the slower tests.
+WORD = rf"[a-z[\p{{L}}\p{{N}}\p{{M}}&&[^{UNSPACED}]]]+|[{UNSPACED}]"
 
 # Appending to an array copies it, so the hash is rolled through stretches of this many positions.
 ROLL_LENGTH = 16
