@@ -10,6 +10,7 @@ from tests.llm.corpora import documents, random_words, stored_rows
 from vectormill.frames import local_table
 from vectormill.llm import queries
 from vectormill.llm.language import LanguageModel, codewords_for, fit_languages, identify_languages
+from vectormill.llm.model_files import read_model, write_model
 
 # Made-up languages, told apart by the letters they favour.
 LETTERS = {"aa": "aeikl", "bb": "aeimn", "cc": "aoukm", "dd": "абвгд"}
@@ -65,6 +66,13 @@ def test_an_unknown_script_is_ambiguous(spark, model):
     assert identify_languages(docs, model).first().ambiguous
 
 
+def test_a_stored_model_predicts_the_same(spark, tmp_path, model):
+    write_model(spark, path := str(tmp_path / "languages.json"), model)
+    stored = read_model(spark, path, LanguageModel)
+    texts = [text_in(lang, Random(4)) for lang in LETTERS]
+    assert list(stored.identify(texts)) == list(model.identify(texts))
+
+
 def test_odd_rows(spark, model):
     random = Random(2)
     late = f"{text_in('aa', random, 2000)} {text_in('dd', random, 200_000)}"
@@ -81,9 +89,9 @@ def test_odd_rows(spark, model):
     assert identify_languages(docs.limit(0), model).count() == 0
 
 
-@pytest.mark.parametrize(("rows", "verdict"), [([], ("und", 0)), ([("abc", "aa")], ("aa", 1))])
-def test_fewer_than_two_languages(spark, rows, verdict):
-    assert list(fit_languages(labelled(spark, rows)).identify(["words"])) == [verdict]
+@pytest.mark.parametrize(("rows", "expected"), [([], ("und", 0)), ([("abc", "aa")], ("aa", 1))])
+def test_fewer_than_two_languages(spark, rows, expected):
+    assert list(fit_languages(labelled(spark, rows)).identify(["words"])) == [expected]
 
 
 def test_query_is_accurate_on_held_out_documents(spark, sample_tables):

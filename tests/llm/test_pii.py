@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tests.llm.corpora import documents, random_words, stored_rows
 from vectormill.frames import local_table
 from vectormill.llm import crf, inputs, queries
+from vectormill.llm.model_files import read_model, write_model
 from vectormill.llm.pii import find_personal_data, redact_personal_data
 from vectormill.llm.pii_examples import labelled_examples, planted_examples
 from vectormill.llm.pii_rules import RULE_KINDS, rule_spans
@@ -65,8 +66,10 @@ def plain_loss(tagger, symbols, tags):
 
 
 @pytest.fixture(scope="module")
-def tagger(spark, sample_tables):
-    return Tagger.fit(planted_examples(inputs.documents(spark, sample_tables)))
+def tagger(spark, sample_tables, tmp_path_factory):
+    path = str(tmp_path_factory.mktemp("models") / "tagger.json")
+    write_model(spark, path, Tagger.fit(planted_examples(inputs.documents(spark, sample_tables))))
+    return read_model(spark, path, Tagger)
 
 
 @settings(max_examples=1000, deadline=None)

@@ -79,7 +79,8 @@ def assemble_conversations(
     A null turn comes first, and equal turns are ordered by their text. Repeated rows are all kept.
     Rows with a null `conv_id` form one conversation.
     """
-    blocked = rendered.selectExpr("*", f"floor(turn / {turns_per_segment}) AS block")
+    own = rendered.select("conv_id", "turn", "text", "loss_spans", "attachments", "n_tokens")
+    blocked = own.selectExpr("*", f"floor(turn / {turns_per_segment}) AS block")
     order = "PARTITION BY conv_id, block ORDER BY turn, text, attachments"
     placed = blocked.selectExpr(
         "*",

@@ -41,7 +41,7 @@ BLANK = ord(" ")
 MAX_EXCERPT = 160
 N_STEPS, ROWS_PER_STEP, RATE, SHRINKAGE = 300, 64, 0.1, 1e-5
 
-VERDICT_SCHEMA = "lang_pred string, score double, ambiguous boolean"
+PREDICTION_SCHEMA = "lang_pred string, score double, ambiguous boolean"
 
 
 @dataclass(frozen=True)
@@ -120,21 +120,21 @@ def fit_languages(
 def identify_languages(
     docs: DataFrame, model: LanguageModel, min_score: float = MIN_SCORE
 ) -> DataFrame:
-    """Add `VERDICT_SCHEMA` to every row, from its whole `text` alone and without a shuffle.
+    """Add `PREDICTION_SCHEMA` to every row, from its whole `text` alone and without a shuffle.
 
     A row is `ambiguous` if its score, from 0 to 1, is below `min_score`. The first language by name
     wins a tie. A text that is null or has no letter is `und` with a score of 0, as is every text if
     the model knows no language. Columns of the same names are replaced.
     """
 
-    @F.arrow_udf(VERDICT_SCHEMA)
-    def verdicts(texts: pa.Array) -> pa.Array:
+    @F.arrow_udf(PREDICTION_SCHEMA)
+    def predict(texts: pa.Array) -> pa.Array:
         identified = model.identify(texts_of(texts))
         found = [(lang, score, score < min_score) for lang, score in identified]
         fields = {"lang_pred": pa.string(), "score": pa.float64(), "ambiguous": pa.bool_()}
         return pa.array(found, pa.struct(fields))
 
-    return with_fields(docs, verdicts("text"))
+    return with_fields(docs, predict("text"))
 
 
 def _training_views(batches: BatchStream) -> BatchStream:

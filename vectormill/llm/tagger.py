@@ -49,7 +49,7 @@ class Tagger:
     Its gates come in the order input, forget, output and candidate.
     """
 
-    kinds: tuple[str, ...]
+    kinds: list[str]
     embedding: np.ndarray
     gates: np.ndarray
     output: np.ndarray
@@ -66,7 +66,7 @@ class Tagger:
         output = random.normal(0, 0.1, (2, n_tags, n_inputs))
         output[:, crf.OUTSIDE, -1] = 0.5
         arrays = (embedding, gates, output, 3 * np.eye(n_tags))
-        return cls(tuple(kinds), *(array.astype(np.float32) for array in arrays))
+        return cls(list(kinds), *(array.astype(np.float32) for array in arrays))
 
     @classmethod
     def fit(
