@@ -98,7 +98,7 @@ def test_training_is_tuned_from_the_command_line(spark, tmp_path, two_groups, ca
     stored = models.read_linear_models(spark, str(tmp_path / "logistic" / "attempt-1" / "model"), 3)
     assert _report(tmp_path, "logistic")["iterations"] == 2
     assert 0 < stored["logistic"].weights.max() < 1e-4
-    assert "reached its iteration limit" in caplog.text and "taking 4 fields" in caplog.text
+    assert "ran out of iterations" in caplog.text and "taking 4 fields" in caplog.text
 
 
 def test_progress_shows_unless_logging_is_configured(monkeypatch, capsys):

@@ -19,7 +19,8 @@ def rows(spark):
 
 
 def _logged_iterations(caplog):
-    return [message.partition(":")[0].split()[-1] for message in caplog.messages]
+    progress = (message for _, level, message in caplog.record_tuples if level == logging.INFO)
+    return [message.partition(":")[0].split()[-1] for message in progress]
 
 
 @pytest.mark.parametrize("method", ["kmeans", "kmedoids"])

@@ -196,7 +196,7 @@ def _move_centers(points: Batches, fit: Clustering, totals: Totals) -> Clusterin
         change = np.linalg.norm(centers.vectors - old.vectors[alive], axis=1).sum()
     log.info("%s iteration %d: change %.6g", fit.settings.method, fit.iterations + 1, change)
     if fit.iterations + 1 >= fit.settings.max_iter and change > fit.settings.tol:
-        log.warning("%s reached its iteration limit before it converged", fit.settings.method)
+        log.warning("%s ran out of iterations before it converged", fit.settings.method)
     iteration = ClusterIteration(len(centers), float(change), float(totals.cost.sum()))
     return replace(fit, centers=centers, history=(*fit.history, iteration))
 

@@ -107,7 +107,7 @@ def advance(labeled: Batches, fit: LogisticFit) -> LogisticFit:
     change, weights = fit.history[-1].change, fit.weights.tolist()
     log.info("logistic iteration %d: change %.6g, weights %s", fit.iterations, change, weights)
     if fit.finished and change > fit.settings.tol:
-        log.warning("logistic reached its iteration limit before it converged; try a lower rate")
+        log.warning("logistic ran out of iterations before it converged; try a lower rate")
     return fit
 
 
