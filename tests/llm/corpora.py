@@ -3,6 +3,7 @@
 import string
 
 import pyarrow.parquet as pq
+from pyspark import TaskContext
 
 from vectormill.frames import local_table
 
@@ -11,6 +12,17 @@ def documents(spark, rows, n_partitions=2):
     return local_table(spark, rows, "doc_id bigint, text string").repartition(n_partitions)
 
 
+def flaky(df):
+    """The same rows, from tasks that die on their first attempt after handing everything on."""
+
+    def die_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("executor lost")
+
+    return df.mapInArrow(die_once, df.schema)
+
+
 def stored_rows(folder, table="documents"):
     return pq.read_table(f"{folder}/{table}.parquet").to_pylist()
 

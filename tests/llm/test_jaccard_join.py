@@ -7,7 +7,14 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.corpora import documents, lowest_connected, random_words, stored_rows, with_replaced
+from tests.llm.corpora import (
+    documents,
+    flaky,
+    lowest_connected,
+    random_words,
+    stored_rows,
+    with_replaced,
+)
 from vectormill.frames import local_table, materialize, session_settings
 from vectormill.llm import metric_regions, queries
 from vectormill.llm.components import connected_components
@@ -71,6 +78,13 @@ def test_oversized_regions_are_split_and_then_tiled(spark):
     assert any("shingles" in df.columns for df in stored)
 
 
+def test_sets_larger_than_a_task_should_hold_are_still_joined(spark):
+    shingles = "sequence(1000 * id, 1000 * id + 8999) AS shingles"
+    giants = spark.range(3).selectExpr("0L AS group", "id AS node", "1L AS copies", shingles)
+    found = metric_regions.join_regions(giants, Fraction(3, 4), materialize, max_load=2000)
+    assert sorted(found.groupBy("node").sum("n_links").collect()) == [(0, 1), (1, 2), (2, 1)]
+
+
 def test_a_tight_crowd_is_counted_without_comparing_its_pairs(spark):
     shingles = "array_append(sequence(-30L, -1L), id) AS shingles"
     crowd = spark.range(100_000).selectExpr("0L AS group", "id AS node", "1L AS copies", shingles)
@@ -87,7 +101,8 @@ def test_result_equals_comparing_all_documents(spark, width, threshold, max_load
     versions += [passage + random_words(random, n) for n in range(0, 60, 2)]
     versions += [random.choices("ab", k=n % 12) for n in range(50)]
     texts = [" ".join(words) for words in random.sample(versions, len(versions))]
-    found = jaccard_join(documents(spark, enumerate(texts)), width, threshold, max_load).collect()
+    docs = flaky(documents(spark, enumerate(texts)))
+    found = jaccard_join(docs, width, threshold, max_load).collect()
     assert sorted(found) == plain_join(texts, width, threshold)
 
 

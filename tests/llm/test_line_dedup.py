@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tests.llm.corpora import documents, lowest_connected, random_words, stored_rows
+from tests.llm.corpora import documents, flaky, lowest_connected, random_words, stored_rows
 from vectormill.frames import local_table, materialize
 from vectormill.llm import queries, simhash
 from vectormill.llm.edit_distance import edit_distance, within_edits
@@ -71,6 +71,16 @@ def test_a_signature_depends_on_its_line_alone_and_moves_little_with_a_typo():
     assert simhash.differing_bits(signatures[1:], signatures[:-1]).min() > 12
 
 
+def test_long_lines_of_the_same_few_words_are_told_apart_quickly():
+    random = Random(4)
+    vocabulary = random_words(random, 10)
+    lines = [" ".join(random.choices(vocabulary, k=50_000)) for _ in range(2)]
+    signatures = simhash.LineSigner().sign("\n".join(lines))[2]
+    assert simhash.differing_bits(signatures[:1], signatures[1:]) > 12
+    periodic = "again and " * 100_000
+    assert within_edits(periodic, with_typos(random, periodic, 5), 1000)
+
+
 @pytest.mark.parametrize("limits", [{}, {"SHUFFLED_CROWD": 3}, {"COMPARED_CROWD": 2}])
 def test_pigeonhole_join_misses_no_close_pair(spark, monkeypatch, limits):
     for name, value in {"COMPARED_BUCKET": 1e-6, **limits}.items():
@@ -95,7 +105,8 @@ def test_result_equals_comparing_all_lines(spark, max_group_load):
     picked = random.choices(originals, [8] + [1] * 11, k=200)
     lines = [with_typos(random, line, random.randrange(4)) for line in picked]
     texts = ["\n".join(lines[at : at + 4]) for at in range(0, len(lines), 4)]
-    found = dedup_lines(documents(spark, enumerate(texts)), 5, 0.99, max_group_load).collect()
+    docs = flaky(documents(spark, enumerate(texts)))
+    found = dedup_lines(docs, 5, 0.99, max_group_load).collect()
     expected = plain_dedup(texts, 5, 0.99)
     assert [row.text for row in sorted(found)] == expected
     assert expected not in (plain_dedup(texts, 5, 0), plain_dedup(texts, 5, 1))

@@ -44,7 +44,10 @@ def _upper_bound(left: str, right: str) -> int:
     left, right = _trimmed(left, right)
     if len(left) >= 2 * ANCHOR_LENGTH:
         for cut in (len(left) // 2, len(left) // 3, len(left) // 4):
-            if (found := right.find(left[cut : cut + ANCHOR_LENGTH], cut // 2)) >= 0:
+            anchor, expected = left[cut : cut + ANCHOR_LENGTH], cut * len(right) // len(left)
+            around = {right.find(anchor, expected), right.rfind(anchor, 0, expected + len(anchor))}
+            if places := sorted(around - {-1}):
+                found = min(places, key=lambda place: abs(place - expected))
                 before = _upper_bound(left[:cut], right[:found])
                 return before + _upper_bound(left[cut:], right[found:])
     return edit_distance(left, right)

@@ -26,7 +26,8 @@ from vectormill.llm.arrays import CharacterTable, gram_hashes, ranges, run_bound
 from vectormill.llm.components import unite
 from vectormill.llm.spreading import broadcast_if_small, map_whole_groups
 
-GRAM = 5
+# A very long line holds most of its language's short grams, and would look like any other.
+GRAM, LONG_GRAM, LONG_LINE = 5, 32, 10_000
 BLANK, NEWLINE = ord(" "), ord("\n")
 
 # How many signatures chance may put in a bucket that is shuffled, and in one that is compared.
@@ -54,7 +55,7 @@ class LineSigner:
     def sign(self, lines: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The number, 64-bit hash and SimHash of each line whose normal form is not empty.
 
-        The features are the distinct character 5-grams. A line that has none is signed by its hash.
+        The features are the distinct character grams. A line that has none is signed by its hash.
         """
         codes = self._normalised(lines)
         ends = np.flatnonzero(codes == NEWLINE)
@@ -64,8 +65,11 @@ class LineSigner:
         forms = (codes[start:end] for start, end in zip(starts.tolist(), ends.tolist()))
         digests = np.fromiter(map(xxhash.xxh3_64_intdigest, forms), np.uint64, len(numbers))
 
-        n_grams = np.maximum(0, ends - starts - GRAM + 1)
-        grams = gram_hashes(codes, GRAM)[ranges(starts, n_grams)] >> (64 - GRAM_BITS)
+        hashes, long = gram_hashes(codes, GRAM), ends - starts > LONG_LINE
+        for start, end in zip(starts[long], ends[long]):
+            hashes[start : end - LONG_GRAM + 1] = gram_hashes(codes[start:end], LONG_GRAM)
+        n_grams = np.maximum(0, ends - starts - np.where(long, LONG_GRAM, GRAM) + 1)
+        grams = hashes[ranges(starts, n_grams)] >> (64 - GRAM_BITS)
         grams |= np.repeat(np.arange(len(numbers), dtype=np.uint64) << GRAM_BITS, n_grams)
         grams.sort()
         grams = grams[run_bounds(grams)[:-1]]
