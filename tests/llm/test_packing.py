@@ -1,6 +1,7 @@
 from collections import Counter, defaultdict
 from random import Random
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -76,6 +77,18 @@ def test_odd_rows(spark, monkeypatch):
         packing.pack_documents(table, {0: 1})
 
 
+def test_a_costly_count_is_evaluated_once(spark):
+    evaluated = spark.sparkContext.accumulator(0)
+
+    @F.arrow_udf("bigint")
+    def costly(ids: pa.Array) -> pa.Array:
+        evaluated.add(len(ids))
+        return ids
+
+    packing.pack_documents(spark.range(10).toDF("doc_id").withColumn("n_tokens", costly("doc_id")))
+    assert evaluated.value == 10
+
+
 def test_sequences_hold_the_planned_tokens(spark):
     tokens = {None: [1, 2, 3], 1: list(range(10, 31)), 2: [40]}
     encoded = local_table(spark, tokens.items(), "doc_id bigint, token_ids array<int>")

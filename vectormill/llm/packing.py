@@ -60,7 +60,8 @@ def pack_documents(
     longest = max(costs)
 
     counted = lengths.selectExpr("bigint(doc_id) AS doc_id", "bigint(n_tokens) AS total")
-    documents = materialize(counted.where("total > 0").groupBy("doc_id", "total").count())
+    # Filtering any earlier would make Catalyst evaluate a costly count twice.
+    documents = materialize(counted.groupBy("doc_id", "total").count()).where("total > 0")
     cut = documents.withColumn("n_pieces", F.expr(f"(total - 1) div {longest} + 1"))
     n_pieces = cut.selectExpr("sum(n_pieces * count)").first()[0] or 1
     n_shards = math.ceil(n_pieces / pieces_per_shard)
