@@ -2,7 +2,9 @@ import json
 import logging
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tests.building import write_lines, written_lines
 from tests.odd_tables import write_table
@@ -101,6 +103,26 @@ def test_training_is_tuned_from_the_command_line(spark, tmp_path, two_groups, ca
     assert "ran out of iterations" in caplog.text and "taking 4 fields" in caplog.text
 
 
+def test_a_split_reads_and_shuffles_its_text_once(spark, tmp_path):
+    lines_read = spark.sparkContext.accumulator(0)
+
+    @F.arrow_udf("string")
+    def counted(ids: pa.Array) -> pa.Array:
+        lines_read.add(len(ids))
+        return ids.cast(pa.string())
+
+    places = spark.range(50).selectExpr("id", "'a.csv' AS file_path", "id AS line_no")
+    split = run_split(places.withColumn("line", counted("id")), str(tmp_path / "out"))
+    assert len(split.collect()) == lines_read.value == 50
+
+
+def test_a_split_keeps_bytes_that_are_not_valid_text(spark, tmp_path):
+    (tmp_path / "raw.csv").write_bytes(b"caf\xe9,1\n")
+    cli.main(["split", str(tmp_path / "raw.csv"), str(tmp_path / "out")])
+    [part] = (tmp_path / "out" / "test").glob("part-*")
+    assert part.read_bytes() == b"caf\xe9,1\n"
+
+
 def test_progress_shows_unless_logging_is_configured(monkeypatch, capsys):
     logging.getLogger("vectormill.plans").info("handled by the application")
     monkeypatch.setattr(logging.getLogger(), "handlers", [])

@@ -14,6 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from vectormill import storage
+from vectormill.functions.literals import quoted
 
 Keep = Callable[[DataFrame], DataFrame]
 
@@ -77,11 +78,18 @@ def computed_once(df: DataFrame, expression: str, name: str) -> DataFrame:
 def with_fixed_splits(df: DataFrame) -> DataFrame:
     """`df` as it is planned now: every later scan or retry gets the very same partitions.
 
-    Otherwise Spark splits files anew for each action, by the settings and cores of that moment.
-    Nothing is stored, and the rows stay inside the JVM.
+    Otherwise Spark shuffles again for each action, and splits files anew by the settings and cores
+    of that moment. Nothing is stored, and the rows stay inside the JVM.
     """
-    spark, planned = df.sparkSession, df._jdf
-    return DataFrame(spark._jsparkSession.createDataFrame(planned.rdd(), planned.schema()), spark)
+    spark, texts = df.sparkSession, [name for name, kind in df.dtypes if kind == "string"]
+
+    def with_texts_as(kind: str, rows: DataFrame) -> DataFrame:
+        return rows.withColumns({name: F.col(quoted(name)).cast(kind) for name in texts})
+
+    # Texts pass as bytes, which spares decoding them and keeps any that are not valid UTF-8.
+    planned = with_texts_as("binary", df)._jdf
+    fixed = spark._jsparkSession.createDataFrame(planned.rdd(), planned.schema())
+    return with_texts_as("string", DataFrame(fixed, spark))
 
 
 def store(df: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:

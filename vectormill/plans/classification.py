@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vectormill import storage
-from vectormill.frames import materialize, persisted
+from vectormill.frames import with_fixed_splits
 from vectormill.functions.draws import DEFAULT_SEED
 from vectormill.operators.bayes import BayesClassifier, bin_counts
 from vectormill.operators.bin_scores import BinGrid
@@ -63,21 +63,16 @@ def split_lines(lines: DataFrame, every: int = HOLDOUT_EVERY) -> DataFrame:
     return positioned.withColumn("folder", holdout_side(every, "line_pos"))
 
 
-def run_split(lines: DataFrame, output: str, every: int = HOLDOUT_EVERY) -> None:
+def run_split(lines: DataFrame, output: str, every: int = HOLDOUT_EVERY) -> DataFrame:
     """Write `split_lines` unchanged to `train` and `test` in the new folder `output`.
 
     Read in the order of their names, each side's files hold its lines in their original order.
+    The files and the returned rows come from the same single shuffle.
     """
     storage.require_absent(lines.sparkSession, output)
-    write_sides(split_lines(lines, every), output, "line_pos")
-
-
-def run_recorded_split(lines: DataFrame, output: str, every: int = HOLDOUT_EVERY) -> DataFrame:
-    """`run_split`, also giving the table of `split_lines`. Both come from one shuffle and sort."""
-    storage.require_absent(lines.sparkSession, output)
-    with persisted(split_lines(lines, every)) as split:
-        write_sides(split, output, "line_pos")
-        return materialize(split)
+    split = with_fixed_splits(split_lines(lines, every).select("id", "line_pos", "folder", "line"))
+    write_sides(split, output, "line_pos")
+    return split
 
 
 def run_cleaning(lines: DataFrame, dim: int, output: str) -> LineCounts:

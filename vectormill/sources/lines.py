@@ -72,7 +72,7 @@ def _numbered_text(spark: SparkSession, path: str) -> DataFrame:
     One light pass counts every block's lines, and later scans add the resulting offsets.
     """
     text = spark.read.text(path, recursiveFileLookup=True).selectExpr(
-        "_metadata.file_path", "_metadata.file_block_start AS start", "binary(value) AS line"
+        "_metadata.file_path", "_metadata.file_block_start AS start", "value AS line"
     )
     scanned = with_fixed_splits(text).withColumn("serial", F.monotonically_increasing_id())
     blocks = scanned.groupBy("file_path", "start")
@@ -84,5 +84,5 @@ def _numbered_text(spark: SparkSession, path: str) -> DataFrame:
     )
     placed = scanned.withColumn("block", F.xxhash64("file_path", "start"))
     return lookup_join(placed, offsets, ["block"], len(offsets.columns), "serial").selectExpr(
-        "serial + to_id AS id", "file_path", "serial + to_line_no AS line_no", "string(line) line"
+        "serial + to_id AS id", "file_path", "serial + to_line_no AS line_no", "line"
     )
