@@ -177,8 +177,9 @@ def encode(
 ) -> DataFrame:
     """Replace a text column by its token ids, row by row and without a shuffle.
 
-    A null or empty text has no tokens. Nothing is added, cut or padded, and a special token's
-    string in a text becomes that token. A column that is already called `name` is replaced.
+    A null or empty text has no tokens. Nothing is added, cut or padded, however long the text, and
+    a special token's string in it becomes that token. Of equal merges the leftmost comes first.
+    Every row gives one row, repeated or not. A column that is already called `name` is replaced.
     """
 
     def convert(texts: pa.Array) -> Iterator[pa.Array]:

@@ -77,7 +77,7 @@ def assemble_conversations(
     of `segment`. Offsets count within a row's own text.
 
     A null turn comes first, and equal turns are ordered by their text. Repeated rows are all kept.
-    Rows with a null `conv_id` form one conversation.
+    Rows with a null `conv_id` form one conversation. An empty table gives an empty result.
     """
     own = rendered.select("conv_id", "turn", "text", "loss_spans", "attachments", "n_tokens")
     blocked = own.selectExpr("*", f"floor(turn / {turns_per_segment}) AS block")

@@ -124,7 +124,8 @@ def identify_languages(
 
     A row is `ambiguous` if its score, from 0 to 1, is below `min_score`. The first language by name
     wins a tie. A text that is null or has no letter is `und` with a score of 0, as is every text if
-    the model knows no language. Columns of the same names are replaced.
+    the model knows no language. Columns of the same names are replaced. Repeated rows all stay,
+    and an empty table stays empty.
     """
 
     @F.arrow_udf(PREDICTION_SCHEMA)

@@ -25,6 +25,7 @@ def find_personal_data(docs: DataFrame, tagger: Tagger) -> DataFrame:
     Every span of `rule_spans` is listed. The tagger adds those that no rule's span covers or
     overlaps with the same kind. Spans are ordered by kind, the rules' kinds first, and then by
     start. A null or empty text has none, and a column already called `spans` is replaced.
+    Repeated rows all stay, and an empty table stays empty.
     """
 
     @F.arrow_udf(SPANS_SCHEMA)

@@ -81,8 +81,9 @@ def winnow(hashes: Column, window: int = DEFAULT_WINDOW) -> Column:
 
 
 def fingerprint(text: Column | str, k: int = DEFAULT_K, window: int = DEFAULT_WINDOW) -> Column:
-    """A whole text's (hash, position) pairs, by position. It is empty if the text is null or has
-    no word. Equal texts have equal fingerprints.
+    """A whole text's (hash, position) pairs, by position.
+
+    It is empty if the text is null or has no word. Equal texts have equal fingerprints.
     """
     if not 1 <= k < 64 or window < 1:
         raise ValueError("k must be from 1 to 63, and the window positive")
@@ -92,7 +93,10 @@ def fingerprint(text: Column | str, k: int = DEFAULT_K, window: int = DEFAULT_WI
 def with_fingerprint(
     docs: DataFrame, k: int = DEFAULT_K, window: int = DEFAULT_WINDOW, name: str = "fingerprint"
 ) -> DataFrame:
-    """Add the `fingerprint` of `text` to every row, replacing a column of that name. No shuffle."""
+    """Add the `fingerprint` of `text` to every row, replacing a column of that name.
+
+    Nothing is shuffled. Repeated rows all stay, and an empty table stays empty.
+    """
     return docs.withColumn(name, fingerprint("text", k, window))
 
 
