@@ -5,8 +5,8 @@ holds one shard and one block of queries. Every block visits every shard.
 
 Rows take no part if their id is null, or their vector is null, empty, zero, or holds a null or
 non-finite value. Repeated rows count once, and an id with several vectors counts with its best
-score. Only vectors of the same length are compared. Other columns are ignored, and an empty index or
-set of queries gives an empty result.
+score. Only vectors of the same length are compared. Other columns are ignored, and an empty index
+or set of queries gives an empty result.
 """
 
 from __future__ import annotations
