@@ -42,13 +42,14 @@ def redact_personal_data(docs: DataFrame, tagger: Tagger) -> DataFrame:
     Spans that overlap become one mark, named after the first. A null text stays null.
     """
 
-    @F.arrow_udf("text string")
+    @F.arrow_udf("string")
     def redact(texts: pa.Array) -> pa.Array:
+        """Null where nothing is found, so that most texts need not be sent back."""
         pairs = zip(texts, _all_spans(texts, tagger), strict=True)
-        redacted = (text.as_py() and _redacted(text.as_py(), spans) for text, spans in pairs)
-        return pa.StructArray.from_arrays([pa.array(redacted, pa.string())], ["text"])
+        redacted = (_redacted(text.as_py(), spans) if spans else None for text, spans in pairs)
+        return pa.array(redacted, pa.string())
 
-    return with_fields(docs, redact("text"))
+    return with_fields(docs, F.struct(F.coalesce(redact("text"), "text").alias("text")))
 
 
 def _all_spans(texts: pa.Array, tagger: Tagger) -> Iterator[list[tuple[str, int, int, bool]]]:
