@@ -33,8 +33,7 @@ def document_counts(docs: DataFrame, tokenizers: Mapping[str, Column]) -> DataFr
         for version, count in tokenizers.items()
     ]
     n_chars = F.expr("bigint(coalesce(length(text), 0)) AS n_chars")
-    counted = docs.select("doc_id", "source", "lang", n_chars, F.array(*counts).alias("counts"))
-    return counted.selectExpr("* EXCEPT (counts)", "inline(counts)")
+    return docs.select("doc_id", "source", "lang", n_chars, F.inline(F.array(*counts)))
 
 
 def inserts(counts: DataFrame) -> DataFrame:
