@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpora import documents, flaky, lowest_connected, random_words, stored_rows
 from vectormill.frames import local_table, materialize
-from vectormill.llm import queries, simhash
-from vectormill.llm.edit_distance import edit_distance, within_edits
+from vectormill.llm import edit_join, queries, simhash
+from vectormill.llm.edit_distance import edit_distance, edit_distances, within_edits
 from vectormill.llm.line_dedup import dedup_lines
 
 
@@ -25,17 +25,22 @@ def plain_distance(left, right):
     return row[-1]
 
 
-def plain_dedup(texts, max_bits, min_similarity):
-    """Compare every line with every other."""
-    signer, lines = simhash.LineSigner(), "\n".join(texts)
-    forms, (numbers, _, signatures) = signer.normal_forms(lines), signer.sign(lines)
-    close = np.triu(simhash.differing_bits(signatures[:, None], signatures) <= max_bits, 1)
+def plain_roots(forms, min_similarity):
+    """Compare every line with every other, by edit similarity alone."""
+    letters = sorted(set("".join(forms)))
+    counts = np.array([[form.count(letter) for letter in letters] for form in forms])
+    lengths, links = counts.sum(axis=1), []
+    for a in np.flatnonzero(lengths):
+        allowed = (1 - min_similarity + 1e-9) * np.maximum(lengths[:a], lengths[a])
+        unmatched = np.maximum(lengths[:a], lengths[a]) - np.minimum(counts[:a], counts[a]).sum(1)
+        others = np.flatnonzero((unmatched <= allowed) & (lengths[:a] > 0))
+        links += [(a, b) for b in others if edit_distance(forms[a], forms[b]) <= allowed[b]]
+    return lowest_connected(len(forms), links)
 
-    def similar(left, right):
-        return 1 - edit_distance(left, right) / max(len(left), len(right)) >= min_similarity - 1e-9
 
-    links = [(a, b) for a, b in numbers[np.argwhere(close)] if similar(forms[a], forms[b])]
-    stays = (at == first for at, first in enumerate(lowest_connected(len(forms), links)))
+def plain_dedup(texts, min_similarity):
+    forms = simhash.LineSigner().normal_forms("\n".join(texts))
+    stays = (at == first for at, first in enumerate(plain_roots(forms, min_similarity)))
     return ["\n".join(line for line in text.split("\n") if next(stays)) for text in texts]
 
 
@@ -107,9 +112,47 @@ def test_result_equals_comparing_all_lines(spark, max_group_load):
     texts = ["\n".join(lines[at : at + 4]) for at in range(0, len(lines), 4)]
     docs = flaky(documents(spark, enumerate(texts)))
     found = dedup_lines(docs, 5, 0.99, max_group_load).collect()
-    expected = plain_dedup(texts, 5, 0.99)
+    expected = plain_dedup(texts, 0.99)
     assert [row.text for row in sorted(found)] == expected
-    assert expected not in (plain_dedup(texts, 5, 0), plain_dedup(texts, 5, 1))
+    assert expected not in (plain_dedup(texts, 0), plain_dedup(texts, 1))
+
+
+@settings(deadline=None)
+@given(st.text("ab\né", max_size=40), st.lists(st.text("ab\né", max_size=40), min_size=1))
+def test_many_edit_distances_at_once(text, others):
+    assert edit_distances(text, others).tolist() == [plain_distance(text, o) for o in others]
+
+
+@pytest.mark.parametrize("min_similarity", [0, 0.5, 0.8, 0.9, 1])
+def test_edit_join_misses_no_similar_pair(monkeypatch, min_similarity):
+    monkeypatch.setattr(edit_join, "PROBE_BLOCK", 30)
+    monkeypatch.setattr(edit_join, "MEMBER_BLOCK", 48)
+    # Made-up lines, each with a copy that is corrupted by typos or shifted sideways.
+    random = Random(5)
+    lines = [" ".join(random_words(random, 1 + n % 30, "abcdé")) + " z" for n in range(120)]
+    copies = [with_typos(random, line, len(line) // random.randint(5, 12)) for line in lines[:60]]
+    copies += [line[len(line) // 10 :] + "x" * (len(line) // 10) for line in lines[60:90]]
+    copies += ["x" * (len(line) // 4) + line for line in lines[90:]]
+    forms, everyone = lines + copies, np.ones(240, bool)
+    expected = plain_roots(forms, min_similarity)
+    for sizes in edit_join.GRAM_SIZES.values():
+        monkeypatch.setattr(edit_join, "GRAM_SIZES", {0: sizes})
+        roots = edit_join.link_similar(forms, np.arange(240), everyone, everyone, min_similarity)
+        assert roots.tolist() == expected
+
+
+@pytest.mark.parametrize("max_group_load", [2_000_000, 200])
+def test_copies_go_down_to_the_stated_similarity_and_no_further(spark, max_group_load):
+    # Made-up lines. Each copy has every fifth character corrupted, or one more than that.
+    random, texts, expected = Random(6), [], []
+    for length in [5, 10, 25, 60, 65, 80, 200, 500, 1500] * 2:
+        for too_far in (False, True):
+            line = "".join(random_words(random, length))[:length]
+            copy = "".join("0" if at % 5 == 2 else letter for at, letter in enumerate(line))
+            texts.append(f"{line}\n1{copy[1:]}" if too_far else f"{line}\n{copy}")
+            expected.append(texts[-1] if too_far else line)
+    found = dedup_lines(documents(spark, enumerate(texts)), max_group_load=max_group_load)
+    assert [row.text for row in sorted(found.collect())] == expected
 
 
 def test_odd_rows(spark):
@@ -128,4 +171,4 @@ def test_odd_rows(spark):
 def test_query_equals_comparing_all_lines(spark, sample_tables):
     docs = sorted(stored_rows(sample_tables), key=lambda doc: doc["doc_id"])
     found = sorted(queries.fuzzy_line_dedup(spark, sample_tables).collect())
-    assert [row.text for row in found] == plain_dedup([doc["text"] for doc in docs], 5, 0.8)
+    assert [row.text for row in found] == plain_dedup([doc["text"] for doc in docs], 0.8)

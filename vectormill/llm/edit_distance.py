@@ -2,8 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from os.path import commonprefix
 
+import numpy as np
+
+from vectormill.llm.arrays import code_points
+
 ANCHOR_LENGTH = 16
 
 
@@ -25,6 +30,38 @@ def edit_distance(left: str, right: str) -> int:
     return len(right) + rising.bit_count() - falling.bit_count()
 
 
+def edit_distances(text: str, others: Sequence[str]) -> np.ndarray:
+    """`edit_distance` to many strings, which share one integer with a spare bit after each."""
+    codes = code_points("\n".join(others) + "\n")
+    bounds = np.cumsum([0, *(len(other) + 1 for other in others)])
+
+    def packed(bits: np.ndarray) -> int:
+        return int.from_bytes(np.packbits(bits, bitorder="little").tobytes(), "little")
+
+    def counted(number: int) -> np.ndarray:
+        octets = np.frombuffer(number.to_bytes(len(codes) // 8 + 1, "little"), np.uint8)
+        bits = np.unpackbits(octets, bitorder="little")
+        return np.add.reduceat(bits, bounds[:-1], dtype=np.int64)
+
+    spare = np.zeros(len(codes), bool)
+    spare[bounds[1:] - 1] = True
+    whole, firsts = packed(~spare), packed(np.roll(spare, 1))
+    places = {character: packed(codes == ord(character)) & whole for character in set(text)}
+    rising, falling = whole, 0
+    for character in text:
+        equal = places[character] | falling
+        diagonal = (((equal & rising) + rising) ^ rising) | equal
+        grown = (falling | (whole ^ (diagonal | rising))) << 1 | firsts
+        shrunk = (rising & diagonal) << 1
+        rising, falling = (shrunk | (whole ^ (diagonal | grown))) & whole, grown & diagonal & whole
+    return len(text) + counted(rising) - counted(falling)
+
+
+def allowed_edits(longer_length: int, min_similarity: float) -> int:
+    """The most edits that leave `1 - edits / longer_length` at `min_similarity` or above."""
+    return int(round((1 - min_similarity) * longer_length, 6))
+
+
 def within_edits(left: str, right: str, allowed: int) -> bool:
     """Exactly whether the distance is at most `allowed`. Cheap bounds settle most cases."""
     if abs(len(left) - len(right)) > allowed:

@@ -1,7 +1,10 @@
 """Removal of lines that repeat, exactly or nearly, anywhere in a corpus.
 
 Only hashes travel at first. Equal lines become one node, a pigeonhole join groups the nodes with
-close SimHashes, and just those have their text fetched to verify their edit similarity.
+close SimHashes, and those have their text fetched to verify their edit similarity. That connects
+crowds of close copies cheaply. No SimHash radius covers an edit similarity, though, so an exact
+join of all lines of comparable length adds the remaining links. Its tasks are bounded, but its
+total work grows with the square of the number of distinct lines.
 """
 
 from __future__ import annotations
@@ -16,15 +19,17 @@ from pyspark.sql import functions as F
 
 from vectormill.batches import BatchStream
 from vectormill.frames import Keep, materialize, scratch_tables
-from vectormill.llm.arrays import runs, text_runs, texts_of
+from vectormill.llm.arrays import ranges, runs, text_runs, texts_of
 from vectormill.llm.components import connected_components
 from vectormill.llm.documents import ROW_KEY, keyed, row_key
-from vectormill.llm.edit_distance import within_edits
+from vectormill.llm.edit_distance import allowed_edits, within_edits
+from vectormill.llm.edit_join import link_similar
 from vectormill.llm.simhash import LineSigner, close_groups, differing_bits
 from vectormill.llm.spreading import (
     broadcast_if_small,
     group_parts,
     join_summary,
+    map_groups,
     map_whole_groups,
     tiled,
 )
@@ -35,8 +40,13 @@ DEFAULT_MAX_BITS, DEFAULT_SIMILARITY = 5, 0.8
 ROW_LOAD = 1000
 MAX_GROUP_LOAD = 2_000_000
 
+# The exact join compares lines in bulk, so its rows weigh less and its parts hold more.
+BULK_ROW_LOAD, BULK_LOAD_FACTOR = 100, 8
+LENGTH_CLASS_RATIO = 1.25
+
 OCCURRENCE = [*ROW_KEY, "line_no"]
 OCCURRENCES_SCHEMA = "place bigint, text_hash bigint, line_no int, digest bigint, signature bigint"
+FORMS_SCHEMA = "place bigint, text_hash bigint, line_no int, form string"
 
 
 def dedup_lines(
@@ -47,9 +57,10 @@ def dedup_lines(
 ) -> DataFrame:
     """Every (doc_id, text) row with its repeated lines removed, and their number as `n_removed`.
 
-    Lines end at a line feed. Two link if the SimHashes of their normal forms differ in at most
-    `max_bits` bits, and `1 - edit distance / longer length` is at least `min_similarity`. Of each
-    connected group the first occurrence stays as it was written, by id and then line number.
+    Lines end at a line feed. Two link if `1 - edit distance / longer length` of their normal forms
+    is at least `min_similarity`. Of each connected group the first occurrence stays as it was
+    written, by id and then line number. `max_bits` is the SimHash radius of the first pass, and
+    has no effect on the result.
 
     Lines without a letter or digit always stay. A null text stays null, and a text that loses all
     its lines becomes empty. A null id comes last. Rows that repeat both id and text count as one
@@ -67,7 +78,10 @@ def dedup_lines(
         lines = keep(distinct.drop("digest").withColumn("node", F.monotonically_increasing_id()))
         suspects = keep(_suspects(texts, lines, max_bits, keep))
         verify = partial(_verified_links, max_bits=max_bits, min_similarity=min_similarity)
-        followers = _followers(lines, _connect(suspects, verify, max_group_load, keep))
+        roots = _connect(suspects, verify, max_group_load, keep)
+        forms = keep(_distinct_forms(texts, lines, roots))
+        links = _remaining_links(forms, min_similarity, BULK_LOAD_FACTOR * max_group_load, keep)
+        followers = _followers(lines, connected_components(links.union(roots), keep))
         later = occurrences.join(lines.select("first.*"), OCCURRENCE, "left_anti")
         removed = later.select(OCCURRENCE).union(followers).groupBy(*ROW_KEY)
         removed = materialize(removed.agg(F.collect_set("line_no").alias("removed")))
@@ -161,8 +175,56 @@ def _verified_links(tiles: DataFrame, max_bits: int, min_similarity: float) -> D
 
 
 def _similar(left: str, right: str, min_similarity: float) -> bool:
-    allowed = round((1 - min_similarity) * max(len(left), len(right)), 6)
-    return within_edits(left, right, int(allowed))
+    return within_edits(left, right, allowed_edits(max(len(left), len(right)), min_similarity))
+
+
+def _normalise_lines(batches: BatchStream) -> BatchStream:
+    signer = LineSigner()
+    for batch in batches:
+        keys = batch.select(ROW_KEY)
+        for run in text_runs(texts_of(batch["text"])):
+            counts = np.array([text.count("\n") + 1 for text in run])
+            rows = np.repeat(np.arange(len(run)), counts)
+            forms = {
+                "line_no": ranges(np.zeros_like(counts), counts).astype(np.int32),
+                "form": signer.normal_forms("\n".join(run)),
+            }
+            yield pa.record_batch({name: keys[name].take(rows) for name in ROW_KEY} | forms)
+            keys = keys[len(run) :]
+
+
+def _distinct_forms(texts: DataFrame, lines: DataFrame, roots: DataFrame) -> DataFrame:
+    """Every node with its root so far, its normal form and the length of that."""
+    nodes = lines.join(broadcast_if_small(roots), "node", "left")
+    nodes = nodes.selectExpr("first.*", "node", "coalesce(root, node) AS root")
+    forms = texts.mapInArrow(_normalise_lines, FORMS_SCHEMA).join(nodes, OCCURRENCE).distinct()
+    return forms.selectExpr("node", "root", "form", "length(form) AS length")
+
+
+def _remaining_links(
+    forms: DataFrame, min_similarity: float, max_load: int, keep: Keep
+) -> DataFrame:
+    """(node, root) links that connect the `root`s of all similar lines.
+
+    A line probes its own class of lengths, and is a member of each that may hold a longer partner.
+    """
+
+    def length_class(length: str) -> str:
+        return f"floor(log({LENGTH_CLASS_RATIO}, {length}))"
+
+    def link(tile: pa.Table) -> pa.RecordBatch:
+        before, probes, members = (tile[name].to_numpy() for name in ("root", "probe", "member"))
+        after = link_similar(tile["form"].to_pylist(), before, probes, members, min_similarity)
+        return pa.record_batch({"node": before[after != before], "root": after[after != before]})
+
+    # No string is 2**31 times as long as another.
+    stretch = 1 / max(min_similarity, 2**-31)
+    own, last = length_class("length"), length_class(f"(length + 1) * {stretch}D")
+    classed = forms.selectExpr("*", f"explode(sequence({own}, {last})) AS group")
+    marks = f"length + {BULK_ROW_LOAD} AS load", f"group = {own} AS probe", "true AS member"
+    tiles = tiled(classed.selectExpr("*", *marks), max_load, keep)
+    rows = tiles.select("tile", "root", "form", "probe", "member")
+    return map_groups(rows, F.col("tile"), link, "node bigint, root bigint")
 
 
 def _followers(lines: DataFrame, roots: DataFrame) -> DataFrame:
