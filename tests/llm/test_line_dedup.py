@@ -155,6 +155,19 @@ def test_copies_go_down_to_the_stated_similarity_and_no_further(spark, max_group
     assert [row.text for row in sorted(found.collect())] == expected
 
 
+def test_near_copies_of_long_lines_go_whatever_their_signatures(spark):
+    # Made-up lines: a pair on both sides of 10,000 characters, and copies corrupted by 1% and 20%.
+    random = Random(7)
+    edge, *long = ("".join(random_words(random, n))[:n] for n in (10_000, 12_000, 12_000))
+    texts = [f"{edge}\n{edge}s"]
+    for line, step in zip(long, (100, 5), strict=True):
+        copy = "".join(letter if at % step else "0" for at, letter in enumerate(line))
+        texts.append(f"{line}\n{copy}")
+    found = sorted(dedup_lines(documents(spark, enumerate(texts))).collect())
+    assert [row.n_removed for row in found] == [1, 1, 1]
+    assert [row.text for row in found] == [edge, *long]
+
+
 def test_odd_rows(spark):
     random = Random(3)
     long, twice = " ".join(random_words(random, 60_000)), (4, "Own line\nHELLO, world")

@@ -27,6 +27,7 @@ from vectormill.llm.components import unite
 from vectormill.llm.spreading import broadcast_if_small, map_whole_groups
 
 # A very long line holds most of its language's short grams, and would look like any other.
+# Signatures on the two sides of LONG_LINE are unrelated, so a distant one rules no pair out.
 GRAM, LONG_GRAM, LONG_LINE = 5, 32, 10_000
 BLANK, NEWLINE = ord(" "), ord("\n")
 
