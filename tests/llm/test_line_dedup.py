@@ -13,6 +13,7 @@ from tests.llm.corpora import documents, flaky, lowest_connected, random_words,
 from vectormill.frames import local_table, materialize
 from vectormill.llm import edit_join, queries, simhash
 from vectormill.llm.edit_distance import edit_distance, edit_distances, within_edits
+from vectormill.llm.letter_mix import LetterMix
 from vectormill.llm.line_dedup import dedup_lines
 
 
@@ -141,6 +142,34 @@ def test_edit_join_misses_no_similar_pair(monkeypatch, min_similarity):
         assert roots.tolist() == expected
 
 
+def test_edit_join_verifies_only_lines_that_have_a_candidate(monkeypatch):
+    # Made-up lines in two made-up alphabets. Ten have a copy that is corrupted by typos.
+    random, verified, verify = Random(8), [], edit_join._verify
+    monkeypatch.setattr(edit_join, "_verify", lambda *args: verified.append(verify(*args)))
+    alphabets = ["abcdefghijklm", "nopqrstuvwxyz"] * 300
+    forms = [" ".join(random_words(random, 20, letters)) for letters in alphabets]
+    forms += [with_typos(random, line, 8) for line in forms[:10]]
+    everyone = np.ones(610, bool)
+    roots = edit_join.link_similar(forms, np.arange(610), everyone, everyone, 0.8)
+    assert roots.tolist() == [*range(600), *range(10)]
+    assert len(verified) == 10
+
+
+@settings(deadline=None)
+@given(st.lists(st.text("abcé ", max_size=12), min_size=2, max_size=20))
+def test_letters_never_overstate_a_distance(texts):
+    letters, rows = LetterMix(np.array(texts, object)), np.arange(len(texts))
+    nearest = [min(edit_distance(text, other) for other in texts[1::3]) for text in texts]
+    assert (letters.least_edits(rows, rows[1::3]) <= nearest).all()
+
+
+def test_letters_rule_out_another_alphabet():
+    # Made-up lines in two made-up alphabets.
+    random, alphabets = Random(9), ["abcdef"] * 50 + ["uvwxyz"] * 50
+    texts = np.array(["".join(random.choices(letters, k=100)) for letters in alphabets], object)
+    assert LetterMix(texts).least_edits(np.arange(50), np.arange(50, 100)).tolist() == [100] * 50
+
+
 @pytest.mark.parametrize("max_group_load", [2_000_000, 200])
 def test_copies_go_down_to_the_stated_similarity_and_no_further(spark, max_group_load):
     # Made-up lines. Each copy has every fifth character corrupted, or one more than that.
