@@ -4,8 +4,9 @@ from itertools import product
 from pathlib import Path
 
 import pyarrow as pa
+import pytest
 
-from vectormill.frames import scratch_tables
+from vectormill.frames import scratch_tables, session_settings
 from vectormill.llm import spreading
 
 
@@ -43,3 +44,20 @@ def test_waves_stay_small_and_every_probe_meets_every_member_once(spark, monkeyp
     assert met == Counter(100 * p + m for p, m in wanted if p // 80 == m // 80)
     sizes = [sum(tile.n for tile in wave) for wave in waves]
     assert max(sizes) < 2 * 90 < sum(sizes) / 2
+
+
+@pytest.mark.parametrize(("n_words", "most_shuffled"), [(100, 200), (1, 3000)])
+def test_few_unwanted_rows_are_shuffled_and_no_wanted_one_is_lost(
+    spark, monkeypatch, n_words, most_shuffled
+):
+    monkeypatch.setattr(spreading, "MAX_BROADCAST_ROWS", 10)
+    monkeypatch.setattr(spreading, "FILTER_WORDS", n_words)
+    rows = spark.range(3000).selectExpr("nullif(id div 2, 0) AS key", "id")
+    wanted = spark.range(50).selectExpr("nullif(30 * id, 0) AS key")
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        joined = spreading.join_wanted(rows, wanted, ["key"], 50)
+        assert sorted(joined.collect()) == [(n // 2, n) for n in range(2, 3000) if n % 60 < 2]
+    plan = joined._jdf.queryExecution().executedPlan().executedPlan().plan()
+    stages = spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava(plan.collectLeaves())
+    shuffled = [int(str(stage.getRuntimeStatistics().rowCount().get())) for stage in stages]
+    assert 98 <= max(shuffled) <= most_shuffled
