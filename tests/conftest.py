@@ -46,3 +46,12 @@ def odd_tables(tmp_path_factory):
 @pytest.fixture(params=["sample_tables", "odd_tables"])
 def tables(request):
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def python_scans(spark, monkeypatch):
+    """A list that gains a table whenever its rows are handed to Python as Arrow batches."""
+    frame, scans = type(spark.range(0)), []
+    scan = frame.mapInArrow
+    monkeypatch.setattr(frame, "mapInArrow", lambda df, *args: scans.append(df) or scan(df, *args))
+    return scans

@@ -133,3 +133,23 @@ def test_a_stored_model_scores_again_or_fails_clearly(spark, tmp_path):
         read_linear_models(spark, path, 2, ["yours"])
     with pytest.raises(ValueError, match="exactly 3 weights"):
         read_linear_models(spark, path, 3, ["mine"])
+
+
+@pytest.mark.parametrize("dim", [1, 32, 33])
+def test_only_long_vectors_are_handed_to_python_for_training(spark, python_scans, dim):
+    random, weights = np.random.default_rng(5), np.zeros(dim)
+    points, labels = random.normal(size=(60, dim)), random.integers(-1, 3, size=60)
+    for _ in range(3):
+        weights = 1.5 * weights + 0.01 * (labels - 1 / (1 + np.exp(-points @ weights))) @ points
+    rows = labeled(spark, zip(labels.tolist(), points.tolist()))
+    fit = logistic_fit(rows, dim, AscentSettings(rate=0.01, growth=0.5, tol=0, max_iter=3))
+    assert fit.weights == pytest.approx(weights, abs=1e-12)
+    assert bool(python_scans) == (dim > 32)
+
+
+@pytest.mark.parametrize(
+    "row", [(None, [1, 2]), (1, None), (1, [1]), (1, [1, 2, 3]), (1, [1, None]), (1, [1, math.nan])]
+)
+def test_training_refuses_a_broken_row(spark, row):
+    with pytest.raises(Exception, match="must have " + ("exactly 2" if row[0] else "a label")):
+        logistic_fit(labeled(spark, [*AXES, row]), 2)

@@ -8,8 +8,8 @@ iterations exist in total; it suits short maintenance windows.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import asdict
 from functools import partial
 
@@ -78,7 +78,8 @@ def resume_logistic(
     """Train on valid (label, features) rows, and write `folder/model` once finished."""
     spark = labeled.sparkSession
     journal = Journal(spark, f"{folder}/state")
-    with _fingerprinted(labeled, "label", "features") as (batches, fingerprint):
+    cache = partial(logistic.cached_for_ascent, dim=dim)
+    with _fingerprinted(labeled, "label", "features", cache=cache) as (batches, fingerprint):
         storage.pin_settings(spark, folder, **asdict(settings), dim=dim, input=fingerprint)
         fit = LogisticFit(dim, settings)
         if saved := journal.latest:
@@ -97,7 +98,11 @@ def resume_logistic(
 
 
 @contextmanager
-def _fingerprinted(df: DataFrame, *columns: str) -> Iterator[tuple[Batches, str]]:
+def _fingerprinted(
+    df: DataFrame,
+    *columns: str,
+    cache: Callable[[DataFrame], AbstractContextManager[Batches]] = Batches.cached,
+) -> Iterator[tuple[Batches, str]]:
     """Cache some columns for training, and identify their content whatever its order and layout."""
 
     def tally(batch: pa.RecordBatch) -> np.ndarray:
@@ -105,7 +110,7 @@ def _fingerprinted(df: DataFrame, *columns: str) -> Iterator[tuple[Batches, str]
         return batch["checksum"].to_numpy().view(np.uint8).reshape(-1, 8).sum(axis=0)
 
     hashed = df.selectExpr(*columns, f"xxhash64({', '.join(columns)}) AS checksum")
-    with Batches.cached(hashed) as batches:
+    with cache(hashed) as batches:
         yield batches, "-".join(f"{total:.0f}" for total in batches.sum(tally, (8,)))
 
 
