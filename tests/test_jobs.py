@@ -10,7 +10,13 @@ from tests.building import write_lines, written_lines
 from tests.odd_tables import write_table
 from vectormill import BinGrid, cli
 from vectormill.plans import runner
-from vectormill.plans.classification import run_bayes, run_discretize, run_logistic, run_split
+from vectormill.plans.classification import (
+    run_bayes,
+    run_discretize,
+    run_logistic,
+    run_split,
+    split_lines,
+)
 from vectormill.plans.clustering import run_clustering
 from vectormill.queries.inputs import Tables
 from vectormill.sources import models
@@ -187,3 +193,12 @@ def test_jobs_refuse_an_existing_output_folder(spark, tmp_path, odd_tables, job,
     with pytest.raises(FileExistsError):
         job(Tables(spark, odd_tables).lines("labeled_lines"), *arguments, str(tmp_path))
     assert not list(tmp_path.iterdir())
+
+
+def test_split_text_is_trained_on_without_leaving_the_jvm(spark, tmp_path, python_scans):
+    line = "if(id % 2 = 0, '0,-1,-2', '1,2,1') AS line"
+    lines = spark.range(20).selectExpr("id", "'a.csv' AS file_path", "id AS line_no", line)
+    run = run_logistic(split_lines(lines), 2, str(tmp_path / "run"))
+    predicted = sorted(run.predictions.select("id", "prediction").collect())
+    assert predicted == [(0, 0), (5, 1), (10, 0), (15, 1)]
+    assert run.fit.iterations > 1 and not python_scans
