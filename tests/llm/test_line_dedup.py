@@ -214,3 +214,24 @@ def test_query_equals_comparing_all_lines(spark, sample_tables):
     docs = sorted(stored_rows(sample_tables), key=lambda doc: doc["doc_id"])
     found = sorted(queries.fuzzy_line_dedup(spark, sample_tables).collect())
     assert [row.text for row in found] == plain_dedup([doc["text"] for doc in docs], 0.8)
+
+
+@pytest.mark.parametrize("length", [40, 100, 300, 500])
+def test_a_quick_count_leaves_few_probes_and_keeps_pairs_at_the_bound(monkeypatch, length):
+    counted, missing_grams = Counter(), edit_join._missing_grams
+
+    def counting(sizes, step, probes, lacking, rows):
+        counted[step] += len(rows)
+        return missing_grams(sizes, step, probes, lacking, rows)
+
+    monkeypatch.setattr(edit_join, "_missing_grams", counting)
+    # Made-up lines. Ten have a copy in which every fifth character is corrupted or missing.
+    random = Random(10)
+    forms = ["".join(random_words(random, length))[:length] for _ in range(610)]
+    for n, line in enumerate(forms[600:]):
+        marked = ("0" * (n // 5) if at % 5 == n % 5 else letter for at, letter in enumerate(line))
+        forms[n] = "".join(marked)
+    members = np.arange(610) < 300
+    roots = edit_join.link_similar(forms, np.arange(610), ~members, members, 0.8)
+    assert roots.tolist() == [*range(600), *range(10)]
+    assert 0 < 10 * counted[1] < counted.total()
