@@ -16,6 +16,8 @@ from vectormill import (
     logistic_gradient,
     logistic_predict,
 )
+from vectormill.frames import task_slots
+from vectormill.operators import logistic
 from vectormill.operators.bayes import bayes_bin_sweep, bayes_cross_validation, product_rule_predict
 from vectormill.operators.evaluation import ranking_quality
 from vectormill.operators.logistic_search import logistic_grid_search
@@ -153,3 +155,16 @@ def test_only_long_vectors_are_handed_to_python_for_training(spark, python_scans
 def test_training_refuses_a_broken_row(spark, row):
     with pytest.raises(Exception, match="must have " + ("exactly 2" if row[0] else "a label")):
         logistic_fit(labeled(spark, [*AXES, row]), 2)
+
+
+def test_training_rows_are_cached_in_bounded_blocks_and_equal_shares(spark):
+    slots, features = task_slots(spark), "array(sin(id), cos(id)) AS features"
+    rows = spark.range(0, 2000 * slots, 1, 1).selectExpr("id % 2 AS label", features)
+    with logistic.cached_for_ascent(rows, 2) as cached:
+        blocks = cached.table.selectExpr("spark_partition_id()", "size(example)").collect()
+        fit = logistic.advance(cached, logistic.LogisticFit(2, AscentSettings(rate=1)))
+    parts, sizes = np.transpose(blocks)
+    assert sizes.sum() == 2000 * slots and sizes.max() == logistic.ROWS_PER_BLOCK
+    assert np.bincount(parts, sizes) == pytest.approx([2000] * slots, rel=0.15)
+    ids = np.arange(2000 * slots)
+    assert fit.weights == pytest.approx((ids % 2 - 0.5) @ np.c_[np.sin(ids), np.cos(ids)])

@@ -106,8 +106,11 @@ def _fingerprinted(
     """Cache some columns for training, and identify their content whatever its order and layout."""
 
     def tally(batch: pa.RecordBatch) -> np.ndarray:
+        checksums = batch["checksum"]
+        if pa.types.is_list(checksums.type):
+            checksums = checksums.flatten()
         # Sums of single bytes stay exact in floating point at any table size.
-        return batch["checksum"].to_numpy().view(np.uint8).reshape(-1, 8).sum(axis=0)
+        return checksums.to_numpy().view(np.uint8).reshape(-1, 8).sum(axis=0)
 
     hashed = df.selectExpr(*columns, f"xxhash64({', '.join(columns)}) AS checksum")
     with cache(hashed) as batches:
