@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.building import write_lines, written_lines
 from tests.odd_tables import write_table
-from vectormill import BinGrid, cli
+from vectormill import BinGrid, cli, frames
 from vectormill.plans import runner
 from vectormill.plans.classification import (
     run_bayes,
@@ -202,3 +202,18 @@ def test_split_text_is_trained_on_without_leaving_the_jvm(spark, tmp_path, pytho
     predicted = sorted(run.predictions.select("id", "prediction").collect())
     assert predicted == [(0, 0), (5, 1), (10, 0), (15, 1)]
     assert run.fit.iterations > 1 and not python_scans
+
+
+@pytest.mark.parametrize(("first_broken", "n_stored"), [(3, 0), (11_000, 1)])
+def test_a_strict_job_stores_no_rows_once_it_is_bound_to_fail(
+    spark, tmp_path, monkeypatch, first_broken, n_stored
+):
+    stored, store = [], frames.store
+    monkeypatch.setattr(frames, "store", lambda df, path: stored.append(path) or store(df, path))
+    # Made-up lines, of which two are malformed on purpose.
+    line = f"if(id IN ({first_broken}, 11999), 'broken', '1,2,1') AS line"
+    place = "id", "'train' AS folder", "'a.csv' AS file_path", "id AS line_no"
+    lines = spark.range(0, 12_000, 1, 1).selectExpr(*place, line)
+    with pytest.raises(MalformedInput, match=rf"line {first_broken} of a.csv: width \(2 in all"):
+        run_logistic(lines, 2, str(tmp_path / "run"), strict=True)
+    assert len(stored) == n_stored and not (tmp_path / "run").exists()
