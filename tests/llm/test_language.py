@@ -100,3 +100,14 @@ def test_query_is_accurate_on_held_out_documents(spark, sample_tables):
     assert sorted(row.doc_id for row in found) == sorted(truth)
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 4 == 2) for row in found)
     assert np.mean([row.lang_pred == truth[row.doc_id] for row in found if row.held_out]) > 0.95
+
+
+def test_only_the_model_is_collected_and_not_its_examples(spark, monkeypatch):
+    frame, collected = type(spark.range(0)), []
+    collect = frame.toArrow
+    monkeypatch.setattr(frame, "toArrow", lambda df: collected.append(collect(df)) or collected[-1])
+    random = Random(2)
+    rows = [(text_in(lang, random, 300), lang) for lang in ["aa", "dd"] * 200]
+    fitted = fit_languages(labelled(spark, rows))
+    assert fitted.languages == ["aa", "dd"]
+    assert 1 <= sum(table.nbytes for table in collected) / fitted.weights.nbytes < 1.1

@@ -61,3 +61,37 @@ def test_few_unwanted_rows_are_shuffled_and_no_wanted_one_is_lost(
     stages = spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava(plan.collectLeaves())
     shuffled = [int(str(stage.getRuntimeStatistics().rowCount().get())) for stage in stages]
     assert 98 <= max(shuffled) <= most_shuffled
+
+
+def test_tiles_have_their_own_tasks_and_meet_the_groups_in_reach(spark):
+    def pairs(tile):
+        probes, members = (tile.filter(tile[role])["id"] for role in ("probe", "member"))
+        met = [100 * p + m for p, m in product(probes.to_pylist(), members.to_pylist())]
+        return pa.record_batch({"n": [len(tile)], "met": [met]})
+
+    def reach(group):
+        return range(group, group - 4, -1)
+
+    roles = "true AS probe", "true AS member"
+    rows = spark.range(30).selectExpr("id", "id div 5 AS group", "id AS node", "1 AS load", *roles)
+    settings = spark.conf.getAll
+    waves = spreading.map_tiles_in_waves(rows, 10, pairs, "n bigint, met array<bigint>", reach)
+    tiles = [tile for wave in waves for tile in wave.collect()]
+    wanted = [100 * p + m for p, m in product(range(30), repeat=2) if m // 5 in reach(p // 5)]
+    assert sorted(pair for tile in tiles for pair in tile.met) == wanted
+    assert len(tiles) == 10 and max(tile.n for tile in tiles) == 15
+    assert spark.conf.getAll == settings
+
+
+def test_rows_reach_their_tiles_without_a_join_or_a_shuffle(spark, python_scans):
+    def size(tile):
+        return pa.record_batch({"n": [len(tile)]})
+
+    roles = "true AS probe", "true AS member"
+    rows = spark.range(1000).selectExpr("id", "0L AS group", "id AS node", "1 AS load", *roles)
+    waves, n_read = spreading.map_tiles_in_waves(rows, 200, size, "n bigint"), 0
+    for wave in waves:
+        n_read += sum(tile.n for tile in wave.collect())
+        plan = python_scans.pop()._jdf.queryExecution().executedPlan().toString()
+        assert "Exchange" not in plan and "Join" not in plan
+    assert n_read == 9000
